@@ -1,0 +1,71 @@
+"""A stored vector index that follows a keyed source table on demand."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlake.operators.changes import IS_DELETE, final_writes
+from reviewlake.operators.inference import Embedder
+from reviewlake.operators.matrices import EMBEDDING
+from reviewlake.operators.search import Search, nearest
+from reviewlake.session import materialize
+from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import KeyedTable, TableSpec
+
+EMBEDDED_IN = "embedded_in"
+_TEXT_HASH = "text_hash"
+
+
+class VectorIndex:
+    """A table of each source row's key, result columns and embedding of one text column.
+
+    It also keeps the text's hash, to tell which texts changed, and in `embedded_in` the version that
+    last embedded the row. A text without a vector stays as a hidden row, so that it is not tried again.
+    """
+
+    def __init__(self, lake: Lake, name: str, key: str, text: str, embedder: Embedder, columns: Sequence[str] = ()):
+        self.table = KeyedTable(lake, TableSpec(name, f"Embeddings of {text} by {key}.", key=(key,)))
+        self.key = key
+        self.text = text
+        self.embedder = embedder
+        self.columns = list(columns)
+
+    def rows(self) -> DataFrame:
+        """Read the rows that a search can find."""
+        return self.table.read().where(F.col(EMBEDDING).isNotNull()).drop(_TEXT_HASH)
+
+    def search(self, queries: DataFrame, text: str, search: Search) -> DataFrame:
+        """Embed the queries' `text` column with the index's own model, and find their nearest rows."""
+        return nearest(self.embedder(queries, text), self.rows(), search)
+
+    def build(self, source: DataFrame, version: int = 0) -> None:
+        """Index all of `source`. An index that exists is left as it is; either way it is ready on return."""
+        if self.table.exists():
+            self.table.register()
+        else:
+            self.table.publish(self._embed(source.dropna(subset=self.text), version), version)
+
+    def sync(self, writes: DataFrame, version: int | None = None) -> None:
+        """Apply the source's upserts and deletes as one new version, embedding only new and changed texts."""
+        version = self.table.version() + 1 if version is None else version
+        known = self.table.read().select(self.key, _TEXT_HASH, EMBEDDING, EMBEDDED_IN)
+        final = final_writes(writes, [self.key]).select(*dict.fromkeys((self.key, *self.columns, self.text, IS_DELETE)))
+        touched = materialize(final.join(known, self.key, "left"))
+
+        gone = F.col(IS_DELETE) | F.col(self.text).isNull()
+        same_text = F.sha2(self.text, 256).eqNullSafe(F.col(_TEXT_HASH))
+        embedded = self._embed(touched.where(~gone & ~same_text), version)
+        reused = touched.where(gone | same_text).select(*embedded.columns, gone.alias(IS_DELETE))
+        self.table.upsert(reused.unionByName(embedded.withColumn(IS_DELETE, F.lit(False))), version)
+
+    def follow(self, source: KeyedTable) -> None:
+        """Catch up with a keyed table, reading only what was written to it since the last call."""
+        self.build(source.read(), source.version())
+        if self.table.version() < source.version():
+            self.sync(source.writes_after(self.table.version()), source.version())
+
+    def _embed(self, rows: DataFrame, version: int) -> DataFrame:
+        embedded = self.embedder(rows.select(*dict.fromkeys((self.key, *self.columns, self.text))), self.text)
+        provenance = F.sha2(self.text, 256).alias(_TEXT_HASH), F.lit(version).cast("long").alias(EMBEDDED_IN)
+        return embedded.select(self.key, *self.columns, EMBEDDING, *provenance)

@@ -1,0 +1,144 @@
+"""Calling a model for every row of a table: once per distinct prompt, with retries and a rate limit."""
+
+import threading
+import time
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reviewlake.operators.matrices import EMBEDDING
+from reviewlake.operators.skew import balanced_join
+from reviewlake.session import materialize
+from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import KeyedTable, TableSpec
+
+# An embedding model: given rows and the name of a text column, it adds `embedding`, null where there is none.
+Embedder = Callable[[DataFrame, str], DataFrame]
+
+_PROMPT_HASH = "prompt_hash"
+
+
+class PermanentError(Exception):
+    """Raised by a model for a prompt that no retry will help."""
+
+
+@dataclass(frozen=True)
+class Model:
+    """A model, and how it may be called.
+
+    Attributes:
+        name: Names the table of stored replies; a changed model needs a new name.
+        call: Takes a prompt and returns the reply. A chat model's prompt is the JSON body of its request.
+        reply_type: The Spark type of a reply.
+        attempts: How often a prompt is tried before its error is recorded.
+        backoff_seconds: The pause before the first retry; it doubles with each further one.
+        tasks: How many tasks call the model at once; by default Spark decides.
+        threads: How many calls each task has under way.
+        calls_per_second: The limit for all tasks together, retries included. It needs `tasks`.
+        instalments: In how many parts the replies are stored. A stopped run loses at most one.
+    """
+
+    name: str
+    call: Callable[[str], Any]
+    reply_type: str = "string"
+    attempts: int = 3
+    backoff_seconds: float = 0.0
+    tasks: int | None = None
+    threads: int = 1
+    calls_per_second: float | None = None
+    instalments: int = 1
+
+    def __post_init__(self) -> None:
+        if self.calls_per_second and not self.tasks:
+            raise ValueError("A rate limit can only be shared out among a known number of tasks.")
+
+
+def infer(rows: DataFrame, prompt: Column, model: Model, lake: Lake) -> DataFrame:
+    """Add `reply` and `error_message` to every row; both are null where the prompt is.
+
+    Replies and errors are stored by the prompt's hash before this returns, so reading the result
+    never calls the model. A later run asks only for prompts that are new or failed before.
+    `rows` should be cheap to read again.
+    """
+    spec = TableSpec(f"replies_{model.name}", f"Replies of the model {model.name}.", key=(_PROMPT_HASH,), internal=True)
+    store = KeyedTable(lake, spec)
+    prompts = rows.select(prompt.alias("prompt")).dropna().distinct().withColumn(_PROMPT_HASH, F.sha2("prompt", 256))
+    if store.exists():
+        prompts = prompts.join(store.read().where(F.isnull("error_message")), _PROMPT_HASH, "anti")
+    for instalment in _instalments(prompts, model.instalments):
+        store.upsert(_call_each(instalment, model))
+    asked = rows.withColumn(_PROMPT_HASH, F.sha2(prompt, 256))
+    return balanced_join(asked, store.read(), _PROMPT_HASH, "left").drop(_PROMPT_HASH)
+
+
+def model_embedder(model: Model, lake: Lake) -> Embedder:
+    """Use a model that replies with vectors as an `Embedder`.
+
+    A missing vector would silently hide a row from every search, so failures are raised. The vectors
+    obtained until then stay stored, and a second attempt asks only for the rest.
+    """
+
+    def embed(rows: DataFrame, text: str) -> DataFrame:
+        answered = infer(rows, F.when(F.col(text).rlike(r"\S"), F.col(text)), model, lake)
+        if failed := answered.select("error_message").dropna().take(1):
+            raise RuntimeError(f"The model {model.name} could not embed every text: {failed[0].error_message}")
+        return answered.withColumnRenamed("reply", EMBEDDING).drop("error_message")
+
+    return embed
+
+
+def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:
+    if count == 1:
+        return [prompts]
+    numbered = prompts.withColumn("instalment", F.pmod(F.xxhash64(_PROMPT_HASH), count))
+    stored = materialize(numbered.sortWithinPartitions("instalment"))
+    return [stored.where(F.col("instalment") == number) for number in range(count)]
+
+
+def _call_each(prompts: DataFrame, model: Model) -> DataFrame:
+    schema = StructType.fromDDL(f"{_PROMPT_HASH} string, reply {model.reply_type}, error_message string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        caller = _Caller(model)
+        with ThreadPoolExecutor(model.threads) as pool:
+            each = pool.map if model.threads > 1 else map
+            for batch in batches:
+                outcomes = list(each(caller.ask, batch["prompt"].to_pylist()))
+                columns = [batch[_PROMPT_HASH], [reply for reply, _ in outcomes], [error for _, error in outcomes]]
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    prompts = prompts.select(_PROMPT_HASH, "prompt")
+    return (prompts.repartition(model.tasks, _PROMPT_HASH) if model.tasks else prompts).mapInArrow(call_batches, schema)
+
+
+class _Caller:
+    """One task's access to a model, spacing the calls of all its threads to the task's share of the rate."""
+
+    def __init__(self, model: Model):
+        self._model = model
+        self._spacing = model.tasks / model.calls_per_second if model.calls_per_second else 0.0
+        self._turn = threading.Lock()
+
+    def ask(self, prompt: str) -> tuple[Any, str | None]:
+        """Return (reply, None), or (None, the last error's message)."""
+        for attempt in range(self._model.attempts):
+            if attempt:
+                time.sleep(self._model.backoff_seconds * 2 ** (attempt - 1))
+            if self._spacing:
+                with self._turn:
+                    time.sleep(self._spacing)
+            try:
+                return self._model.call(prompt), None
+            except Exception as error:
+                message = str(error) or type(error).__name__
+                if isinstance(error, PermanentError):
+                    break
+        return None, message
