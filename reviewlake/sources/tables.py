@@ -144,8 +144,12 @@ class VersionedTable(Table):
         self._schemas[kind] = rows.schema
         part = next((part for part in self._parts() if (part.version, part.kind) == (version, kind)), None)
         if part is None:
-            part = _Part(version, kind, self.lake.path(self.spec.name, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"))
+            folder_name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+            part = _Part(version, kind, self.lake.path(self.spec.name, folder_name))
             rows.write.parquet(part.folder, partitionBy=list(self.spec.partition_by))
+            if self.spec.partition_by and not self.lake.find(self.spec.name, folder_name, "*=*"):
+                # Without rows a partitioned write leaves no file, and so no schema for later readers.
+                rows.limit(0).write.parquet(part.folder, mode="append")
             if check:
                 check(self._scan([part]))
             self.lake.mark(f"{part.folder}/{_MARKER}")

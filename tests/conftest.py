@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from reviewlake.session import build_session
 from reviewlake.sources.lake import Lake
+from tests.made_up import OddExports, Rows, write_exports
 from tests.support import AS_IF_LARGE, settings
 
 
@@ -44,3 +45,20 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcast, and hot keys split."""
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, Rows]:
+    return OddExports(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, odd_tables: dict[str, Rows], tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of made-up exports with nulls, copies, ties and hot keys."""
+    return write_exports(tmp_path_factory.mktemp("odd"), odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of exports without rows."""
+    return write_exports(tmp_path_factory.mktemp("empty"), {})
