@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from reviewlake.models.standins import word_counts
-from reviewlake.operators.inference import Embedder, Model, PermanentError, model_embedder
+from reviewlake.models.inference import Embedder, Model, PermanentError, model_embedder
 from reviewlake.sources.lake import Lake
 
 # Executors read the bearer token from this variable, so that it never enters a plan or a table.

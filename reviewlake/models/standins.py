@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import words
-from reviewlake.operators.inference import Model
+from reviewlake.models.inference import Model
 from reviewlake.operators.matrices import EMBEDDING, to_vectors
 from reviewlake.operators.skew import spread
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.skew import SLICES, hot_keys, with_slices
+from reviewlake.operators.skew import HotKeys, hot_keys, split_off
 from reviewlake.session import materialize
 
 BLOCK = "_block"
@@ -15,7 +15,7 @@ Order = Sequence[Column | str]
 Running = tuple[Callable[[str], Column], Column]
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, count: int, rank: str | None = None) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Order, order: Order, count: int, rank: str | None = None) -> DataFrame:
     """Keep each key's first `count` rows, numbered from 1 in the column `rank` if one is named.
 
     Spark plans this shape as a group limit on both sides of the shuffle, so each input partition
@@ -31,19 +31,12 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return top_per_key(rows, key, [F.desc(name) for name in version], 1)
 
 
-def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of hot keys, if there are any, and cut them into task-sized blocks.
+def in_blocks(rows: DataFrame, key: Sequence[str], order: Order, hot: HotKeys) -> DataFrame:
+    """Cut the rows of hot keys into task-sized ranges; the new column `_block` rises with `order` within a key.
 
-    Returns (other rows, hot rows). Both gain the column `_block`, which rises with `order` within
-    a key. The blocks are stored, because range boundaries differ from one evaluation to the next.
+    The boundaries differ from one evaluation to the next, so store the result to use it twice.
     """
-    hot = hot_keys(rows, key)
-    if not hot:
-        return rows.withColumn(BLOCK, F.lit(0)), None
-    tagged = with_slices(rows, key, hot)
-    light = tagged.where(F.col(SLICES) == 1).drop(SLICES).withColumn(BLOCK, F.lit(0))
-    heavy = tagged.where(F.col(SLICES) > 1).drop(SLICES).repartitionByRange(sum(hot.values()), *key, *order)
-    return light, materialize(heavy.withColumn(BLOCK, F.spark_partition_id()))
+    return rows.repartitionByRange(sum(hot.values()), *key, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
 def over_earlier_rows(rows: DataFrame, key: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
@@ -59,14 +52,17 @@ def over_earlier_rows(rows: DataFrame, key: Sequence[str], order: Order, totals:
         return {name: function(name).over(earlier) for name, (function, _) in totals.items()}
 
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    light, heavy = split_hot_keys(valued, key, order)
-    if heavy is None:
+    hot = hot_keys(rows, key)
+    if not hot:
         return valued.withColumns(scan(key, order))
 
-    per_block = heavy.groupBy(*key, BLOCK).agg(*(function(name).alias(name) for name, (function, _) in totals.items()))
-    seeds = per_block.withColumns(scan(key, [BLOCK])).withColumn(_IS_ROW, F.lit(False))
-    seeded = light.unionByName(heavy).withColumn(_IS_ROW, F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    return seeded.withColumns(scan([*key, BLOCK], [_IS_ROW, *order])).where(_IS_ROW).drop(_IS_ROW, BLOCK)
+    light, heavy = split_off(valued, key, hot)
+    blocks = materialize(in_blocks(heavy, key, order, hot))
+    sums = blocks.groupBy(*key, BLOCK).agg(*(function(name).alias(name) for name, (function, _) in totals.items()))
+    seeds = sums.withColumns(scan(key, [BLOCK])).withColumn(_IS_ROW, F.lit(False))
+    seeded = blocks.withColumn(_IS_ROW, F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    scanned = seeded.withColumns(scan([*key, BLOCK], [_IS_ROW, *order])).where(_IS_ROW).drop(_IS_ROW, BLOCK)
+    return light.withColumns(scan(key, order)).unionByName(scanned)
 
 
 def as_of_join(

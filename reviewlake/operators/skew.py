@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. It does
 not when one side was just aggregated by the join key, nor in a stateful stream join, and those are
-the joins this library needs most. So hot keys are found by counting, and salted explicitly.
+the joins this library needs most. So hot keys are found in a sample, and salted explicitly. The
+sample only decides how rows are dealt to tasks; it has no part in any result.
 """
 
 import math
@@ -12,19 +13,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An input up to this size on disk is no risk to any task, and Spark broadcasts it unasked.
-SMALL_INPUT_BYTES = ("spark.reviewlake.skew.smallInputBytes", 10 * 1024 * 1024)
-# A key is never split into slices of fewer rows than this.
-MIN_SLICE_ROWS = ("spark.reviewlake.skew.minSliceRows", 20_000)
+from reviewlake.gateway import UNKNOWN_SIZE, broadcast_limit, input_bytes
 
-SLICES = "_slices"
-_KEY_HASH = "_key_hash"
-_SALT = "_salt"
+# Maps the hash of each key that would overload a task to the number of slices that it needs.
+HotKeys = Mapping[int, int]
+
+# A key is never split into slices of fewer rows than this setting says.
+MIN_SLICE_ROWS = "spark.reviewlake.skew.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = "10000"
 
+# Slices fall on tasks at random, so they have to be several times smaller than a task's even share.
+_SLICES_PER_TASK = 4
+_SAMPLED_BYTES_PER_SLICE = 64 * 2**10
 
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))
+# `spread` gives a task between these amounts of input. Above that, the scan has enough tasks of its own.
+_SPREAD_BYTES_PER_TASK = (512 * 2**10, 32 * 2**20)
+
+_KEY_HASH = "_key_hash"
+_SLICES = "_slices"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -32,76 +38,96 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Return the size of the files behind `rows` from Spark's statistics, without running a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
-
-
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether `rows` come from inputs too small for skew to matter."""
-    return input_bytes(rows) <= _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+    """Tell whether `rows` come from inputs so small that Spark would broadcast them."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few files for that, ahead of costly per-row work."""
-    cores, megabytes = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) / 2**20
-    return rows.repartition(min(cores, math.ceil(4 * megabytes))) if 0.25 < megabytes < 32 * cores else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    least, most = _SPREAD_BYTES_PER_TASK
+    return rows.repartition(min(cores, math.ceil(size / least))) if least < size < most * cores else rows
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overload a task to the number of slices that it needs.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """Find the keys that hold more than one slice of the table. A null key counts like any other.
 
-    A slice is half of an even task's rows. Fewer than twice as many keys as there are tasks can
-    exceed that, which bounds the result however large the table is. A null key counts like any other.
+    There cannot be more such keys than slices, so the result is bounded by the cluster and not by the data.
     """
-    spark = rows.sparkSession
     if is_small(rows):
         return {}
-    sizes = rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count()
-    even_share = sizes.select(F.sum("count") / (2 * task_count(spark))).scalar()
-    slices = F.ceil(F.col("count") / F.greatest(even_share, F.lit(_setting(spark, MIN_SLICE_ROWS))))
-    return dict(sizes.select(_KEY_HASH, slices.alias(SLICES)).where(F.col(SLICES) > 1).collect())
+    spark, size = rows.sparkSession, input_bytes(rows)
+    slices = _SLICES_PER_TASK * task_count(spark)
+    wanted = slices * _SAMPLED_BYTES_PER_SLICE
+    fraction = wanted / size if wanted < size < UNKNOWN_SIZE else 1.0
 
+    sample = rows.select(F.xxhash64(*key).alias(_KEY_HASH)).sample(fraction, seed=1)
+    largest = dict(sample.rollup(_KEY_HASH).count().orderBy(F.desc("count")).take(slices + 1))
+    sampled_rows = largest.pop(None, 0)
+    slice_rows = max(sampled_rows / slices, fraction * int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)))
+    return {key_hash: math.ceil(count / slice_rows) for key_hash, count in largest.items() if count > slice_rows}
 
-def with_slices(rows: DataFrame, key: Sequence[str], hot: Mapping[int, int], default: int = 1) -> DataFrame:
-    """Add the column `_slices`: what `hot` says about the row's key, else `default`."""
-    if not hot:
-        return rows.withColumn(SLICES, F.lit(default))
-    plan = pa.table({_KEY_HASH: pa.array(hot.keys(), pa.int64()), SLICES: pa.array(hot.values(), pa.int32())})
-    planned = F.broadcast(rows.sparkSession.createDataFrame(plan))
-    tagged = rows.join(planned, F.xxhash64(*key) == F.col(_KEY_HASH), "left").drop(_KEY_HASH)
-    return tagged.withColumn(SLICES, F.greatest(SLICES, F.lit(default)))
+
+def split_off(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ordinary keys, and those of hot ones."""
+    is_hot = F.xxhash64(*key).isin(list(hot))
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def salt(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], hot: Mapping[int, int], default_slices: int = 1
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Deal each row to one slice of its key, and copy each partner to every slice of its key.
+    dealt: DataFrame, copied: DataFrame, key: Sequence[str], hot: HotKeys, name: str, min_slices: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each row of one side to one slice of its key, and copy each row of the other to every slice.
 
-    Returns both sides and the columns to join them on. Any deal gives the same pairs. This one
-    mixes in the input partition, so identical rows are spread too, and it repeats on a task retry.
+    Both gain the column `name`, to be joined on along with the key. Any deal gives the same pairs.
+    This one mixes in the input partition, so identical rows are spread too, and it repeats on a task retry.
     """
-    if [rows.schema[name].dataType for name in on] != [partners.schema[name].dataType for name in on]:
-        raise TypeError(f"The join columns {list(on)} need the same types on both sides.")
-    deal = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col(SLICES)).cast("int")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+    if [dealt.schema[column].dataType for column in key] != [copied.schema[column].dataType for column in key]:
+        raise TypeError(f"The join columns {list(key)} need the same types on both sides.")
+    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), F.col(_SLICES)).cast("int")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
     return (
-        with_slices(rows, on, hot, default_slices).withColumn(_SALT, deal).drop(SLICES),
-        with_slices(partners, on, hot, default_slices).withColumn(_SALT, every_slice).drop(SLICES),
-        [*on, _SALT],
+        _with_slices(dealt, key, hot, min_slices).withColumn(name, one_slice).drop(_SLICES),
+        _with_slices(copied, key, hot, min_slices).withColumn(name, every_slice).drop(_SLICES),
     )
 
 
 def balanced_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join like `rows.join(partners, on, how)`, without sending a hot key of `rows` to a single task.
 
-    Small partners are left to Spark's own size-checked broadcast. Otherwise only the hot keys are salted.
+    A key should have few partners; see `pair_join` otherwise. Small partners are left to Spark's own
+    size-checked broadcast. With larger ones, only the hot keys are salted.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be salted: copies of a partner would come back unmatched.")
-    on = [on] if isinstance(on, str) else list(on)
-    hot = {} if is_small(partners) else hot_keys(rows, on)
-    if hot:
-        rows, partners, on = salt(rows, partners, on, hot)
-    return rows.join(partners, on, how).drop(_SALT)
+    key = [on] if isinstance(on, str) else list(on)
+    hot = {} if is_small(partners) else hot_keys(rows, key)
+    if not hot:
+        return rows.join(partners, key, how)
+    rows, partners = salt(rows, partners, key, hot, "_salt")
+    return rows.join(partners, [*key, "_salt"], how).drop("_salt")
+
+
+def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner-join two tables in either of which a key may be hot; such a key's pairs are cut into a grid of tasks."""
+    if is_small(left) or is_small(right):
+        return left.join(right, list(key))
+    hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
+    salts = []
+    if hot_left:
+        left, right = salt(left, right, key, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right:
+        right, left = salt(right, left, key, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [*key, *salts]).drop(*salts)
+
+
+def _with_slices(rows: DataFrame, key: Sequence[str], hot: HotKeys, min_slices: int) -> DataFrame:
+    if not hot:
+        return rows.withColumn(_SLICES, F.lit(min_slices))
+    plan = pa.table({_KEY_HASH: pa.array(hot.keys(), pa.int64()), _SLICES: pa.array(hot.values(), pa.int32())})
+    planned = F.broadcast(rows.sparkSession.createDataFrame(plan))
+    tagged = rows.join(planned, F.xxhash64(*key) == F.col(_KEY_HASH), "left").drop(_KEY_HASH)
+    return tagged.withColumn(_SLICES, F.greatest(_SLICES, F.lit(min_slices)))

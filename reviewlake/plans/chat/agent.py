@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.replies import parse_body, text_at
 from reviewlake.functions.templates import chat_request, message
-from reviewlake.operators.inference import Embedder, Model, infer
+from reviewlake.models.inference import Embedder, Model, infer
 from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Limit, Search, nearest
 from reviewlake.operators.skew import balanced_join

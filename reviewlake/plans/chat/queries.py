@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.models.standins import ASSISTANT, word_counts
-from reviewlake.operators.inference import Embedder, Model
+from reviewlake.models.inference import Embedder, Model
 from reviewlake.plans.chat import agent, memory, tool_log
 from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.sources.exports import read_export, read_exports

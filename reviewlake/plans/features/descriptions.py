@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.templates import render
-from reviewlake.operators.inference import Model, infer
+from reviewlake.models.inference import Model, infer
 from reviewlake.operators.ordered import latest, top_per_key
 from reviewlake.plans import crm, prompts
 from reviewlake.plans.medallion.gold import REVIEW_SEPARATOR

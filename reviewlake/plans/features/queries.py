@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.models import hosted, standins
 from reviewlake.operators.changes import VERSION, change_feed, net_changes
-from reviewlake.operators.inference import Model, infer
+from reviewlake.models.inference import Model, infer
 from reviewlake.operators.keys import lookup
 from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.plans import prompts

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import lower_words
-from reviewlake.operators.inference import Embedder
+from reviewlake.models.inference import Embedder
 from reviewlake.operators.matrices import EMBEDDING, sum_over_batches, to_matrix, to_vectors
 from reviewlake.operators.skew import spread
 from reviewlake.session import materialize

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import lower_words
-from reviewlake.operators.inference import Embedder, Model
+from reviewlake.models.inference import Embedder, Model
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.retrieval.recommend import NAME, advise, retrieve, with_account
 from reviewlake.plans.retrieval.searches import REQUEST

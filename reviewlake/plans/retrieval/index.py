@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.changes import IS_DELETE, final_writes
-from reviewlake.operators.inference import Embedder
+from reviewlake.models.inference import Embedder
 from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Search, nearest
 from reviewlake.session import materialize

@@ -7,8 +7,8 @@ from reviewlake.functions.text import words
 from reviewlake.functions.vectors import unit_vector
 from reviewlake.models.standins import ADVISER, SILENT, word_counts
 from reviewlake.operators.approximate import approximate_nearest
-from reviewlake.operators.index import EMBEDDED_IN
-from reviewlake.operators.inference import Embedder, Model
+from reviewlake.plans.retrieval.index import EMBEDDED_IN
+from reviewlake.models.inference import Embedder, Model
 from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Search, nearest
 from reviewlake.plans import prompts

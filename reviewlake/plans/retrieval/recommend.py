@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order, or_empty
 from reviewlake.functions.templates import render
-from reviewlake.operators.inference import Embedder, Model, infer
+from reviewlake.models.inference import Embedder, Model, infer
 from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Search, nearest
 from reviewlake.operators.skew import balanced_join

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The silver join remembers every row, so streaming state has to live off the heap.
+    # A stream's first delivery is the whole backlog, so its state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,8 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Return a path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/reviewlake/{uuid.uuid4().hex}"
+    """Return an unused path under the shared folder. Nothing needs it once this Spark application has ended."""
+    return f"{shared_folder(spark)}/reviewlake/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that their jobs share the cluster; return when all have ended."""
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(in_callers_job_group(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -4,10 +4,11 @@ import json
 import re
 import uuid
 from collections.abc import Callable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+from reviewlake.gateway import FileSystem
 from reviewlake.session import scratch_folder
 
 
@@ -20,13 +21,12 @@ class Lake:
             raise ValueError(f"{namespace!r} is not a namespace name.")
         self.spark = spark
         self.namespace = namespace
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(str(folder)).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.folder = self._files.makeQualified(self._hadoop_path(str(folder))).toString()
+        self.files = FileSystem(spark, folder)
+        self.folder = self.files.qualified(folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(self.folder)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession) -> Self:
         """Make an empty lake in the cluster's shared folder, for a run that nobody will resume."""
         return cls(spark, f"reviewlake_{uuid.uuid4().hex[:12]}", scratch_folder(spark))
 
@@ -42,30 +42,14 @@ class Lake:
         """Return the checkpoint location of a streaming job."""
         return self.path("checkpoints", job)
 
-    def find(self, *pattern: str) -> list[str]:
-        """List the paths inside the lake that match a glob pattern."""
-        matches = self._files.globStatus(self._hadoop_path(self.path(*pattern))) or []
-        return sorted(match.getPath().toString() for match in matches)
-
-    def mark(self, path: str) -> None:
-        """Create an empty marker file."""
-        self._files.create(self._hadoop_path(path), False).close()
-
     def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
         """Return a JSON value that `choose` supplies on first use and that no later run can change."""
-        path = self._hadoop_path(self.path("settings", f"{name}.json"))
-        if not self._files.exists(path):
-            value = json.dumps(choose()).encode()
-            draft = path.suffix(f".{uuid.uuid4().hex}")
-            output = self._files.create(draft, False)
-            output.write(value)
-            output.close()
-            self._files.rename(draft, path)
-        stored = self._files.open(path)
-        try:
-            return json.loads(stored.readAllBytes())
-        finally:
-            stored.close()
+        path = self.path("settings", f"{name}.json")
+        if not self.files.find(path):
+            draft = f"{path}.{uuid.uuid4().hex}"
+            self.files.create(draft, json.dumps(choose()).encode())
+            self.files.rename(draft, path)
+        return json.loads(self.files.read(path))
 
 
 def sql_string(text: str) -> str:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from reviewlake.operators.index import VectorIndex
-from reviewlake.operators.inference import Embedder, Model
+from reviewlake.plans.retrieval.index import VectorIndex
+from reviewlake.models.inference import Embedder, Model
 from reviewlake.plans.features.descriptions import FEATURES, describe_reviews
 from reviewlake.plans.retrieval.recommend import HIT_COLUMNS, answer_known_buyers
 from reviewlake.sources.lake import Lake
