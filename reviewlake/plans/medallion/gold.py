@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.numbers import mean_score
-from reviewlake.operators.ordered import BLOCK, over_earlier_rows, split_hot_keys
-from reviewlake.operators.skew import balanced_join
+from reviewlake.operators.ordered import BLOCK, in_blocks, over_earlier_rows
+from reviewlake.operators.skew import balanced_join, hot_keys, split_off
 from reviewlake.plans import crm
 from reviewlake.sources.tables import TableSpec
 
@@ -33,7 +33,6 @@ def car_summaries(rows: DataFrame) -> DataFrame:
     `review_pages` holds the same text without that limit.
     """
     texts = rows.groupBy("car_name", "car_review").agg(F.sum("car_rating").alias("total"), F.count("car_rating").alias("ratings"))
-    light, heavy = split_hot_keys(texts, ["car_name"], ["car_review"])
 
     def summarise(part: DataFrame) -> DataFrame:
         blocks = part.groupBy("car_name", BLOCK).agg(
@@ -46,7 +45,12 @@ def car_summaries(rows: DataFrame) -> DataFrame:
             F.array_join(list_in_order("text", BLOCK), REVIEW_SEPARATOR).alias("concat_reviews"),
         )
 
-    return summarise(light) if heavy is None else summarise(light).unionByName(summarise(heavy))
+    hot = hot_keys(rows, ["car_name"])
+    if not hot:
+        return summarise(texts.withColumn(BLOCK, F.lit(0)))
+    light, heavy = split_off(texts, ["car_name"], hot)
+    heavy = in_blocks(heavy, ["car_name"], ["car_review"], hot)
+    return summarise(light.withColumn(BLOCK, F.lit(0))).unionByName(summarise(heavy))
 
 
 def review_pages(rows: DataFrame, page_chars: int) -> DataFrame:

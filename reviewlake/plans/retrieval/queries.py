@@ -12,13 +12,14 @@ from reviewlake.models.inference import Embedder, Model
 from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Search, nearest
 from reviewlake.plans import prompts
-from reviewlake.plans.retrieval import application, evaluation, recommend, searches, vectors
+from reviewlake.plans.retrieval import evaluation, recommend, searches, vectors
 from reviewlake.plans.retrieval.recommend import HIT_COLUMNS, SUGGESTIONS
 from reviewlake.plans.retrieval.searches import REQUEST
 from reviewlake.session import materialize
 from reviewlake.sources.exports import read_export, read_exports, stream_export
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import SnapshotTable, TableSpec
+from reviewlake.streaming import application
 
 FEATURE_INDEX = "car_features_index"
 ACCOUNT_VECTORS = TableSpec("account_vectors", "The embedding of each account's preferences.", key=("account_id",))

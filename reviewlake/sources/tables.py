@@ -87,7 +87,7 @@ class StreamTable(Table):
 
     def version(self) -> int:
         """Count the micro-batches appended so far; tables derived from this one are numbered by it."""
-        logged = self.lake.find(self.spec.name, "_spark_metadata", "[0-9]*")
+        logged = self.lake.files.find(self.lake.path(self.spec.name, "_spark_metadata", "[0-9]*"))
         return max((int(path.rpartition("/")[2].partition(".")[0]) + 1 for path in logged), default=0)
 
     def stream(self) -> DataFrame:
@@ -131,7 +131,7 @@ class VersionedTable(Table):
 
     def _parts(self) -> list[_Part]:
         parts = []
-        for marker in self.lake.find(self.spec.name, "*", _MARKER):
+        for marker in self.lake.files.find(self.lake.path(self.spec.name, "*", _MARKER)):
             folder = marker.removesuffix(f"/{_MARKER}")
             version, kind, _ = folder.rpartition("/")[2].split("-")
             parts.append(_Part(int(version), kind, folder))
@@ -147,12 +147,12 @@ class VersionedTable(Table):
             folder_name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
             part = _Part(version, kind, self.lake.path(self.spec.name, folder_name))
             rows.write.parquet(part.folder, partitionBy=list(self.spec.partition_by))
-            if self.spec.partition_by and not self.lake.find(self.spec.name, folder_name, "*=*"):
+            if self.spec.partition_by and not self.lake.files.find(f"{part.folder}/*=*"):
                 # Without rows a partitioned write leaves no file, and so no schema for later readers.
                 rows.limit(0).write.parquet(part.folder, mode="append")
             if check:
                 check(self._scan([part]))
-            self.lake.mark(f"{part.folder}/{_MARKER}")
+            self.lake.files.create(f"{part.folder}/{_MARKER}")
         self.register()
         return self._scan([part])
 

@@ -92,8 +92,8 @@ def _join_by_name(reviews: DataFrame, cars: DataFrame, table: StreamTable, revie
         return {"hot": list(hot.items()), "default": min(_MAX_DEFAULT_SLICES, max(2, task_count(table.lake.spark) // 2))}
 
     slices = table.lake.pinned(f"{table.spec.name}_slices", plan)
-    reviews, cars, on = salt(reviews, cars, ["car_name"], dict(slices["hot"]), slices["default"])
-    return reviews.join(cars, on)
+    reviews, cars = salt(reviews, cars, ["car_name"], dict(slices["hot"]), "slice", slices["default"])
+    return reviews.join(cars, ["car_name", "slice"])
 
 
 def refresh(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> None:

@@ -15,7 +15,6 @@ from reviewlake.sources.exports import SCHEMAS
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.reviewlake.skew.smallInputBytes": "0",
     "spark.reviewlake.skew.minSliceRows": "2",
 }
 
