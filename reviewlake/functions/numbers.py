@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+RATING_SUM = "decimal(20,1)"
+
 
 def mean_score(total: Column, count: Column) -> Column:
     """Divide a sum of ratings by their number, to two places, halves away from zero; null without ratings.
 
     `avg` would first cut a decimal mean to five places, which turns 3.124996 into 3.13.
     """
-    mean = F.try_divide(total.cast("decimal(20,1)"), count.cast("decimal(18,0)"))
+    mean = F.try_divide(total.cast(RATING_SUM), count.cast("decimal(18,0)"))
     return F.round(mean, 2).cast("decimal(5,2)")
 
 

@@ -14,3 +14,11 @@ def words(text: Column | str) -> Column:
 def lower_words(text: Column | str) -> Column:
     """Split text into lower-case words."""
     return words(F.lower(text))
+
+
+def plain_form(text: Column | str) -> Column:
+    """Reduce text to its lower-case letters and digits, however its accents are encoded. Null gives the empty text."""
+    # Spark has no function for Unicode NFC, but it ships the ICU library.
+    normalizer, known = F.lit("com.ibm.icu.text.Normalizer"), F.coalesce(text, F.lit(""))
+    composed = F.java_method(normalizer, F.lit("compose"), known, F.lit(False))
+    return F.array_join(lower_words(composed), "")

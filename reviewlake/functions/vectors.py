@@ -5,19 +5,24 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EMBEDDING = "embedding"
 HOSTED_DIMENSIONS = 64
 
 # Scores that agree to nine decimals are ties, so that float noise cannot reorder equal vectors.
 SCORE_SCALE = 1e9
 
 
-def is_usable(vector: Column | str, dimensions: int = HOSTED_DIMENSIONS) -> Column:
-    """Tell whether a vector has a direction: the right number of finite entries, not all zero."""
+def has_direction(vector: Column | str) -> Column:
+    """Tell whether a vector consists of finite numbers that are not all zero."""
     low, high = F.array_min(vector), F.array_max(vector)
-    complete = (F.size(vector) == dimensions) & (F.size(F.array_compact(vector)) == dimensions)
-    # NaN sorts above infinity, so the upper bound rules it out as well.
-    finite = (low > -math.inf) & (high < math.inf)
-    return F.coalesce(complete & finite & ((low != 0) | (high != 0)), F.lit(False))
+    # An overlap is null, not false, if the vector has a null entry. NaN sorts above infinity.
+    finite = ~F.arrays_overlap(vector, F.array(F.lit(-math.inf).cast("float"))) & (high < math.inf)
+    return (finite & ((low != 0) | (high != 0))).eqNullSafe(True)
+
+
+def is_usable(vector: Column | str, dimensions: int = HOSTED_DIMENSIONS) -> Column:
+    """Tell whether a vector can be compared with the hosted model's: it has their length, and a direction."""
+    return F.array_size(vector).eqNullSafe(dimensions) & has_direction(vector)
 
 
 def _add_square(total: Column, entry: Column) -> Column:
@@ -38,7 +43,6 @@ def unit_vector(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), _add_square, scale)
 
 
-def best_first(score: Column | str, tie_breaker: str) -> list[Column]:
+def best_first(score: str, tie_breaker: str) -> list[Column]:
     """Order by descending score, and ties by ascending `tie_breaker`."""
-    score = F.col(score) if isinstance(score, str) else score
-    return [F.rint(score * SCORE_SCALE).desc(), F.col(tie_breaker).asc()]
+    return [F.rint(F.col(score) * SCORE_SCALE).cast("long").desc(), F.col(tie_breaker).asc()]

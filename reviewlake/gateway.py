@@ -1,4 +1,8 @@
-"""The few things that PySpark offers only through its Java gateway: Hadoop's file systems, and sizes of inputs."""
+"""The two things that PySpark offers only through its Java gateway: size estimates, and Hadoop's file systems."""
+
+import json
+import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,18 +11,23 @@ UNKNOWN_SIZE = 2**62
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Return the size of the files behind `rows` from Spark's statistics, without running a job."""
+    """Return the size of the files behind `rows`, without running a job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
 
 
+def result_bytes(rows: DataFrame) -> int:
+    """Return the size that Spark expects of `rows` when it decides whether to broadcast them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Return `spark.sql.autoBroadcastJoinThreshold` in bytes; it is negative where broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 class FileSystem:
-    """Small files, such as markers, on the file system that holds `folder`. Tables are written by Spark itself."""
+    """Small JSON files on the file system that holds `folder`. Tables are written by Spark itself."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -28,27 +37,30 @@ class FileSystem:
         """Return the path as an absolute URI."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def find(self, pattern: str) -> list[str]:
-        """List the paths that match a glob pattern."""
-        return sorted(match.getPath().toString() for match in self._files.globStatus(self._path(pattern)) or [])
+    def exists(self, path: str) -> bool:
+        """Tell whether there is a file or folder at `path`."""
+        return self._files.exists(self._path(path))
 
-    def create(self, path: str, content: bytes = b"") -> None:
-        """Write a new file; one that exists is an error."""
-        output = self._files.create(self._path(path), False)
+    def names(self, folder: str) -> list[str]:
+        """List the JSON files in a folder, without their extension. A missing folder has none."""
+        found = self._files.globStatus(self._path(f"{folder}/*.json")) or []
+        return sorted(status.getPath().getName().removesuffix(".json") for status in found)
+
+    def write(self, folder: str, name: str, value: Any) -> None:
+        """Write a new file, which appears whole or not at all."""
+        draft = self._path(f"{folder}/{uuid.uuid4().hex}.draft")
+        output = self._files.create(draft, False)
         try:
-            output.write(content)
+            output.write(json.dumps(value).encode())
         finally:
             output.close()
+        if not self._files.rename(draft, self._path(f"{folder}/{name}.json")):
+            raise OSError(f"Could not write {name}.json in {folder}.")
 
-    def read(self, path: str) -> bytes:
-        """Return a file's content."""
-        stored = self._files.open(self._path(path))
+    def read(self, folder: str, name: str) -> Any:
+        """Return the value in a file."""
+        stored = self._files.open(self._path(f"{folder}/{name}.json"))
         try:
-            return stored.readAllBytes()
+            return json.loads(stored.readAllBytes())
         finally:
             stored.close()
-
-    def rename(self, path: str, new_path: str) -> None:
-        """Give a file its final name."""
-        if not self._files.rename(self._path(path), self._path(new_path)):
-            raise OSError(f"Could not rename {path} to {new_path}.")

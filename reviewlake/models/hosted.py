@@ -11,7 +11,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from reviewlake.models.standins import word_counts
 from reviewlake.models.inference import Embedder, Model, PermanentError, model_embedder
 from reviewlake.sources.lake import Lake
 
@@ -56,15 +55,15 @@ class Endpoint:
             raise
 
 
-def configured_chat_model(spark: SparkSession, otherwise: Model) -> Model:
-    """Return the hosted model that `spark.reviewlake.chat.url` names, or `otherwise` if it is unset."""
-    return _configured(spark, "chat", Endpoint.chat, "string") or otherwise
+def configured_chat_model(spark: SparkSession) -> Model | None:
+    """Return the hosted model that `spark.reviewlake.chat.url` names, if it is set."""
+    return _configured(spark, "chat", Endpoint.chat, "string")
 
 
-def configured_embedder(lake: Lake) -> Embedder:
-    """Return the hosted embedder that `spark.reviewlake.embedding.url` names, or else the word-count stand-in."""
+def configured_embedder(lake: Lake) -> Embedder | None:
+    """Return the hosted embedder that `spark.reviewlake.embedding.url` names, if it is set."""
     model = _configured(lake.spark, "embedding", Endpoint.embed, "array<float>")
-    return model_embedder(model, lake) if model else word_counts
+    return model_embedder(model, lake) if model else None
 
 
 def _configured(spark: SparkSession, kind: str, call: Callable[[Endpoint, str], Any], reply_type: str) -> Model | None:

@@ -1,8 +1,9 @@
 """Calling a model for every row of a table: once per distinct prompt, with retries and a rate limit."""
 
+import re
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reviewlake.operators.matrices import EMBEDDING
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.operators.skew import balanced_join
 from reviewlake.session import materialize
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import KeyedTable, TableSpec
+from reviewlake.sources.tables import TableSpec
 
 # An embedding model: given rows and the name of a text column, it adds `embedding`, null where there is none.
 Embedder = Callable[[DataFrame, str], DataFrame]
@@ -28,6 +30,9 @@ _PROMPT_HASH = "prompt_hash"
 class PermanentError(Exception):
     """Raised by a model for a prompt that no retry will help."""
 
+    # Tasks get their own copy of this class, so they go by this flag and not by the type.
+    is_permanent = True
+
 
 @dataclass(frozen=True)
 class Model:
@@ -56,25 +61,29 @@ class Model:
     instalments: int = 1
 
     def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+", self.name, re.ASCII):
+            raise ValueError(f"{self.name!r} cannot be part of a table name.")
+        if min(self.attempts, self.threads, self.instalments) < 1:
+            raise ValueError("A model needs at least one attempt, one thread and one instalment.")
         if self.calls_per_second and not self.tasks:
             raise ValueError("A rate limit can only be shared out among a known number of tasks.")
 
 
-def infer(rows: DataFrame, prompt: Column, model: Model, lake: Lake) -> DataFrame:
-    """Add `reply` and `error_message` to every row; both are null where the prompt is.
+def infer(rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Return every row's `keep` columns with `reply` and `error_message`; both are null where the prompt is.
 
     Replies and errors are stored by the prompt's hash before this returns, so reading the result
     never calls the model. A later run asks only for prompts that are new or failed before.
     `rows` should be cheap to read again.
     """
-    spec = TableSpec(f"replies_{model.name}", f"Replies of the model {model.name}.", key=(_PROMPT_HASH,), internal=True)
+    spec = TableSpec(f"replies_{model.name}", "A model's replies by prompt.", key=(_PROMPT_HASH,), internal=True)
     store = KeyedTable(lake, spec)
     prompts = rows.select(prompt.alias("prompt")).dropna().distinct().withColumn(_PROMPT_HASH, F.sha2("prompt", 256))
     if store.exists():
         prompts = prompts.join(store.read().where(F.isnull("error_message")), _PROMPT_HASH, "anti")
     for instalment in _instalments(prompts, model.instalments):
         store.upsert(_call_each(instalment, model))
-    asked = rows.withColumn(_PROMPT_HASH, F.sha2(prompt, 256))
+    asked = rows.select(*keep, F.sha2(prompt, 256).alias(_PROMPT_HASH))
     return balanced_join(asked, store.read(), _PROMPT_HASH, "left").drop(_PROMPT_HASH)
 
 
@@ -115,8 +124,9 @@ def _call_each(prompts: DataFrame, model: Model) -> DataFrame:
                 columns = [batch[_PROMPT_HASH], [reply for reply, _ in outcomes], [error for _, error in outcomes]]
                 yield pa.record_batch(columns, schema=arrow_schema)
 
-    prompts = prompts.select(_PROMPT_HASH, "prompt")
-    return (prompts.repartition(model.tasks, _PROMPT_HASH) if model.tasks else prompts).mapInArrow(call_batches, schema)
+    if model.tasks:
+        prompts = prompts.repartition(model.tasks, _PROMPT_HASH)
+    return prompts.select(_PROMPT_HASH, "prompt").mapInArrow(call_batches, schema)
 
 
 class _Caller:
@@ -139,6 +149,6 @@ class _Caller:
                 return self._model.call(prompt), None
             except Exception as error:
                 message = str(error) or type(error).__name__
-                if isinstance(error, PermanentError):
+                if getattr(error, "is_permanent", False):
                     break
         return None, message

@@ -13,31 +13,42 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import words
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Model
-from reviewlake.operators.matrices import EMBEDDING, to_vectors
-from reviewlake.operators.skew import spread
+from reviewlake.operators.matrices import to_vectors
+from reviewlake.operators.sizes import spread
 
 BUCKETS = 256
 MAX_DIGEST_PROMPT = 4000
 
+# A run of Unicode letters and digits.
+_WORD = re.compile(r"[^\W_]+")
+
+_DESCRIBED_SPECS = re.compile(r"Car Type: (.*?), Color.*?Seats: (.*?), Fuel Type: (.*?), Miles", re.DOTALL)
+_FIRST_HIT = re.compile(r"Name: (.*?), List Price: (.*?), Description: (.*)")
+
 
 def word_counts(rows: DataFrame, text: str) -> DataFrame:
     """An `Embedder` that counts a text's lower-cased words in 256 buckets, by the first byte of their MD5.
 
-    Null and wordless texts get no vector. Built-in array functions would need one scan of the words
-    per bucket, which is about ten times slower than counting a whole Arrow batch at once.
+    Null and wordless texts get no vector. Built-in functions would hash every word and then scan the
+    words once per bucket. An Arrow batch is counted at once, and each of its distinct words hashed once.
     """
-    return spread(rows).withColumn(EMBEDDING, F.arrow_udf(_count_in_buckets, "array<int>")(words(text)))
+    return spread(rows).withColumn(EMBEDDING, F.arrow_udf(_count_in_buckets, "array<int>")(text))
 
 
 def _count_in_buckets(texts: pa.Array) -> pa.Array:
-    found = pc.list_flatten(texts).dictionary_encode()
-    digests = [hashlib.md5(word.lower().encode(), usedforsecurity=False).digest() for word in found.dictionary.to_pylist()]
-    bucket = np.array([digest[0] for digest in digests], np.int64)[found.indices.to_numpy()]
-    row = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).fill_null(0))
-    counts = np.bincount(row * BUCKETS + bucket, minlength=len(texts) * BUCKETS).astype(np.int32).reshape(-1, BUCKETS)
-    return to_vectors(counts, missing=~counts.any(axis=1))
+    chunks = pc.ascii_split_whitespace(texts.fill_null(""))
+    distinct = pc.list_flatten(chunks).dictionary_encode()
+    buckets = pa.array(map(_buckets, distinct.dictionary.to_pylist()), pa.list_(pa.uint8())).take(distinct.indices)
+    row = pc.list_parent_indices(chunks).take(pc.list_parent_indices(buckets)).to_numpy()
+    counts = np.bincount(row * BUCKETS + pc.list_flatten(buckets).to_numpy(), minlength=len(texts) * BUCKETS)
+    vectors = counts.astype(np.int32).reshape(-1, BUCKETS)
+    return to_vectors(vectors, missing=~vectors.any(axis=1))
+
+
+def _buckets(chunk: str) -> list[int]:
+    return [hashlib.md5(word.lower().encode(), usedforsecurity=False).digest()[0] for word in _WORD.findall(chunk)]
 
 
 def _digest(prompt: str) -> str:
@@ -48,12 +59,8 @@ def _digest(prompt: str) -> str:
     return hashlib.sha256(prompt.encode()).hexdigest()
 
 
-def _last_message(request: str) -> str:
-    return json.loads(request)["messages"][-1].get("content", "")
-
-
 def _describe(request: str) -> str:
-    specs = re.search(r"Car Type: (.*?), Color.*?Seats: (.*?), Fuel Type: (.*?), Miles", _last_message(request), re.DOTALL)
+    specs = _DESCRIBED_SPECS.search(json.loads(request)["messages"][-1]["content"])
     if not specs:
         return "A car worth a test drive."
     body, seats, fuel = specs.groups()
@@ -61,10 +68,13 @@ def _describe(request: str) -> str:
 
 
 def _advise(request: str) -> str:
-    car = re.search(r"Name: (.*?), List Price: (.*?), Description: (.*)", _last_message(request))
+    """Recommend the first car of the prompt. A word counts as one of the `max_tokens`."""
+    body = json.loads(request)
+    car = _FIRST_HIT.search(body["messages"][-1]["content"])
     if not car:
-        return "A reliable all-rounder within your budget should suit you."
-    return f"The {car[1]}, listed at {car[2]}, fits best. {car[3]}"
+        return "A reliable family car within your budget should suit you."
+    advice = f"The {car[1]}, listed at {car[2]}, fits best. {car[3]}"
+    return " ".join(advice.split(" ")[: body["max_tokens"]])
 
 
 def _assist(request: str) -> str:

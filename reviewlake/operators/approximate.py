@@ -1,18 +1,24 @@
 """Approximate nearest-neighbour search, for when queries and index are both large."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.cells import Cells, cells_for_search, fit_cells
-from reviewlake.operators.matrices import EMBEDDING
+from reviewlake.functions.vectors import EMBEDDING, has_direction
+from reviewlake.operators.cells import MAX_CELLS, Cells, fit_cells
 from reviewlake.operators.ordered import top_per_key
-from reviewlake.operators.search import CELL, Search, nearest, nearest_within_cells
-from reviewlake.session import materialize
+from reviewlake.operators.search import CELL, Search, block_rows, nearest, nearest_within_cells
+from reviewlake.operators.sizes import has_more_rows_than
+from reviewlake.operators.skew import hot_keys, is_hot
+from reviewlake.session import concurrently, materialize
 
 TRIAL_QUERIES = 1_000
 
+# Sending a query to one more cell costs about as much as scoring this many rows, so smaller cells gain nothing.
+MIN_CELL_ROWS = 1_000
+
 
 def approximate_nearest(
     queries: DataFrame,
@@ -20,31 +26,40 @@ def approximate_nearest(
     search: Search,
     recall: float = 0.96,
     tolerance: float = 0.0,
-    trial_queries: int = TRIAL_QUERIES,
+    min_cell_rows: int = MIN_CELL_ROWS,
 ) -> DataFrame:
     """Like `nearest`, with true scores, but each query searches only the cells of the index around it.
 
-    The number of cells is measured, not guessed. About `trial_queries` queries are first answered
-    exactly, and it is set so that the share `recall` of their hits would be right: at most the fraction
-    `tolerance` below the exact k-th score. With no more queries than that, the exact answer is returned.
-    All embeddings need a direction, and both inputs should be cheap to read again.
+    The number of cells is measured, not guessed. A sample of the queries is first answered exactly, and
+    it is set so that the share `recall` of their hits would be right: at most the fraction `tolerance`
+    below the exact k-th score. One block of queries is answered exactly, because that single scan of the
+    index costs less than dividing it.
     """
-    queries, total = search.query_side(queries), queries.count()
-    if total <= trial_queries:
+    if not has_more_rows_than(queries, block_rows(queries)):
         return nearest(queries, index, search)
 
-    placed, cells = place_in_cells(_without_surplus_copies(index, search))
-    trial = queries.sample(trial_queries / total, seed=1)
+    spark = queries.sparkSession
+    stored = concurrently(
+        spark, lambda: materialize(search.query_side(queries)), lambda: materialize(search.index_side(index))
+    )
+    asking, offered = (side.where(has_direction(EMBEDDING)) for side in stored)
+    placed, cells = place_in_cells(_without_surplus_copies(offered, search), min_cell_rows)
+
+    trial = asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, asking.count()), seed=1)
     depth = _depth_for_recall(trial, placed, cells, search, recall, tolerance)
     # One row to spare covers a query that is itself in the index and excludes itself.
-    routed = materialize(queries.withColumn("route", cells.route(queries.sparkSession, search.k + 1, max_cells=depth)))
+    routed = materialize(asking.withColumn("route", cells.route(spark, search.k + 1, max_cells=depth)))
     return nearest_within_cells(routed.withColumn(CELL, F.explode("route.cells")), placed, search)
 
 
-def place_in_cells(index: DataFrame) -> tuple[DataFrame, Cells]:
-    """Divide an index into as many cells as suit its size; return it with a `cell` column, and the cells."""
-    index = materialize(index)
-    cells = fit_cells(index, cells_for_search(index.count()))
+def place_in_cells(index: DataFrame, min_cell_rows: int = 1) -> tuple[DataFrame, Cells]:
+    """Divide an index that is cheap to read again; return it with a `cell` column, and the cells.
+
+    About the square root of the rows balances comparing a query with the centres against scanning its cells.
+    """
+    total = index.count()
+    count = min(math.ceil(1.5 * math.sqrt(total)), total // min_cell_rows, MAX_CELLS)
+    cells = fit_cells(index, max(1, count), total=total)
     return materialize(index.withColumn(CELL, cells.membership(index.sparkSession)[CELL])), cells
 
 
@@ -53,11 +68,16 @@ def _without_surplus_copies(index: DataFrame, search: Search) -> DataFrame:
 
     No division into cells can separate copies, so a large group of them would be scanned over and over.
     """
+    hot = hot_keys(index, [EMBEDDING])
+    if not hot:
+        return index
     told_apart_by = {search.distinct_by, *(limit.column for limit in search.limits)} - {None}
     if [limit.comparison for limit in search.limits if limit.column == search.key] == ["!="]:
         told_apart_by.remove(search.key)
+    is_copy = is_hot([EMBEDDING], hot)
     alike = [F.xxhash64(EMBEDDING), EMBEDDING, *sorted(told_apart_by)]
-    return top_per_key(search.index_side(index), alike, [search.key], search.k + 1)
+    needed = materialize(top_per_key(index.where(is_copy), alike, [search.key], search.k + 1))
+    return index.where(~is_copy).unionByName(needed)
 
 
 def _depth_for_recall(

@@ -1,10 +1,11 @@
 """Dividing embeddings into cells of similar direction by k-means.
 
-MLlib's k-means measures one pair of vectors at a time, and cannot tell how many rows are still in
-the wrong cell. Here a pass is one matrix product per Arrow batch, and counts the rows that move.
+MLlib's k-means seeds thousands of cells slowly, and cannot tell how many rows are still in the wrong
+cell. Here a pass is one matrix product per Arrow batch, and counts the rows that move.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import SCORE_SCALE
-from reviewlake.operators.matrices import EMBEDDING, strips, sum_over_batches, to_units, to_vectors
+from reviewlake.functions.vectors import EMBEDDING
+from reviewlake.operators.matrices import dot_products, sum_over_batches, to_units, to_vectors
 
 # These two bound what is broadcast and what is collected, whatever the size of the table.
 MAX_CELLS = 32_768
-_MAX_SEED_ROWS = 200_000
+_MAX_SEED_ROWS = 131_072
 
 _SEED_ROWS_PER_CELL = 48
+_SEED_DRAWS = 64
 _SEED_PASSES = 10
 _MAX_PASSES = 50
 _RANDOM_SEED = 7
@@ -48,52 +50,53 @@ class Cells:
             anchors, centres = shared.value
             units = to_units(vectors)
             cell = _nearest_anchor(units, anchors)
-            distance = np.square(units - centres[cell]).sum(axis=1)
+            units -= centres[cell]
+            distance = np.einsum("ij,ij->i", units, units)
             return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell", "distance"])
 
         return place(EMBEDDING)
 
-    def route(self, spark: SparkSession, min_rows: int, max_cells: float = math.inf, max_rows: float = math.inf) -> Column:
+    def route(
+        self, spark: SparkSession, min_rows: int, max_cells: float = math.inf, max_rows: float = math.inf
+    ) -> Column:
         """Return the struct (`cells`, `rows`): the cells to search for the row, nearest first, and their members.
 
         Cells are taken while both maxima hold, and beyond them until they hold `min_rows`.
         """
         used = np.flatnonzero(self.sizes).astype(np.int32)
+        if not len(used):
+            return F.expr("struct(CAST(array() AS array<int>) AS cells, 0L AS rows)")
         shared = spark.sparkContext.broadcast((used, self.centres[used], self.sizes[used]))
 
         @F.arrow_udf("cells array<int>, rows long")
         def choose(vectors: pa.Array) -> pa.Array:
             numbers, centres, sizes = shared.value
-            units, routes = to_units(vectors), []
-            for strip in strips(len(units), len(centres)):
-                order = np.argsort(-_closeness(units[strip], centres), axis=1)
-                reached = sizes[order].cumsum(axis=1)
+            routes = []
+            for closeness in _closeness(to_units(vectors), centres):
+                order = np.argsort(closeness, axis=1)[:, ::-1]
+                members = sizes[order]
+                reached = members.cumsum(axis=1)
                 within = (np.arange(len(centres)) < max_cells) & (reached <= max_rows)
-                taken = within | (reached - sizes[order] < min_rows)
+                taken = within | (reached - members < min_rows)
                 offsets = pa.array(np.append(0, taken.sum(axis=1).cumsum()), pa.int32())
                 cells = pa.ListArray.from_arrays(offsets, numbers[order[taken]])
-                routes.append(pa.StructArray.from_arrays([cells, (sizes[order] * taken).sum(axis=1)], ["cells", "rows"]))
+                routes.append(pa.StructArray.from_arrays([cells, members.sum(axis=1, where=taken)], ["cells", "rows"]))
             return pa.concat_arrays(routes)
 
-        return choose(EMBEDDING) if len(used) else F.expr("struct(CAST(array() AS array<int>) AS cells, 0L AS rows)")
+        return choose(EMBEDDING)
 
 
-def cells_for_search(rows: int) -> int:
-    """Choose a number of cells that balances comparing a query with the centres against scanning its cells."""
-    return min(MAX_CELLS, max(1, math.ceil(1.5 * math.sqrt(rows))))
-
-
-def fit_cells(vectors: DataFrame, count: int, max_misplaced: float = 1.0) -> Cells:
+def fit_cells(vectors: DataFrame, count: int, max_misplaced: float = 1.0, total: int | None = None) -> Cells:
     """Divide rows whose `embedding` has a direction into at most `count` cells.
 
     Starting points come from a bounded sample. Every pass then reads all rows, and passes repeat until
     no more than the share `max_misplaced` of them lies nearer to another cell's centre than to its own.
-    `vectors` should be cheap to read again.
+    `vectors` should be cheap to read again; `total` is their number, if the caller knows it.
     """
     if not 0 < count <= MAX_CELLS:
         raise ValueError(f"The number of cells must be from 1 to {MAX_CELLS}.")
     vectors = vectors.select(EMBEDDING)
-    total = vectors.count()
+    total = vectors.count() if total is None else total
     if not total:
         return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
 
@@ -125,12 +128,14 @@ def _improve(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray | Non
 
 
 def _starting_points(sample: np.ndarray, count: int) -> np.ndarray:
-    """Pick far-apart points as in k-means++, in at most 64 draws, and settle them on the sample."""
+    """Pick far-apart points as in k-means++, several per draw if need be, and settle them on the sample."""
     random = np.random.default_rng(_RANDOM_SEED)
     # Copies count once, or they would claim several starting points in one place.
-    sample = sample[np.unique((sample @ random.normal(size=sample.shape[1])).round(9), return_index=True)[1]]
+    fingerprints = (sample @ random.normal(size=sample.shape[1])).round(9)
+    sample = sample[np.unique(fingerprints, return_index=True)[1]]
+
     points, gap = sample[:0], np.full(len(sample), 2.0)
-    while size := min(math.ceil(count / 64), count - len(points), np.count_nonzero(gap)):
+    while size := min(math.ceil(count / _SEED_DRAWS), count - len(points), np.count_nonzero(gap)):
         drawn = sample[random.choice(len(sample), size, replace=False, p=gap / gap.sum())]
         points = np.vstack([points, drawn])
         gap = np.minimum(gap, (1 - (sample @ drawn.T).max(axis=1)).round(12).clip(0))
@@ -140,18 +145,25 @@ def _starting_points(sample: np.ndarray, count: int) -> np.ndarray:
     return points
 
 
-def _closeness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Order centres as falling Euclidean distance does, with float noise removed so that copies agree."""
-    return np.rint((units @ centres.T - np.square(centres).sum(axis=1) / 2) * SCORE_SCALE)
+def _closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield, strip by strip, a measure that rises as the Euclidean distance to a centre falls.
+
+    Float noise is removed, so that copies of a vector agree.
+    """
+    half_squares = np.einsum("ij,ij->i", centres, centres) / 2
+    for _, products in dot_products(units, centres):
+        products -= half_squares
+        yield products.round(9, out=products)
 
 
 def _nearest_anchor(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    parts = strips(len(units), len(anchors))
-    return np.concatenate([_closeness(units[strip], anchors).argmax(axis=1) for strip in parts])
+    return np.concatenate([closeness.argmax(axis=1) for closeness in _closeness(units, anchors)])
 
 
 def _sum_by_cell(values: np.ndarray, cell: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(cell, column, count) for column in values.T])
+    width = values.shape[1]
+    slots = cell[:, None] * width + np.arange(width)
+    return np.bincount(slots.ravel(), values.ravel(), count * width).reshape(count, width)
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:

@@ -24,9 +24,8 @@ def final_writes(writes: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest(writes, key, [VERSION])
 
 
-def apply_writes(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return `table` as it stands after `writes`."""
-    final = final_writes(writes, key)
+def apply_writes(table: DataFrame, final: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Return `table` as it stands after the `final_writes`."""
     untouched = table.join(final.select(*key), list(key), "anti").select(table.columns)
     return untouched.unionByName(final.where(~F.col(IS_DELETE)).select(table.columns))
 
@@ -70,12 +69,12 @@ def change_feed(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> Data
     `change_type` is `insert`, `delete`, or the pair `update_preimage` and `update_postimage`.
     Columns that only the writes have, such as a commit time, are carried along.
     """
-    values = _values(table, key)
+    values = F.struct(*_values(table, key))
     carried = [name for name in writes.columns if name not in (*table.columns, VERSION, IS_DELETE)]
-    steps = writes.select(*key, VERSION, *carried, F.when(~F.col(IS_DELETE), F.struct(*values)).alias("new")).distinct()
-    start = table.join(writes.select(*key).distinct(), list(key), "semi").select(*key, F.struct(*values).alias("new"))
+    steps = writes.select(*key, VERSION, *carried, F.when(~F.col(IS_DELETE), values).alias("new")).distinct()
+    start = table.join(writes.select(*key).distinct(), list(key), "semi").select(*key, values.alias("new"))
     history = steps.unionByName(start, allowMissingColumns=True)
-    history = over_earlier_rows(history, key, [VERSION], {"previous": (F.max, F.struct(VERSION, "new"))})
+    history = over_earlier_rows(history, key, [VERSION], {"previous": (F.max, F.struct(VERSION, "new"))}, origin=writes)
 
     def image(change_type: str, row: Column) -> Column:
         return F.struct(F.lit(change_type).alias("change_type"), row.alias("row"))

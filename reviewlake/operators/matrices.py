@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-EMBEDDING = "embedding"
+from reviewlake.functions.vectors import EMBEDDING
 
-# Score matrices are built in strips of about this many entries, so that they stay in the processor's cache.
-_STRIP_ENTRIES = 2**19
+# A matrix product is computed in strips of about this many entries, which bounds a task's memory.
+_STRIP_ENTRIES = 2**21
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,25 +30,37 @@ def to_vectors(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Arra
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
 
 
+def normalize(matrix: np.ndarray) -> np.ndarray:
+    """Scale the rows of a matrix to length one, in place; return which of them have a direction."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    directed = np.isfinite(lengths) & (lengths > 0)
+    matrix /= np.where(directed, lengths, 1)[:, None]
+    return directed
+
+
 def to_units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Stack vectors that all have a direction, each scaled to length one."""
     matrix = to_matrix(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    normalize(matrix)
+    return matrix
 
 
 def split_units(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Split a table into its other columns and its unit embeddings, leaving out rows without a direction."""
-    rows = rows.filter(rows[EMBEDDING].is_valid())
-    matrix = to_matrix(rows[EMBEDDING])
-    lengths = np.linalg.norm(matrix, axis=1)
-    directed = np.isfinite(lengths) & (lengths > 0)
-    return rows.drop_columns(EMBEDDING).filter(pa.array(directed)), matrix[directed] / lengths[directed, None]
+    if rows[EMBEDDING].null_count:
+        rows = rows.filter(rows[EMBEDDING].is_valid())
+    others, matrix = rows.drop_columns(EMBEDDING), to_matrix(rows[EMBEDDING])
+    directed = normalize(matrix)
+    return (others, matrix) if directed.all() else (others.filter(pa.array(directed)), matrix[directed])
 
 
-def strips(rows: int, columns: int) -> Iterator[slice]:
-    """Cut the rows of a `rows` by `columns` matrix into slices of bounded size."""
-    height = max(16, _STRIP_ENTRIES // max(1, columns))
-    return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
+def dot_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield `left @ right.T` as (rows of `left`, their products). Each strip overwrites the one before."""
+    height = max(1, _STRIP_ENTRIES // len(right))
+    buffer = np.empty((min(height, len(left)), len(right)), left.dtype)
+    for start in range(0, len(left), height):
+        strip = slice(start, min(start + height, len(left)))
+        yield strip, np.matmul(left[strip], right.T, out=buffer[: strip.stop - start])
 
 
 def sum_over_batches(
@@ -62,7 +74,8 @@ def sum_over_batches(
         yield pa.record_batch({"position": used, "entries": to_vectors(total[used])})
 
     per_task = rows.mapInArrow(add_up, "position long, entries array<double>")
-    summed = per_task.groupBy("position").agg(vector_to_array(Summarizer.sum(array_to_vector("entries"))).alias("entries"))
-    result, collected = np.zeros(shape), summed.toArrow()
-    result[collected["position"].to_numpy()] = to_matrix(collected["entries"]).reshape(-1, shape[1])
+    row_sum = vector_to_array(Summarizer.sum(array_to_vector("entries")))
+    summed = per_task.groupBy("position").agg(row_sum.alias("entries")).toArrow()
+    result = np.zeros(shape)
+    result[summed["position"].to_numpy()] = to_matrix(summed["entries"]).reshape(-1, shape[1])
     return result

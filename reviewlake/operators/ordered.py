@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.skew import HotKeys, hot_keys, split_off
+from reviewlake.operators.sizes import task_count
+from reviewlake.operators.skew import HotKeys, hot_keys, is_hot
 from reviewlake.session import materialize
 
 BLOCK = "_block"
@@ -28,7 +29,8 @@ def top_per_key(rows: DataFrame, key: Order, order: Order, count: int, rank: str
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest `version` columns."""
-    return top_per_key(rows, key, [F.desc(name) for name in version], 1)
+    # Spark sorts by the first eight bytes of a key, which CRM ids all share. A leading hash tells them apart.
+    return top_per_key(rows, [F.xxhash64(*key), *key], [F.desc(name) for name in version], 1)
 
 
 def in_blocks(rows: DataFrame, key: Sequence[str], order: Order, hot: HotKeys) -> DataFrame:
@@ -36,15 +38,18 @@ def in_blocks(rows: DataFrame, key: Sequence[str], order: Order, hot: HotKeys) -
 
     The boundaries differ from one evaluation to the next, so store the result to use it twice.
     """
-    return rows.repartitionByRange(sum(hot.values()), *key, *order).withColumn(BLOCK, F.spark_partition_id())
+    blocks = min(sum(hot.values()), task_count(rows.sparkSession))
+    return rows.repartitionByRange(blocks, *key, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def over_earlier_rows(rows: DataFrame, key: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
+def over_earlier_rows(
+    rows: DataFrame, key: Sequence[str], order: Order, totals: Mapping[str, Running], origin: DataFrame | None = None
+) -> DataFrame:
     """Add one column per entry `name: (function, value)`: the aggregate over the key's earlier rows.
 
     The function is `F.sum`, `F.max` or `F.min`; a key's first row gets null. The maximum of a struct
     that starts with the ordering columns is `lag`. Each block of a hot key is scanned by its own
-    task, and starts from a seed row that sums up the blocks before it.
+    task, and starts from a seed row that sums up the blocks before it. `origin` is as in `balanced_join`.
     """
 
     def scan(partition: Sequence[str], by: Order) -> dict[str, Column]:
@@ -52,27 +57,33 @@ def over_earlier_rows(rows: DataFrame, key: Sequence[str], order: Order, totals:
         return {name: function(name).over(earlier) for name, (function, _) in totals.items()}
 
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows if origin is None else origin, key)
     if not hot:
         return valued.withColumns(scan(key, order))
 
-    light, heavy = split_off(valued, key, hot)
-    blocks = materialize(in_blocks(heavy, key, order, hot))
+    blocks = materialize(in_blocks(valued.where(is_hot(key, hot)), key, order, hot))
     sums = blocks.groupBy(*key, BLOCK).agg(*(function(name).alias(name) for name, (function, _) in totals.items()))
     seeds = sums.withColumns(scan(key, [BLOCK])).withColumn(_IS_ROW, F.lit(False))
     seeded = blocks.withColumn(_IS_ROW, F.lit(True)).unionByName(seeds, allowMissingColumns=True)
     scanned = seeded.withColumns(scan([*key, BLOCK], [_IS_ROW, *order])).where(_IS_ROW).drop(_IS_ROW, BLOCK)
-    return light.withColumns(scan(key, order)).unionByName(scanned)
+    return valued.where(~is_hot(key, hot)).withColumns(scan(key, order)).unionByName(scanned)
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: Sequence[str], at: str, since: str, precedence: Sequence[str]
+    rows: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    *,
+    at: str,
+    since: str,
+    precedence: Sequence[str],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct `version`: of the key's versions with `since <= at`, the one with greatest `precedence`.
 
     It is null if there is none. A null `since` holds from the beginning, and a null key matches
     nothing. Rows and versions are merged into one timeline and scanned once, so no row is ever
-    paired with all versions of its key.
+    paired with all versions of its key. `origin` is as in `balanced_join`, and stands for both inputs.
     """
     others = [name for name in versions.columns if name not in (*key, *precedence)]
     events = versions.dropna(subset=list(key)).select(
@@ -81,5 +92,5 @@ def as_of_join(
     # Versions have no `_tie`, so they sort first. It also lets rows of one instant go to several blocks.
     probes = rows.withColumns({"_time": F.col(at), "_tie": F.xxhash64(*rows.columns)})
     timeline = probes.unionByName(events, allowMissingColumns=True)
-    scanned = over_earlier_rows(timeline, key, ["_time", "_tie"], {"version": (F.max, F.col("version"))})
+    scanned = over_earlier_rows(timeline, key, ["_time", "_tie"], {"version": (F.max, F.col("version"))}, origin)
     return scanned.where(F.col("_tie").isNotNull()).drop("_time", "_tie")

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 from pyspark.sql.types import StructType
 
-from reviewlake.functions.vectors import SCORE_SCALE, best_first
-from reviewlake.operators.matrices import EMBEDDING, split_units, strips
+from reviewlake.functions.vectors import EMBEDDING, SCORE_SCALE, best_first
+from reviewlake.operators.matrices import dot_products, split_units
 from reviewlake.operators.ordered import top_per_key
-from reviewlake.session import materialize
+from reviewlake.operators.sizes import has_more_rows_than, is_small
 
 CELL = "cell"
 
 # The most queries that are broadcast, and the rows per side in one tile of a larger search.
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = "spark.reviewlake.search.blockRows"
+_DEFAULT_BLOCK_ROWS = "10000"
 
 _COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<=": operator.le, ">=": operator.ge}
 
@@ -40,6 +41,10 @@ class Limit:
     comparison: str
     bound: str
 
+    def __post_init__(self) -> None:
+        if self.comparison not in _COMPARISONS:
+            raise ValueError(f"A limit compares by one of {list(_COMPARISONS)}, not by {self.comparison!r}.")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -55,70 +60,93 @@ class Search:
     limits: tuple[Limit, ...] = ()
     distinct_by: str | None = None
 
+    @property
+    def hit_columns(self) -> list[str]:
+        """The index columns that a hit shows."""
+        return list(dict.fromkeys((self.key, *self.columns)))
+
     def query_side(self, queries: DataFrame, *extra: str) -> DataFrame:
         """Select what the search needs of the queries."""
-        return queries.select(*dict.fromkeys((*self.query_key, *(x.bound for x in self.limits), *extra, EMBEDDING)))
+        bounds = (limit.bound for limit in self.limits)
+        return queries.select(*dict.fromkeys((*self.query_key, *bounds, *extra, EMBEDDING)))
 
     def index_side(self, index: DataFrame, *extra: str) -> DataFrame:
         """Select what the search needs of the index, refusing a column that it lacks."""
-        needed = dict.fromkeys((self.key, *self.columns, *(x.column for x in self.limits), *extra, EMBEDDING))
-        if missing := [name for name in needed if name not in index.columns]:
+        needed = dict.fromkeys((*self.hit_columns, *(limit.column for limit in self.limits), *extra, EMBEDDING))
+        present = {name.lower(): name for name in index.columns}
+        if missing := [name for name in needed if name.lower() not in present]:
             raise ValueError(f"The index has no column {missing}; it has {index.columns}.")
-        return index.select(*needed)
+        return index.select(*(F.col(present[name.lower()]).alias(name) for name in needed))
+
 
+def block_rows(rows: DataFrame) -> int:
+    """Return how many rows of one side a task scores at a time."""
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS, _DEFAULT_BLOCK_ROWS))
 
-def nearest(queries: DataFrame, index: DataFrame, search: Search, block_rows: int = BLOCK_ROWS) -> DataFrame:
+
+def nearest(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     """Return (query key, `hit_rank`, index key, chosen columns, `score`) for each query's nearest rows.
 
     Scores that agree to nine decimals go to the smaller key. Null and zero embeddings take no part.
-    Up to `block_rows` queries are broadcast, and the index is scanned once where it lies. More
+    Up to one block of queries is broadcast, and the index is scanned once where it lies. More
     queries are answered by `nearest_within_cells`, with everything in one cell.
     """
     queries, index = search.query_side(queries), search.index_side(index)
-    block = queries.limit(block_rows + 1).toArrow()
-    if len(block) > block_rows:
-        queries, index = (materialize(side).withColumn(CELL, F.lit(0)) for side in (queries, index))
-        return nearest_within_cells(queries, index, search, block_rows)
+    block = _as_one_block(queries)
+    if block is None:
+        in_one_cell = (side.withColumn("_only_cell", F.lit(0)) for side in (queries, index))
+        return nearest_within_cells(*in_one_cell, search, cell="_only_cell")
 
     shared = queries.sparkSession.sparkContext.broadcast(split_units(block))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(*shared.value, search)
         for batch in batches:
-            yield from _best_in_block(*shared.value, pa.table(batch), search).to_batches()
+            yield from scorer.best_of(pa.table(batch)).to_batches()
 
     return _rank(index.mapInArrow(scan, _hit_schema(queries, index, search)), search)
 
 
-def nearest_within_cells(
-    queries: DataFrame, index: DataFrame, search: Search, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def nearest_within_cells(queries: DataFrame, index: DataFrame, search: Search, cell: str = CELL) -> DataFrame:
     """Like `nearest`, but a query meets only the index rows of the same `cell`; it may have a row for several.
 
-    Each cell is cut into a grid of tiles with about `block_rows` rows per side, so no task grows with
-    a crowded cell. The grid sizes are broadcast, one row per cell. Both inputs are read twice.
+    Each cell is cut into a grid of tiles with about one block of rows per side, so no task grows with a
+    crowded cell. The grid sizes are broadcast, one row per cell. Both inputs are counted first, so they
+    should be cheap to read again.
     """
-    queries, index = search.query_side(queries, CELL), search.index_side(index, CELL)
+    queries, index = search.query_side(queries, cell), search.index_side(index, cell)
 
     def block_count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(CELL).agg(F.ceil(F.count("*") / block_rows).alias(name))
+        return rows.groupBy(cell).agg(F.ceil(F.count("*") / block_rows(rows)).alias(name))
 
-    grid = F.broadcast(block_count(queries, "_across").join(block_count(index, "_down"), CELL))
+    grid = F.broadcast(block_count(queries, "_across").join(block_count(index, "_down"), cell))
 
     def tiles(rows: DataFrame, key: tuple[str, ...], dealt: str, copied: str) -> GroupedData:
-        placed = rows.join(grid, CELL).withColumn(dealt, F.pmod(F.xxhash64(*key), F.col(dealt)))
+        placed = rows.join(grid, cell).withColumn(dealt, F.pmod(F.xxhash64(*key), F.col(dealt)))
         placed = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-        return placed.toDF(*placed.columns).groupBy(CELL, "_across", "_down")
+        # Fresh column identities, because both sides of the cogroup may stem from one table.
+        return placed.toDF(*placed.columns).groupBy(cell, "_across", "_down")
 
     def score_tile(tile_queries: pa.Table, tile_index: pa.Table) -> pa.Table:
-        return _best_in_block(*split_units(tile_queries), tile_index, search)
+        return _Scorer(*split_units(tile_queries), search).best_of(tile_index)
+
+    query_tiles = tiles(queries, search.query_key, dealt="_across", copied="_down")
+    index_tiles = tiles(index, (search.key,), dealt="_down", copied="_across")
+    return _rank(query_tiles.cogroup(index_tiles).applyInArrow(score_tile, _hit_schema(queries, index, search)), search)
+
 
-    paired = tiles(queries, search.query_key, "_across", "_down").cogroup(tiles(index, (search.key,), "_down", "_across"))
-    return _rank(paired.applyInArrow(score_tile, _hit_schema(queries, index, search)), search)
+def _as_one_block(queries: DataFrame) -> pa.Table | None:
+    """Fetch all queries, unless they are more than one block."""
+    most = block_rows(queries)
+    # Fetching with a limit reads the start of every partition, so a large input is measured first.
+    if not is_small(queries) and has_more_rows_than(queries, most):
+        return None
+    block = queries.limit(most + 1).toArrow()
+    return block if len(block) <= most else None
 
 
 def _hit_schema(queries: DataFrame, index: DataFrame, search: Search) -> StructType:
-    fields = [queries.schema[name] for name in search.query_key]
-    fields += [index.schema[name] for name in (search.key, *search.columns)]
+    fields = [queries.schema[name] for name in search.query_key] + [index.schema[name] for name in search.hit_columns]
     return StructType(fields).add("score", "double").toNullable()
 
 
@@ -126,39 +154,63 @@ def _rank(candidates: DataFrame, search: Search) -> DataFrame:
     """Merge the blocks' best rows into each query's overall best."""
     order = best_first("score", search.key)
     if search.distinct_by:
-        candidates = top_per_key(candidates, [*search.query_key, search.distinct_by], order, 1)
+        # One shuffle by query serves both rankings; every query has about equally many candidates.
+        by_query = candidates.repartition(*search.query_key)
+        candidates = top_per_key(by_query, [*search.query_key, search.distinct_by], order, 1)
     hits = top_per_key(candidates, search.query_key, order, search.k, "hit_rank")
-    return hits.select(*search.query_key, "hit_rank", search.key, *search.columns, "score")
-
-
-def _best_in_block(queries: pa.Table, query_units: np.ndarray, block: pa.Table, search: Search) -> pa.Table:
-    """Find each query's `k` best rows in one block of the index."""
-    # `argmax` picks the first of equal values, so sorting by key settles ties.
-    rows, row_units = split_units(block.sort_by(search.key))
-    limits = [(_COMPARISONS[x.comparison], *_ordinals(rows[x.column], queries[x.bound])) for x in search.limits]
-    groups = _ordinals(rows[search.distinct_by])[0] if search.distinct_by else None
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for strip in strips(len(queries) if len(rows) else 0, len(rows)):
-        scores = query_units[strip] @ row_units.T
-        merit = np.rint(scores * SCORE_SCALE)
-        for compare, values, bounds in limits:
-            bounds = bounds[strip, None]
-            merit[(bounds > 0) & ~((values > 0) & compare(values, bounds))] = -np.inf
-        each = np.arange(len(scores))
-        for _ in range(min(search.k, len(rows))):
-            best = merit.argmax(axis=1)
-            exists = merit[each, best] > -np.inf
-            found.append((each[exists] + strip.start, best[exists], scores[each, best][exists]))
-            merit[(each, best) if groups is None else groups == groups[best, None]] = -np.inf
-
-    query_at, row_at, score = map(np.concatenate, zip(*found))
-    columns = {name: queries[name].take(query_at) for name in search.query_key}
-    columns |= {name: rows[name].take(row_at) for name in (search.key, *search.columns)}
-    return pa.table(columns | {"score": score})
+    return hits.select(*search.query_key, "hit_rank", *search.hit_columns, "score")
+
+
+class _Scorer:
+    """Holds one block of queries against one block of the index after another."""
+
+    def __init__(self, queries: pa.Table, units: np.ndarray, search: Search):
+        self._queries = queries
+        self._units = units
+        self._search = search
+        # Per query, a merit that `k` earlier rows have reached. Rows below it are not passed on.
+        self._bar = np.full(len(queries), -2 * SCORE_SCALE)
+
+    def best_of(self, block: pa.Table) -> pa.Table:
+        """Return the rows of `block` that may be among each query's best."""
+        # `argmax` picks the first of equal values, so sorting by key settles ties.
+        rows, row_units = split_units(block.sort_by(self._search.key))
+        picks = list(self._picks(rows, row_units)) if len(rows) and len(self._queries) else []
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        query_at, row_at, score = map(np.concatenate, zip(nothing, *picks, strict=True))
+        columns = {name: self._queries[name].take(query_at) for name in self._search.query_key}
+        columns |= {name: rows[name].take(row_at) for name in self._search.hit_columns}
+        return pa.table(columns | {"score": score})
+
+    def _picks(self, rows: pa.Table, row_units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield (query positions, row positions, scores): each query's best row, then its second best, and so on."""
+        search = self._search
+        limits = [
+            (_COMPARISONS[limit.comparison], *_ordinals(rows[limit.column], self._queries[limit.bound]))
+            for limit in search.limits
+        ]
+        groups = _ordinals(rows[search.distinct_by])[0] if search.distinct_by else None
+        for strip, merit in dot_products(self._units, row_units):
+            np.rint(np.multiply(merit, SCORE_SCALE, out=merit), out=merit)
+            for compare, values, all_bounds in limits:
+                bounds = all_bounds[strip, None]
+                np.copyto(merit, -np.inf, where=(bounds > 0) & ~((values > 0) & compare(values, bounds)))
+            each = np.arange(len(merit))
+            for _ in range(search.k):
+                best = merit.argmax(axis=1)
+                reached = merit[each, best]
+                contenders = np.flatnonzero(reached >= self._bar[strip])
+                if not len(contenders):
+                    break
+                query_at, row_at = contenders + strip.start, best[contenders]
+                yield query_at, row_at, np.einsum("ij,ij->i", self._units[query_at], row_units[row_at])
+                merit[(each, best) if groups is None else groups == groups[best, None]] = -np.inf
+            else:
+                self._bar[strip] = np.maximum(self._bar[strip], reached)
 
 
 def _ordinals(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """Replace the values of columns of one type by positive integers in the same order, and null by 0."""
     values = pa.concat_arrays([column.combine_chunks() for column in columns])
     ranks = pc.rank(values, tiebreaker="dense").to_numpy() * values.is_valid().to_numpy(zero_copy_only=False)
-    return np.split(ranks, np.cumsum([len(column) for column in columns[:-1]], dtype=int))
+    return np.split(ranks.astype(np.int32), np.cumsum([len(column) for column in columns[:-1]], dtype=int))

@@ -10,10 +10,11 @@ import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.gateway import UNKNOWN_SIZE, broadcast_limit, input_bytes
+from reviewlake.gateway import UNKNOWN_SIZE, input_bytes
+from reviewlake.operators.sizes import is_broadcast, is_small, task_count
 
 # Maps the hash of each key that would overload a task to the number of slices that it needs.
 HotKeys = Mapping[int, int]
@@ -23,33 +24,13 @@ MIN_SLICE_ROWS = "spark.reviewlake.skew.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "10000"
 
 # Slices fall on tasks at random, so they have to be several times smaller than a task's even share.
-_SLICES_PER_TASK = 4
-_SAMPLED_BYTES_PER_SLICE = 64 * 2**10
-
-# `spread` gives a task between these amounts of input. Above that, the scan has enough tasks of its own.
-_SPREAD_BYTES_PER_TASK = (512 * 2**10, 32 * 2**20)
+_SLICES_PER_TASK = 8
+_SAMPLED_BYTES_PER_SLICE = 32 * 2**10
 
 _KEY_HASH = "_key_hash"
 _SLICES = "_slices"
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return the number of tasks over which a shuffle can spread its rows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether `rows` come from inputs so small that Spark would broadcast them."""
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few files for that, ahead of costly per-row work."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    least, most = _SPREAD_BYTES_PER_TASK
-    return rows.repartition(min(cores, math.ceil(size / least))) if least < size < most * cores else rows
-
-
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Find the keys that hold more than one slice of the table. A null key counts like any other.
 
@@ -69,10 +50,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return {key_hash: math.ceil(count / slice_rows) for key_hash, count in largest.items() if count > slice_rows}
 
 
-def split_off(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """Return the rows of ordinary keys, and those of hot ones."""
-    is_hot = F.xxhash64(*key).isin(list(hot))
-    return rows.where(~is_hot), rows.where(is_hot)
+def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
+    """Tell whether the row has one of the `hot` keys."""
+    return F.xxhash64(*key).isin(list(hot))
 
 
 def salt(
@@ -93,16 +73,23 @@ def salt(
     )
 
 
-def balanced_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """Join like `rows.join(partners, on, how)`, without sending a hot key of `rows` to a single task.
 
     A key should have few partners; see `pair_join` otherwise. Small partners are left to Spark's own
-    size-checked broadcast. With larger ones, only the hot keys are salted.
+    size-checked broadcast. With larger ones, only the hot keys are salted. Salting reads every column
+    of `rows`, so select first.
+
+    Where `rows` are costly to compute, pass the stored table that they come from as `origin`, and the
+    hot keys are looked for there.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be salted: copies of a partner would come back unmatched.")
     key = [on] if isinstance(on, str) else list(on)
-    hot = {} if is_small(partners) else hot_keys(rows, key)
+    origin = rows if origin is None else origin
+    hot = {} if is_small(origin) or is_broadcast(partners) else hot_keys(origin, key)
     if not hot:
         return rows.join(partners, key, how)
     rows, partners = salt(rows, partners, key, hot, "_salt")
@@ -110,8 +97,8 @@ def balanced_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str],
 
 
 def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner-join two tables in either of which a key may be hot; such a key's pairs are cut into a grid of tasks."""
-    if is_small(left) or is_small(right):
+    """Inner-join two tables in either of which a key may be hot; such a key's rows are cut into a grid of tasks."""
+    if is_broadcast(right) or is_broadcast(left):
         return left.join(right, list(key))
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
     salts = []
@@ -128,6 +115,7 @@ def _with_slices(rows: DataFrame, key: Sequence[str], hot: HotKeys, min_slices:
     if not hot:
         return rows.withColumn(_SLICES, F.lit(min_slices))
     plan = pa.table({_KEY_HASH: pa.array(hot.keys(), pa.int64()), _SLICES: pa.array(hot.values(), pa.int32())})
+    # `hot_keys` bounds this table at a few rows per task.
     planned = F.broadcast(rows.sparkSession.createDataFrame(plan))
     tagged = rows.join(planned, F.xxhash64(*key) == F.col(_KEY_HASH), "left").drop(_KEY_HASH)
     return tagged.withColumn(_SLICES, F.greatest(_SLICES, F.lit(min_slices)))

@@ -1,75 +1,39 @@
 """An assistant that answers all open chats together.
 
 The chats advance in lockstep. In each step the model is called for all of them at once, and each
-tool then serves all chats that asked for it with one join or one search.
+tool then serves all chats that asked for it.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reviewlake.functions.lists import list_in_order
+from reviewlake.functions.lists import or_empty
 from reviewlake.functions.replies import parse_body, text_at
 from reviewlake.functions.templates import chat_request, message
-from reviewlake.models.inference import Embedder, Model, infer
-from reviewlake.operators.matrices import EMBEDDING
-from reviewlake.operators.search import Limit, Search, nearest
-from reviewlake.operators.skew import balanced_join
-from reviewlake.plans.chat.memory import memory_windows
-from reviewlake.plans.chat.tool_log import buyer_profiles, signed_in_account
+from reviewlake.models.inference import Model, infer
+from reviewlake.plans.chat.memory import instruction, memory_windows
+from reviewlake.plans.chat.tool_log import signed_in_account
+from reviewlake.plans.chat.tools import TOOL_RESULT, Tool
 from reviewlake.plans.prompts import SYSTEM_PROMPT
-from reviewlake.session import materialize
+from reviewlake.session import materialize, no_rows
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import TableSpec
 
 ANSWERS = TableSpec("chat_answers", "The assistant's answer to each open chat.", key=("session_id",))
 
 MAX_TOOL_CALLS = 5
-CARS_PER_SEARCH = 5
 
 INSTRUCTIONS = (
     "You help buyers choose a car. To use a tool, reply with nothing but "
     '{"tool": "<name>", "input": "<text>"}. Any other reply goes to the buyer. The tools are:'
 )
 
-_OUTCOME_COLUMNS = ["session_id", "turn", "account_id", "status", "answer", "tools_used", "retrieved_ids"]
-
-
-@dataclass(frozen=True)
-class Tool:
-    """Something the model may ask for.
-
-    `serve` takes the calls (session_id, account_id, input). It returns at most one row per session:
-    session_id, the JSON `result` for the model, and the feature `ids` that this result shows.
-    """
-
-    description: str
-    serve: Callable[[DataFrame], DataFrame]
-
-
-def dealer_tools(accounts: DataFrame, text_index: DataFrame, embedder: Embedder, vector_index: DataFrame) -> dict[str, Tool]:
-    """Return the tools for reading a buyer's preferences, searching by text and finding alternatives to a hit."""
-
-    def preferences(calls: DataFrame) -> DataFrame:
-        known = balanced_join(calls, buyer_profiles(accounts), "account_id")
-        result = F.to_json(F.struct(F.col("buyer_preference").alias("preferences"), "previous_buyer"))
-        return known.select("session_id", result.alias("result"), _no_strings().alias("ids"))
-
-    def search_cars(calls: DataFrame) -> DataFrame:
-        return _nearest_cars(embedder(calls, "input"), text_index)
-
-    def similar_cars(calls: DataFrame) -> DataFrame:
-        examples = vector_index.selectExpr("id AS input", "car_name AS own_name", EMBEDDING)
-        return _nearest_cars(balanced_join(calls, examples, "input"), vector_index, Limit("car_name", "!=", "own_name"))
-
-    return {
-        "buyer_preferences": Tool("the preferences stored in this buyer's account; takes no input", preferences),
-        "search_cars": Tool("cars whose descriptions match the input text", search_cars),
-        "similar_cars": Tool("other cars like the search hit whose id is the input", similar_cars),
-    }
+_CHAT_COLUMNS = ["session_id", "turn", "account_id"]
+_OUTCOME_COLUMNS = [*_CHAT_COLUMNS, "status", "answer", "tools_used", "retrieved_ids"]
 
 
 def open_chats(turns: DataFrame) -> DataFrame:
@@ -78,12 +42,11 @@ def open_chats(turns: DataFrame) -> DataFrame:
     def last_turn_of(role: str) -> Column:
         return F.max(F.when(F.col("role") == role, F.col("turn")))
 
-    instruction = F.when((F.col("role") == "system") & F.isnotnull("content"), F.struct("turn", "content"))
     sessions = turns.groupBy("session_id").agg(
         last_turn_of("user").alias("turn"),
         last_turn_of("assistant").alias("answered_at"),
         signed_in_account().alias("account_id"),
-        F.coalesce(F.max(instruction)["content"], F.lit(SYSTEM_PROMPT)).alias("system_prompt"),
+        F.coalesce(F.max(instruction())["content"], F.lit(SYSTEM_PROMPT)).alias("system_prompt"),
     )
     waiting = sessions.where("turn IS NOT NULL AND (answered_at IS NULL OR answered_at < turn)").drop("answered_at")
     return waiting.join(memory_windows(turns).select("session_id", "chat_history"), "session_id")
@@ -99,21 +62,21 @@ def answer_chats(
     """
     menu = "".join(f"\n- {name}: {tool.description}" for name, tool in tools.items())
     system = message("system", F.concat("system_prompt", F.lit(f"\n\n{INSTRUCTIONS}{menu}")))
+    nothing_yet = F.array().cast("array<string>")
     active = chats.select(
-        "session_id",
-        "turn",
-        "account_id",
+        *_CHAT_COLUMNS,
         F.concat(F.array(system), "chat_history").alias("messages"),
-        _no_strings().alias("tools_used"),
-        _no_strings().alias("retrieved_ids"),
+        nothing_yet.alias("tools_used"),
+        nothing_yet.alias("retrieved_ids"),
     )
     outcomes = []
     for calls_left in range(max_tool_calls, -1, -1):
         replied = _next_replies(materialize(active), model, lake, may_use_tool=calls_left > 0)
         outcomes.append(replied.where("status IS NOT NULL").select(_OUTCOME_COLUMNS))
-        calling = replied.where("status IS NULL").select(*active.columns, "reply", "tool", "input")
+        calling = replied.where("status IS NULL")
         # Made-up tool names all read as null, so this holds at most one row more than there are tools.
-        wanted = {name for (name,) in calling.select(F.when(F.col("tool").isin(*tools), F.col("tool"))).distinct().collect()}
+        known_name = F.when(F.col("tool").isin(*tools), F.col("tool"))
+        wanted = {name for (name,) in calling.select(known_name).distinct().collect()}
         if not wanted:
             break
         active = _after_tools(calling, {name: tool for name, tool in tools.items() if name in wanted})
@@ -135,25 +98,14 @@ def _next_replies(active: DataFrame, model: Model, lake: Lake, may_use_tool: boo
 
 def _after_tools(calling: DataFrame, tools: Mapping[str, Tool]) -> DataFrame:
     """Append each chat's tool call and its result to the messages. A tool that has nothing to say returns `{}`."""
-    results = calling.select("session_id", F.col("reply").alias("result"), _no_strings().alias("ids")).limit(0)
+    results = no_rows(calling.sparkSession, StructType.fromDDL(TOOL_RESULT))
     for name, tool in tools.items():
         calls = calling.where(F.col("tool") == name).select("session_id", "account_id", "input")
-        results = results.unionByName(tool.serve(calls))
+        results = results.unionByName(tool.serve(calls), allowMissingColumns=True)
     exchange = F.array(message("assistant", F.col("reply")), message("tool", F.coalesce("result", F.lit("{}"))))
-    updates = {
-        "messages": F.concat("messages", exchange),
-        "tools_used": F.array_append("tools_used", F.col("tool")),
-        "retrieved_ids": F.array_union("retrieved_ids", F.coalesce("ids", _no_strings())),
-    }
-    return calling.join(results, "session_id", "left").withColumns(updates).drop("reply", "tool", "input", "result", "ids")
-
-
-def _nearest_cars(queries: DataFrame, index: DataFrame, *limits: Limit) -> DataFrame:
-    search = Search(("session_id",), CARS_PER_SEARCH, ("car_name", "car_msrp"), limits=limits, distinct_by="car_name")
-    cars = list_in_order(F.struct("id", "car_name", "car_msrp"), "hit_rank")
-    found = nearest(queries, index, search).groupBy("session_id").agg(cars.alias("cars"))
-    return found.select("session_id", F.to_json(F.struct("cars")).alias("result"), F.col("cars.id").alias("ids"))
-
-
-def _no_strings() -> Column:
-    return F.array().cast("array<string>")
+    return calling.join(results, "session_id", "left").select(
+        *_CHAT_COLUMNS,
+        F.concat("messages", exchange).alias("messages"),
+        F.array_append("tools_used", F.col("tool")).alias("tools_used"),
+        F.array_union("retrieved_ids", or_empty("ids")).alias("retrieved_ids"),
+    )

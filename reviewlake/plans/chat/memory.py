@@ -28,11 +28,17 @@ def history() -> Column:
     return list_in_order(F.struct("role", "content"), "turn")
 
 
+def instruction() -> Column:
+    """Return (turn, content) for a system message that has content, else null. The greatest one is in force."""
+    return F.when((F.col("role") == "system") & F.isnotnull("content"), F.struct("turn", "content"))
+
+
 def window_starts(turns: DataFrame, exchanges: int) -> DataFrame:
     """Return per session with a user message the window's `first_turn`, and whether the window `is_full`."""
     questions = turns.where("role = 'user'").select("session_id", "turn").distinct()
     last = top_per_key(questions, ["session_id"], [F.desc("turn")], exchanges)
-    return last.groupBy("session_id").agg(F.min("turn").alias("first_turn"), (F.count("*") == exchanges).alias("is_full"))
+    is_full = F.count("*") == exchanges
+    return last.groupBy("session_id").agg(F.min("turn").alias("first_turn"), is_full.alias("is_full"))
 
 
 def memory_windows(turns: DataFrame, exchanges: int = REMEMBERED_EXCHANGES) -> DataFrame:
@@ -42,8 +48,9 @@ def memory_windows(turns: DataFrame, exchanges: int = REMEMBERED_EXCHANGES) -> D
     """
     question = F.when(F.col("role") == "user", F.col("turn"))
     sessions = turns.groupBy("session_id").agg(F.count_distinct(question).cast("int").alias("exchanges"))
-    recent = balanced_join(dialogue(turns), window_starts(turns, exchanges), "session_id").where("turn >= first_turn")
-    windows = recent.distinct().groupBy("session_id").agg(F.min("turn").alias("first_turn"), history().alias("chat_history"))
+    placed = balanced_join(dialogue(turns), window_starts(turns, exchanges), "session_id")
+    recent = placed.where("turn >= first_turn").select(MESSAGE_COLUMNS).distinct()
+    windows = recent.groupBy("session_id").agg(F.min("turn").alias("first_turn"), history().alias("chat_history"))
     return sessions.join(windows, "session_id", "left").withColumn("chat_history", or_empty("chat_history"))
 
 
@@ -55,9 +62,8 @@ def model_inputs(turns: DataFrame, exchanges: int = REMEMBERED_EXCHANGES) -> Dat
     """
     messages = turns.where("role IN ('system', 'user', 'assistant')").select(MESSAGE_COLUMNS).distinct()
     opens = (F.col("role") == "user").cast("long")
-    instruction = F.when((F.col("role") == "system") & F.isnotnull("content"), F.struct("turn", "content"))
-    totals = {"earlier_exchanges": (F.sum, opens), "instruction": (F.max, instruction)}
-    numbered = over_earlier_rows(messages, ["session_id"], ["turn"], totals)
+    totals = {"earlier_exchanges": (F.sum, opens), "instruction": (F.max, instruction())}
+    numbered = over_earlier_rows(messages, ["session_id"], ["turn"], totals, origin=turns)
 
     exchange = F.coalesce("earlier_exchanges", F.lit(0)) + opens
     seen_by = F.explode(F.sequence(exchange + 1 - opens, exchange + exchanges))

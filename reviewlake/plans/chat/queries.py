@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.models.standins import ASSISTANT, word_counts
 from reviewlake.models.inference import Embedder, Model
+from reviewlake.models.standins import ASSISTANT, word_counts
 from reviewlake.plans.chat import agent, memory, tool_log
+from reviewlake.plans.chat.tools import dealer_tools
+from reviewlake.plans.retrieval.index import searchable
 from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.sources.exports import read_export, read_exports
 from reviewlake.sources.lake import Lake
@@ -37,11 +39,15 @@ def car_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_agent_answers(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts, model: Model = ASSISTANT
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    embedder: Embedder = word_counts,
+    assistant: Model = ASSISTANT,
 ) -> DataFrame:
     """Answer every chat that ends on a buyer's message, with memory and up to five tool calls."""
     lake = lake or Lake.scratch(spark)
-    turns, accounts, features, vectors = read_exports(spark, data_dir, "chat_turns", "accounts", "car_features", "feature_vectors")
-    text_index = embedder(features.select("id", "car_name", "car_msrp", "automated_description"), "automated_description")
-    tools = agent.dealer_tools(accounts, text_index, embedder, described_vectors(vectors, features))
-    return SnapshotTable(lake, agent.ANSWERS).replace(agent.answer_chats(agent.open_chats(turns), tools, model, lake))
+    accounts, features, vectors = read_exports(spark, data_dir, "accounts", "car_features", "feature_vectors")
+    tools = dealer_tools(accounts, searchable(features, embedder, lake), embedder, described_vectors(vectors, features))
+    chats = agent.open_chats(read_export(spark, data_dir, "chat_turns"))
+    return SnapshotTable(lake, agent.ANSWERS).replace(agent.answer_chats(chats, tools, assistant, lake))

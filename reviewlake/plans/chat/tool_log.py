@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.replies import search_hits
+from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
 
@@ -14,11 +15,6 @@ def signed_in_account() -> Column:
     return F.max_by("account_id", F.when(F.isnotnull("account_id"), F.col("turn")))
 
 
-def buyer_profiles(accounts: DataFrame) -> DataFrame:
-    """Return what the preference tool knows about each `account_id`."""
-    return accounts.selectExpr("id AS account_id", "preferences__c AS buyer_preference", "previous_buyer__c AS previous_buyer")
-
-
 def searches(turns: DataFrame) -> DataFrame:
     """Return each tool message once, with the list of its `hits`."""
     replies = turns.where("role = 'tool'").select("session_id", "turn", "content").distinct()
@@ -34,20 +30,22 @@ def session_context(turns: DataFrame, accounts: DataFrame, features: DataFrame)
     """Return per session the buyer's stored preferences, and the cars of the last search that found any."""
     parsed = turns.withColumn("hits", F.when(F.col("role") == "tool", search_hits("content")))
     fruitful = F.when(F.size("hits") > 0, F.struct("turn", "hits"))
-    sessions = parsed.groupBy("session_id").agg(signed_in_account().alias("account_id"), F.max(fruitful).alias("search"))
+    summed = parsed.groupBy("session_id").agg(signed_in_account().alias("account_id"), F.max(fruitful).alias("search"))
+    sessions = reusable(summed.selectExpr("session_id", "account_id", "search.turn AS search_turn", "search.hits"))
 
-    hits = sessions.selectExpr("session_id", "account_id", "search.turn AS search_turn", "posexplode_outer(search.hits.id) AS (place, id)")
+    session = ["session_id", "account_id", "search_turn"]
+    hits = sessions.selectExpr(*session, "posexplode_outer(hits.id) AS (place, id)")
     cars = balanced_join(hits, features.select("id", "car_name", "car_msrp"), "id", "left")
     car = F.when(F.isnotnull("id"), F.struct("id", "car_name", "car_msrp"))
-    retrieved = cars.groupBy("session_id", "account_id", "search_turn").agg(F.array_compact(list_in_order(car, "place")).alias("retrieved"))
+    retrieved = cars.groupBy(session).agg(F.array_compact(list_in_order(car, "place")).alias("retrieved"))
 
-    context = balanced_join(retrieved, buyer_profiles(accounts), "account_id", "left")
+    context = balanced_join(retrieved, accounts.select(crm.buyer_profile()), "account_id", "left", origin=sessions)
     return context.select("session_id", "account_id", "buyer_preference", "previous_buyer", "search_turn", "retrieved")
 
 
 def exposure(turns: DataFrame, features: DataFrame, cars: DataFrame) -> DataFrame:
     """Count for every car in the feature table how often, and in how many sessions, searches returned it."""
-    hits = searches(turns).selectExpr("session_id", "posexplode(hits.id) AS (place, id)")
+    hits = reusable(searches(turns).selectExpr("session_id", "posexplode(hits.id) AS (place, id)"))
     shown = (
         balanced_join(hits, features.select("id", "car_name"), "id")
         .groupBy("car_name")
@@ -58,4 +56,5 @@ def exposure(turns: DataFrame, features: DataFrame, cars: DataFrame) -> DataFram
         )
     )
     stock = crm.current_cars(cars).selectExpr("car_name", "car_current_inventory AS current_inventory")
-    return features.select("car_name").distinct().join(shown, "car_name", "left").fillna(0).join(stock, "car_name", "left")
+    counted = features.select("car_name").distinct().join(shown, "car_name", "left").fillna(0)
+    return counted.join(stock, "car_name", "left")

@@ -12,7 +12,7 @@ from reviewlake.operators.ordered import latest
 from reviewlake.operators.quality import Constraint, enforce, passes
 from reviewlake.operators.skew import balanced_join
 
-# The export's name for each attribute of a car, and the name it has from the silver table on.
+# The export's name for each attribute, and the name it has from the silver table on.
 CAR_ATTRIBUTES = {
     "name__c": "car_name",
     "msrp_c__c": "car_msrp",
@@ -32,6 +32,11 @@ REVIEW_ATTRIBUTES = {
     "review__c": "car_review",
     "account__c": "account_id",
 }
+ACCOUNT_ATTRIBUTES = {
+    "id": "account_id",
+    "preferences__c": "buyer_preference",
+    "previous_buyer__c": "previous_buyer",
+}
 
 # Two records may share a name and a save time; the greater id then counts as newer.
 CAR_VERSION = ("car_version_at", "car_id")
@@ -67,7 +72,12 @@ def current_cars(cars: DataFrame) -> DataFrame:
 
 
 def listed_names(cars: DataFrame) -> DataFrame:
-    """Return each `car_name` of the catalogue once, with its number of `car_rows`."""
+    """Return each `car_name` of the catalogue once."""
+    return car_versions(cars).select("car_name").distinct()
+
+
+def rows_per_name(cars: DataFrame) -> DataFrame:
+    """Count each name's `car_rows`, which is how often the join repeats a review of it."""
     return car_versions(cars).groupBy("car_name").agg(F.count("*").alias("car_rows"))
 
 
@@ -106,7 +116,12 @@ def review_scores(reviews: DataFrame) -> DataFrame:
     )
 
 
+def buyer_profile() -> list[Column]:
+    """Select an account's `account_id`, `buyer_preference` and `previous_buyer`."""
+    return [F.col(theirs).alias(ours) for theirs, ours in ACCOUNT_ATTRIBUTES.items()]
+
+
 def with_listing(rows: DataFrame, cars: DataFrame) -> DataFrame:
     """Add `is_listed`: whether any catalogue row has the row's `car_name`."""
-    names = listed_names(cars).select("car_name", F.lit(True).alias("is_listed"))
+    names = listed_names(cars).withColumn("is_listed", F.lit(True))
     return balanced_join(rows, names, "car_name", "left").fillna({"is_listed": False})

@@ -29,10 +29,13 @@ def parsed_calls(log: DataFrame) -> DataFrame:
 def logged_descriptions(log: DataFrame, cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Build the description of each valid review of a listed car from its last good reply."""
     calls = parsed_calls(log).withColumn("is_good", F.isnotnull("reply"))
+    # Good replies are ranked first and not filtered, because a filter here would parse every body twice.
     replies = latest(calls, ["review_id"], ["is_good", *CALL_ORDER]).where("is_good")
-    answered = crm.valid_reviews(reviews).join(replies.select(F.col("review_id").alias("id"), "call_id", "reply"), "id")
-    rows = balanced_join(answered, crm.current_cars(cars), "car_name")
-    return rows.select("id", "car_name", "call_id", prompts.searchable_description(rows, "reply").alias("automated_description"))
+    valid = crm.valid_reviews(reviews).select("id", "car_name", "car_review")
+    answered = valid.join(replies.selectExpr("review_id AS id", "call_id", "reply"), "id")
+    rows = balanced_join(answered, crm.current_cars(cars), "car_name", origin=crm.review_versions(reviews))
+    description = prompts.searchable_description(rows, "reply")
+    return rows.select("id", "car_name", "call_id", description.alias("automated_description"))
 
 
 def undescribed_reviews(log: DataFrame, cars: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -47,7 +50,8 @@ def undescribed_reviews(log: DataFrame, cars: DataFrame, reviews: DataFrame) ->
             F.max(F.struct(*CALL_ORDER, "http_status")).alias("last"),
         )
     )
-    wanted = balanced_join(crm.valid_reviews(reviews).select("id", "car_name"), crm.listed_names(cars), "car_name", "semi")
+    valid = crm.valid_reviews(reviews).select("id", "car_name")
+    wanted = balanced_join(valid, crm.listed_names(cars), "car_name", "semi", origin=crm.review_versions(reviews))
     waiting = wanted.join(history, "id", "left").where("described IS NOT TRUE")
     return waiting.select(
         "id",

@@ -7,12 +7,14 @@ from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.templates import render
 from reviewlake.models.inference import Model, infer
 from reviewlake.operators.ordered import latest, top_per_key
+from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm, prompts
 from reviewlake.plans.medallion.gold import REVIEW_SEPARATOR
 from reviewlake.plans.medallion.silver import LINEAGE_COLUMNS
 from reviewlake.session import materialize
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import TableSpec
+from reviewlake.sources.tables import DeliveryTable, TableSpec
 
 FEATURES = TableSpec("product_ft", "Car features", key=("id",))
 CAR_FEATURES = TableSpec("car_ft", "Score, specifications and newest reviews of each car.", key=("car_name",))
@@ -34,29 +36,45 @@ def describe_reviews(silver: DataFrame, model: Model, lake: Lake) -> DataFrame:
 
     A review that the model fails on keeps its row with a null description, and is tried again next time.
     """
-    newest = latest(silver, ["id"], LINEAGE_COLUMNS).select("id", "car_name", *SPECIFICATIONS, "car_review")
-    newest = materialize(newest)
-    answered = infer(newest, F.to_json(prompts.description_request(newest)), model, lake)
-    described = answered.select(
-        *newest.columns,
-        render(prompts.SPECS_TEMPLATE, newest).alias("specs"),
-        prompts.searchable_description(newest, "reply").alias("automated_description"),
+    newest = latest(silver, ["id"], LINEAGE_COLUMNS)
+    rows = materialize(newest.select("id", "car_name", *SPECIFICATIONS, "car_review"))
+    described = infer(rows, F.to_json(prompts.description_request(rows)), model, lake).select(
+        *rows.columns,
+        render(prompts.SPECS_TEMPLATE, rows).alias("specs"),
+        prompts.searchable_description(rows, "reply").alias("automated_description"),
     )
     # The texts show the price with its cents; only the column becomes a double.
     return described.withColumn("car_msrp", F.col("car_msrp").cast("double"))
 
 
-def export_requests(silver: DataFrame, folder: str, template: str = prompts.DESCRIPTION_TEMPLATE) -> DataFrame:
-    """Write one chat request per silver row as JSON lines into the new `folder`, and read them back."""
-    requests = silver.select("id", prompts.description_request(silver, template).alias("body")).select("id", "body.*")
-    requests.write.json(folder)
-    return silver.sparkSession.read.schema(requests.schema).json(folder)
+def refresh_features(silver: DeliveryTable, model: Model, lake: Lake) -> KeyedTable:
+    """Bring `product_ft` up to date, describing only reviews that have new silver rows or still lack a description."""
+    features = KeyedTable(lake, FEATURES)
+    backlog = features.backlog(silver)
+    if not features.exists():
+        features.publish(describe_reviews(backlog.all_rows(), model, lake), covers=[backlog])
+        return features
+
+    failed = features.read().where("automated_description IS NULL").select("id")
+    if backlog or not failed.isEmpty():
+        touched = backlog.new_rows().select("id").union(failed).distinct()
+        rows = balanced_join(backlog.all_rows(), touched, "id", "semi")
+        features.upsert(describe_reviews(rows, model, lake), covers=[backlog], validate=True)
+    features.register()
+    return features
+
+
+def batch_requests(silver: DataFrame, template: str = prompts.DESCRIPTION_TEMPLATE) -> DataFrame:
+    """Return the review's `id` and the fields of the chat request for each silver row."""
+    return silver.select("id", prompts.description_request(silver, template).alias("body")).select("id", "body.*")
 
 
 def car_profiles(cars: DataFrame, reviews: DataFrame, quoted_reviews: int = 10) -> DataFrame:
     """Return one row per reviewed car: its score over all valid reviews, and a text that quotes the newest."""
     texts = crm.valid_reviews(reviews).groupBy("car_name", "car_review").agg(F.max("createddate").alias("written_at"))
     newest = top_per_key(texts, ["car_name"], [F.desc("written_at"), "car_review"], quoted_reviews, "age")
-    quoted = newest.groupBy("car_name").agg(F.array_join(list_in_order("car_review", "age"), REVIEW_SEPARATOR).alias("car_review"))
-    profiles = crm.current_cars(cars).join(crm.review_scores(reviews), "car_name").join(quoted, "car_name")
-    return profiles.select("car_name", "reviews", "average_review_score", render(prompts.SPECS_TEMPLATE, profiles).alias("specs"))
+    quotes = F.array_join(list_in_order("car_review", "age"), REVIEW_SEPARATOR)
+    quoted = newest.groupBy("car_name").agg(quotes.alias("car_review"))
+    profiles = crm.review_scores(reviews).join(quoted, "car_name").join(crm.current_cars(cars), "car_name")
+    specs = render(prompts.SPECS_TEMPLATE, profiles)
+    return profiles.select("car_name", "reviews", "average_review_score", specs.alias("specs"))

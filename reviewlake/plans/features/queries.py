@@ -1,33 +1,32 @@
 """The feature table's jobs, run on a folder of exports."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models import hosted, standins
-from reviewlake.operators.changes import VERSION, change_feed, net_changes
 from reviewlake.models.inference import Model, infer
+from reviewlake.operators.changes import VERSION, change_feed, net_changes
 from reviewlake.operators.keys import lookup
-from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.plans import prompts
 from reviewlake.plans.features import call_log, descriptions, upkeep
 from reviewlake.plans.medallion import silver
 from reviewlake.session import materialize
 from reviewlake.sources.exports import read_export, read_exports
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import KeyedTable, SnapshotTable, TableSpec
+from reviewlake.sources.tables import SnapshotTable, TableSpec
 
 EMBEDDED_DESCRIPTIONS = TableSpec("review_descriptions", "Each review's description and its embedding.", key=("id",))
 
 
 def feature_table_publish(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, model: Model = standins.DESCRIBER
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, describer: Model = standins.DESCRIBER
 ) -> DataFrame:
     """Have a model describe every review that reaches silver, and publish the table `product_ft` by review id."""
     lake = lake or Lake.scratch(spark)
     pairs = silver.pairs_with_current_car(*read_exports(spark, data_dir, "cars", "car_reviews"))
-    return KeyedTable(lake, descriptions.FEATURES).publish(descriptions.describe_reviews(pairs, model, lake))
+    return KeyedTable(lake, descriptions.FEATURES).publish(descriptions.describe_reviews(pairs, describer, lake))
 
 
 def hosted_model_descriptions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -36,12 +35,14 @@ def hosted_model_descriptions(spark: SparkSession, data_dir: str, lake: Lake | N
     Where no endpoint is configured a stand-in takes its place; `described_by` shows which model wrote the text.
     """
     lake = lake or Lake.scratch(spark)
-    model = hosted.configured_chat_model(spark, otherwise=standins.DESCRIBER)
+    describer = hosted.configured_chat_model(spark) or standins.DESCRIBER
+    embedder = hosted.configured_embedder(lake) or standins.word_counts
     pairs = silver.pairs_with_current_car(*read_exports(spark, data_dir, "cars", "car_reviews"))
-    described = descriptions.describe_reviews(pairs, model, lake).select("id", "car_name", "automated_description")
-    embedded = hosted.configured_embedder(lake)(materialize(described), "automated_description")
-    rows = embedded.select(*described.columns, F.lit(model.name).alias("described_by"), F.col(EMBEDDING).cast("array<float>"))
-    return SnapshotTable(lake, EMBEDDED_DESCRIPTIONS).replace(rows)
+    described = descriptions.describe_reviews(pairs, describer, lake).select("id", "car_name", "automated_description")
+    embedded = embedder(materialize(described), "automated_description").select(
+        *described.columns, F.lit(describer.name).alias("described_by"), F.col(EMBEDDING).cast("array<float>")
+    )
+    return SnapshotTable(lake, EMBEDDED_DESCRIPTIONS).replace(embedded)
 
 
 def car_level_features(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -53,10 +54,14 @@ def car_level_features(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def description_requests(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, template: str = prompts.DESCRIPTION_TEMPLATE
 ) -> DataFrame:
-    """Export every silver row's description request as JSON lines, for a service that answers in batches."""
-    folder = (lake or Lake.scratch(spark)).path("description_requests", uuid.uuid4().hex)
+    """Export every silver row's description request as JSON lines, for a service that answers in batches.
+
+    Each run writes a new folder under `description_requests` in the lake.
+    """
     pairs = silver.silver_pairs(*read_exports(spark, data_dir, "cars", "car_reviews"))
-    return descriptions.export_requests(pairs, folder, template)
+    requests = descriptions.batch_requests(pairs, template)
+    requests.write.json((lake or Lake.scratch(spark)).dated_folder("description_requests"))
+    return requests
 
 
 def batch_inference(
@@ -64,7 +69,7 @@ def batch_inference(
 ) -> DataFrame:
     """Send each feature's review text to a model, and return the reply or the error of every row."""
     reviews = read_export(spark, data_dir, "car_features").select("id", "car_review")
-    return infer(reviews, F.col("car_review"), model, lake or Lake.scratch(spark)).select("id", "reply", "error_message")
+    return infer(reviews, F.col("car_review"), model, lake or Lake.scratch(spark), keep=["id"])
 
 
 def descriptions_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +97,7 @@ def feature_change_feed(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Store what each commit of the backlog changes, partitioned so that a reader can start at any commit."""
     feed = change_feed(*read_exports(spark, data_dir, "car_features", "feature_writes"), key=["id"])
     # Rebalancing gives a commit few files, yet splits a commit that is too large for one task.
-    stored = SnapshotTable(lake or Lake.scratch(spark), upkeep.FEED).replace(feed.hint("rebalance", VERSION))
-    return stored.select(feed.columns)
+    return SnapshotTable(lake or Lake.scratch(spark), upkeep.FEED).replace(feed.hint("rebalance", VERSION))
 
 
 def feature_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

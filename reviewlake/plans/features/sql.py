@@ -1,6 +1,14 @@
 """The results of this package's queries, restated in DuckDB SQL."""
 
-from reviewlake.plans.sql import CURRENT_CARS, FEATURE_COLUMNS, MEAN_SCORE, MERGED_FEATURES, SILVER, SPECS, VALID_REVIEWS
+from reviewlake.plans.sql import (
+    CURRENT_CARS,
+    FEATURE_COLUMNS,
+    MEAN_SCORE,
+    MERGED_FEATURES,
+    SILVER,
+    SPECS,
+    VALID_REVIEWS,
+)
 
 _FEATURES = sorted(name.strip() for name in FEATURE_COLUMNS.split(","))
 _SPECIFICATIONS = [name for name in _FEATURES if name not in ("car_name", "car_review", "automated_description")]

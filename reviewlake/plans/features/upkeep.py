@@ -1,6 +1,6 @@
 """Keeping the feature table current, and reading it as it used to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.changes import IS_DELETE, VERSION, changed_columns, final_writes
@@ -8,7 +8,8 @@ from reviewlake.operators.ordered import as_of_join
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
 from reviewlake.plans.features.descriptions import SPECIFICATIONS
-from reviewlake.sources.tables import KeyedTable, TableSpec
+from reviewlake.sources.keyed import KeyedTable
+from reviewlake.sources.tables import TableSpec
 
 MERGED_FEATURES = TableSpec("car_features_merged", "Car features with the backlog of writes applied.", key=("id",))
 FEED = TableSpec("car_features_feed", "Changes to the car features, by commit.", partition_by=(VERSION,))
@@ -17,7 +18,7 @@ FEED = TableSpec("car_features_feed", "Changes to the car features, by commit.",
 def merge_backlog(table: KeyedTable, initial: DataFrame, writes: DataFrame) -> DataFrame:
     """Merge writes into a stored table that starts out as `initial`, and return it with each row's `last_version`.
 
-    The key is checked before either step becomes visible.
+    `writes` is the whole backlog so far. The key is checked before either step becomes visible.
     """
     if not table.exists():
         table.publish(initial.withColumn("last_version", F.lit(None).cast("long")))
@@ -34,7 +35,10 @@ def features_as_of(lookups: DataFrame, features: DataFrame, writes: DataFrame, c
     """
     commits = writes.select("id", VERSION, "committed_at", IS_DELETE, *columns).distinct()
     versions = commits.unionByName(features.select("id", *columns), allowMissingColumns=True)
-    found = as_of_join(lookups, versions, ["id"], "looked_up_at", "committed_at", [VERSION])
+    ids = lookups.select("id").union(writes.select("id"))
+    found = as_of_join(
+        lookups, versions, ["id"], at="looked_up_at", since="committed_at", precedence=[VERSION], origin=ids
+    )
     version = F.col("version")
     status = (
         F.when(version.isNull(), "unknown")
@@ -48,11 +52,10 @@ def features_as_of(lookups: DataFrame, features: DataFrame, writes: DataFrame, c
 
 def outdated_features(features: DataFrame, cars: DataFrame) -> DataFrame:
     """Return the features whose car is `unlisted` or has `changed`, and in which specifications."""
+    published = features.select("id", "car_name", F.struct(*SPECIFICATIONS).alias("stored"))
     current = crm.current_cars(cars).select("car_name", F.struct(*SPECIFICATIONS).alias("listed"))
-    compared = balanced_join(features.select("id", "car_name", F.struct(*SPECIFICATIONS).alias("stored")), current, "car_name", "left")
-    stored, listed = (
-        F.col(side).withField("car_msrp", F.round(F.col(f"{side}.car_msrp"), 2).cast("double")) for side in ("stored", "listed")
-    )
+    compared = balanced_join(published, current, "car_name", "left")
+    stored, listed = _to_the_cent(F.col("stored")), _to_the_cent(F.col("listed"))
     unlisted = F.col("listed").isNull()
     return compared.where(~stored.eqNullSafe(listed)).select(
         "id",
@@ -61,3 +64,7 @@ def outdated_features(features: DataFrame, cars: DataFrame) -> DataFrame:
         F.when(unlisted, F.array()).otherwise(changed_columns(stored, listed, SPECIFICATIONS)).alias("changed_columns"),
         F.col("listed.car_msrp").alias("current_msrp"),
     )
+
+
+def _to_the_cent(specifications: Column) -> Column:
+    return specifications.withField("car_msrp", F.round(specifications["car_msrp"], 2).cast("double"))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import lower_words
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Embedder
-from reviewlake.operators.matrices import EMBEDDING, sum_over_batches, to_matrix, to_vectors
-from reviewlake.operators.skew import spread
+from reviewlake.operators.matrices import normalize, sum_over_batches, to_matrix, to_vectors
+from reviewlake.operators.sizes import spread
 from reviewlake.session import materialize
 from reviewlake.sources.tables import TableSpec
 
@@ -40,7 +41,8 @@ def fit_word_vectors(rows: DataFrame, text: str, vocabulary_size: int = 1024) ->
     rarity = 1 + np.log((1 + texts.count()) / (1 + common["count"].to_numpy()))
 
     def co_occurrence(batch: pa.RecordBatch) -> np.ndarray:
-        weighted = _unit_rows(_presence(batch["words"], vocabulary) * rarity.astype(np.float32))
+        weighted = _presence(batch["words"], vocabulary, rarity.astype(np.float32))
+        normalize(weighted)
         return weighted.T @ weighted
 
     vectors = np.zeros((size, DIMENSIONS))
@@ -62,8 +64,9 @@ def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
     @F.arrow_udf("array<double>")
     def sum_words(texts: pa.Array) -> pa.Array:
         vocabulary, matrix = shared.value
-        wordless = pc.list_value_length(texts).fill_null(0).to_numpy() == 0
-        return to_vectors(_unit_rows(_presence(texts, vocabulary) @ matrix), missing=wordless)
+        sums = _presence(texts, vocabulary, np.ones(len(vocabulary))) @ matrix
+        normalize(sums)
+        return to_vectors(sums, missing=pc.list_value_length(texts).fill_null(0).to_numpy() == 0)
 
     return lambda rows, text: spread(rows).withColumn(EMBEDDING, sum_words(_distinct_words(text)))
 
@@ -72,15 +75,11 @@ def _distinct_words(text: str) -> Column:
     return F.array_distinct(lower_words(text))
 
 
-def _presence(texts: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Return a texts-by-vocabulary matrix with 1 where the text has the word."""
+def _presence(texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Return a texts-by-vocabulary matrix that holds a word's weight where the text has the word."""
     column = pc.index_in(pc.list_flatten(texts), value_set=vocabulary).fill_null(-1).to_numpy()
     row = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).fill_null(0))
-    presence = np.zeros((len(texts), len(vocabulary)), np.float32)
-    presence[row[column >= 0], column[column >= 0]] = 1
+    presence = np.zeros((len(texts), len(vocabulary)), weights.dtype)
+    known = column >= 0
+    presence[row[known], column[known]] = weights[column[known]]
     return presence
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)

@@ -38,7 +38,8 @@ def buyer_car_rating_model(
     """Store a model of how buyers rate cars, and return its predictions for the reviews written after training."""
     ratings = materialize(taste.usable_ratings(read_export(spark, data_dir, "car_reviews")))
     is_training = F.col("createddate") < F.lit(test_from)
-    terms = SnapshotTable(lake or Lake.scratch(spark), taste.RATING_MODEL).replace(taste.fit_terms(ratings.where(is_training)))
+    table = SnapshotTable(lake or Lake.scratch(spark), taste.RATING_MODEL)
+    terms = table.replace(taste.fit_terms(ratings.where(is_training)))
     return taste.predict(ratings.where(~is_training).drop("createddate"), terms)
 
 

@@ -29,15 +29,15 @@ def fit_terms(ratings: DataFrame, sweeps: int = 2) -> DataFrame:
     ratings = ratings.selectExpr("account_id", "car_name", "CAST(car_rating AS double) AS rating")
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
 
-    def solve(side: str, prior: float, other: DataFrame | None) -> DataFrame:
-        known = ratings.withColumn("term", F.lit(0.0)) if other is None else balanced_join(ratings, other, other.columns[0])
+    def solve(side: str, prior: float, with_other_term: DataFrame) -> DataFrame:
         offset = F.sum(F.col("rating") - F.col("term") - prior) / (F.count("*") + SHRINKAGE)
-        return materialize(known.groupBy(side).agg((prior + offset).alias("term")))
+        return materialize(with_other_term.groupBy(side).agg((prior + offset).alias("term")))
 
-    cars = buyers = None
-    for _ in range(sweeps):
-        cars = solve("car_name", mean, buyers)
-        buyers = solve("account_id", 0.0, cars)
+    cars = solve("car_name", mean, ratings.withColumn("term", F.lit(0.0)))
+    buyers = solve("account_id", 0.0, balanced_join(ratings, cars, "car_name"))
+    for _ in range(sweeps - 1):
+        cars = solve("car_name", mean, balanced_join(ratings, buyers, "account_id"))
+        buyers = solve("account_id", 0.0, balanced_join(ratings, cars, "car_name"))
     return cars.selectExpr("'car_name' AS side", "car_name AS name", "term").unionByName(
         buyers.selectExpr("'account_id' AS side", "account_id AS name", "term")
     )

@@ -3,7 +3,6 @@
 Rows are split by time, so the `test` rows show how a model does on what came after its training.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.ml import Estimator, Transformer
@@ -32,7 +31,7 @@ def _with_word_features(rows: DataFrame, text: str) -> DataFrame:
 
 def _fit_and_store(estimator: Estimator, training: DataFrame, lake: Lake, name: str) -> Transformer:
     """Fit a model, store it, and return the stored copy, which is rid of a training summary that tasks cannot take."""
-    model, folder = estimator.fit(training), lake.path("models", name, uuid.uuid4().hex)
+    model, folder = estimator.fit(training), lake.dated_folder("models", name)
     model.write().session(lake.spark).save(folder)
     return type(model).read().session(lake.spark).load(folder)
 
@@ -44,15 +43,16 @@ def estimate_ratings(reviews: DataFrame, test_from: date, lake: Lake) -> DataFra
         .when(F.col("createddate") < F.lit(test_from), "train")
         .otherwise("test")
     )
-    texts = crm.current_reviews(reviews).dropna(subset="car_review")
-    rows = materialize(_with_word_features(texts.select("id", split.alias("data_split"), "car_rating", "car_review"), "car_review"))
+    texts = crm.current_reviews(reviews).select("id", split.alias("data_split"), "car_rating", "car_review")
+    rows = materialize(_with_word_features(texts.dropna(subset="car_review"), "car_review"))
     training = rows.where("data_split = 'train'")
     if training.isEmpty():
         scored = rows.withColumn("prediction", F.lit(sum(crm.RATING_SCALE) / 2))
     else:
         ridge = LinearRegression(labelCol="car_rating", regParam=0.1, maxIter=MAX_ITERATIONS, solver="l-bfgs")
         scored = _fit_and_store(ridge, training, lake, "rating_from_text").transform(rows)
-    return scored.select("id", "data_split", "car_rating", crm.clamp_rating(F.col("prediction")).alias("predicted_rating"))
+    predicted = crm.clamp_rating(F.col("prediction"))
+    return scored.select("id", "data_split", "car_rating", predicted.alias("predicted_rating"))
 
 
 def estimate_previous_buyers(accounts: DataFrame, test_from: date, lake: Lake) -> DataFrame:

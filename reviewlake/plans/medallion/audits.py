@@ -3,15 +3,13 @@
 None of these builds the pairs. Each side is summed up per name first, and the counts are multiplied.
 """
 
-import unicodedata
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.numbers import average_score
-from reviewlake.functions.text import lower_words
+from reviewlake.functions.text import plain_form
 from reviewlake.operators.quality import Constraint, broken, constraint_report, passes
+from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
 from reviewlake.session import materialize
@@ -25,17 +23,21 @@ ADMISSION_CONSTRAINTS = (Constraint("no_car", "is_listed"), *crm.REVIEW_CONSTRAI
 def constraint_counts(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Count the joined rows that pass and fail each silver constraint."""
     outcomes = [(~constraint.fails()).alias(constraint.name) for constraint in crm.REVIEW_CONSTRAINTS]
-    judged = crm.review_versions(reviews).groupBy("car_name", *outcomes).count().join(crm.listed_names(cars), "car_name")
+    counted = crm.review_versions(reviews).groupBy("car_name", *outcomes).count()
+    judged = counted.join(crm.rows_per_name(cars), "car_name")
     recorded = [Constraint(constraint.name, constraint.name) for constraint in crm.REVIEW_CONSTRAINTS]
     return constraint_report(judged, recorded, weight=F.col("count") * F.col("car_rows"))
 
 
 def rejected_reviews(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Return the review rows that are in no silver row, under the export's column names, with their `reasons`."""
-    judged = crm.with_listing(crm.review_versions(reviews), cars).where(~passes(ADMISSION_CONSTRAINTS))
-    rejected = judged.select(
-        "id", "systemmodstamp", "car_name", "car_rating", "car_review", broken(ADMISSION_CONSTRAINTS).alias("reasons")
-    )
+    rows = crm.review_versions(reviews).select("id", "systemmodstamp", "car_name", "car_rating", "car_review")
+    # Unlisted names tend to be far fewer than listed ones. If Spark can broadcast them, no text is shuffled.
+    unlisted = reusable(rows.select("car_name").distinct().join(crm.listed_names(cars), "car_name", "anti"))
+    marked = balanced_join(rows, unlisted.withColumn("is_listed", F.lit(False)), "car_name", "left")
+    judged = marked.withColumn("is_listed", F.coalesce("is_listed", F.isnotnull("car_name")))
+    reasons = broken(ADMISSION_CONSTRAINTS).alias("reasons")
+    rejected = judged.where(~passes(ADMISSION_CONSTRAINTS)).select(*rows.columns, reasons)
     return rejected.withColumnsRenamed({ours: theirs for theirs, ours in crm.REVIEW_ATTRIBUTES.items()})
 
 
@@ -49,12 +51,11 @@ def repeated_review_ids(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     names = records.groupBy("car_name").agg(
         F.sum("car_rows").alias("car_rows"), F.sum("car_versions").alias("car_versions"), F.count("*").alias("records")
     )
-    mentions = (
-        crm.passing_reviews(reviews)
-        .groupBy("id", "car_name")
-        .agg(F.count("*").alias("review_rows"), F.count_distinct("systemmodstamp").alias("review_versions"))
+    passing = crm.passing_reviews(reviews)
+    mentions = passing.groupBy("id", "car_name").agg(
+        F.count("*").alias("review_rows"), F.count_distinct("systemmodstamp").alias("review_versions")
     )
-    mentions = materialize(balanced_join(mentions, names, "car_name"))
+    mentions = materialize(balanced_join(mentions, names, "car_name", origin=passing))
     totals = mentions.groupBy("id").agg(
         F.sum(F.col("review_rows") * F.col("car_rows")).alias("silver_rows"),
         F.sum("review_versions").alias("review_versions"),
@@ -80,42 +81,38 @@ def _records_beyond_main_name(mentions: DataFrame, records: DataFrame) -> DataFr
     largest name means that a name shared by very many records is not expanded for each of its reviews.
     """
     records = records.select("car_name", "car_id")
-    moved = mentions.groupBy("id").agg(F.count("*").alias("names"), F.max(F.struct("records", "car_name")).alias("main"))
-    moved = moved.where("names > 1").select("id", F.col("main.car_name").alias("main_name"))
-    other_names = balanced_join(mentions.select("id", "car_name"), moved, "id").where("car_name != main_name")
-    reached = balanced_join(other_names, records, "car_name").select("id", F.col("main_name").alias("car_name"), "car_id")
+    moved = mentions.groupBy("id").count().where("count > 1")
+    names = reusable(balanced_join(mentions.select("id", "car_name", "records"), moved, "id", "semi"))
+    main = names.groupBy("id").agg(F.max(F.struct("records", "car_name"))["car_name"].alias("main_name"))
+    other_names = balanced_join(names, main, "id").where("car_name != main_name")
+    reached = balanced_join(other_names, records, "car_name").selectExpr("id", "main_name AS car_name", "car_id")
     further = balanced_join(reached, records, ["car_name", "car_id"], "anti")
     return further.groupBy("id").agg(F.count_distinct("car_id").alias("further_records"))
 
 
 def unmatched_names(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """List the names in reviews that no car has, with the listed name that differs only in case or punctuation."""
-    listed = crm.listed_names(cars).select("car_name")
-    used = crm.review_versions(reviews).dropna(subset="car_name").groupBy("car_name").agg(F.count_distinct("id").alias("reviews"))
-    orphans = used.join(listed, "car_name", "anti").withColumn("plain_name", _plain("car_name"))
-    spellings = listed.groupBy(F.nullif(_plain("car_name"), F.lit("")).alias("plain_name")).agg(
-        F.count("*").alias("candidates"), F.min("car_name").alias("suggested_name")
+    listed, named = crm.listed_names(cars), crm.review_versions(reviews).where("car_name IS NOT NULL")
+    used = named.groupBy("car_name").agg(F.count_distinct("id").alias("reviews"))
+    orphans = reusable(used.join(listed, "car_name", "anti").withColumn("plain_name", plain_form("car_name")))
+    spellings = (
+        listed.withColumn("plain_name", plain_form("car_name"))
+        .where("plain_name != ''")
+        .groupBy("plain_name")
+        .agg(F.count("*").alias("candidates"), F.min("car_name").alias("suggested_name"))
     )
     matched = balanced_join(orphans, spellings, "plain_name", "left").fillna({"candidates": 0})
     return matched.select(F.col("car_name").alias("car_name__c"), "reviews", "candidates", "suggested_name")
 
 
-def _plain(name: str) -> Column:
-    return F.array_join(lower_words(F.arrow_udf(_compose_accents, "string")(name)), "")
-
-
-def _compose_accents(names: pa.Array) -> pa.Array:
-    """Bring text into Unicode NFC, for which Spark has no function."""
-    return pa.array([name and unicodedata.normalize("NFC", name) for name in names.to_pylist()], pa.string())
-
-
 def stocked_without_reviews(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Return the cars in stock that have no silver row, and how many reviews of them were dropped."""
     passed = passes(crm.REVIEW_CONSTRAINTS)
+    dropped_id = F.when(~passed, F.col("id"))
     per_name = (
         crm.review_versions(reviews)
         .groupBy("car_name")
-        .agg(F.bool_or(passed).alias("in_silver"), F.count_distinct(F.when(~passed, F.col("id"))).alias("dropped_reviews"))
+        .agg(F.bool_or(passed).alias("in_silver"), F.count_distinct(dropped_id).alias("dropped_reviews"))
     )
     stocked = crm.current_cars(cars).where("car_current_inventory > 0").join(per_name, "car_name", "left")
     unreviewed = stocked.where("in_silver IS NOT TRUE").fillna({"dropped_reviews": 0})
@@ -129,7 +126,7 @@ def score_drift(cars: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("car_name")
         .agg(F.count("*").alias("review_rows"), average_score("car_rating").alias("gold_score"))
     )
-    both = gold.join(crm.listed_names(cars), "car_name").join(crm.review_scores(reviews), "car_name", "left")
+    both = gold.join(crm.rows_per_name(cars), "car_name").join(crm.review_scores(reviews), "car_name", "left")
     return both.select(
         "car_name",
         (F.col("review_rows") * F.col("car_rows")).alias("silver_rows"),

@@ -1,4 +1,9 @@
-"""The gold view: each car's mean rating and all of its distinct reviews."""
+"""The gold view: each car's mean rating and all of its distinct reviews.
+
+Its input is (car_name, car_rating, car_review) rows: either silver, or the review rows together with
+the `listed` names. The join repeats all rows of a name equally often, which changes neither their mean
+nor their distinct texts, so the second form gives the same view without building any pair.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,65 +11,66 @@ from pyspark.sql import functions as F
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.numbers import mean_score
 from reviewlake.operators.ordered import BLOCK, in_blocks, over_earlier_rows
-from reviewlake.operators.skew import balanced_join, hot_keys, split_off
-from reviewlake.plans import crm
+from reviewlake.operators.skew import balanced_join, hot_keys, is_hot
 from reviewlake.sources.tables import TableSpec
 
 GOLD = TableSpec("agg_cars", "Each car's mean rating and its distinct reviews in one text.", "gold", ("car_name",))
 
 REVIEW_SEPARATOR = ", "
 
-
-def of_listed_cars(cars: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Keep the review rows that name a listed car.
-
-    The join would repeat all rows of a name equally often. That changes neither their mean nor their
-    distinct texts, so these rows give the same gold view as the pairs do.
-    """
-    rows = reviews.select("car_name", "car_rating", "car_review")
-    return balanced_join(rows, crm.listed_names(cars).select("car_name"), "car_name", "semi")
+_CAR = ["car_name"]
 
 
-def car_summaries(rows: DataFrame) -> DataFrame:
-    """Aggregate (car_name, car_rating, car_review) rows to the gold view; texts are joined in code point order.
+def car_summaries(rows: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Return `average_review_score` and `concat_reviews` per car; texts are joined in code point order.
 
     Copies of a text are merged first. A much-reviewed car's texts are then sorted and joined in blocks
     by many tasks, and the last step only puts the blocks end to end. One value cannot exceed 2 GB;
     `review_pages` holds the same text without that limit.
     """
-    texts = rows.groupBy("car_name", "car_review").agg(F.sum("car_rating").alias("total"), F.count("car_rating").alias("ratings"))
-
-    def summarise(part: DataFrame) -> DataFrame:
-        blocks = part.groupBy("car_name", BLOCK).agg(
-            F.sum("total").alias("total"),
-            F.sum("ratings").alias("ratings"),
-            F.when(F.count("car_review") > 0, _joined_texts()).alias("text"),
-        )
-        return blocks.groupBy("car_name").agg(
-            mean_score(F.sum("total"), F.sum("ratings")).alias("average_review_score"),
-            F.array_join(list_in_order("text", BLOCK), REVIEW_SEPARATOR).alias("concat_reviews"),
-        )
-
-    hot = hot_keys(rows, ["car_name"])
+    rating = F.col("car_rating")
+    texts = rows.groupBy(*_CAR, "car_review").agg(F.sum(rating).alias("sum"), F.count(rating).alias("votes"))
+    hot = hot_keys(rows, _CAR)
+
+    ordinary = _per_car(texts.where(~is_hot(_CAR, hot)), _sorted_texts())
+    if listed is not None:
+        ordinary = ordinary.join(listed, _CAR, "semi")
     if not hot:
-        return summarise(texts.withColumn(BLOCK, F.lit(0)))
-    light, heavy = split_off(texts, ["car_name"], hot)
-    heavy = in_blocks(heavy, ["car_name"], ["car_review"], hot)
-    return summarise(light.withColumn(BLOCK, F.lit(0))).unionByName(summarise(heavy))
+        return ordinary
+
+    crowded = texts.where(is_hot(_CAR, hot))
+    if listed is not None:
+        # `hot_keys` bounds these names at a few per task.
+        crowded = crowded.join(F.broadcast(listed.where(is_hot(_CAR, hot))), _CAR, "semi")
+    block_text = F.when(F.count("car_review") > 0, F.array_join(_sorted_texts(), REVIEW_SEPARATOR))
+    blocks = (
+        in_blocks(crowded, _CAR, ["car_review"], hot)
+        .groupBy(*_CAR, BLOCK)
+        .agg(F.sum("sum").alias("sum"), F.sum("votes").alias("votes"), block_text.alias("text"))
+    )
+    return ordinary.unionByName(_per_car(blocks, list_in_order("text", BLOCK)))
 
 
-def review_pages(rows: DataFrame, page_chars: int) -> DataFrame:
-    """Cut each car's merged reviews into pages, between texts.
+def review_pages(rows: DataFrame, listed: DataFrame, page_chars: int) -> DataFrame:
+    """Cut each listed car's merged reviews into pages, between texts.
 
     A text goes to page n if it starts in the n-th stretch of `page_chars` characters, counting from 0,
     so a very long text makes the numbers skip. Joining a car's pages by the separator gives its gold text.
     """
-    texts = rows.select("car_name", "car_review").dropna().distinct()
+    texts = balanced_join(rows.select(*_CAR, "car_review").dropna(), listed, _CAR, "semi").distinct()
     width = F.length("car_review").cast("long") + len(REVIEW_SEPARATOR)
-    placed = over_earlier_rows(texts, ["car_name"], ["car_review"], {"start": (F.sum, width)})
-    page = F.expr(f"coalesce(start, 0) div {page_chars:d}").alias("page")
-    return placed.groupBy("car_name", page).agg(F.count("*").alias("reviews"), _joined_texts().alias("page_text"))
+    placed = over_earlier_rows(texts, _CAR, ["car_review"], {"start": (F.sum, width)}, origin=rows)
+    return placed.groupBy(*_CAR, F.expr(f"coalesce(start, 0) div {page_chars:d}").alias("page")).agg(
+        F.count("*").alias("reviews"), F.array_join(_sorted_texts(), REVIEW_SEPARATOR).alias("page_text")
+    )
+
+
+def _per_car(parts: DataFrame, texts: Column) -> DataFrame:
+    return parts.groupBy(_CAR).agg(
+        mean_score(F.sum("sum"), F.sum("votes")).alias("average_review_score"),
+        F.array_join(texts, REVIEW_SEPARATOR).alias("concat_reviews"),
+    )
 
 
-def _joined_texts() -> Column:
-    return F.array_join(F.sort_array(F.collect_list("car_review")), REVIEW_SEPARATOR)
+def _sorted_texts() -> Column:
+    return F.sort_array(F.collect_list("car_review"))

@@ -29,20 +29,20 @@ def car_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_car_reviews(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild the table `agg_cars`: mean rating and merged reviews per car, over the rows that reach silver."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    summaries = gold.car_summaries(gold.of_listed_cars(cars, crm.passing_reviews(reviews)))
+    summaries = gold.car_summaries(crm.passing_reviews(reviews), crm.listed_names(cars))
     return SnapshotTable(lake or Lake.scratch(spark), gold.GOLD).replace(summaries)
 
 
 def gold_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the gold view without the constraints: a rating without text counts, and so does the reverse."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    return gold.car_summaries(gold.of_listed_cars(cars, crm.review_versions(reviews)))
+    return gold.car_summaries(crm.review_versions(reviews), crm.listed_names(cars))
 
 
 def gold_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the gold view's merged reviews in prompt-sized pages, for cars with more text than one row can hold."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    return gold.review_pages(gold.of_listed_cars(cars, crm.passing_reviews(reviews)), PAGE_CHARS)
+    return gold.review_pages(crm.passing_reviews(reviews), crm.listed_names(cars), PAGE_CHARS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.ordered import as_of_join, over_earlier_rows
-from reviewlake.operators.skew import balanced_join
+from reviewlake.operators.skew import balanced_join, pair_join
 from reviewlake.plans import crm
 
-JOINED_COLUMNS = [*crm.CAR_ATTRIBUTES.values(), "car_rating", "car_review"]
+_CAR_COLUMNS = list(crm.CAR_ATTRIBUTES.values())
+_REVIEW_COLUMNS = ["car_name", "car_rating", "car_review"]
+
+JOINED_COLUMNS = [*_CAR_COLUMNS, "car_rating", "car_review"]
 SILVER_COLUMNS = ["id", *JOINED_COLUMNS]
 
 # The versions that a silver row came from. Among the rows of one review, the greatest is the newest.
@@ -16,39 +19,57 @@ LINEAGE_COLUMNS = [*crm.REVIEW_VERSION, *crm.CAR_VERSION]
 
 def joined_pairs(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Pair every review row with every catalogue row of the name that it gives."""
-    return balanced_join(crm.review_versions(reviews), crm.car_versions(cars), "car_name").select(JOINED_COLUMNS)
+    written, listed = crm.review_versions(reviews).select(_REVIEW_COLUMNS), crm.car_versions(cars).select(_CAR_COLUMNS)
+    return pair_join(written, listed, ["car_name"]).select(JOINED_COLUMNS)
 
 
 def silver_pairs(cars: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Return the silver rows: the pairs whose review has a text and a rating."""
-    pairs = balanced_join(crm.passing_reviews(reviews), crm.car_versions(cars), "car_name")
-    return pairs.select(*SILVER_COLUMNS, *LINEAGE_COLUMNS)
+    """Return the silver rows: the pairs that meet the constraints `valid_review` and `valid_rating`.
+
+    Both constraints concern the review alone, so they are applied before the join.
+    """
+    listed = crm.car_versions(cars).select(*_CAR_COLUMNS, *crm.CAR_VERSION)
+    return pair_join(_admitted(reviews), listed, ["car_name"]).select(*SILVER_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def pairs_with_current_car(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Return the silver rows of each name's current car, which include every review's newest silver row."""
-    pairs = balanced_join(crm.passing_reviews(reviews), crm.current_cars(cars), "car_name")
+    pairs = balanced_join(_admitted(reviews), crm.current_cars(cars), "car_name")
     return pairs.select(*SILVER_COLUMNS, *LINEAGE_COLUMNS)
 
 
+def _admitted(reviews: DataFrame) -> DataFrame:
+    return crm.passing_reviews(reviews).select("id", *crm.REVIEW_VERSION, *_REVIEW_COLUMNS)
+
+
 def reviews_with_car_as_written(cars: DataFrame, reviews: DataFrame) -> DataFrame:
     """Give each valid review the catalogue row that was newest when the review was written."""
     attributes = ["car_id", "car_version_at", "car_msrp", "car_current_inventory"]
     written = crm.valid_reviews(reviews).select("id", "createddate", "car_name", "car_rating")
-    versions = crm.car_versions(cars).select("car_name", *attributes).distinct()
-    joined = as_of_join(written, versions, ["car_name"], "createddate", "car_version_at", crm.CAR_VERSION)
+    versions = crm.car_versions(cars).select("car_name", *attributes)
+    joined = as_of_join(
+        written,
+        versions.distinct(),
+        ["car_name"],
+        at="createddate",
+        since="car_version_at",
+        precedence=crm.CAR_VERSION,
+        origin=crm.review_versions(reviews).select("car_name").union(versions.select("car_name")),
+    )
     return joined.select(*written.columns, *(f"version.{name}" for name in attributes))
 
 
 def validity_periods(cars: DataFrame) -> DataFrame:
     """Merge each record's consecutive versions of equal name, price and stock into periods."""
-    tracked = ["car_name", "car_msrp", "car_current_inventory"]
-    versions = cars.withColumnsRenamed(crm.CAR_ATTRIBUTES).select("id", "systemmodstamp", F.struct(*tracked).alias("state"))
-    saved = F.col("systemmodstamp")
+    saved, state = F.col("systemmodstamp"), F.struct("car_name", "car_msrp", "car_current_inventory")
+    versions = cars.withColumnsRenamed(crm.CAR_ATTRIBUTES).select("id", saved, state.alias("state")).distinct()
 
-    forwards = over_earlier_rows(versions.distinct(), ["id"], [saved], {"previous": (F.max, F.struct(saved, "state"))})
+    forwards = over_earlier_rows(versions, ["id"], [saved], {"previous": (F.max, F.struct(saved, "state"))}, cars)
     start = F.when(~F.col("state").eqNullSafe(F.col("previous.state")), saved)
     # All versions of a period see the same next start, so it serves as the period's key.
-    backwards = over_earlier_rows(forwards, ["id"], [saved.desc()], {"valid_to": (F.min, start)})
-    periods = backwards.groupBy("id", "valid_to", "state").agg(F.min(saved).alias("valid_from"), F.count("*").alias("versions"))
-    return periods.select("id", "valid_from", "valid_to", "state.*", "versions")
+    backwards = over_earlier_rows(forwards, ["id"], [saved.desc()], {"valid_to": (F.min, start)}, cars)
+    return (
+        backwards.groupBy("id", "valid_to", "state")
+        .agg(F.min(saved).alias("valid_from"), F.count("*").alias("versions"))
+        .select("id", "valid_from", "valid_to", "state.*", "versions")
+    )

@@ -47,3 +47,17 @@ SELECT car_type,
        row_number() OVER (PARTITION BY car_type ORDER BY score DESC, reviews DESC, car_name)::INT AS car_rank,
        car_name, reviews, score AS average_review_score
 FROM scored WHERE car_current_inventory > 0 AND car_type IS NOT NULL AND reviews >= 5 QUALIFY car_rank <= 5"""
+
+# What the two sketches estimate.
+EXACT_REVIEW_VOLUMES = """
+SELECT car_name__c AS car_name, count(*) AS review_rows, count(DISTINCT review__c) AS distinct_texts,
+       count(DISTINCT account__c) AS distinct_accounts,
+       list(length(review__c)) FILTER (review__c IS NOT NULL) AS lengths
+FROM car_reviews WHERE car_name__c IS NOT NULL GROUP BY ALL"""
+
+LAGS = """
+SELECT source_table, date_trunc('month', loaded_at)::DATE AS load_month,
+       list(floor((epoch_us(loaded_at) - epoch_us(systemmodstamp)) / 1e6)::BIGINT) AS lags
+FROM (SELECT 'cars' AS source_table, loaded_at, systemmodstamp FROM cars
+      UNION ALL SELECT 'car_reviews', loaded_at, systemmodstamp FROM car_reviews)
+GROUP BY ALL"""

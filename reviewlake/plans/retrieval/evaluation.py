@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import lower_words
 from reviewlake.models.inference import Embedder, Model
+from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.retrieval.recommend import NAME, advise, retrieve, with_account
 from reviewlake.plans.retrieval.searches import REQUEST
@@ -32,7 +33,8 @@ def run_trials(
     retrieved = retrieve(wishes, index, embedder).where("status = 'ok'")
     arms = retrieved.withColumn("with_retrieval", F.explode(F.array(F.lit(True), F.lit(False))))
     arms = arms.withColumn("descriptions", F.when(F.col("with_retrieval"), F.col("descriptions")))
-    return SnapshotTable(lake, TRIALS).replace(advise(arms, model, lake).select(*TRIAL_KEY, "preference", "recommendation"))
+    trials = advise(arms, model, lake).select(*TRIAL_KEY, "preference", "recommendation")
+    return SnapshotTable(lake, TRIALS).replace(trials)
 
 
 def score_trials(trials: DataFrame, features: DataFrame) -> DataFrame:
@@ -42,13 +44,14 @@ def score_trials(trials: DataFrame, features: DataFrame) -> DataFrame:
     `preference_coverage` is the share of the preference's keywords that it takes up.
     """
     names = features.select("car_name").distinct().select(lower_words("car_name").alias("phrase")).distinct()
-    longest = names.agg(F.max(F.size("phrase"))).first()[0] or 1
+    longest = names.agg(F.max(F.size("phrase"))).scalar()
     answers = trials.withColumn("words", lower_words(F.coalesce("recommendation", F.lit(""))))
 
     # Each run of words that could be a name is looked up by key, so no answer is held against all names.
     starts = answers.select(*TRIAL_KEY, "words", F.posexplode("words"))
-    lengths = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-    phrases = lengths.select(*TRIAL_KEY, F.slice("words", F.col("pos") + 1, F.col("length")).alias("phrase"))
+    runs = starts.select(*TRIAL_KEY, F.slice("words", F.col("pos") + 1, longest).alias("run"))
+    ends = runs.select(*TRIAL_KEY, "run", F.posexplode("run"))
+    phrases = reusable(ends.select(*TRIAL_KEY, F.slice("run", 1, F.col("pos") + 1).alias("phrase")))
     grounded = balanced_join(phrases, names, "phrase", "semi").select(*TRIAL_KEY, F.lit(1.0).alias("names_a_real_car"))
 
     keywords = F.array_distinct(F.filter(lower_words("preference"), lambda word: F.length(word) >= MIN_KEYWORD_CHARS))

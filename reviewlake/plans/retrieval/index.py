@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.changes import IS_DELETE, final_writes
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Embedder
-from reviewlake.operators.matrices import EMBEDDING
+from reviewlake.operators.changes import IS_DELETE, final_writes
 from reviewlake.operators.search import Search, nearest
 from reviewlake.session import materialize
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import KeyedTable, TableSpec
+from reviewlake.sources.tables import Backlog, TableSpec
+
+FEATURE_INDEX = "car_features_index"
+DESCRIPTION = "automated_description"
+HIT_COLUMNS = ("car_name", "car_msrp", DESCRIPTION)
 
 EMBEDDED_IN = "embedded_in"
 _TEXT_HASH = "text_hash"
@@ -22,6 +27,7 @@ class VectorIndex:
 
     It also keeps the text's hash, to tell which texts changed, and in `embedded_in` the version that
     last embedded the row. A text without a vector stays as a hidden row, so that it is not tried again.
+    An index belongs to one embedding model; another model needs an index of another name.
     """
 
     def __init__(self, lake: Lake, name: str, key: str, text: str, embedder: Embedder, columns: Sequence[str] = ()):
@@ -30,42 +36,61 @@ class VectorIndex:
         self.text = text
         self.embedder = embedder
         self.columns = list(columns)
+        self._inputs = list(dict.fromkeys((key, *columns, text)))
 
     def rows(self) -> DataFrame:
         """Read the rows that a search can find."""
-        return self.table.read().where(F.col(EMBEDDING).isNotNull()).drop(_TEXT_HASH)
+        return self.table.read().where(F.isnotnull(EMBEDDING)).drop(_TEXT_HASH)
 
     def search(self, queries: DataFrame, text: str, search: Search) -> DataFrame:
         """Embed the queries' `text` column with the index's own model, and find their nearest rows."""
         return nearest(self.embedder(queries, text), self.rows(), search)
 
-    def build(self, source: DataFrame, version: int = 0) -> None:
+    def build(self, source: DataFrame, covers: Sequence[Backlog] = ()) -> None:
         """Index all of `source`. An index that exists is left as it is; either way it is ready on return."""
-        if self.table.exists():
-            self.table.register()
-        else:
-            self.table.publish(self._embed(source.dropna(subset=self.text), version), version)
+        if not self.table.exists():
+            self.table.publish(self._embed(source.dropna(subset=self.text), version=0), covers)
+        self.table.register()
 
-    def sync(self, writes: DataFrame, version: int | None = None) -> None:
+    def sync(self, writes: DataFrame, covers: Sequence[Backlog] = ()) -> None:
         """Apply the source's upserts and deletes as one new version, embedding only new and changed texts."""
-        version = self.table.version() + 1 if version is None else version
-        known = self.table.read().select(self.key, _TEXT_HASH, EMBEDDING, EMBEDDED_IN)
-        final = final_writes(writes, [self.key]).select(*dict.fromkeys((self.key, *self.columns, self.text, IS_DELETE)))
-        touched = materialize(final.join(known, self.key, "left"))
+        # Spark broadcasts the keys of few writes, so the index is then scanned and not shuffled.
+        known = self.table.read().join(writes.select(self.key).distinct(), self.key, "semi")
+        final = final_writes(writes, [self.key]).select(*self._inputs, IS_DELETE)
+        touched = materialize(final.join(known.select(self.key, _TEXT_HASH, EMBEDDING, EMBEDDED_IN), self.key, "left"))
 
-        gone = F.col(IS_DELETE) | F.col(self.text).isNull()
+        gone = F.col(IS_DELETE) | F.isnull(self.text)
         same_text = F.sha2(self.text, 256).eqNullSafe(F.col(_TEXT_HASH))
+        version = self.table.version() + 1
         embedded = self._embed(touched.where(~gone & ~same_text), version)
         reused = touched.where(gone | same_text).select(*embedded.columns, gone.alias(IS_DELETE))
-        self.table.upsert(reused.unionByName(embedded.withColumn(IS_DELETE, F.lit(False))), version)
+        self.table.upsert(reused.unionByName(embedded.withColumn(IS_DELETE, F.lit(False))), version, covers)
 
     def follow(self, source: KeyedTable) -> None:
         """Catch up with a keyed table, reading only what was written to it since the last call."""
-        self.build(source.read(), source.version())
-        if self.table.version() < source.version():
-            self.sync(source.writes_after(self.table.version()), source.version())
+        backlog = self.table.backlog(source)
+        if backlog and self.table.exists():
+            self.sync(backlog.new_rows(), covers=[backlog])
+        else:
+            self.build(backlog.all_rows(), covers=[backlog])
 
     def _embed(self, rows: DataFrame, version: int) -> DataFrame:
-        embedded = self.embedder(rows.select(*dict.fromkeys((self.key, *self.columns, self.text))), self.text)
-        provenance = F.sha2(self.text, 256).alias(_TEXT_HASH), F.lit(version).cast("long").alias(EMBEDDED_IN)
-        return embedded.select(self.key, *self.columns, EMBEDDING, *provenance)
+        return self.embedder(rows.select(self._inputs), self.text).select(
+            self.key,
+            *self.columns,
+            EMBEDDING,
+            F.sha2(self.text, 256).alias(_TEXT_HASH),
+            F.lit(version).cast("long").alias(EMBEDDED_IN),
+        )
+
+
+def description_index(lake: Lake, name: str, embedder: Embedder) -> VectorIndex:
+    """Open an index over a feature table's descriptions, with the columns that recommendations quote."""
+    return VectorIndex(lake, name, "id", DESCRIPTION, embedder, HIT_COLUMNS)
+
+
+def searchable(features: DataFrame, embedder: Embedder, lake: Lake | None) -> DataFrame:
+    """Return the lake's stored index of the features or, where it has none, embed their descriptions in passing."""
+    if lake and (stored := description_index(lake, FEATURE_INDEX, embedder)).table.exists():
+        return stored.rows()
+    return embedder(features, DESCRIPTION)

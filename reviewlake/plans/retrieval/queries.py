@@ -1,27 +1,25 @@
 """The index, search and recommendation jobs, run on a folder of exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import words
-from reviewlake.functions.vectors import unit_vector
-from reviewlake.models.standins import ADVISER, SILENT, word_counts
-from reviewlake.operators.approximate import approximate_nearest
-from reviewlake.plans.retrieval.index import EMBEDDED_IN
+from reviewlake.functions.vectors import EMBEDDING, unit_vector
 from reviewlake.models.inference import Embedder, Model
-from reviewlake.operators.matrices import EMBEDDING
+from reviewlake.models.standins import ADVISER, word_counts
+from reviewlake.operators.approximate import approximate_nearest
 from reviewlake.operators.search import Search, nearest
 from reviewlake.plans import prompts
 from reviewlake.plans.retrieval import evaluation, recommend, searches, vectors
-from reviewlake.plans.retrieval.recommend import HIT_COLUMNS, SUGGESTIONS
+from reviewlake.plans.retrieval.index import EMBEDDED_IN, FEATURE_INDEX, HIT_COLUMNS, description_index, searchable
+from reviewlake.plans.retrieval.recommend import SUGGESTIONS
 from reviewlake.plans.retrieval.searches import REQUEST
-from reviewlake.session import materialize
-from reviewlake.sources.exports import read_export, read_exports, stream_export
+from reviewlake.sources.exports import read_export, read_exports
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import SnapshotTable, TableSpec
-from reviewlake.streaming import application
 
-FEATURE_INDEX = "car_features_index"
 ACCOUNT_VECTORS = TableSpec("account_vectors", "The embedding of each account's preferences.", key=("account_id",))
 ACCOUNT_SUGGESTIONS = TableSpec("account_suggestions", "Suggested cars per account.", key=("account_id", "hit_rank"))
 
@@ -38,23 +36,23 @@ def _request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.request_vectors(read_export(spark, data_dir, "buyer_requests"))
 
 
-def _usable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return vectors.usable(read_export(spark, data_dir, name))
+def _feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vectors.usable(read_export(spark, data_dir, "feature_vectors"))
 
 
-def _vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vectors.described_vectors(*read_exports(spark, data_dir, "feature_vectors", "car_features"))
+def _preference_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vectors.usable(read_export(spark, data_dir, "preference_vectors"))
 
 
-def _text_index(spark: SparkSession, data_dir: str, embedder: Embedder) -> DataFrame:
-    return embedder(read_export(spark, data_dir, "car_features").select("id", *HIT_COLUMNS), "automated_description")
+def _described_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vectors.described_vectors(*read_exports(spark, data_dir, "feature_vectors", "car_features"))
 
 
 def vector_index_build(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts
 ) -> DataFrame:
     """Store an index of the feature table's descriptions, unless the lake has it already."""
-    index = application.description_index(lake or Lake.scratch(spark), embedder, FEATURE_INDEX)
+    index = description_index(lake or Lake.scratch(spark), FEATURE_INDEX, embedder)
     index.build(read_export(spark, data_dir, "car_features"))
     return index.rows().select("id", "car_name", "car_msrp", EMBEDDING)
 
@@ -63,7 +61,7 @@ def vector_index_sync(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts
 ) -> DataFrame:
     """Apply the backlog of feature writes to the index; `origin` shows which vectors the first build supplied."""
-    index = application.description_index(lake or Lake.scratch(spark), embedder, FEATURE_INDEX)
+    index = description_index(lake or Lake.scratch(spark), FEATURE_INDEX, embedder)
     index.build(read_export(spark, data_dir, "car_features"))
     index.sync(read_export(spark, data_dir, "feature_writes"))
     origin = F.when(F.col(EMBEDDED_IN) == 0, "kept").otherwise("embedded")
@@ -77,13 +75,13 @@ def vector_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_index_cells(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the description vectors in 64 cells of similar ones, each readable on its own."""
-    stored = vectors.store_in_cells(_usable(spark, data_dir, "feature_vectors"), INDEX_CELLS, lake or Lake.scratch(spark))
+    stored = vectors.store_in_cells(_feature_vectors(spark, data_dir), INDEX_CELLS, lake or Lake.scratch(spark))
     return stored.select("id", "cell", "distance")
 
 
 def car_vectors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store one mean vector per car, as a smaller index that returns each car once."""
-    means = vectors.mean_per_car(_vector_index(spark, data_dir))
+    means = vectors.mean_per_car(_described_vectors(spark, data_dir))
     return SnapshotTable(lake or Lake.scratch(spark), vectors.CAR_VECTORS).replace(means)
 
 
@@ -91,8 +89,9 @@ def embed_buyer_preferences(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts
 ) -> DataFrame:
     """Store each account's preference text as a unit vector, ready to serve as a query."""
-    embedded = embedder(read_export(spark, data_dir, "accounts"), "preferences__c").select(
-        F.col("id").alias("account_id"),
+    accounts = read_export(spark, data_dir, "accounts").selectExpr("id AS account_id", "preferences__c")
+    embedded = embedder(accounts, "preferences__c").select(
+        "account_id",
         F.coalesce(F.array_size(words("preferences__c")), F.lit(0)).alias("word_count"),
         unit_vector(EMBEDDING).alias(EMBEDDING),
     )
@@ -107,66 +106,69 @@ def buyer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_by_text(
     spark: SparkSession,
     data_dir: str,
-    columns: tuple[str, ...] = HIT_COLUMNS,
-    count: int = SUGGESTIONS,
+    lake: Lake | None = None,
     embedder: Embedder = word_counts,
+    columns: Sequence[str] = HIT_COLUMNS,
+    count: int = SUGGESTIONS,
 ) -> DataFrame:
     """Return the chosen columns of the descriptions nearest to each request's typed preference."""
-    requests = read_export(spark, data_dir, "buyer_requests").dropna(subset="preference")
-    search = Search(REQUEST, count, tuple(columns))
-    return nearest(embedder(requests, "preference"), _text_index(spark, data_dir, embedder), search)
+    requests, features = read_exports(spark, data_dir, "buyer_requests", "car_features")
+    queries = embedder(requests.select(*REQUEST, "preference").dropna(), "preference")
+    return nearest(queries, searchable(features, embedder, lake), Search(REQUEST, count, tuple(columns)))
 
 
 def search_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the five stored vectors nearest to each request's vector, exactly."""
-    return nearest(_request_vectors(spark, data_dir), _usable(spark, data_dir, "feature_vectors"), Search(REQUEST, HITS))
+    return nearest(_request_vectors(spark, data_dir), _feature_vectors(spark, data_dir), Search(REQUEST, HITS))
 
 
 def search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each request's five nearest descriptions among those of the wanted type, fuel, price and seats."""
-    return searches.within_limits(_request_vectors(spark, data_dir), _vector_index(spark, data_dir), HITS)
+    return searches.within_limits(_request_vectors(spark, data_dir), _described_vectors(spark, data_dir), HITS)
 
 
 def search_distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest two different cars per request, each by its nearest description."""
     search = Search(REQUEST, SUGGESTIONS, ("car_name",), distinct_by="car_name")
-    hits = nearest(_request_vectors(spark, data_dir), _vector_index(spark, data_dir), search)
+    hits = nearest(_request_vectors(spark, data_dir), _described_vectors(spark, data_dir), search)
     return hits.select(*REQUEST, "hit_rank", "car_name", "id", "score")
 
 
 def search_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each request's five nearest descriptions of cars that can be sold today."""
-    cars = read_export(spark, data_dir, "cars")
-    return searches.in_stock(_request_vectors(spark, data_dir), _vector_index(spark, data_dir), cars, HITS)
+    tables = read_exports(spark, data_dir, "feature_vectors", "car_features", "cars")
+    return searches.in_stock(_request_vectors(spark, data_dir), *tables, HITS)
 
 
-def search_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_hybrid(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts
+) -> DataFrame:
     """Rank descriptions by a request's words and by its vector together."""
-    by_text = search_by_text(spark, data_dir, columns=(), count=FUSED_LIST_LENGTH)
-    by_vector = nearest(_request_vectors(spark, data_dir), _vector_index(spark, data_dir), Search(REQUEST, FUSED_LIST_LENGTH))
+    by_text = search_by_text(spark, data_dir, lake, embedder, columns=(), count=FUSED_LIST_LENGTH)
+    search = Search(REQUEST, FUSED_LIST_LENGTH)
+    by_vector = nearest(_request_vectors(spark, data_dir), _described_vectors(spark, data_dir), search)
     return searches.fuse(by_text, by_vector, HITS)
 
 
 def search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return about the five nearest descriptions of every account's vector, without comparing all pairs."""
-    accounts = _usable(spark, data_dir, "preference_vectors").withColumnRenamed("id", "account_id")
-    return approximate_nearest(accounts, _usable(spark, data_dir, "feature_vectors"), Search(("account_id",), HITS))
+    """Return about the five nearest descriptions of every account's vector, at sizes that rule out all pairs."""
+    accounts = _preference_vectors(spark, data_dir).withColumnRenamed("id", "account_id")
+    return approximate_nearest(accounts, _feature_vectors(spark, data_dir), Search(("account_id",), HITS))
 
 
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per request what a search misses when it examines little, some or all of the index."""
-    return searches.recall_by_effort(_request_vectors(spark, data_dir), _usable(spark, data_dir, "feature_vectors"), HITS)
+    return searches.recall_by_effort(_request_vectors(spark, data_dir), _feature_vectors(spark, data_dir), HITS)
 
 
 def similar_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer about the five most similar alternatives to every car."""
-    return vectors.nearest_other_cars(vectors.mean_per_car(_vector_index(spark, data_dir)), HITS)
+    return vectors.nearest_other_cars(vectors.mean_per_car(_described_vectors(spark, data_dir)), HITS)
 
 
 def buyer_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the accounts into twelve personas, each with the description that suits it best."""
-    preferences, features = (_usable(spark, data_dir, name) for name in ("preference_vectors", "feature_vectors"))
-    return vectors.personas(preferences, features, PERSONAS)
+    return vectors.personas(_preference_vectors(spark, data_dir), _feature_vectors(spark, data_dir), PERSONAS)
 
 
 def recommendation_prompts(
@@ -174,65 +176,56 @@ def recommendation_prompts(
 ) -> DataFrame:
     """Render the prompt for each typed preference, with the two descriptions nearest to its vector."""
     queries = _request_vectors(spark, data_dir).dropna(subset="preference")
-    index = _vector_index(spark, data_dir).where("automated_description IS NOT NULL")
-    return recommend.rendered_prompts(queries, index, template)
+    tables = read_exports(spark, data_dir, "feature_vectors", "car_features")
+    return recommend.rendered_prompts(queries, *tables, template)
 
 
 def recommend_known_buyers(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts, model: Model = ADVISER
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    embedder: Embedder = word_counts,
+    adviser: Model = ADVISER,
 ) -> DataFrame:
     """Advise each named buyer, from the account's preferences and the two descriptions nearest to them."""
-    requests, accounts = read_exports(spark, data_dir, "buyer_requests", "accounts")
-    index = _text_index(spark, data_dir, embedder)
-    return recommend.answer_known_buyers(requests, accounts, index, embedder, model, lake or Lake.scratch(spark))
+    requests, accounts, features = read_exports(spark, data_dir, "buyer_requests", "accounts", "car_features")
+    index = searchable(features, embedder, lake)
+    return recommend.answer_known_buyers(requests, accounts, index, embedder, adviser, lake or Lake.scratch(spark))
 
 
 def recommend_walk_in_buyers(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts, model: Model = ADVISER
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    embedder: Embedder = word_counts,
+    adviser: Model = ADVISER,
 ) -> DataFrame:
     """Advise buyers without an account, from their typed wishes and the two descriptions nearest to them."""
-    requests, index = read_export(spark, data_dir, "buyer_requests"), _text_index(spark, data_dir, embedder)
-    return recommend.answer_walk_ins(requests, index, embedder, model, lake or Lake.scratch(spark))
+    requests, features = read_exports(spark, data_dir, "buyer_requests", "car_features")
+    index = searchable(features, embedder, lake)
+    return recommend.answer_walk_ins(requests, index, embedder, adviser, lake or Lake.scratch(spark))
 
 
 def recommend_all_buyers(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts
 ) -> DataFrame:
     """Store two suggestions for every account ahead of any request, by approximate search."""
-    accounts = embedder(read_export(spark, data_dir, "accounts"), "preferences__c")
-    accounts = materialize(accounts.selectExpr("id AS account_id", EMBEDDING)).dropna(subset=EMBEDDING)
-    index = materialize(_text_index(spark, data_dir, embedder).select("id", "car_name", EMBEDDING)).dropna(subset=EMBEDDING)
+    accounts, features = read_exports(spark, data_dir, "accounts", "car_features")
+    queries = embedder(accounts.selectExpr("id AS account_id", "preferences__c").dropna(), "preferences__c")
     search = Search(("account_id",), SUGGESTIONS, ("car_name",))
-    hits = approximate_nearest(accounts, index, search, tolerance=SUGGESTION_TOLERANCE)
+    hits = approximate_nearest(queries, searchable(features, embedder, lake), search, tolerance=SUGGESTION_TOLERANCE)
     return SnapshotTable(lake or Lake.scratch(spark), ACCOUNT_SUGGESTIONS).replace(hits)
 
 
-def recommend_from_sources(
+def recommendation_quality_comparison(
     spark: SparkSession,
     data_dir: str,
     lake: Lake | None = None,
-    describer: Model = SILENT,
     embedder: Embedder = word_counts,
     adviser: Model = ADVISER,
-) -> DataFrame:
-    """Run everything from the raw exports on: silver, feature table, index, and advice for each named buyer."""
-    return application.recommend_from_exports(
-        stream_export(spark, data_dir, "cars"),
-        stream_export(spark, data_dir, "car_reviews"),
-        *read_exports(spark, data_dir, "accounts", "buyer_requests"),
-        lake or Lake.scratch(spark),
-        describer=describer,
-        embedder=embedder,
-        adviser=adviser,
-        review_backlog=read_export(spark, data_dir, "car_reviews"),
-    )
-
-
-def recommendation_quality_comparison(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts, model: Model = ADVISER
 ) -> DataFrame:
     """Test whether a model gives better advice with retrieved descriptions than without; one row per metric."""
     requests, accounts, features = read_exports(spark, data_dir, "buyer_requests", "accounts", "car_features")
-    index = _text_index(spark, data_dir, embedder)
-    trials = evaluation.run_trials(requests, accounts, index, embedder, model, lake or Lake.scratch(spark))
-    return evaluation.compare_arms(evaluation.score_trials(trials, features)).withColumn("model", F.lit(model.name))
+    index = searchable(features, embedder, lake)
+    trials = evaluation.run_trials(requests, accounts, index, embedder, adviser, lake or Lake.scratch(spark))
+    return evaluation.compare_arms(evaluation.score_trials(trials, features)).withColumn("model", F.lit(adviser.name))

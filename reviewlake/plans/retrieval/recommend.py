@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order, or_empty
 from reviewlake.functions.templates import render
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Embedder, Model, infer
-from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Search, nearest
+from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
-from reviewlake.plans import prompts
+from reviewlake.plans import crm, prompts
+from reviewlake.plans.retrieval.index import DESCRIPTION, HIT_COLUMNS
 from reviewlake.plans.retrieval.searches import REQUEST
+from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.session import materialize
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import SnapshotTable, TableSpec
@@ -20,7 +23,6 @@ WALK_IN_ANSWERS = TableSpec("walk_in_answers", "Advice for requests with typed p
 
 SUGGESTIONS = 2
 NAME = ["firstname", "lastname"]
-HIT_COLUMNS = ("car_name", "car_msrp", "automated_description")
 HIT_TEMPLATE = "Id: {id}, Name: {car_name}, List Price: {price}, Description: {automated_description}"
 ANSWER_COLUMNS = ["status", "ids", "car_names", "best_score", "recommendation"]
 
@@ -31,7 +33,7 @@ def with_account(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     Among namesakes the smallest id is taken. Names are join keys, never SQL text, so quotes are harmless.
     """
     asked_for = balanced_join(accounts, requests.select(NAME).distinct(), NAME, "semi")
-    account = F.expr("struct(id AS account_id, preferences__c AS buyer_preference, previous_buyer__c AS previous_buyer)")
+    account = F.struct(*crm.buyer_profile())
     matches = asked_for.groupBy(NAME).agg(F.count("*").alias("match_count"), F.min_by(account, "id").alias("account"))
     matched = balanced_join(requests, matches, NAME, "left").fillna({"match_count": 0})
     return matched.select(*requests.columns, "match_count", "account.*")
@@ -88,11 +90,15 @@ def answer_walk_ins(requests: DataFrame, index: DataFrame, embedder: Embedder, m
     return SnapshotTable(lake, WALK_IN_ANSWERS).replace(answers.select(*REQUEST, *ANSWER_COLUMNS))
 
 
-def rendered_prompts(queries: DataFrame, index: DataFrame, template: str) -> DataFrame:
+def rendered_prompts(queries: DataFrame, vectors: DataFrame, features: DataFrame, template: str) -> DataFrame:
     """Render `template` for each query that has hits, from its `preference` and the hits' `descriptions`."""
-    hits = nearest(queries, index, Search(REQUEST, SUGGESTIONS, ("automated_description",)))
-    folded = hits.groupBy(*REQUEST).agg(
-        list_in_order("id", "hit_rank").alias("ids"), _paragraphs(F.col("automated_description")).alias("descriptions")
+    texts = features.select("id", DESCRIPTION).dropna()
+    # Only the hits fetch their texts, so the search shuffles no description.
+    hits = reusable(nearest(queries, described_vectors(vectors, texts.select("id")), Search(REQUEST, SUGGESTIONS)))
+    folded = (
+        balanced_join(hits, texts, "id")
+        .groupBy(*REQUEST)
+        .agg(list_in_order("id", "hit_rank").alias("ids"), _paragraphs(F.col(DESCRIPTION)).alias("descriptions"))
     )
     rows = queries.drop(EMBEDDING).join(folded, list(REQUEST))
     return rows.select(*REQUEST, "ids", render(template, rows).alias("prompt"))

@@ -1,16 +1,16 @@
 """Searches that need more than one ranking by cosine: limits, stock, fused lists and measured recall."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order, or_empty
-from reviewlake.functions.vectors import best_first
+from reviewlake.functions.vectors import EMBEDDING, best_first
 from reviewlake.operators.approximate import place_in_cells
-from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.search import CELL, Limit, Search, nearest, nearest_within_cells
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
+from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.session import materialize
 
 REQUEST = ("request_id",)
@@ -35,19 +35,28 @@ def within_limits(queries: DataFrame, index: DataFrame, count: int) -> DataFrame
     return nearest(queries.select(*REQUEST, "filters.*", EMBEDDING), index, search)
 
 
-def in_stock(queries: DataFrame, index: DataFrame, cars: DataFrame, count: int) -> DataFrame:
-    """Find each request's nearest rows among cars that are in stock, with their current price and stock."""
-    stock = crm.current_cars(cars).selectExpr("car_name", "car_msrp AS current_msrp", "car_current_inventory AS current_inventory")
-    available = balanced_join(index.select("id", "car_name", EMBEDDING), stock.where("current_inventory > 0"), "car_name")
-    return nearest(queries, available, Search(REQUEST, count, tuple(stock.columns)))
+def in_stock(queries: DataFrame, vectors: DataFrame, features: DataFrame, cars: DataFrame, count: int) -> DataFrame:
+    """Find each request's nearest features among cars that are in stock, with their current price and stock."""
+    stock = (
+        crm.current_cars(cars)
+        .where("car_current_inventory > 0")
+        .selectExpr("car_name", "car_msrp AS current_msrp", "car_current_inventory AS current_inventory")
+    )
+    # The vectors are by far the widest rows, so they join last and are shuffled once at most.
+    index = described_vectors(vectors, balanced_join(features.select("id", "car_name"), stock, "car_name"))
+    return nearest(queries, index, Search(REQUEST, count, tuple(stock.columns)))
 
 
 def fuse(text_hits: DataFrame, vector_hits: DataFrame, count: int) -> DataFrame:
     """Merge two rankings per request by reciprocal rank fusion, and keep the best `count`."""
+
+    def share(rank: str) -> Column:
+        return F.coalesce(1 / (FUSION_OFFSET + F.col(rank)), F.lit(0.0))
+
     by_text = text_hits.selectExpr(*REQUEST, "id", "hit_rank AS text_rank")
     by_vector = vector_hits.selectExpr(*REQUEST, "id", "hit_rank AS vector_rank")
-    text_share, vector_share = (F.coalesce(1 / (FUSION_OFFSET + F.col(rank)), F.lit(0.0)) for rank in ("text_rank", "vector_rank"))
-    scored = by_text.join(by_vector, [*REQUEST, "id"], "full").withColumn("fused_score", text_share + vector_share)
+    listed = by_text.join(by_vector, [*REQUEST, "id"], "full")
+    scored = listed.withColumn("fused_score", share("text_rank") + share("vector_rank"))
     best = top_per_key(scored, REQUEST, best_first("fused_score", "id"), count, "hit_rank")
     return best.select(*REQUEST, "hit_rank", "id", "text_rank", "vector_rank", "fused_score")
 

@@ -5,10 +5,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import is_usable, unit_vector, vector_length
+from reviewlake.functions.vectors import EMBEDDING, is_usable, unit_vector, vector_length
 from reviewlake.operators.approximate import approximate_nearest
 from reviewlake.operators.cells import fit_cells
-from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import CELL, Limit, Search, nearest
 from reviewlake.session import materialize
 from reviewlake.sources.lake import Lake
@@ -16,7 +15,7 @@ from reviewlake.sources.tables import SnapshotTable, TableSpec
 
 CAR_VECTORS = TableSpec("car_vectors", "The mean description vector of each car.", key=("car_name",))
 CELL_CENTRES = TableSpec("index_cell_centres", "The centre and size of each cell of the index.", key=(CELL,))
-CELL_MEMBERS = TableSpec("index_cells", "Description vectors, one partition per cell.", key=("id",), partition_by=(CELL,))
+CELL_MEMBERS = TableSpec("index_cells", "Description vectors, partitioned by cell.", key=("id",), partition_by=(CELL,))
 
 UNIT_TOLERANCE = 0.01
 
@@ -41,7 +40,8 @@ def described_vectors(vectors: DataFrame, features: DataFrame) -> DataFrame:
 
 def audit(vectors: DataFrame, features: DataFrame) -> DataFrame:
     """Return the ids on which vectors and features disagree, each with the first `problem` that applies."""
-    flaw = F.when(~is_usable(EMBEDDING), "unusable").when(F.abs(vector_length(EMBEDDING) - 1) > UNIT_TOLERANCE, "not_unit")
+    is_off_length = F.abs(vector_length(EMBEDDING) - 1) > UNIT_TOLERANCE
+    flaw = F.when(~is_usable(EMBEDDING), "unusable").when(is_off_length, "not_unit")
     has_text = F.coalesce(F.col("automated_description") != "", F.lit(False))
     stored = vectors.select("id", F.lit(True).alias("has_vector"), flaw.alias("flaw"))
     both = features.select("id", "car_name", has_text.alias("has_text")).join(stored, "id", "full")
@@ -65,7 +65,7 @@ def nearest_other_cars(car_means: DataFrame, count: int) -> DataFrame:
     """Find about the `count` most similar other cars of each car."""
     cars = materialize(car_means.select("car_name", EMBEDDING))
     search = Search(("car_name",), count, key="similar_car", limits=(Limit("similar_car", "!=", "car_name"),))
-    return approximate_nearest(usable(cars), usable(cars).withColumnRenamed("car_name", "similar_car"), search)
+    return approximate_nearest(cars, cars.withColumnRenamed("car_name", "similar_car"), search)
 
 
 def store_in_cells(vectors: DataFrame, count: int, lake: Lake) -> DataFrame:

@@ -1,9 +1,9 @@
 """A target namespace: a catalog database, and the folder that holds its tables and checkpoints."""
 
-import json
 import re
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -38,18 +38,20 @@ class Lake:
         """Return a path inside the lake."""
         return "/".join((self.folder, *parts))
 
+    def dated_folder(self, *parent: str) -> str:
+        """Return an unused folder for one run's output. Among its siblings, the newest sorts last."""
+        return self.path(*parent, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
     def checkpoint(self, job: str) -> str:
         """Return the checkpoint location of a streaming job."""
         return self.path("checkpoints", job)
 
     def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
         """Return a JSON value that `choose` supplies on first use and that no later run can change."""
-        path = self.path("settings", f"{name}.json")
-        if not self.files.find(path):
-            draft = f"{path}.{uuid.uuid4().hex}"
-            self.files.create(draft, json.dumps(choose()).encode())
-            self.files.rename(draft, path)
-        return json.loads(self.files.read(path))
+        folder = self.path("settings")
+        if name not in self.files.names(folder):
+            self.files.write(folder, name, choose())
+        return self.files.read(folder, name)
 
 
 def sql_string(text: str) -> str:

@@ -1,25 +1,30 @@
 """Parquet tables that a stopped job cannot damage.
 
-Each write goes to a new folder, which counts only once it carries a marker. So a reader sees whole
-versions, a replayed micro-batch finds its version present and skips it, and nothing is ever
+Each write goes to a new, numbered folder, which counts only once a receipt for it exists. So a reader
+sees whole versions, a replayed micro-batch finds its version present and skips it, and nothing is ever
 overwritten or deleted. A table has one writer at a time.
 """
 
+from __future__ import annotations
+
+import math
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from reviewlake.operators.changes import IS_DELETE, VERSION, apply_writes, change_feed, writes_between
-from reviewlake.operators.keys import require_key
+from reviewlake.operators.changes import VERSION
+from reviewlake.session import no_rows
 from reviewlake.sources.lake import Lake, sql_string
 
-_MARKER = "_PUBLISHED"
+# A folder holds either all rows of a table, or what one version adds to it.
+WHOLE = "whole"
+DELIVERY = "delivery"
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,9 @@ class Table:
     def __init__(self, lake: Lake, spec: TableSpec):
         self.lake = lake
         self.spec = spec
+        self.key = list(spec.key)
         self.name = f"{lake.namespace}.{spec.name}"
+        self.folder = lake.path(spec.name)
 
     def _create(self, schema: StructType, folder: str, partition_by: Sequence[str] = ()) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -63,51 +70,42 @@ class Table:
 
 
 class StreamTable(Table):
-    """An append-only table fed by one streaming query; Spark's file sink makes it exactly-once.
+    """The output of a stateful streaming query; Spark's file sink makes it exactly-once.
 
     `progress` holds Spark's report on each micro-batch of the last run, with row counts and state sizes.
     """
 
     progress: Sequence[StreamingQueryProgress] = ()
 
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Append the rows of `stream` that earlier runs have not seen, and return the whole table."""
-        folder = self.lake.path(self.spec.name)
-        self._create(stream.schema, folder)
+    def append(self, stream: DataFrame) -> None:
+        """Append the rows of `stream` that earlier runs have not seen."""
+        self._create(stream.schema, self.folder)
         writer = stream.writeStream.queryName(self.name).trigger(availableNow=True)
-        query = writer.start(folder, "parquet", checkpointLocation=self.lake.checkpoint(self.spec.name))
+        query = writer.start(self.folder, "parquet", checkpointLocation=self.lake.checkpoint(self.spec.name))
         query.awaitTermination()
         self.progress = query.recentProgress
-        return self.read()
 
     def read(self) -> DataFrame:
         """Read all rows."""
         self.lake.spark.catalog.refreshTable(self.name)
         return self.lake.spark.table(self.name)
 
-    def version(self) -> int:
-        """Count the micro-batches appended so far; tables derived from this one are numbered by it."""
-        logged = self.lake.files.find(self.lake.path(self.spec.name, "_spark_metadata", "[0-9]*"))
-        return max((int(path.rpartition("/")[2].partition(".")[0]) + 1 for path in logged), default=0)
 
-    def stream(self) -> DataFrame:
-        """Read the table as a stream, to feed the next tier."""
-        return self.lake.spark.readStream.table(self.name)
+class Part(NamedTuple):
+    """One published folder of a table."""
 
-
-class _Part(NamedTuple):
     version: int
     kind: str
-    folder: str
+    name: str
 
 
-class VersionedTable(Table):
-    """A table kept as numbered folders: `whole` ones hold all of it, `delivery` ones what a version adds."""
+class VersionedTable(Table, ABC):
+    """A table kept as numbered folders. What has been read from it stays the same, whatever is written later."""
 
     def __init__(self, lake: Lake, spec: TableSpec):
         super().__init__(lake, spec)
-        self._schemas: dict[str, StructType] = {}
-        self._registered: list[_Part] = []
+        self._receipts = f"{self.folder}/_published"
+        self._registered: list[Part] = []
 
     def version(self) -> int:
         """Return the newest version, or -1 before the first write."""
@@ -117,193 +115,166 @@ class VersionedTable(Table):
         """Tell whether any write has completed."""
         return self.version() >= 0
 
+    def read(self, as_of: float = math.inf) -> DataFrame:
+        """Read the rows as they are now, or as they were at a version."""
+        parts = self._written_parts()
+        visible = [part for part in parts if part.version <= as_of]
+        return self._combine(visible) if visible else no_rows(self.lake.spark, self._combine(parts[:1]).schema)
+
+    def before(self, version: int, like: DataFrame) -> DataFrame:
+        """Read the columns of `like` as they stood before `version`, even if nothing has been written yet."""
+        visible = [part for part in self._parts() if part.version < version]
+        return self._combine(visible).select(like.columns) if visible else no_rows(like.sparkSession, like.schema)
+
+    def backlog(self, source: IncrementalTable) -> Backlog:
+        """Return what `source` has gained since a write to this table last covered it."""
+        return Backlog(source, self._covered().get(source.spec.name, -1), source.version())
+
     def register(self) -> None:
         """Point the catalog at the newest version. The folders are the truth, so a new catalog can catch up."""
         if not self.spec.internal and (parts := self._parts()) != self._registered:
             self._register(parts)
             self._registered = parts
 
-    def _register(self, parts: list[_Part]) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def _combine(self, parts: list[Part]) -> DataFrame:
+        """Return the rows of a table that consists of `parts`."""
+
+    @abstractmethod
+    def _register(self, parts: list[Part]) -> None:
+        """Make the catalog show what `_combine` returns."""
+
+    def _parts(self) -> list[Part]:
+        named = ((name, *name.split("-")) for name in self.lake.files.names(self._receipts))
+        return sorted(Part(int(version), kind, name) for name, version, kind, _ in named)
+
+    def _written_parts(self) -> list[Part]:
+        if parts := self._parts():
+            return parts
+        raise LookupError(f"{self.name} has not been written yet.")
+
+    def _path(self, part: Part) -> str:
+        return f"{self.folder}/{part.name}"
 
     def _or_next(self, version: int | None) -> int:
         return self.version() + 1 if version is None else version
 
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for marker in self.lake.files.find(self.lake.path(self.spec.name, "*", _MARKER)):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            parts.append(_Part(int(version), kind, folder))
-        return sorted(parts)
+    def _covered(self) -> dict[str, int]:
+        parts = self._parts()
+        return self.lake.files.read(self._receipts, parts[-1].name)["covers"] if parts else {}
+
+    def _schema(self, part: Part) -> StructType:
+        return StructType.fromJson(self.lake.files.read(self._receipts, part.name)["schema"])
+
+    def _scan(self, parts: list[Part], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema(parts[-1])
+        rows = self.lake.spark.read.schema(schema).parquet(*map(self._path, parts))
+        return rows.select(schema.names) if self.spec.partition_by else rows
 
     def _write(
-        self, rows: DataFrame, version: int, kind: str, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        version: int,
+        kind: str,
+        covers: Sequence[Backlog] = (),
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Write a folder unless that version has it already, check what was written, and publish it."""
-        self._schemas[kind] = rows.schema
-        part = next((part for part in self._parts() if (part.version, part.kind) == (version, kind)), None)
-        if part is None:
-            folder_name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-            part = _Part(version, kind, self.lake.path(self.spec.name, folder_name))
-            rows.write.parquet(part.folder, partitionBy=list(self.spec.partition_by))
-            if self.spec.partition_by and not self.lake.files.find(f"{part.folder}/*=*"):
-                # Without rows a partitioned write leaves no file, and so no schema for later readers.
-                rows.limit(0).write.parquet(part.folder, mode="append")
-            if check:
-                check(self._scan([part]))
-            self.lake.files.create(f"{part.folder}/{_MARKER}")
+        """Write a folder unless that version has it already, check what was written, publish it and return it."""
+        if replayed := [part for part in self._parts() if (part.version, part.kind) == (version, kind)]:
+            return self._scan(replayed)
+        part = Part(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(self._path(part), partitionBy=list(self.spec.partition_by))
+        stored = self._scan([part], rows.schema)
+        if self.spec.partition_by and stored.isEmpty():
+            # Without rows a partitioned write leaves no file, and so no schema for readers in SQL.
+            no_rows(rows.sparkSession, rows.schema).write.parquet(self._path(part), mode="append")
+        if check:
+            check(stored)
+        covered = self._covered() | {backlog.source.spec.name: backlog.until for backlog in covers}
+        self.lake.files.write(self._receipts, part.name, {"schema": rows.schema.jsonValue(), "covers": covered})
         self.register()
-        return self._scan([part])
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            raise LookupError(f"{self.name} has not been written yet.")
-        spark, kind = self.lake.spark, parts[0].kind
-        if kind not in self._schemas:
-            self._schemas[kind] = spark.read.parquet(parts[-1].folder).schema
-        return spark.read.schema(self._schemas[kind]).parquet(*(part.folder for part in parts))
+        return stored
 
 
 class SnapshotTable(VersionedTable):
     """A table whose whole content is replaced at once, like a materialised view."""
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, covers: Sequence[Backlog] = ()) -> DataFrame:
         """Publish `rows` as a new version, and return them as stored."""
-        return self._write(rows, self._or_next(version), "whole")
+        return self._write(rows, self.version() + 1, WHOLE, covers)
 
-    def read(self) -> DataFrame:
-        """Read the newest version."""
-        return self._scan(self._parts()[-1:])
+    def _combine(self, parts: list[Part]) -> DataFrame:
+        return self._scan(parts[-1:])
 
-    def _register(self, parts: list[_Part]) -> None:
-        folder = parts[-1].folder
+    def _register(self, parts: list[Part]) -> None:
+        folder = self._path(parts[-1])
         if self.spec.partition_by:
             # A catalog table would have to switch partition by partition; a view switches at once.
             self._create_view(f"SELECT * FROM parquet.`{folder}`")
-        else:
-            self._create(self._scan(parts[-1:]).schema, folder)
+            return
+        self._create(self._schema(parts[-1]), folder)
+        if len(parts) > 1:
             self.lake.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder)}")
 
 
-class DeliveryTable(VersionedTable):
-    """An append-only table that takes each numbered delivery once."""
+class IncrementalTable(VersionedTable):
+    """A table that can tell what each version added, so that other tables can follow it."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add a delivery, and return its rows as stored."""
-        return self._write(rows, self._or_next(version), "delivery")
+    @abstractmethod
+    def added(self, after: int, until: float = math.inf) -> DataFrame:
+        """Read what the versions above `after`, up to `until`, brought."""
 
-    def read(self) -> DataFrame:
-        """Read all rows."""
-        return self._scan(self._parts())
+    def _deliveries(self, after: int, until: float) -> list[Part]:
+        return [part for part in self._parts() if part.kind == DELIVERY and after < part.version <= until]
 
-    def before(self, version: int, like: DataFrame) -> DataFrame:
-        """Read the columns of `like` as the table stood before `version`."""
-        parts = [part for part in self._parts() if part.version < version]
-        return self._scan(parts).select(like.columns) if parts else like.limit(0)
 
-    def _register(self, parts: list[_Part]) -> None:
-        schema = StructType([*self._scan(parts[-1:]).schema]).add(VERSION, "long")
-        self._create(schema, self.lake.path(self.spec.name), [VERSION])
-        unlisted = parts[len(self._registered) :]
-        partitions = (f"PARTITION ({VERSION} = {part.version}) LOCATION {sql_string(part.folder)}" for part in unlisted)
-        self.lake.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+@dataclass(frozen=True)
+class Backlog:
+    """The versions of `source` that a derived table has yet to take in; false if there are none.
 
+    The write that takes them in names the backlog under `covers`. That goes into the write's receipt,
+    so the rows and the new position become visible together.
+    """
 
-class KeyedTable(VersionedTable):
-    """A table with a primary key: its last whole copy, overlaid with the writes made since.
+    source: IncrementalTable
+    after: int
+    until: int
 
-    An upsert costs as much as its own rows. After `compact_after` of them a new whole copy is
-    written, which keeps the overlay small. The writes stay, and are the table's change feed.
-    """
+    def __bool__(self) -> bool:
+        return self.after < self.until
 
-    def __init__(self, lake: Lake, spec: TableSpec, compact_after: int = 32):
-        super().__init__(lake, spec)
-        self.key = list(spec.key)
-        self.compact_after = compact_after
-
-    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make the table equal to `rows`, refusing null or repeated keys, and return it.
-
-        An existing table receives only the differences, so that they show in its change feed.
-        """
-        if not self.exists():
-            return self._write(rows, self._or_next(version), "whole", self._require_key)
-        self._require_key(rows)
-        self.upsert(writes_between(self.read(), rows, self.key), version)
-        return self.read()
-
-    def upsert(self, writes: DataFrame, version: int | None = None, validate: bool = False) -> DataFrame:
-        """Apply one write per key, and return the writes as stored.
-
-        A write replaces the key's whole row, or removes it where an `is_delete` column is true.
-        """
-        version = self._or_next(version)
-        is_delete = F.col(IS_DELETE) if IS_DELETE in writes.columns else F.lit(False)
-        stamped = writes.withColumns({IS_DELETE: is_delete, VERSION: F.lit(version).cast("long")})
-        stored = self._write(stamped, version, "delivery", self._require_key if validate else None)
-        if len(self._layers(self._parts())[1]) >= self.compact_after:
-            self.compact()
-        return stored.select(writes.columns)
-
-    def compact(self) -> None:
-        """Fold the pending writes into a new whole copy."""
-        self._write(self.read(), self.version(), "whole")
+    def old_rows(self) -> DataFrame:
+        """Read the source without the backlog."""
+        return self.source.read(self.after)
 
-    def read(self) -> DataFrame:
-        """Read the current rows."""
-        return self._overlay(self._parts())
+    def new_rows(self) -> DataFrame:
+        """Read the backlog itself."""
+        return self.source.added(self.after, self.until)
 
-    def before(self, version: int, like: DataFrame) -> DataFrame:
-        """Read the columns of `like` as the table stood before `version`."""
-        parts = [part for part in self._parts() if part.version < version]
-        return self._overlay(parts).select(like.columns) if parts else like.limit(0)
-
-    def writes_after(self, version: int) -> DataFrame:
-        """Read the upserts and deletes of all versions above `version`."""
-        parts = [part for part in self._parts() if part.version > version and part.kind == "delivery"]
-        if parts:
-            return self._scan(parts)
-        return self.read().withColumns({IS_DELETE: F.lit(False), VERSION: F.lit(version).cast("long")}).limit(0)
-
-    def changes_after(self, version: int) -> DataFrame:
-        """Read the change feed of all versions above `version`, with the rows before and after each update."""
-        return change_feed(self.before(version + 1, like=self.read()), self.writes_after(version), self.key)
-
-    def _require_key(self, rows: DataFrame) -> None:
-        require_key(rows, self.key, self.spec.name)
-
-    @staticmethod
-    def _layers(parts: list[_Part]) -> tuple[list[_Part], list[_Part]]:
-        """Split folders into the newest whole copy, if any, and the writes made since."""
-        whole = [part for part in parts if part.kind == "whole"][-1:]
-        return whole, [part for part in parts if not whole or part.version > whole[0].version]
-
-    def _overlay(self, parts: list[_Part]) -> DataFrame:
-        whole, pending = self._layers(parts)
-        if not pending:
-            return self._scan(whole)
-        writes = self._scan(pending)
-        if not whole and len(pending) == 1:
-            return writes.where(~F.col(IS_DELETE)).drop(VERSION, IS_DELETE)
-        base = self._scan(whole) if whole else writes.drop(VERSION, IS_DELETE).limit(0)
-        return apply_writes(base, writes, self.key)
-
-    def _register(self, parts: list[_Part]) -> None:
-        """List the table as a view that states the overlay in SQL."""
-        whole, pending = self._layers(parts)
-        key = ", ".join(self.key)
-        columns = ", ".join(self._scan(parts[-1:]).drop(VERSION, IS_DELETE).columns)
-        selects = []
-        if whole:
-            untouched = f"ANTI JOIN {self._files_sql(pending)} USING ({key})" if pending else ""
-            selects.append(f"SELECT {columns} FROM {self._files_sql(whole)} {untouched}")
-        if pending:
-            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {VERSION} DESC)"
-            aged = f"(SELECT *, {age} AS _age FROM {self._files_sql(pending)})"
-            selects.append(f"SELECT {columns} FROM {aged} WHERE _age = 1 AND NOT {IS_DELETE}")
-        self._create_view(" UNION ALL ".join(selects))
-
-    def _files_sql(self, parts: list[_Part]) -> str:
-        names = ",".join(part.folder.rpartition("/")[2] for part in parts)
-        return f"parquet.`{self.lake.path(self.spec.name)}/{{{names}}}`"
+    def all_rows(self) -> DataFrame:
+        """Read the source with the backlog."""
+        return self.source.read(self.until)
+
+
+class DeliveryTable(IncrementalTable):
+    """An append-only table that takes each numbered delivery once. In SQL, `commit_version` shows the number."""
+
+    def append(self, rows: DataFrame, version: int | None = None, covers: Sequence[Backlog] = ()) -> DataFrame:
+        """Add a delivery, and return its rows as stored."""
+        return self._write(rows, self._or_next(version), DELIVERY, covers)
+
+    def added(self, after: int, until: float = math.inf) -> DataFrame:
+        """Read the rows of the deliveries above `after`, up to `until`."""
+        parts = self._deliveries(after, until)
+        return self._scan(parts) if parts else self.read(as_of=-1)
+
+    def _combine(self, parts: list[Part]) -> DataFrame:
+        return self._scan(parts)
+
+    def _register(self, parts: list[Part]) -> None:
+        self._create(self._schema(parts[-1]).add(VERSION, "long"), self.folder, [VERSION])
+        partitions = " ".join(
+            f"PARTITION ({VERSION} = {part.version}) LOCATION {sql_string(self._path(part))}"
+            for part in parts[len(self._registered) :]
+        )
+        self.lake.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")

@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from reviewlake.plans.retrieval.index import VectorIndex
 from reviewlake.models.inference import Embedder, Model
-from reviewlake.plans.features.descriptions import FEATURES, describe_reviews
-from reviewlake.plans.retrieval.recommend import HIT_COLUMNS, answer_known_buyers
+from reviewlake.plans.features.descriptions import refresh_features
+from reviewlake.plans.retrieval.index import description_index
+from reviewlake.plans.retrieval.recommend import answer_known_buyers
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import KeyedTable
 from reviewlake.streaming.medallion import refresh_silver
 
-
-def description_index(lake: Lake, embedder: Embedder, name: str = "product_feature_index") -> VectorIndex:
-    """Open the index over a feature table's descriptions."""
-    return VectorIndex(lake, name, "id", "automated_description", embedder, HIT_COLUMNS)
+PRODUCT_INDEX = "product_ft_index"
 
 
 def recommend_from_exports(
@@ -26,21 +22,13 @@ def recommend_from_exports(
     describer: Model,
     embedder: Embedder,
     adviser: Model,
-    review_backlog: DataFrame | None = None,
 ) -> DataFrame:
     """Bring silver, the feature table and the index up to date, in that order, then answer the requests.
 
-    Each table takes the version of the one it was made from, so a stage that is up to date is skipped,
-    whether it finished a week ago or just before a crash. `review_backlog` is passed to `refresh_silver`.
+    Each table takes in only what the one before it has gained. So a stage that is up to date is skipped,
+    whether it finished a week ago or just before a crash.
     """
-    silver = refresh_silver(car_stream, review_stream, lake, review_backlog)
-
-    features = KeyedTable(lake, FEATURES)
-    if features.version() < silver.version():
-        features.publish(describe_reviews(silver.read(), describer, lake), silver.version())
-    else:
-        features.register()
-
-    index = description_index(lake, embedder)
+    features = refresh_features(refresh_silver(car_stream, review_stream, lake), describer, lake)
+    index = description_index(lake, PRODUCT_INDEX, embedder)
     index.follow(features)
     return answer_known_buyers(requests, accounts, index.rows(), embedder, adviser, lake)

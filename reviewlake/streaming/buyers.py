@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import is_usable
+from reviewlake.functions.vectors import EMBEDDING, is_usable
 from reviewlake.operators.changes import IS_DELETE
-from reviewlake.operators.matrices import EMBEDDING
 from reviewlake.operators.search import Search, nearest
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.chat import memory
@@ -13,40 +12,41 @@ from reviewlake.plans.retrieval.recommend import NAME, SUGGESTIONS, with_account
 from reviewlake.plans.retrieval.searches import REQUEST
 from reviewlake.plans.retrieval.vectors import usable
 from reviewlake.session import materialize
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, KeyedTable, TableSpec
+from reviewlake.sources.tables import DeliveryTable, TableSpec
 from reviewlake.streaming.deliveries import catch_up
 
 REQUEST_SUGGESTIONS = TableSpec("request_suggestions", "The cars suggested for each request.", key=REQUEST)
 CHAT_MEMORY = TableSpec("chat_memory", "The last exchanges of each chat.", key=("session_id",))
-KEPT_MESSAGES = TableSpec("chat_memory_messages", "Messages not yet forgotten.", key=("session_id", "turn"), internal=True)
+KEPT_MESSAGES = TableSpec("chat_messages_kept", "Messages not forgotten.", key=("session_id", "turn"), internal=True)
 
 
 def refresh_suggestions(
     request_stream: DataFrame, accounts: DataFrame, preference_vectors: DataFrame, index: DataFrame, lake: Lake
-) -> DataFrame:
-    """Answer each new request once, and return all answers.
+) -> DeliveryTable:
+    """Answer each new request once, in `request_suggestions`.
 
     `basis` says what was searched for: the vector of the `request`, else that of its `account`, else `none`.
     """
     answers = DeliveryTable(lake, REQUEST_SUGGESTIONS)
-    stored = usable(preference_vectors).selectExpr("id AS account_id", f"{EMBEDDING} AS stored_vector")
+    stored = usable(preference_vectors).selectExpr("id AS account_id", f"{EMBEDDING} AS stored")
+    basis = F.when(F.isnotnull("typed"), "request").when(F.isnotnull("stored"), "account").otherwise("none")
 
     def answer(requests: DataFrame, number: int) -> None:
         known = balanced_join(with_account(requests, accounts), stored, "account_id", "left")
-        basis = F.when(F.isnotnull("typed_vector"), "request").when(F.isnotnull("stored_vector"), "account").otherwise("none")
-        queries = known.select(*REQUEST, basis.alias("basis"), F.coalesce("typed_vector", "stored_vector").alias(EMBEDDING))
-        queries = materialize(queries)
-        hits = nearest(queries, index, Search(REQUEST, SUGGESTIONS, ("car_name",)))
+        vector = F.coalesce("typed", "stored")
+        queries = materialize(known.select(*REQUEST, basis.alias("basis"), vector.alias(EMBEDDING)))
+        hits = nearest(queries.dropna(subset=EMBEDDING), index, Search(REQUEST, SUGGESTIONS, ("car_name",)))
         answers.append(with_suggestions(queries.drop(EMBEDDING), hits), number)
 
-    typed_vector = F.when(is_usable("query_vector"), F.col("query_vector")).alias("typed_vector")
-    catch_up(request_stream.select(*REQUEST, *NAME, typed_vector), answer, answers)
-    return answers.read()
+    typed = F.when(is_usable("query_vector"), F.col("query_vector")).alias("typed")
+    catch_up(request_stream.select(*REQUEST, *NAME, typed), answer, answers)
+    return answers
 
 
-def refresh_chat_memory(turn_stream: DataFrame, lake: Lake, exchanges: int = memory.REMEMBERED_EXCHANGES) -> DataFrame:
-    """Update the memory of the sessions that new messages belong to, and return all memories.
+def refresh_chat_memory(turn_stream: DataFrame, lake: Lake, exchanges: int = memory.REMEMBERED_EXCHANGES) -> KeyedTable:
+    """Update `chat_memory` for the sessions that new messages belong to.
 
     A late message can only move the start of a full window forwards, so what lies before it is forgotten.
     Until a window is full everything is kept: a late question may yet claim the answers that came first.
@@ -59,7 +59,7 @@ def refresh_chat_memory(turn_stream: DataFrame, lake: Lake, exchanges: int = mem
         both = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived.withColumn("is_stored", F.lit(False)))
         messages = both.groupBy(arrived.columns).agg(F.bool_or("is_stored").alias("is_stored"))
 
-        placed = balanced_join(messages, memory.window_starts(both, exchanges), "session_id", "left")
+        placed = balanced_join(messages, memory.window_starts(both, exchanges), "session_id", "left", origin=both)
         placed = placed.withColumn(IS_DELETE, F.expr("(is_full AND turn < first_turn) IS TRUE"))
         writes = placed.where(F.col("is_stored") | ~F.col(IS_DELETE)).select(*arrived.columns, "first_turn", IS_DELETE)
 
@@ -72,4 +72,4 @@ def refresh_chat_memory(turn_stream: DataFrame, lake: Lake, exchanges: int = mem
         memories.upsert(updated, number)
 
     catch_up(memory.dialogue(turn_stream), remember, memories)
-    return memories.read()
+    return memories

@@ -1,5 +1,8 @@
 """Keyed tables that hold only the newest version of each record, whatever order the versions arrive in."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,47 +11,50 @@ from reviewlake.operators.quality import passes
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
 from reviewlake.plans.medallion.silver import SILVER_COLUMNS
+from reviewlake.session import concurrently
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import KeyedTable, TableSpec
+from reviewlake.sources.tables import Backlog, TableSpec
 from reviewlake.streaming.deliveries import catch_up, keep_newest
 
 CURRENT_CARS = TableSpec("cars_current", "The newest version of each car record.", "silver", ("id",))
 CURRENT_SILVER = TableSpec("car_360_current", "Each valid review once, beside its car as it is now.", "silver", ("id",))
 
-_CARS_BY_NAME = TableSpec("car_360_current_cars", "The newest row of each car name.", key=("car_name",), internal=True)
+_CARS_BY_NAME = TableSpec("car_360_current_cars", "The newest row of each name.", key=("car_name",), internal=True)
 _REVIEWS_BY_ID = TableSpec("car_360_current_reviews", "The newest version of each review.", key=("id",), internal=True)
 
-
-def refresh_current_cars(car_stream: DataFrame, lake: Lake) -> DataFrame:
-    """Merge new catalogue rows into `cars_current`, and return it."""
-    table = KeyedTable(lake, CURRENT_CARS)
-
-    def merge(rows: DataFrame, number: int) -> None:
-        keep_newest(table, rows, ["systemmodstamp"], number)
-
-    catch_up(car_stream, merge, table)
-    return table.read()
-
-
-def refresh_current_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> DataFrame:
-    """Update `car_360_current` for the reviews that changed and the reviews of cars that changed, and return it."""
-    cars, reviews, silver = (KeyedTable(lake, spec) for spec in (_CARS_BY_NAME, _REVIEWS_BY_ID, CURRENT_SILVER))
-
-    def merge(rows: DataFrame, number: int) -> None:
-        new_cars = keep_newest(cars, rows.dropna(subset="car").select("car.*"), crm.CAR_VERSION, number)
-        new_reviews = keep_newest(reviews, rows.dropna(subset="review").select("review.*"), crm.REVIEW_VERSION, number)
-
-        older_reviews = reviews.before(number, like=new_reviews).where(passes(crm.REVIEW_CONSTRAINTS))
-        of_new_cars = balanced_join(older_reviews, new_cars.select("car_name"), "car_name", "semi")
-        affected = new_reviews.unionByName(of_new_cars.join(new_reviews.select("id"), "id", "anti"))
-
-        pairs = balanced_join(affected, cars.before(number + 1, like=new_cars), "car_name", "left")
-        belongs = F.isnotnull("car_id") & passes(crm.REVIEW_CONSTRAINTS)
-        silver.upsert(pairs.select(*SILVER_COLUMNS, (~belongs).alias(IS_DELETE)), number)
-
-    # One query reads both streams, so that their changes reach the table in a single sequence.
-    car_events = crm.car_versions(car_stream).select(F.struct("*").alias("car"))
-    review = F.struct("id", *crm.REVIEW_VERSION, "car_name", "car_rating", "car_review")
-    review_events = crm.review_versions(review_stream).select(review.alias("review"))
-    catch_up(car_events.unionByName(review_events, allowMissingColumns=True), merge, silver)
-    return silver.read()
+_REVIEW_COLUMNS = ["id", *crm.REVIEW_VERSION, "car_name", "car_rating", "car_review"]
+
+
+def refresh_newest(stream: DataFrame, spec: TableSpec, version_columns: Sequence[str], lake: Lake) -> KeyedTable:
+    """Merge the new rows of `stream` into a table that keeps each key's row with the greatest `version_columns`."""
+    table = KeyedTable(lake, spec)
+    catch_up(stream, lambda rows, number: keep_newest(table, rows, version_columns, number), table)
+    return table
+
+
+def refresh_current_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> KeyedTable:
+    """Update `car_360_current` for the reviews that changed, and for the reviews of cars that changed."""
+    car_rows, review_rows = crm.car_versions(car_stream), crm.review_versions(review_stream).select(_REVIEW_COLUMNS)
+    newest = concurrently(
+        lake.spark,
+        partial(refresh_newest, car_rows, _CARS_BY_NAME, crm.CAR_VERSION, lake),
+        partial(refresh_newest, review_rows, _REVIEWS_BY_ID, crm.REVIEW_VERSION, lake),
+    )
+    silver = KeyedTable(lake, CURRENT_SILVER)
+    cars, reviews = map(silver.backlog, newest)
+    if cars or reviews:
+        silver.upsert(_silver_writes(cars, reviews), covers=[cars, reviews])
+    silver.register()
+    return silver
+
+
+def _silver_writes(cars: Backlog, reviews: Backlog) -> DataFrame:
+    changed = reviews.new_rows().select(_REVIEW_COLUMNS)
+    earlier = reviews.old_rows().where(passes(crm.REVIEW_CONSTRAINTS))
+    of_changed_cars = balanced_join(earlier, cars.new_rows().select("car_name"), "car_name", "semi")
+    affected = changed.unionByName(of_changed_cars.join(changed.select("id"), "id", "anti"))
+
+    pairs = balanced_join(affected, cars.all_rows(), "car_name", "left")
+    belongs = F.isnotnull("car_id") & passes(crm.REVIEW_CONSTRAINTS)
+    return pairs.select(*SILVER_COLUMNS, (~belongs).alias(IS_DELETE))

@@ -7,45 +7,65 @@ same rows and skips the writes that had completed, so several tables stay in ste
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reviewlake.operators.ordered import latest
-from reviewlake.sources.tables import DeliveryTable, KeyedTable, VersionedTable
+from reviewlake.session import no_rows
+from reviewlake.sources.keyed import KeyedTable
+from reviewlake.sources.tables import DeliveryTable, VersionedTable
 
-Handler = Callable[[DataFrame, int], None]
+Handler = Callable[[DataFrame, int], object]
 
 
 def catch_up(stream: DataFrame, handler: Handler, result: VersionedTable, *also_written: VersionedTable) -> None:
-    """Call `handler(rows, number)` for each delivery that the job behind `result` has not yet seen."""
-    writer = stream.writeStream.queryName(result.name).foreachBatch(handler).trigger(availableNow=True)
-    writer.start(checkpointLocation=result.lake.checkpoint(result.spec.name)).awaitTermination()
+    """Call `handler(rows, number)` for each delivery that the job has not yet seen, counting from 1.
+
+    `result` is the table that the handler writes last, and names the job's checkpoint. A stream that has
+    never delivered anything gets an empty delivery 0, so that its tables exist.
+    """
+    checkpoint = result.lake.checkpoint(result.spec.name)
+    if result.version() > 0 and not result.lake.files.exists(checkpoint):
+        # The numbers would start again, and new rows would be mistaken for replays.
+        raise RuntimeError(f"{result.name} has lost its checkpoint {checkpoint}; rebuild it in a new lake.")
+
+    writer = stream.writeStream.queryName(result.name).trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, batch: handler(rows, batch + 1))
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    if not result.exists():
+        handler(no_rows(stream.sparkSession, stream.schema), 0)
     for table in (result, *also_written):
         table.register()
 
 
+def stored_matches(table: VersionedTable, rows: DataFrame, number: int) -> DataFrame:
+    """Read the stored rows that share a key with `rows`, as they stood before the delivery.
+
+    Spark broadcasts the keys of a small delivery, so the table is then scanned and not shuffled.
+    """
+    return table.before(number, like=rows).join(rows.select(table.key).distinct(), table.key, "semi")
+
+
 def keep_newest(table: KeyedTable, rows: DataFrame, version_columns: Sequence[str], number: int) -> DataFrame:
     """Upsert each key's newest row, unless the table holds one at least as new; return the rows written."""
-    newest = latest(rows, table.key, version_columns)
-    stored = table.before(number, like=newest).select(*table.key, F.struct(*version_columns).alias("stored"))
-    newer = newest.join(stored, table.key, "left").where(F.isnull("stored") | (F.struct(*version_columns) > F.col("stored")))
-    return table.upsert(newer.select(rows.columns), number)
+    version = F.struct(*version_columns)
+    stored = stored_matches(table, rows, number).select(*table.key, version.alias("stored"))
+    compared = latest(rows, table.key, version_columns).join(stored, table.key, "left")
+    return table.upsert(compared.where(F.isnull("stored") | (version > F.col("stored"))).select(rows.columns), number)
 
 
 def append_unseen(table: DeliveryTable, rows: DataFrame, number: int) -> DataFrame:
     """Append the rows whose key the table lacks, and return them. Rows that share a key must be copies."""
-    key = list(table.spec.key)
-    seen = table.before(number, like=rows.select(key))
-    return table.append(rows.distinct().join(seen, key, "anti").select(rows.columns), number)
+    unseen = rows.distinct().join(stored_matches(table, rows, number), table.key, "anti")
+    return table.append(unseen.select(rows.columns), number)
 
 
 def new_totals(table: KeyedTable, increments: DataFrame, number: int) -> DataFrame:
     """Add increments, which have the table's key and numeric columns, to the stored totals of the keys they touch."""
-    measures = [field for field in increments.schema if field.name not in table.key]
-    added = increments.groupBy(table.key).agg(*(F.sum(field.name).alias(field.name) for field in measures))
-    stored = table.before(number, like=increments).select(*table.key, F.struct("*").alias("stored"))
-    totals = (
-        f"CAST(coalesce({field.name}, 0) + coalesce(stored.{field.name}, 0) AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in measures
-    )
-    return added.join(stored, table.key, "left").selectExpr(*table.key, *totals)
+
+    def total(measure: StructField) -> Column:
+        return F.coalesce(F.sum(measure.name), F.lit(0)).cast(measure.dataType).alias(measure.name)
+
+    both = increments.unionByName(stored_matches(table, increments, number))
+    return both.groupBy(table.key).agg(*(total(field) for field in increments.schema if field.name not in table.key))

@@ -1,65 +1,48 @@
-"""Screening the review stream as it comes in: copies, constraint failures, and cars that are not known yet."""
+"""Screening the review stream against a catalogue snapshot: constraint failures, and cars that are not known yet."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.quality import passes
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
+from reviewlake.session import cached
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, KeyedTable, StreamTable, TableSpec
+from reviewlake.sources.tables import DeliveryTable, TableSpec
 from reviewlake.streaming.deliveries import catch_up, new_totals
-from reviewlake.streaming.medallion import with_event_time
 
-UNIQUE_REVIEWS = TableSpec("car_review_unique", "Each version of each review once.", "bronze", ("id", "systemmodstamp"))
 PASSED_REVIEWS = TableSpec("car_review_passed", "Review rows of listed cars that meet the constraints.", "silver")
 QUALITY_METRICS = TableSpec("car_review_quality", "Constraint failures per day of loading.", key=("load_date",))
 JOINED_REVIEWS = TableSpec("car_review_joined", "Reviews whose car was known when they arrived.", "silver")
 PARKED_REVIEWS = TableSpec("car_review_parked", "Reviews whose car was not known when they arrived.", "silver")
 RETRIED_REVIEWS = TableSpec("car_review_retried", "Parked reviews whose car has turned up since.", "silver")
 
-
-def refresh_unique_reviews(review_stream: DataFrame, lake: Lake) -> DataFrame:
-    """Append each version of a review once, from a stream in `loaded_at` order, and return the table.
-
-    Copies share their `loaded_at`, so a version is forgotten once the watermark has passed it.
-    """
-    key = list(UNIQUE_REVIEWS.key)
-
-    # Streaming deduplication has no partial step. Without this one, a flood of copies would all go to one task.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
-
-    thinned = review_stream.mapInArrow(drop_nearby_copies, review_stream.schema)
-    unique = with_event_time(thinned, "loaded_at", "event_time").dropDuplicates([*key, "event_time"])
-    return StreamTable(lake, UNIQUE_REVIEWS).append(unique.drop("event_time"))
+_CAR_COLUMNS = ["car_id", "car_msrp"]
 
 
-def refresh_quality_metrics(review_stream: DataFrame, cars: DataFrame, lake: Lake) -> DataFrame:
-    """Store the review rows that pass, count per day of loading why the others do not, and return the counts."""
+def refresh_quality_metrics(review_stream: DataFrame, cars: DataFrame, lake: Lake) -> KeyedTable:
+    """Store the review rows that pass, and count per day of loading why the others do not."""
     passed, metrics = DeliveryTable(lake, PASSED_REVIEWS), KeyedTable(lake, QUALITY_METRICS)
+    listed = F.col("is_listed")
+    outcomes: dict[str, Column] = {
+        "input_rows": F.lit(True),
+        "no_car": ~listed,
+        **{f"{constraint.name}_failed": listed & constraint.fails() for constraint in crm.REVIEW_CONSTRAINTS},
+        "passed_rows": listed & passes(crm.REVIEW_CONSTRAINTS),
+    }
 
     def screen(rows: DataFrame, number: int) -> None:
-        judged, listed = crm.with_listing(rows, cars), F.col("is_listed")
-        outcomes: dict[str, Column] = {
-            "input_rows": F.lit(True),
-            "no_car": ~listed,
-            **{f"{constraint.name}_failed": listed & constraint.fails() for constraint in crm.REVIEW_CONSTRAINTS},
-            "passed_rows": listed & passes(crm.REVIEW_CONSTRAINTS),
-        }
-        passed.append(judged.where(outcomes["passed_rows"]).select(rows.columns), number)
-        increments = judged.select(
-            F.col("loaded_at").cast("date").alias("load_date"),
-            *(outcome.cast("long").alias(name) for name, outcome in outcomes.items()),
-        )
-        metrics.upsert(new_totals(metrics, increments, number), number)
+        with cached(crm.with_listing(rows, cars)) as judged:
+            passed.append(judged.where(outcomes["passed_rows"]).select(rows.columns), number)
+            increments = judged.select(
+                F.col("loaded_at").cast("date").alias("load_date"),
+                *(outcome.cast("long").alias(name) for name, outcome in outcomes.items()),
+            )
+            metrics.upsert(new_totals(metrics, increments, number), number)
 
     catch_up(crm.review_versions(review_stream), screen, metrics, passed)
-    return metrics.read()
+    return metrics
 
 
 class SnapshotEnrichment:
@@ -70,8 +53,6 @@ class SnapshotEnrichment:
     one name leave together, so that single write also records that they no longer wait.
     """
 
-    _CAR_COLUMNS = ["car_id", "car_msrp"]
-
     def __init__(self, lake: Lake):
         self.joined = DeliveryTable(lake, JOINED_REVIEWS)
         self.parked = DeliveryTable(lake, PARKED_REVIEWS)
@@ -79,19 +60,19 @@ class SnapshotEnrichment:
 
     def refresh(self, review_stream: DataFrame, cars: DataFrame) -> None:
         """Join or park the new review rows that have a text and a rating."""
-        snapshot = self._snapshot(cars)
 
         def route(rows: DataFrame, number: int) -> None:
-            self.joined.append(balanced_join(rows, snapshot, "car_name"), number)
-            unmatched = balanced_join(rows, snapshot, "car_name", "anti")
-            self.parked.append(unmatched.withColumn("parked_in", F.lit(number).cast("long")), number)
+            with cached(balanced_join(rows, _snapshot(cars), "car_name", "left")) as enriched:
+                unmatched = enriched.where("car_id IS NULL").drop(*_CAR_COLUMNS)
+                self.parked.append(unmatched.withColumn("parked_in", F.lit(number).cast("long")), number)
+                self.joined.append(enriched.where("car_id IS NOT NULL"), number)
 
         columns = ["id", "systemmodstamp", "car_name", "car_rating", "car_review"]
         catch_up(crm.passing_reviews(review_stream).select(columns), route, self.joined, self.parked, self.retried)
 
     def retry(self, cars: DataFrame) -> None:
         """Match the waiting reviews against a newer snapshot."""
-        self.retried.append(balanced_join(self.waiting(), self._snapshot(cars), "car_name"))
+        self.retried.append(balanced_join(self.waiting(), _snapshot(cars), "car_name", origin=self.parked.read()))
 
     def waiting(self) -> DataFrame:
         """Return the parked reviews that no retry has matched."""
@@ -106,7 +87,8 @@ class SnapshotEnrichment:
         rows = rows.unionByName(self.waiting().withColumn("outcome", F.lit("parked")), allowMissingColumns=True)
         if self.retried.exists():
             rows = rows.unionByName(self.retried.read().withColumn("outcome", F.lit("retried")))
-        return rows.select("id", "systemmodstamp", "car_name", "car_rating", "outcome", *self._CAR_COLUMNS)
+        return rows.select("id", "systemmodstamp", "car_name", "car_rating", "outcome", *_CAR_COLUMNS)
+
 
-    def _snapshot(self, cars: DataFrame) -> DataFrame:
-        return crm.current_cars(cars).select("car_name", *self._CAR_COLUMNS)
+def _snapshot(cars: DataFrame) -> DataFrame:
+    return crm.current_cars(cars).select("car_name", *_CAR_COLUMNS)

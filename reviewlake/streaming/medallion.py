@@ -1,133 +1,76 @@
-"""The bronze and silver tiers as streams, and one refresh for all three tiers."""
+"""The three tiers: both exports streamed into bronze, their join in silver, and the view per car in gold."""
 
-from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.numbers import utc_instant
-from reviewlake.operators.quality import enforce
-from reviewlake.operators.skew import hot_keys, salt, task_count
-from reviewlake.plans import crm
 from reviewlake.plans.medallion.gold import GOLD, car_summaries
-from reviewlake.plans.medallion.silver import LINEAGE_COLUMNS, SILVER_COLUMNS
+from reviewlake.plans.medallion.silver import silver_pairs
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import SnapshotTable, StreamTable, TableSpec
+from reviewlake.sources.tables import DeliveryTable, SnapshotTable, TableSpec, VersionedTable
+from reviewlake.streaming.deliveries import catch_up
 
 BRONZE_CARS = TableSpec("cars_raw", "Every row of the car catalogue export, unchanged.", "bronze")
 BRONZE_REVIEWS = TableSpec("car_review_raw", "Every row of the review export, unchanged.", "bronze")
 SILVER = TableSpec("car_360", "Each review row with text and rating, beside each catalogue row of its car.", "silver")
-RECENT_SILVER = TableSpec("car_360_recent", "Catalogue rows paired with the reviews loaded around them.", "silver")
 
-# How far the exports may stray from `loaded_at` order before a watermark gives up on a row.
-DISORDER = "1 day"
 
-# Names that turn hot only after a join's first run are still spread over up to this many slices.
-_MAX_DEFAULT_SLICES = 16
-
-
-def refresh_silver(
-    car_stream: DataFrame, review_stream: DataFrame, lake: Lake, review_backlog: DataFrame | None = None
-) -> StreamTable:
-    """Append to `car_360` the pairs that new cars and reviews form, with each other and with all earlier rows.
-
-    Both sides stay in the join's state for good, so it does not matter which comes first, or when.
-    Each batch's progress reports the failures per constraint under `constraints`. `review_backlog`,
-    the reviews so far as a batch, lets the first run see which names need many slices.
-    """
-    reviews = enforce(crm.review_versions(review_stream), crm.REVIEW_CONSTRAINTS, metrics="constraints")
-    table = StreamTable(lake, SILVER)
-    pairs = _join_by_name(reviews, crm.car_versions(car_stream), table, review_backlog)
-    table.append(pairs.select(*SILVER_COLUMNS, *LINEAGE_COLUMNS))
+def ingest(stream: DataFrame, spec: TableSpec, lake: Lake) -> DeliveryTable:
+    """Append the rows of `stream` that earlier runs have not seen to a bronze table, each exactly once."""
+    table = DeliveryTable(lake, spec)
+    catch_up(stream, table.append, table)
     return table
 
 
-def refresh_recent_silver(
-    car_stream: DataFrame,
-    review_stream: DataFrame,
-    lake: Lake,
-    review_backlog: DataFrame | None = None,
-    before: timedelta = timedelta(days=7),
-    after: timedelta = timedelta(days=30),
-) -> DataFrame:
-    """Pair each catalogue row with the reviews loaded from `before` ahead of it until `after` behind it.
+def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> DeliveryTable:
+    """Ingest both streams, and append to `car_360` the pairs that their new rows form with all rows so far.
 
-    Both streams must arrive in `loaded_at` order, give or take `DISORDER`. In return the join forgets
-    rows that can no longer pair.
+    A car and a review pair up however far apart they arrive, so a stateful stream join would have to keep
+    every row in its state store for good. Bronze holds those rows anyway, and serves as the join's memory:
+    the new pairs are the new reviews with all cars, and the old reviews with the new cars.
     """
-
-    def span(length: timedelta) -> Column:
-        # Counted in minutes, an interval ignores the clock changes of the session's time zone.
-        return F.make_interval(mins=F.lit(length // timedelta(minutes=1)))
-
-    cars = crm.car_versions(car_stream).select("car_id", "car_name", "car_msrp", "car_loaded_at")
-    reviews = crm.passing_reviews(review_stream).selectExpr("id", "car_name", "car_rating", "car_review", "loaded_at AS review_loaded_at")
-    table = StreamTable(lake, RECENT_SILVER)
-    pairs = _join_by_name(
-        with_event_time(reviews, "review_loaded_at", "review_time"),
-        with_event_time(cars, "car_loaded_at", "car_time"),
-        table,
-        review_backlog,
+    bronze = concurrently(
+        lake.spark, partial(ingest, car_stream, BRONZE_CARS, lake), partial(ingest, review_stream, BRONZE_REVIEWS, lake)
     )
-    close = pairs.where(F.col("review_time").between(F.col("car_time") - span(before), F.col("car_time") + span(after)))
-    columns = ["id", "car_id", "car_name", "car_msrp", "car_rating", "car_review", "review_loaded_at", "car_loaded_at"]
-    return table.append(close.select(columns))
-
-
-def with_event_time(stream: DataFrame, loaded_at: str, event_time: str) -> DataFrame:
-    """Add a watermarked `event_time` column for a stream that arrives in order of the column `loaded_at`."""
-    return stream.withColumn(event_time, utc_instant(F.col(loaded_at))).withWatermark(event_time, DISORDER)
-
-
-def _join_by_name(reviews: DataFrame, cars: DataFrame, table: StreamTable, review_backlog: DataFrame | None) -> DataFrame:
-    """Join two streams on a salted car name.
-
-    The slices are pinned on the first run: a review in a new slice would miss the cars already in state.
-    """
-
-    def plan() -> dict:
-        hot = {} if review_backlog is None else hot_keys(crm.review_versions(review_backlog), ["car_name"])
-        return {"hot": list(hot.items()), "default": min(_MAX_DEFAULT_SLICES, max(2, task_count(table.lake.spark) // 2))}
-
-    slices = table.lake.pinned(f"{table.spec.name}_slices", plan)
-    reviews, cars = salt(reviews, cars, ["car_name"], dict(slices["hot"]), "slice", slices["default"])
-    return reviews.join(cars, ["car_name", "slice"])
+    silver = DeliveryTable(lake, SILVER)
+    cars, reviews = map(silver.backlog, bronze)
+    if cars or reviews:
+        of_new_reviews = silver_pairs(cars.all_rows(), reviews.new_rows())
+        of_new_cars = silver_pairs(cars.new_rows(), reviews.old_rows())
+        silver.append(of_new_reviews.unionByName(of_new_cars), covers=[cars, reviews])
+    silver.register()
+    return silver
 
 
 def refresh(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> None:
     """Bring bronze, then silver, then gold up to date, each from the stored tier before it.
 
-    Gold takes silver's version number, so it is rebuilt exactly when silver has moved on.
+    A tier whose sources have not moved on is left alone, so a run without new rows writes nothing.
     """
-    cars, reviews = StreamTable(lake, BRONZE_CARS), StreamTable(lake, BRONZE_REVIEWS)
-    concurrently(lake.spark, lambda: cars.append(car_stream), lambda: reviews.append(review_stream))
-
-    silver = refresh_silver(cars.stream(), reviews.stream(), lake, reviews.read())
-
     gold = SnapshotTable(lake, GOLD)
-    if gold.version() < silver.version():
-        gold.replace(car_summaries(silver.read()), silver.version())
+    if silver := gold.backlog(refresh_silver(car_stream, review_stream, lake)):
+        gold.replace(car_summaries(silver.all_rows()), covers=[silver])
     gold.register()
 
 
 def contents(lake: Lake) -> DataFrame:
     """Measure what the four tables hold now: their rows, the sum of their ratings and the length of their texts."""
-    measured_columns = {
-        BRONZE_CARS: ("NULL", "NULL"),
-        BRONZE_REVIEWS: ("rating__c", "review__c"),
-        SILVER: ("car_rating", "car_review"),
-        GOLD: ("average_review_score", "concat_reviews"),
-    }
-    measures = (
-        lake.spark.table(f"{lake.namespace}.{spec.name}").select(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(spec.quality).alias("tier"),
+
+    def measure(table: VersionedTable, rating: str = "NULL", text: str = "NULL") -> DataFrame:
+        return table.read().select(
+            F.lit(table.spec.name).alias("table_name"),
+            F.lit(table.spec.quality).alias("tier"),
             F.count("*").alias("row_count"),
             F.expr(f"CAST(coalesce(sum({rating}), 0) AS decimal(20,2))").alias("rating_sum"),
             F.expr(f"coalesce(sum(length({text})), 0)").alias("text_chars"),
         )
-        for spec, (rating, text) in measured_columns.items()
-    )
+
+    measures = [
+        measure(DeliveryTable(lake, BRONZE_CARS)),
+        measure(DeliveryTable(lake, BRONZE_REVIEWS), "rating__c", "review__c"),
+        measure(DeliveryTable(lake, SILVER), "car_rating", "car_review"),
+        measure(SnapshotTable(lake, GOLD), "average_review_score", "concat_reviews"),
+    ]
     return reduce(DataFrame.unionByName, measures)

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.models.inference import Embedder, Model
+from reviewlake.models.standins import ADVISER, SILENT, word_counts
+from reviewlake.plans import crm
 from reviewlake.plans.medallion.silver import SILVER_COLUMNS
 from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.sources.exports import read_export, read_exports, stream_export
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import StreamTable
-from reviewlake.streaming import buyers, current, intake, medallion, scores
+from reviewlake.streaming import application, buyers, current, gold_totals, intake, medallion, scores, watermarked
 
 FIRST_SNAPSHOT_BEFORE = date(2025, 1, 1)
 
@@ -21,20 +23,19 @@ def _crm_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def bronze_cars_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Append new rows of the catalogue export to `cars_raw`, each exactly once."""
-    table = StreamTable(lake or Lake.scratch(spark), medallion.BRONZE_CARS)
-    return table.append(stream_export(spark, data_dir, "cars"))
+    cars = stream_export(spark, data_dir, "cars")
+    return medallion.ingest(cars, medallion.BRONZE_CARS, lake or Lake.scratch(spark)).read()
 
 
 def bronze_reviews_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Append new rows of the review export to `car_review_raw`, each exactly once."""
-    table = StreamTable(lake or Lake.scratch(spark), medallion.BRONZE_REVIEWS)
-    return table.append(stream_export(spark, data_dir, "car_reviews"))
+    reviews = stream_export(spark, data_dir, "car_reviews")
+    return medallion.ingest(reviews, medallion.BRONZE_REVIEWS, lake or Lake.scratch(spark)).read()
 
 
 def silver_car_360(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Join the car and review streams by name into `car_360`, dropping reviews without text or rating."""
-    backlog = read_export(spark, data_dir, "car_reviews")
-    silver = medallion.refresh_silver(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark), backlog)
+    silver = medallion.refresh_silver(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark))
     return silver.read().select(SILVER_COLUMNS)
 
 
@@ -45,59 +46,85 @@ def medallion_update(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return medallion.contents(lake)
 
 
+def recommend_from_sources(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    describer: Model = SILENT,
+    embedder: Embedder = word_counts,
+    adviser: Model = ADVISER,
+) -> DataFrame:
+    """Run everything from the raw exports on: silver, feature table, index, and advice for each named buyer."""
+    return application.recommend_from_exports(
+        *_crm_streams(spark, data_dir),
+        *read_exports(spark, data_dir, "accounts", "buyer_requests"),
+        lake or Lake.scratch(spark),
+        describer=describer,
+        embedder=embedder,
+        adviser=adviser,
+    )
+
+
 def cars_current_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep the newest version of every car record in `cars_current`."""
-    return current.refresh_current_cars(stream_export(spark, data_dir, "cars"), lake or Lake.scratch(spark))
+    cars = stream_export(spark, data_dir, "cars")
+    return current.refresh_newest(cars, current.CURRENT_CARS, ["systemmodstamp"], lake or Lake.scratch(spark)).read()
 
 
 def silver_current_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep a silver table with one row per review, which follows edits to the review and to its car."""
-    return current.refresh_current_silver(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark))
+    return current.refresh_current_silver(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark)).read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Build the gold figures quarter by quarter, touching only the cars that changed, and return those changes."""
+    """Update the gold figures once per quarter of loading, for the cars that it touches, and return those changes."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    return scores.backfill_gold_by_quarter(cars, reviews, lake or Lake.scratch(spark))
+    quarter = F.expr("4 * year(loaded_at) + quarter(loaded_at) - 1")
+    log = gold_totals.change_log(gold_totals.refresh_gold_totals(cars, reviews, quarter, lake or Lake.scratch(spark)))
+    first_day = "make_date(delivery div 4, delivery % 4 * 3 + 1, 1) AS quarter_start"
+    return log.selectExpr(first_day, "*").drop("delivery")
 
 
 def stream_silver_time_bounded(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Pair each catalogue row with the reviews loaded from a week before to 30 days after it, in bounded state."""
-    backlog = read_export(spark, data_dir, "car_reviews")
-    return medallion.refresh_recent_silver(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark), backlog)
+    streams, reviews_so_far = _crm_streams(spark, data_dir), read_export(spark, data_dir, "car_reviews")
+    return watermarked.refresh_recent_silver(*streams, lake or Lake.scratch(spark), reviews_so_far).read()
 
 
 def stream_silver_static_cars(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, snapshot_before: date = FIRST_SNAPSHOT_BEFORE
 ) -> DataFrame:
     """Enrich reviews from the catalogue as loaded before a date, and retry the unmatched on all of it."""
-    cars = read_export(spark, data_dir, "cars")
+    cars, reviews = read_export(spark, data_dir, "cars"), stream_export(spark, data_dir, "car_reviews")
     enrichment = intake.SnapshotEnrichment(lake or Lake.scratch(spark))
-    enrichment.refresh(stream_export(spark, data_dir, "car_reviews"), cars.where(F.col("loaded_at") < F.lit(snapshot_before)))
+    enrichment.refresh(reviews, cars.where(F.col("loaded_at") < F.lit(snapshot_before)))
     enrichment.retry(cars)
     return enrichment.outcomes()
 
 
 def stream_review_dedup(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Ingest reviews without the rows that the export sent twice; edits stay."""
-    return intake.refresh_unique_reviews(stream_export(spark, data_dir, "car_reviews"), lake or Lake.scratch(spark))
+    reviews = stream_export(spark, data_dir, "car_reviews")
+    return watermarked.refresh_unique_reviews(reviews, lake or Lake.scratch(spark)).read()
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Screen the review stream, and count per day what each check drops."""
     reviews, cars = stream_export(spark, data_dir, "car_reviews"), read_export(spark, data_dir, "cars")
-    return intake.refresh_quality_metrics(reviews, cars, lake or Lake.scratch(spark))
+    return intake.refresh_quality_metrics(reviews, cars, lake or Lake.scratch(spark)).read()
 
 
 def stream_gold_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep each car's score live, so that editing a review changes its vote and does not add one."""
+    """Keep each listed car's score live, so that editing a review changes its vote and does not add one."""
     reviews, cars = stream_export(spark, data_dir, "car_reviews"), read_export(spark, data_dir, "cars")
-    return scores.refresh_live_scores(reviews, cars, lake or Lake.scratch(spark))
+    live = scores.refresh_live_scores(reviews, lake or Lake.scratch(spark)).read()
+    return live.join(crm.listed_names(cars), "car_name", "semi").select("car_name", "reviews", "average_review_score")
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep each car's ratings by day of writing; reviews that load over 48 hours late are counted apart."""
-    return scores.refresh_daily_ratings(stream_export(spark, data_dir, "car_reviews"), lake or Lake.scratch(spark))
+    daily = scores.refresh_daily_ratings(stream_export(spark, data_dir, "car_reviews"), lake or Lake.scratch(spark))
+    return daily.read().select("review_date", "car_name", "reviews", "mean_rating", "late_reviews")
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -105,9 +132,9 @@ def stream_recommendations(spark: SparkSession, data_dir: str, lake: Lake | None
     requests = stream_export(spark, data_dir, "buyer_requests")
     accounts, preferences = read_exports(spark, data_dir, "accounts", "preference_vectors")
     index = described_vectors(*read_exports(spark, data_dir, "feature_vectors", "car_features"))
-    return buyers.refresh_suggestions(requests, accounts, preferences, index, lake or Lake.scratch(spark))
+    return buyers.refresh_suggestions(requests, accounts, preferences, index, lake or Lake.scratch(spark)).read()
 
 
 def stream_chat_memory(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep each chat's last five exchanges current, from messages that arrive in any order."""
-    return buyers.refresh_chat_memory(stream_export(spark, data_dir, "chat_turns"), lake or Lake.scratch(spark))
+    return buyers.refresh_chat_memory(stream_export(spark, data_dir, "chat_turns"), lake or Lake.scratch(spark)).read()

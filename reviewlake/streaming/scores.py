@@ -1,123 +1,74 @@
 """Scores that are kept up to date by adding each delivery to stored totals, not by reading all reviews again."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.numbers import mean_score, seconds_between
-from reviewlake.operators.changes import IS_DELETE, VERSION
+from reviewlake.functions.numbers import RATING_SUM, mean_score, seconds_between
+from reviewlake.operators.changes import IS_DELETE
 from reviewlake.operators.quality import passes
 from reviewlake.plans import crm
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, KeyedTable, TableSpec
-from reviewlake.streaming.deliveries import append_unseen, catch_up, keep_newest, new_totals
+from reviewlake.sources.tables import DeliveryTable, TableSpec
+from reviewlake.streaming.deliveries import append_unseen, catch_up, keep_newest, new_totals, stored_matches
+
+_FIRST_VERSION = ("id", "createddate")
 
-GOLD_TOTALS = TableSpec("agg_cars_totals", "Each car name's silver rows, score and distinct texts.", "gold", ("car_name",))
 LIVE_SCORES = TableSpec("car_scores_live", "Each car name's score, with one vote per review.", "gold", ("car_name",))
 DAILY_RATINGS = TableSpec("car_ratings_daily", "Ratings by day of writing.", "gold", ("review_date", "car_name"))
-LATE_REVIEWS = TableSpec("car_ratings_late", "Reviews loaded too late for their day's figures.", "silver", ("id", "createddate"))
+LATE_REVIEWS = TableSpec("car_ratings_late", "Reviews loaded too late for their day.", "silver", _FIRST_VERSION)
 
-_SEEN_TEXTS = TableSpec("agg_cars_texts", "The texts counted so far.", key=("car_name", "text_hash"), internal=True)
 _VOTES = TableSpec("car_scores_votes", "Each review's newest vote.", key=("id",), internal=True)
-_PUNCTUAL_REVIEWS = TableSpec("car_ratings_counted", "Reviews in the daily figures.", key=("id", "createddate"), internal=True)
-
-MAX_DELAY_SECONDS = 48 * 3600
-
-
-def _rating_sum(sign: int = 1) -> Column:
-    return (sign * F.col("car_rating")).cast("decimal(20,1)").alias("rating_sum")
+_PUNCTUAL_REVIEWS = TableSpec("car_ratings_counted", "Reviews in the daily figures.", key=_FIRST_VERSION, internal=True)
 
+MAX_DELAY = timedelta(hours=48)
 
-class IncrementalGold:
-    """The gold figures per car name, updated only for the names that a delivery touches.
 
-    A name's silver rows are its catalogue rows times its passing review rows, so two counters replace
-    the join. A name that lacks either is kept with no silver rows until the other side arrives.
-    """
+def refresh_live_scores(review_stream: DataFrame, lake: Lake) -> KeyedTable:
+    """Update `car_scores_live`, where a newer version of a review takes back its stored vote and casts its own.
 
-    def __init__(self, lake: Lake):
-        self.table = KeyedTable(lake, GOLD_TOTALS)
-        self._texts = DeliveryTable(lake, _SEEN_TEXTS)
-
-    def apply(self, cars: DataFrame, reviews: DataFrame, number: int) -> None:
-        """Take in one delivery of both exports. Numbers must rise; one that was applied before is skipped."""
-        if number <= self.table.version():
-            return
-        passing = crm.passing_reviews(reviews).dropna(subset="car_name")
-        texts = passing.select("car_name", F.unhex(F.sha2("car_review", 256)).alias("text_hash"))
-        increments = (
-            passing.select("car_name", F.expr("1L AS review_rows"), _rating_sum())
-            .unionByName(crm.car_versions(cars).selectExpr("car_name", "1L AS car_rows"), allowMissingColumns=True)
-            .unionByName(append_unseen(self._texts, texts, number).selectExpr("car_name", "1L AS distinct_reviews"), allowMissingColumns=True)
-        )
-        figures = {
-            "silver_rows": F.col("car_rows") * F.col("review_rows"),
-            "average_review_score": mean_score(F.col("rating_sum"), F.col("review_rows")),
-        }
-        self.table.upsert(new_totals(self.table, increments, number).withColumns(figures), number)
-
-    def log(self) -> DataFrame:
-        """Return a car's figures after each delivery that gave it silver rows; `commit_version` is its number."""
-        changed = self.table.writes_after(-1).where("silver_rows > 0")
-        return changed.select(VERSION, "car_name", "silver_rows", "average_review_score", "distinct_reviews")
-
-
-def backfill_gold_by_quarter(cars: DataFrame, reviews: DataFrame, lake: Lake) -> DataFrame:
-    """Feed complete exports to `IncrementalGold`, one delivery per calendar quarter of loading; return its log."""
-    gold = IncrementalGold(lake)
-    loaded_at = F.col("loaded_at")
-    loads = cars.select(loaded_at).union(reviews.select(loaded_at))
-    # The calendar bounds this list. Empty exports still make one delivery, so that the table exists.
-    quarters = sorted(start for (start,) in loads.select(F.trunc(loaded_at.cast("date"), "quarter")).distinct().collect())
-    for start in quarters or [date(1970, 1, 1)]:
-        in_quarter = (loaded_at >= F.lit(start)) & (loaded_at < F.add_months(F.lit(start), 3))
-        gold.apply(cars.where(in_quarter), reviews.where(in_quarter), start.toordinal())
-    gold.table.register()
-    quarter_start = F.date_add(F.expr("DATE '0001-01-01'"), F.col(VERSION).cast("int") - 1)
-    return gold.log().select(quarter_start.alias("quarter_start"), "*").drop(VERSION)
-
-
-def refresh_live_scores(review_stream: DataFrame, cars: DataFrame, lake: Lake) -> DataFrame:
-    """Update `car_scores_live`, and return the scores of listed cars.
-
-    A newer version of a review takes back its stored vote and casts its own. The table also counts
-    names that are not listed, so a car that is listed later starts with all of its votes.
+    The table also counts names that are not listed, so a car that is listed later starts with all of its votes.
     """
     votes, scores = KeyedTable(lake, _VOTES), KeyedTable(lake, LIVE_SCORES)
 
-    def cast(ballots: DataFrame, sign: int) -> DataFrame:
-        return ballots.dropna().select("car_name", F.lit(sign).cast("long").alias("reviews"), _rating_sum(sign))
-
     def count(rows: DataFrame, number: int) -> None:
         newer = keep_newest(votes, rows, crm.REVIEW_VERSION, number)
-        replaced = votes.before(number, like=newer).join(newer.select("id"), "id", "semi")
-        totals = new_totals(scores, cast(newer, 1).unionByName(cast(replaced, -1)), number)
+        cast = newer.dropna().select("car_name", *_one_rating())
+        withdrawn = stored_matches(votes, newer, number).dropna().select("car_name", *_one_rating(sign=-1))
+        totals = new_totals(scores, cast.unionByName(withdrawn), number)
         score = mean_score(F.col("rating_sum"), F.col("reviews"))
         scores.upsert(totals.withColumns({"average_review_score": score, IS_DELETE: F.col("reviews") == 0}), number)
 
     vote = F.when(passes(crm.REVIEW_CONSTRAINTS), F.col("car_rating")).alias("car_rating")
     catch_up(crm.review_versions(review_stream).select("id", *crm.REVIEW_VERSION, "car_name", vote), count, scores)
-    return scores.read().join(crm.listed_names(cars), "car_name", "semi").select("car_name", "reviews", "average_review_score")
+    return scores
 
 
-def refresh_daily_ratings(review_stream: DataFrame, lake: Lake, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """Count each review's first version into the day it was written, and return the daily figures.
+def refresh_daily_ratings(review_stream: DataFrame, lake: Lake, max_delay: timedelta = MAX_DELAY) -> KeyedTable:
+    """Count each review's first version into the day it was written, in `car_ratings_daily`.
 
     A row is late by its own timestamps and not by a watermark, so no day is held back and no row is lost.
     Late rows go to the table `car_ratings_late`.
     """
     punctual, late = DeliveryTable(lake, _PUNCTUAL_REVIEWS), DeliveryTable(lake, LATE_REVIEWS)
     daily = KeyedTable(lake, DAILY_RATINGS)
+    is_late = seconds_between(F.col("createddate"), F.col("loaded_at")) > max_delay // timedelta(seconds=1)
+    day = [F.col("createddate").cast("date").alias("review_date"), "car_name"]
 
     def count(rows: DataFrame, number: int) -> None:
-        is_late = seconds_between(F.col("createddate"), F.col("loaded_at")) > max_delay_seconds
-        day = [F.col("createddate").cast("date").alias("review_date"), "car_name"]
-        counted = append_unseen(punctual, rows.where(~is_late), number).select(*day, F.expr("1L AS reviews"), _rating_sum())
+        counted = append_unseen(punctual, rows.where(~is_late), number).select(*day, *_one_rating())
         set_aside = append_unseen(late, rows.where(is_late), number).select(*day, F.expr("1L AS late_reviews"))
         totals = new_totals(daily, counted.unionByName(set_aside, allowMissingColumns=True), number)
-        daily.upsert(totals.withColumn("mean_rating", F.try_divide(F.col("rating_sum").cast("double"), "reviews")), number)
+        mean = F.try_divide(F.col("rating_sum").cast("double"), "reviews")
+        daily.upsert(totals.withColumn("mean_rating", mean), number)
 
     first_versions = crm.passing_reviews(review_stream).where("systemmodstamp = createddate AND car_name IS NOT NULL")
     catch_up(first_versions.select("id", "car_name", "car_rating", "createddate", "loaded_at"), count, daily, late)
-    return daily.read().select("review_date", "car_name", "reviews", "mean_rating", "late_reviews")
+    return daily
+
+
+def _one_rating(sign: int = 1) -> list[Column]:
+    """Return what the row's rating adds to the totals, or with a negative `sign` takes from them."""
+    return [F.expr(f"{sign}L AS reviews"), F.expr(f"CAST({sign} * car_rating AS {RATING_SUM}) AS rating_sum")]

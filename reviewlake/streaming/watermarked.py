@@ -1,0 +1,104 @@
+"""Stateful jobs on streams that arrive in `loaded_at` order. A watermark lets them forget old rows."""
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlake.functions.numbers import utc_instant
+from reviewlake.operators.quality import enforce
+from reviewlake.operators.sizes import task_count
+from reviewlake.operators.skew import hot_keys, salt
+from reviewlake.plans import crm
+from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import StreamTable, TableSpec
+
+UNIQUE_REVIEWS = TableSpec("car_review_unique", "Each version of each review once.", "bronze", ("id", "systemmodstamp"))
+RECENT_SILVER = TableSpec("car_360_recent", "Catalogue rows paired with the reviews loaded near them.", "silver")
+
+# How far the exports may stray from `loaded_at` order before a watermark gives up on a row.
+DISORDER = "1 day"
+
+# Names that turn hot only after a join's first run are still spread over up to this many slices.
+_MAX_DEFAULT_SLICES = 16
+
+
+def refresh_unique_reviews(review_stream: DataFrame, lake: Lake) -> StreamTable:
+    """Append each version of a review once to `car_review_unique`.
+
+    Copies share their `loaded_at`, so a version is forgotten once the watermark has passed it.
+    """
+    table = StreamTable(lake, UNIQUE_REVIEWS)
+    timed = _with_event_time(_without_nearby_copies(review_stream, table.key), "loaded_at", "event_time")
+    table.append(timed.dropDuplicates([*table.key, "event_time"]).drop("event_time"))
+    return table
+
+
+def refresh_recent_silver(
+    car_stream: DataFrame,
+    review_stream: DataFrame,
+    lake: Lake,
+    reviews_so_far: DataFrame | None = None,
+    before: timedelta = timedelta(days=7),
+    after: timedelta = timedelta(days=30),
+) -> StreamTable:
+    """Pair each catalogue row with the reviews loaded from `before` ahead of it until `after` behind it.
+
+    The join forgets rows that can no longer pair. Each batch's progress reports the failures per constraint
+    under `constraints`. `reviews_so_far`, the export as a batch, lets the first run see which names are hot.
+    """
+    table = StreamTable(lake, RECENT_SILVER)
+    cars = crm.car_versions(car_stream).select("car_id", "car_name", "car_msrp", "car_loaded_at")
+    reviews = crm.review_versions(review_stream).select("id", "car_name", "car_rating", "car_review", "loaded_at")
+    reviews = enforce(reviews, crm.REVIEW_CONSTRAINTS, metrics="constraints")
+
+    pairs = _join_by_name(
+        _with_event_time(reviews, "loaded_at", "review_time"),
+        _with_event_time(cars, "car_loaded_at", "car_time"),
+        table,
+        reviews_so_far,
+    )
+    car_time = F.col("car_time")
+    close = pairs.where(F.col("review_time").between(car_time - _span(before), car_time + _span(after)))
+    columns = ["id", "car_id", "car_name", "car_msrp", "car_rating", "car_review"]
+    table.append(close.select(*columns, F.col("loaded_at").alias("review_loaded_at"), "car_loaded_at"))
+    return table
+
+
+def _span(length: timedelta) -> Column:
+    # Counted in minutes, an interval ignores the clock changes of the session's time zone.
+    return F.make_interval(mins=F.lit(length // timedelta(minutes=1)))
+
+
+def _with_event_time(stream: DataFrame, loaded_at: str, event_time: str) -> DataFrame:
+    return stream.withColumn(event_time, utc_instant(F.col(loaded_at))).withWatermark(event_time, DISORDER)
+
+
+def _without_nearby_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Thin out copies before the shuffle. Streaming deduplication would send a flood of them to one task."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
+def _join_by_name(
+    reviews: DataFrame, cars: DataFrame, table: StreamTable, reviews_so_far: DataFrame | None
+) -> DataFrame:
+    """Join two streams on a salted car name.
+
+    The slices are pinned on the first run: a review in a new slice would miss the cars already in state.
+    """
+
+    def plan() -> dict:
+        hot = {} if reviews_so_far is None else hot_keys(crm.review_versions(reviews_so_far), ["car_name"])
+        default = min(_MAX_DEFAULT_SLICES, max(2, task_count(table.lake.spark) // 2))
+        return {"hot": list(hot.items()), "default": default}
+
+    slices = table.lake.pinned(f"{table.spec.name}_slices", plan)
+    reviews, cars = salt(reviews, cars, ["car_name"], dict(slices["hot"]), "slice", slices["default"])
+    return reviews.join(cars, ["car_name", "slice"])
