@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,7 +44,7 @@ def lake(spark: SparkSession) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcast, and hot keys split."""
+    """Make small tables take the paths of large ones: no broadcast, hot keys split, and searches cut into tiles."""
     with settings(spark, AS_IF_LARGE):
         yield
 
@@ -62,3 +64,13 @@ def odd_dir(spark: SparkSession, odd_tables: dict[str, Rows], tmp_path_factory:
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of exports without rows."""
     return write_exports(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each kind of exports in turn. The odd ones take the paths of large tables."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("samples") / "sf0.001")
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")

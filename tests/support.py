@@ -2,20 +2,25 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reviewlake.plans.sql import usable_vectors
 from reviewlake.sources.exports import SCHEMAS
+from reviewlake.sources.lake import Lake
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.reviewlake.skew.minSliceRows": "2",
+    "spark.reviewlake.skew.minSliceRows": "8",
+    "spark.reviewlake.search.blockRows": "16",
 }
 
 
@@ -58,7 +63,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Compare two bags of rows; floats may differ by noise."""
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
         assert _close(got, wanted), f"\n     got {str(got)[:1500]}\nexpected {str(wanted)[:1500]}"
 
 
@@ -69,6 +74,26 @@ def assert_matches_sql(rows: DataFrame, data_dir: Path | str, statement: str) ->
     assert_same_rows(records(rows), records(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """Return the text of Spark's plan, with the details of each scan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def table_metadata(lake: Lake, name: str) -> dict[str, str]:
+    """Return a table's comment and properties as the catalog has them."""
+    table = f"{lake.namespace}.{name}"
+    properties = dict(lake.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    return properties | {"comment": lake.spark.catalog.getTable(table).description}
+
+
+def unit_vectors(data_dir: Path | str, name: str) -> dict[str, np.ndarray]:
+    """Return an export's usable embeddings by id, scaled to length one."""
+    rows = records(run_sql(data_dir, usable_vectors(name, "embedding")))
+    return {row["id"]: np.divide(row["vector"], np.linalg.norm(row["vector"])) for row in rows}
+
+
 def _sort_key(row: dict) -> tuple[str, str]:
     exact = [value for value in row.values() if not isinstance(value, float)]
     return repr(exact), repr([f"{value:.6f}" for value in row.values() if isinstance(value, float)])
