@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:35}{inspect.getdoc(job).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reviewlake").setLevel(logging.INFO)
     spark = build_session(dict(options.conf))
     lake = Lake(spark, options.namespace, options.lake) if options.lake else Lake.scratch(spark)
     result = run(jobs()[options.job], options.exports, lake)

@@ -12,17 +12,12 @@ HOSTED_DIMENSIONS = 64
 SCORE_SCALE = 1e9
 
 
-def has_direction(vector: Column | str) -> Column:
-    """Tell whether a vector consists of finite numbers that are not all zero."""
-    low, high = F.array_min(vector), F.array_max(vector)
-    # An overlap is null, not false, if the vector has a null entry. NaN sorts above infinity.
-    finite = ~F.arrays_overlap(vector, F.array(F.lit(-math.inf).cast("float"))) & (high < math.inf)
-    return (finite & ((low != 0) | (high != 0))).eqNullSafe(True)
-
-
 def is_usable(vector: Column | str, dimensions: int = HOSTED_DIMENSIONS) -> Column:
-    """Tell whether a vector can be compared with the hosted model's: it has their length, and a direction."""
-    return F.array_size(vector).eqNullSafe(dimensions) & has_direction(vector)
+    """Tell whether a vector has a direction: the right number of finite entries, not all zero."""
+    low, high = F.array_min(vector), F.array_max(vector)
+    # `array_contains` gives null, not false, if the vector has a null entry. NaN sorts above infinity.
+    finite = ~F.array_contains(vector, F.lit(-math.inf).cast("float")) & (high < math.inf)
+    return ((F.array_size(vector) == dimensions) & finite & ((low != 0) | (high != 0))).eqNullSafe(True)
 
 
 def _add_square(total: Column, entry: Column) -> Column:

@@ -1,5 +1,6 @@
 """Models behind HTTP endpoints that speak the common chat completion and embedding formats."""
 
+import hashlib
 import json
 import os
 import re
@@ -39,7 +40,12 @@ class Endpoint:
 
     def embed(self, text: str) -> list[float]:
         """Return the embedding of one text."""
-        return [float(entry) for entry in self._post({"input": text})["data"][0]["embedding"]]
+        return self.embed_many([text])[0]
+
+    def embed_many(self, texts: list[str]) -> list[list[float]]:
+        """Return the embeddings of several texts, in their order."""
+        found = sorted(self._post({"input": texts})["data"], key=lambda item: item.get("index", 0))
+        return [[float(entry) for entry in item["embedding"]] for item in found]
 
     def _post(self, body: dict) -> dict:
         headers = {"Content-Type": "application/json"}
@@ -57,30 +63,40 @@ class Endpoint:
 
 def configured_chat_model(spark: SparkSession) -> Model | None:
     """Return the hosted model that `spark.reviewlake.chat.url` names, if it is set."""
-    return _configured(spark, "chat", Endpoint.chat, "string")
+    endpoint = _endpoint(spark, "chat")
+    return endpoint and Model(_name(endpoint, "chat"), endpoint.chat, **_pacing(spark, "chat"))
 
 
 def configured_embedder(lake: Lake) -> Embedder | None:
     """Return the hosted embedder that `spark.reviewlake.embedding.url` names, if it is set."""
-    model = _configured(lake.spark, "embedding", Endpoint.embed, "array<float>")
-    return model_embedder(model, lake) if model else None
+    endpoint = _endpoint(lake.spark, "embedding")
+    if not endpoint:
+        return None
+    name, pacing = _name(endpoint, "embedding"), _pacing(lake.spark, "embedding")
+    return model_embedder(Model(name, endpoint.embed, "array<float>", endpoint.embed_many, **pacing), lake)
 
 
-def _configured(spark: SparkSession, kind: str, call: Callable[[Endpoint, str], Any], reply_type: str) -> Model | None:
-    def setting(name: str, default: str | None = None) -> str | None:
-        return spark.conf.get(f"spark.reviewlake.{kind}.{name}", default)
+def _endpoint(spark: SparkSession, kind: str) -> Endpoint | None:
+    url, model = (spark.conf.get(f"spark.reviewlake.{kind}.{name}", None) for name in ("url", "model"))
+    return Endpoint(url, model) if url else None
 
-    if not setting("url"):
-        return None
-    endpoint = Endpoint(setting("url"), setting("model"))
-    return Model(
-        name=re.sub(r"[^a-z0-9]+", "_", f"hosted_{kind}_{setting('model', 'default')}".lower()),
-        call=lambda prompt: call(endpoint, prompt),
-        reply_type=reply_type,
-        attempts=int(setting("attempts", "5")),
-        backoff_seconds=float(setting("backoffSeconds", "1")),
-        tasks=int(setting("tasks", "4")),
-        threads=int(setting("threads", "8")),
-        calls_per_second=float(setting("callsPerSecond", "10")),
-        instalments=int(setting("instalments", "16")),
-    )
+
+def _name(endpoint: Endpoint, kind: str) -> str:
+    """Name a model after its endpoint, so that another endpoint is never answered from its stored replies."""
+    address = hashlib.sha256(f"{endpoint.url} {endpoint.model}".encode()).hexdigest()[:8]
+    return re.sub(r"[^a-z0-9]+", "_", f"hosted_{endpoint.model or kind}_{address}".lower())
+
+
+def _pacing(spark: SparkSession, kind: str) -> dict[str, float]:
+    def setting(name: str, default: float) -> str:
+        return spark.conf.get(f"spark.reviewlake.{kind}.{name}", str(default))
+
+    return {
+        "batch_size": int(setting("batchSize", 64)),
+        "attempts": int(setting("attempts", 5)),
+        "backoff_seconds": float(setting("backoffSeconds", 1)),
+        "tasks": int(setting("tasks", 4)),
+        "threads": int(setting("threads", 8)),
+        "calls_per_second": float(setting("callsPerSecond", 10)),
+        "instalments": int(setting("instalments", 16)),
+    }

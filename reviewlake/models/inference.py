@@ -5,7 +5,9 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Any
 
 import pyarrow as pa
@@ -42,6 +44,8 @@ class Model:
         name: Names the table of stored replies; a changed model needs a new name.
         call: Takes a prompt and returns the reply. A chat model's prompt is the JSON body of its request.
         reply_type: The Spark type of a reply.
+        call_many: Answers a list of prompts in one call. If that fails, each of them is asked alone.
+        batch_size: The most prompts that `call_many` gets at once.
         attempts: How often a prompt is tried before its error is recorded.
         backoff_seconds: The pause before the first retry; it doubles with each further one.
         tasks: How many tasks call the model at once; by default Spark decides.
@@ -53,6 +57,8 @@ class Model:
     name: str
     call: Callable[[str], Any]
     reply_type: str = "string"
+    call_many: Callable[[list[str]], list] | None = None
+    batch_size: int = 64
     attempts: int = 3
     backoff_seconds: float = 0.0
     tasks: int | None = None
@@ -63,8 +69,8 @@ class Model:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"{self.name!r} cannot be part of a table name.")
-        if min(self.attempts, self.threads, self.instalments) < 1:
-            raise ValueError("A model needs at least one attempt, one thread and one instalment.")
+        if min(self.batch_size, self.attempts, self.threads, self.instalments) < 1:
+            raise ValueError("Batch size, attempts, threads and instalments must be at least one.")
         if self.calls_per_second and not self.tasks:
             raise ValueError("A rate limit can only be shared out among a known number of tasks.")
 
@@ -116,11 +122,12 @@ def _call_each(prompts: DataFrame, model: Model) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller = _Caller(model)
+        caller = _Caller(model, arrow_schema.field("reply").type)
         with ThreadPoolExecutor(model.threads) as pool:
             each = pool.map if model.threads > 1 else map
             for batch in batches:
-                outcomes = list(each(caller.ask, batch["prompt"].to_pylist()))
+                calls = batched(batch["prompt"].to_pylist(), model.batch_size if model.call_many else 1)
+                outcomes = list(chain.from_iterable(each(caller.ask, calls)))
                 columns = [batch[_PROMPT_HASH], [reply for reply, _ in outcomes], [error for _, error in outcomes]]
                 yield pa.record_batch(columns, schema=arrow_schema)
 
@@ -132,23 +139,42 @@ def _call_each(prompts: DataFrame, model: Model) -> DataFrame:
 class _Caller:
     """One task's access to a model, spacing the calls of all its threads to the task's share of the rate."""
 
-    def __init__(self, model: Model):
+    def __init__(self, model: Model, reply_type: pa.DataType):
         self._model = model
+        self._reply_type = reply_type
         self._spacing = model.tasks / model.calls_per_second if model.calls_per_second else 0.0
         self._turn = threading.Lock()
 
-    def ask(self, prompt: str) -> tuple[Any, str | None]:
-        """Return (reply, None), or (None, the last error's message)."""
+    def ask(self, prompts: Sequence[str]) -> list[tuple[Any, str | None]]:
+        """Return per prompt (reply, None), or (None, the last error's message)."""
+        if len(prompts) > 1:
+            # Whatever went wrong shows again below, against the prompt that caused it.
+            with suppress(Exception):
+                self._wait_for_turn()
+                replies = self._model.call_many(list(prompts))
+                return [(self._checked(reply), None) for _, reply in zip(prompts, replies, strict=True)]
+        return [self._ask_alone(prompt) for prompt in prompts]
+
+    def _ask_alone(self, prompt: str) -> tuple[Any, str | None]:
         for attempt in range(self._model.attempts):
             if attempt:
                 time.sleep(self._model.backoff_seconds * 2 ** (attempt - 1))
-            if self._spacing:
-                with self._turn:
-                    time.sleep(self._spacing)
+            self._wait_for_turn()
             try:
-                return self._model.call(prompt), None
+                return self._checked(self._model.call(prompt)), None
             except Exception as error:
                 message = str(error) or type(error).__name__
                 if getattr(error, "is_permanent", False):
                     break
         return None, message
+
+    def _wait_for_turn(self) -> None:
+        if self._spacing:
+            with self._turn:
+                time.sleep(self._spacing)
+
+    def _checked(self, reply: Any) -> Any:
+        """Fail the one prompt, and not its task, if the reply is missing or cannot be stored."""
+        if not pa.scalar(reply, self._reply_type).is_valid:
+            raise ValueError("The model gave no reply.")
+        return reply

@@ -79,9 +79,9 @@ def _advise(request: str) -> str:
 
 def _assist(request: str) -> str:
     """Read the buyer's preferences, search with them, ask for alternatives to the best hit, then answer."""
-    messages = json.loads(request)["messages"]
-    question = [entry.get("content", "") for entry in messages if entry["role"] == "user"][-1]
-    results = [json.loads(entry["content"]) for entry in messages if entry["role"] == "tool"]
+    received = [entry["content"] for entry in json.loads(request)["messages"] if entry["role"] == "user"]
+    results = [json.loads(text)["tool_result"] for text in received if text.startswith('{"tool_result"')]
+    question = received[-1 - len(results)]
     cars = [car for result in results for car in result.get("cars", [])]
     if not results:
         return json.dumps({"tool": "buyer_preferences"})

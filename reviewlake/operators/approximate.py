@@ -2,19 +2,25 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import EMBEDDING, has_direction
+from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.operators.cells import MAX_CELLS, Cells, fit_cells
+from reviewlake.operators.matrices import packed
 from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.search import CELL, Search, block_rows, nearest, nearest_within_cells
 from reviewlake.operators.sizes import has_more_rows_than
 from reviewlake.operators.skew import hot_keys, is_hot
 from reviewlake.session import concurrently, materialize
 
-TRIAL_QUERIES = 1_000
+# This many queries measure a recall of 96% to within about one point.
+TRIAL_QUERIES = 500
+
+# Hits beyond the k-th may be just as right and lie in a nearer cell, so a trial query fetches this many more.
+_SPARE_TRIAL_HITS = 25
 
 # Sending a query to one more cell costs about as much as scoring this many rows, so smaller cells gain nothing.
 MIN_CELL_ROWS = 1_000
@@ -39,10 +45,8 @@ def approximate_nearest(
         return nearest(queries, index, search)
 
     spark = queries.sparkSession
-    stored = concurrently(
-        spark, lambda: materialize(search.query_side(queries)), lambda: materialize(search.index_side(index))
-    )
-    asking, offered = (side.where(has_direction(EMBEDDING)) for side in stored)
+    sides = search.query_side(queries), search.index_side(index)
+    asking, offered = concurrently(spark, *(partial(materialize, packed(side)) for side in sides))
     placed, cells = place_in_cells(_without_surplus_copies(offered, search), min_cell_rows)
 
     trial = asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, asking.count()), seed=1)
@@ -85,8 +89,7 @@ def _depth_for_recall(
 ) -> int:
     """Find how many cells the trial queries must search for the share `recall` of their hits to be right."""
     key = list(search.query_key)
-    # Hits beyond the k-th may be just as right, and lie in a nearer cell.
-    hits = nearest(trial, placed, replace(search, k=4 * search.k, columns=(*search.columns, CELL)))
+    hits = nearest(trial, placed, replace(search, k=search.k + _SPARE_TRIAL_HITS, columns=(*search.columns, CELL)))
     bar = F.min(F.when(F.col("hit_rank") <= search.k, F.col("score"))).over(Window.partitionBy(*key))
     right = hits.withColumn("bar", bar).where(F.col("score") >= F.col("bar") - tolerance * F.abs("bar"))
     routes = trial.select(*key, cells.route(trial.sparkSession, search.k)["cells"].alias("cells"))

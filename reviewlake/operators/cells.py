@@ -5,7 +5,6 @@ cell. Here a pass is one matrix product per Arrow batch, and counts the rows tha
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING
-from reviewlake.operators.matrices import dot_products, sum_over_batches, to_units, to_vectors
+from reviewlake.operators.matrices import dot_products, normalize, sum_over_batches, to_units, to_vectors
 
 # These two bound what is broadcast and what is collected, whatever the size of the table.
 MAX_CELLS = 32_768
@@ -59,24 +58,27 @@ class Cells:
     def route(
         self, spark: SparkSession, min_rows: int, max_cells: float = math.inf, max_rows: float = math.inf
     ) -> Column:
-        """Return the struct (`cells`, `rows`): the cells to search for the row, nearest first, and their members.
+        """Return the struct (`cells`, `rows`): the cells to search for the row, and the number of their members.
 
-        Cells are taken while both maxima hold, and beyond them until they hold `min_rows`.
+        Cells are taken by the cosine of their centre while both maxima hold, and beyond that up to `min_rows`.
         """
         used = np.flatnonzero(self.sizes).astype(np.int32)
         if not len(used):
             return F.expr("struct(CAST(array() AS array<int>) AS cells, 0L AS rows)")
-        shared = spark.sparkContext.broadcast((used, self.centres[used], self.sizes[used]))
+        considered = min(len(used), max(max_cells, min_rows))
+        unit_centres = self.centres[used]
+        normalize(unit_centres)
+        shared = spark.sparkContext.broadcast((used, unit_centres, self.sizes[used]))
 
         @F.arrow_udf("cells array<int>, rows long")
         def choose(vectors: pa.Array) -> pa.Array:
             numbers, centres, sizes = shared.value
             routes = []
-            for closeness in _closeness(to_units(vectors), centres):
-                order = np.argsort(closeness, axis=1)[:, ::-1]
+            for _, cosines in dot_products(to_units(vectors), centres):
+                order = _greatest_first(cosines, considered)
                 members = sizes[order]
                 reached = members.cumsum(axis=1)
-                within = (np.arange(len(centres)) < max_cells) & (reached <= max_rows)
+                within = (np.arange(considered) < max_cells) & (reached <= max_rows)
                 taken = within | (reached - members < min_rows)
                 offsets = pa.array(np.append(0, taken.sum(axis=1).cumsum()), pa.int32())
                 cells = pa.ListArray.from_arrays(offsets, numbers[order[taken]])
@@ -145,19 +147,21 @@ def _starting_points(sample: np.ndarray, count: int) -> np.ndarray:
     return points
 
 
-def _closeness(units: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield, strip by strip, a measure that rises as the Euclidean distance to a centre falls.
-
-    Float noise is removed, so that copies of a vector agree.
-    """
-    half_squares = np.einsum("ij,ij->i", centres, centres) / 2
-    for _, products in dot_products(units, centres):
-        products -= half_squares
-        yield products.round(9, out=products)
+def _greatest_first(matrix: np.ndarray, count: int) -> np.ndarray:
+    """Return the positions of each row's `count` greatest entries, without sorting the others."""
+    greatest = np.argpartition(matrix, -count, axis=1)[:, -count:]
+    order = np.argsort(-np.take_along_axis(matrix, greatest, axis=1), axis=1)
+    return np.take_along_axis(greatest, order, axis=1)
 
 
 def _nearest_anchor(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return np.concatenate([closeness.argmax(axis=1) for closeness in _closeness(units, anchors)])
+    """Find each row's nearest anchor by Euclidean distance. Float noise is removed, so that copies agree."""
+    half_squares = np.einsum("ij,ij->i", anchors, anchors) / 2
+    nearest = np.empty(len(units), np.int64)
+    for strip, closeness in dot_products(units, anchors):
+        closeness -= half_squares
+        nearest[strip] = closeness.round(9, out=closeness).argmax(axis=1)
+    return nearest
 
 
 def _sum_by_cell(values: np.ndarray, cell: np.ndarray, count: int) -> np.ndarray:

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reviewlake.functions.vectors import EMBEDDING
 
@@ -16,12 +17,27 @@ _STRIP_ENTRIES = 2**21
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Stack non-null vectors of one length into a matrix of doubles."""
-    lengths = pc.unique(pc.list_value_length(vectors)).to_pylist()
-    if len(lengths) > 1:
-        raise ValueError(f"Embeddings must have one length, but there are {lengths}.")
-    entries = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return entries.astype(np.float64).reshape(len(vectors), lengths[0] if lengths else 0)
+    """Stack non-null vectors of one length, as lists or `packed`, into a matrix of doubles."""
+    return _stack(vectors).astype(np.float64)
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose `embedding` has a direction, and turn it into bytes: a type code, then the entries.
+
+    Spark stores, hashes and shuffles a list entry by entry, and bytes in one piece. That is several
+    times faster for vectors that only pass from one NumPy step to the next.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            present = batch.filter(batch[EMBEDDING].is_valid())
+            entries = _stack(present[EMBEDDING])
+            column = pa.array([entries.dtype.char.encode() + row.tobytes() for row in entries], pa.binary())
+            directed = pa.array(normalize(entries.astype(np.float64)))
+            yield present.drop_columns(EMBEDDING).append_column(EMBEDDING, column).filter(directed)
+
+    others = [field for field in rows.schema if field.name != EMBEDDING]
+    return rows.mapInArrow(pack, StructType(others).add(EMBEDDING, "binary"))
 
 
 def to_vectors(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
@@ -79,3 +95,15 @@ def sum_over_batches(
     result = np.zeros(shape)
     result[summed["position"].to_numpy()] = to_matrix(summed["entries"]).reshape(-1, shape[1])
     return result
+
+
+def _stack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if not len(vectors):
+        return np.empty((0, 0))
+    is_list = pa.types.is_nested(vectors.type)
+    if len(pc.unique(pc.list_value_length(vectors) if is_list else pc.binary_length(vectors))) > 1:
+        raise ValueError("Embeddings must all have one length.")
+    if is_list:
+        return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    raw = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(len(vectors), -1)
+    return raw[:, 1:].view(chr(raw[0, 0]))

@@ -6,7 +6,6 @@ the joins this library needs most. So hot keys are found in a sample, and salted
 sample only decides how rows are dealt to tasks; it has no part in any result.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -43,11 +42,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     wanted = slices * _SAMPLED_BYTES_PER_SLICE
     fraction = wanted / size if wanted < size < UNKNOWN_SIZE else 1.0
 
-    sample = rows.select(F.xxhash64(*key).alias(_KEY_HASH)).sample(fraction, seed=1)
-    largest = dict(sample.rollup(_KEY_HASH).count().orderBy(F.desc("count")).take(slices + 1))
-    sampled_rows = largest.pop(None, 0)
-    slice_rows = max(sampled_rows / slices, fraction * int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)))
-    return {key_hash: math.ceil(count / slice_rows) for key_hash, count in largest.items() if count > slice_rows}
+    counts = rows.sample(fraction, seed=1).groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count()
+    fewest = fraction * int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
+    slice_rows = counts.select(F.greatest(F.sum("count") / slices, F.lit(fewest))).scalar()
+    needs = counts.select(_KEY_HASH, F.ceil(F.col("count") / slice_rows).alias(_SLICES))
+    return dict(needs.where(F.col(_SLICES) > 1).collect())
 
 
 def is_hot(key: Sequence[str], hot: HotKeys) -> Column:

@@ -29,7 +29,8 @@ MAX_TOOL_CALLS = 5
 
 INSTRUCTIONS = (
     "You help buyers choose a car. To use a tool, reply with nothing but "
-    '{"tool": "<name>", "input": "<text>"}. Any other reply goes to the buyer. The tools are:'
+    '{"tool": "<name>", "input": "<text>"}. The next message then holds {"tool_result": ...}. '
+    "Any other reply goes to the buyer. The tools are:"
 )
 
 _CHAT_COLUMNS = ["session_id", "turn", "account_id"]
@@ -65,7 +66,7 @@ def answer_chats(
     nothing_yet = F.array().cast("array<string>")
     active = chats.select(
         *_CHAT_COLUMNS,
-        F.concat(F.array(system), "chat_history").alias("messages"),
+        F.concat(F.array(system), F.transform("chat_history", _with_content)).alias("messages"),
         nothing_yet.alias("tools_used"),
         nothing_yet.alias("retrieved_ids"),
     )
@@ -83,6 +84,10 @@ def answer_chats(
     return reduce(DataFrame.unionByName, outcomes)
 
 
+def _with_content(entry: Column) -> Column:
+    return entry.withField("content", F.coalesce(entry["content"], F.lit("")))
+
+
 def _next_replies(active: DataFrame, model: Model, lake: Lake, may_use_tool: bool) -> DataFrame:
     """Call the model; `status` stays null for the chats that go on with a `tool` and its `input`."""
     replied = infer(active, F.to_json(chat_request(F.col("messages"), temperature=0)), model, lake)
@@ -102,7 +107,9 @@ def _after_tools(calling: DataFrame, tools: Mapping[str, Tool]) -> DataFrame:
     for name, tool in tools.items():
         calls = calling.where(F.col("tool") == name).select("session_id", "account_id", "input")
         results = results.unionByName(tool.serve(calls), allowMissingColumns=True)
-    exchange = F.array(message("assistant", F.col("reply")), message("tool", F.coalesce("result", F.lit("{}"))))
+    # Results come as user messages, which any chat endpoint accepts, with or without tool calling of its own.
+    result = F.concat(F.lit('{"tool_result": '), F.coalesce("result", F.lit("{}")), F.lit("}"))
+    exchange = F.array(message("assistant", F.col("reply")), message("user", result))
     return calling.join(results, "session_id", "left").select(
         *_CHAT_COLUMNS,
         F.concat("messages", exchange).alias("messages"),

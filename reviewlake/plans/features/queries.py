@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models import hosted, standins
 from reviewlake.models.inference import Model, infer
-from reviewlake.operators.changes import VERSION, change_feed, net_changes
+from reviewlake.operators.changes import net_changes
 from reviewlake.operators.keys import lookup
 from reviewlake.plans import prompts
 from reviewlake.plans.features import call_log, descriptions, upkeep
@@ -94,10 +94,9 @@ def feature_table_merge(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def feature_change_feed(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store what each commit of the backlog changes, partitioned so that a reader can start at any commit."""
-    feed = change_feed(*read_exports(spark, data_dir, "car_features", "feature_writes"), key=["id"])
-    # Rebalancing gives a commit few files, yet splits a commit that is too large for one task.
-    return SnapshotTable(lake or Lake.scratch(spark), upkeep.FEED).replace(feed.hint("rebalance", VERSION))
+    """Store what each commit of the backlog changes, so that a reader can start at any commit."""
+    features, writes = read_exports(spark, data_dir, "car_features", "feature_writes")
+    return upkeep.store_feed(features, writes, lake or Lake.scratch(spark))
 
 
 def feature_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

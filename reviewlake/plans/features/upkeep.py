@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.changes import IS_DELETE, VERSION, changed_columns, final_writes
+from reviewlake.operators.changes import IS_DELETE, VERSION, change_feed, changed_columns, final_writes
 from reviewlake.operators.ordered import as_of_join
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
 from reviewlake.plans.features.descriptions import SPECIFICATIONS
 from reviewlake.sources.keyed import KeyedTable
-from reviewlake.sources.tables import TableSpec
+from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import SnapshotTable, TableSpec
 
 MERGED_FEATURES = TableSpec("car_features_merged", "Car features with the backlog of writes applied.", key=("id",))
-FEED = TableSpec("car_features_feed", "Changes to the car features, by commit.", partition_by=(VERSION,))
+FEED = TableSpec("car_features_feed", "Changes to the car features, in commit order.")
 
 
 def merge_backlog(table: KeyedTable, initial: DataFrame, writes: DataFrame) -> DataFrame:
@@ -27,6 +28,19 @@ def merge_backlog(table: KeyedTable, initial: DataFrame, writes: DataFrame) -> D
     return table.read()
 
 
+def store_feed(initial: DataFrame, writes: DataFrame, lake: Lake) -> DataFrame:
+    """Store and return what each write changes, sorted by commit.
+
+    A folder per commit would suit neither a huge commit nor a great many small ones; sorted files suit both.
+    """
+    return SnapshotTable(lake, FEED).replace(change_feed(initial, writes, ["id"]).orderBy(VERSION, "id"))
+
+
+def read_feed(lake: Lake, starting_version: int) -> DataFrame:
+    """Read the stored feed from a commit on. Parquet's statistics let the scan skip the files of earlier ones."""
+    return SnapshotTable(lake, FEED).read().where(F.col(VERSION) >= starting_version)
+
+
 def features_as_of(lookups: DataFrame, features: DataFrame, writes: DataFrame, columns: list[str]) -> DataFrame:
     """Give each lookup the `columns` of its id as they stood at `looked_up_at`.
 

@@ -22,7 +22,7 @@ _CAR = ["car_name"]
 
 
 def car_summaries(rows: DataFrame, listed: DataFrame | None = None) -> DataFrame:
-    """Return `average_review_score` and `concat_reviews` per car; texts are joined in code point order.
+    """Return `average_review_score` and `concat_reviews` per car, or per `listed` car; texts go by code point.
 
     Copies of a text are merged first. A much-reviewed car's texts are then sorted and joined in blocks
     by many tasks, and the last step only puts the blocks end to end. One value cannot exceed 2 GB;

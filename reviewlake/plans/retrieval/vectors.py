@@ -1,11 +1,9 @@
 """The hosted model's vectors: which can be used, what is wrong with the rest, and how they cluster."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import EMBEDDING, is_usable, unit_vector, vector_length
+from reviewlake.functions.vectors import EMBEDDING, HOSTED_DIMENSIONS, is_usable, unit_vector, vector_length
 from reviewlake.operators.approximate import approximate_nearest
 from reviewlake.operators.cells import fit_cells
 from reviewlake.operators.search import CELL, Limit, Search, nearest
@@ -56,8 +54,10 @@ def audit(vectors: DataFrame, features: DataFrame) -> DataFrame:
 
 def mean_per_car(described: DataFrame) -> DataFrame:
     """Average each car's unit vectors. The mean's length, `coherence`, is 1 if they all point the same way."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector(unit_vector(EMBEDDING))))
-    cars = described.groupBy("car_name").agg(F.count("*").alias("vectors"), mean.alias(EMBEDDING))
+    # One plain sum per entry, which Spark adds up before the shuffle.
+    means = ", ".join(f"sum({EMBEDDING}[{position}] * scale) / count(*)" for position in range(HOSTED_DIMENSIONS))
+    scaled = described.withColumn("scale", 1 / vector_length(EMBEDDING))
+    cars = scaled.groupBy("car_name").agg(F.count("*").alias("vectors"), F.expr(f"array({means})").alias(EMBEDDING))
     return cars.withColumn("coherence", vector_length(EMBEDDING))
 
 

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.operators.sizes import task_count
+
+FILES_PER_DELIVERY = "spark.reviewlake.filesPerDelivery"
+_DELIVERY_BYTES_PER_TASK = 2**30
+
 _FEATURES = """car_name string, car_msrp double, car_type string, car_color string, car_seats int,
     car_fuel_type string, car_mpg decimal(4,1), car_drive_train_type string, car_towing_capacity int,
     car_review string, automated_description string"""
@@ -39,12 +44,15 @@ def read_exports(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
 
 
 def stream_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input as an append-only stream of files.
+    """Read an input as an append-only stream of files, oldest first.
 
-    The backlog arrives as one delivery, unless `spark.reviewlake.filesPerDelivery` limits their size.
+    A large backlog comes in several deliveries, which bounds a job's state and the work that a stop can
+    cost. Each has up to a gigabyte per task, unless the setting `FILES_PER_DELIVERY` says otherwise.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files := spark.conf.get("spark.reviewlake.filesPerDelivery", None):
+    if files := spark.conf.get(FILES_PER_DELIVERY, None):
         reader = reader.option("maxFilesPerTrigger", files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _DELIVERY_BYTES_PER_TASK * task_count(spark))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

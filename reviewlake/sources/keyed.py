@@ -10,7 +10,7 @@ from reviewlake.operators.changes import IS_DELETE, VERSION, apply_writes, chang
 from reviewlake.operators.keys import require_key
 from reviewlake.operators.sizes import reusable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DELIVERY, WHOLE, Backlog, IncrementalTable, Part, TableSpec
+from reviewlake.sources.tables import DELIVERY, WHOLE, Backlog, IncrementalTable, Part, TableSpec, positions
 
 
 class KeyedTable(IncrementalTable):
@@ -30,7 +30,7 @@ class KeyedTable(IncrementalTable):
         An existing table receives only the differences, so that they show in its change feed.
         """
         if not self.exists():
-            return self._write(rows, 0, WHOLE, covers, self._require_key)
+            return self._write(rows, 0, WHOLE, positions(covers), self._require_key)
         rows = reusable(rows)
         self._require_key(rows)
         self.upsert(writes_between(self.read(), rows, self.key), covers=covers)
@@ -45,7 +45,7 @@ class KeyedTable(IncrementalTable):
         """
         version = self._or_next(version)
         check = self._require_key if validate else None
-        stored = self._write(_stamped(writes, version), version, DELIVERY, covers, check)
+        stored = self._write(_stamped(writes, version), version, DELIVERY, self._covered() | positions(covers), check)
         _, pending = _layers(self._parts())
         if len(pending) >= self.compact_after:
             self.compact()
@@ -53,7 +53,7 @@ class KeyedTable(IncrementalTable):
 
     def compact(self) -> None:
         """Fold the pending writes into a new whole copy."""
-        self._write(self.read(), self.version(), WHOLE)
+        self._write(self.read(), self.version(), WHOLE, self._covered())
 
     def writes_after(self, after: int, until: float = math.inf) -> DataFrame:
         """Read all upserts and deletes of the versions above `after`, up to `until`."""

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,9 @@ class Lake:
         self.files = FileSystem(spark, folder)
         self.folder = self.files.qualified(folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(self.folder)}")
+        location = spark.catalog.getDatabase(namespace).locationUri
+        if unquote(self.files.qualified(location)) != unquote(self.folder):
+            raise ValueError(f"The namespace {namespace} belongs to the folder {location}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

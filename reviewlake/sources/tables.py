@@ -7,6 +7,7 @@ overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from abc import ABC, abstractmethod
@@ -26,6 +27,8 @@ from reviewlake.sources.lake import Lake, sql_string
 WHOLE = "whole"
 DELIVERY = "delivery"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -78,12 +81,14 @@ class StreamTable(Table):
     progress: Sequence[StreamingQueryProgress] = ()
 
     def append(self, stream: DataFrame) -> None:
-        """Append the rows of `stream` that earlier runs have not seen."""
+        """Append the rows of `stream` that earlier runs have not seen; rows lost to a watermark end in an error."""
         self._create(stream.schema, self.folder)
         writer = stream.writeStream.queryName(self.name).trigger(availableNow=True)
         query = writer.start(self.folder, "parquet", checkpointLocation=self.lake.checkpoint(self.spec.name))
         query.awaitTermination()
         self.progress = query.recentProgress
+        if lost := sum(state.numRowsDroppedByWatermark for batch in self.progress for state in batch.stateOperators):
+            raise RuntimeError(f"{self.name} is missing {lost} rows that arrived behind the watermark.")
 
     def read(self) -> DataFrame:
         """Read all rows."""
@@ -176,7 +181,7 @@ class VersionedTable(Table, ABC):
         rows: DataFrame,
         version: int,
         kind: str,
-        covers: Sequence[Backlog] = (),
+        covered: dict[str, int],
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Write a folder unless that version has it already, check what was written, publish it and return it."""
@@ -190,8 +195,8 @@ class VersionedTable(Table, ABC):
             no_rows(rows.sparkSession, rows.schema).write.parquet(self._path(part), mode="append")
         if check:
             check(stored)
-        covered = self._covered() | {backlog.source.spec.name: backlog.until for backlog in covers}
         self.lake.files.write(self._receipts, part.name, {"schema": rows.schema.jsonValue(), "covers": covered})
+        _log.info("Published %s of %s.", part.name, self.name)
         self.register()
         return stored
 
@@ -201,7 +206,7 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame, covers: Sequence[Backlog] = ()) -> DataFrame:
         """Publish `rows` as a new version, and return them as stored."""
-        return self._write(rows, self.version() + 1, WHOLE, covers)
+        return self._write(rows, self.version() + 1, WHOLE, positions(covers))
 
     def _combine(self, parts: list[Part]) -> DataFrame:
         return self._scan(parts[-1:])
@@ -243,6 +248,10 @@ class Backlog:
     def __bool__(self) -> bool:
         return self.after < self.until
 
+    def is_everything(self) -> bool:
+        """Tell whether nothing of the source has been taken in so far."""
+        return self.after < 0
+
     def old_rows(self) -> DataFrame:
         """Read the source without the backlog."""
         return self.source.read(self.after)
@@ -256,12 +265,17 @@ class Backlog:
         return self.source.read(self.until)
 
 
+def positions(covers: Sequence[Backlog]) -> dict[str, int]:
+    """Return the version of each source that a write has reached."""
+    return {backlog.source.spec.name: backlog.until for backlog in covers}
+
+
 class DeliveryTable(IncrementalTable):
     """An append-only table that takes each numbered delivery once. In SQL, `commit_version` shows the number."""
 
     def append(self, rows: DataFrame, version: int | None = None, covers: Sequence[Backlog] = ()) -> DataFrame:
         """Add a delivery, and return its rows as stored."""
-        return self._write(rows, self._or_next(version), DELIVERY, covers)
+        return self._write(rows, self._or_next(version), DELIVERY, self._covered() | positions(covers))
 
     def added(self, after: int, until: float = math.inf) -> DataFrame:
         """Read the rows of the deliveries above `after`, up to `until`."""

@@ -5,6 +5,7 @@ as it stood *before* the delivery's number and writes *under* that number. A rep
 same rows and skips the writes that had completed, so several tables stay in step without a transaction.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from reviewlake.sources.tables import DeliveryTable, VersionedTable
 
 Handler = Callable[[DataFrame, int], object]
 
+# PySpark sets up its callbacks on the first `foreachBatch`, and two threads must not do so at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def catch_up(stream: DataFrame, handler: Handler, result: VersionedTable, *also_written: VersionedTable) -> None:
     """Call `handler(rows, number)` for each delivery that the job has not yet seen, counting from 1.
@@ -31,7 +35,8 @@ def catch_up(stream: DataFrame, handler: Handler, result: VersionedTable, *also_
         raise RuntimeError(f"{result.name} has lost its checkpoint {checkpoint}; rebuild it in a new lake.")
 
     writer = stream.writeStream.queryName(result.name).trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, batch: handler(rows, batch + 1))
+    with _CALLBACK_SETUP:
+        writer = writer.foreachBatch(lambda rows, batch: handler(rows, batch + 1))
     writer.start(checkpointLocation=checkpoint).awaitTermination()
     if not result.exists():
         handler(no_rows(stream.sparkSession, stream.schema), 0)

@@ -4,6 +4,7 @@ A name's silver rows are its catalogue rows times its passing review rows, so tw
 the join. A name that lacks either is kept with no silver rows until the other side arrives.
 """
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,10 +47,17 @@ def refresh_gold_totals(cars: DataFrame, reviews: DataFrame, delivery: Column, l
     return table
 
 
-def change_log(table: KeyedTable) -> DataFrame:
-    """Return a car's figures after each `delivery` that gave it silver rows."""
-    changed = table.writes_after(-1).where("silver_rows > 0").withColumnRenamed(VERSION, _DELIVERY)
-    return changed.select(_DELIVERY, "car_name", "silver_rows", "average_review_score", "distinct_reviews")
+def refresh_by_quarter(cars: DataFrame, reviews: DataFrame, lake: Lake) -> DataFrame:
+    """Take each calendar quarter of loading as a delivery; return a car's figures after each that gave it pairs."""
+    if (applied := KeyedTable(lake, GOLD_TOTALS).version()) > 0:
+        # In this form the condition reaches the scan, which then skips the files of earlier quarters.
+        year, quarter = divmod(applied + 1, 4)
+        is_new = F.col("loaded_at") >= F.lit(date(year, 3 * quarter + 1, 1))
+        cars, reviews = cars.where(is_new), reviews.where(is_new)
+    table = refresh_gold_totals(cars, reviews, F.expr("4 * year(loaded_at) + quarter(loaded_at) - 1"), lake)
+    first_day = f"make_date({VERSION} div 4, {VERSION} % 4 * 3 + 1, 1) AS quarter_start"
+    changed = table.writes_after(-1).where("silver_rows > 0")
+    return changed.selectExpr(first_day, "car_name", "silver_rows", "average_review_score", "distinct_reviews")
 
 
 def _increments(cars: DataFrame, reviews: DataFrame, applied: int, lake: Lake) -> DataFrame:

@@ -5,11 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.sizes import reusable
 from reviewlake.plans.medallion.gold import GOLD, car_summaries
 from reviewlake.plans.medallion.silver import silver_pairs
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, SnapshotTable, TableSpec, VersionedTable
+from reviewlake.sources.tables import Backlog, DeliveryTable, SnapshotTable, TableSpec, VersionedTable
 from reviewlake.streaming.deliveries import catch_up
 
 BRONZE_CARS = TableSpec("cars_raw", "Every row of the car catalogue export, unchanged.", "bronze")
@@ -51,10 +52,18 @@ def refresh(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> None
     """
     gold = SnapshotTable(lake, GOLD)
     if silver := gold.backlog(refresh_silver(car_stream, review_stream, lake)):
-        gold.replace(car_summaries(silver.all_rows()), covers=[silver])
+        gold.replace(_gold_rows(gold, silver), covers=[silver])
     gold.register()
 
 
+def _gold_rows(gold: SnapshotTable, silver: Backlog) -> DataFrame:
+    """Aggregate anew only the cars that have new silver rows; the others keep their stored row."""
+    if silver.is_everything():
+        return car_summaries(silver.all_rows())
+    touched = reusable(silver.new_rows().select("car_name").distinct())
+    return gold.read().join(touched, "car_name", "anti").unionByName(car_summaries(silver.all_rows(), touched))
+
+
 def contents(lake: Lake) -> DataFrame:
     """Measure what the four tables hold now: their rows, the sum of their ratings and the length of their texts."""
 

@@ -79,10 +79,7 @@ def silver_current_upsert(spark: SparkSession, data_dir: str, lake: Lake | None
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Update the gold figures once per quarter of loading, for the cars that it touches, and return those changes."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    quarter = F.expr("4 * year(loaded_at) + quarter(loaded_at) - 1")
-    log = gold_totals.change_log(gold_totals.refresh_gold_totals(cars, reviews, quarter, lake or Lake.scratch(spark)))
-    first_day = "make_date(delivery div 4, delivery % 4 * 3 + 1, 1) AS quarter_start"
-    return log.selectExpr(first_day, "*").drop("delivery")
+    return gold_totals.refresh_by_quarter(cars, reviews, lake or Lake.scratch(spark))
 
 
 def stream_silver_time_bounded(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -35,17 +35,16 @@ def test_every_open_chat_is_answered(spark, data_dir):
 
 def test_the_assistant_remembers_five_exchanges_and_uses_five_tools_at_most(spark, tmp_path):
     def scripted(request):
-        messages = json.loads(request)["messages"]
-        wish = [entry["content"] for entry in messages if entry["role"] == "user"][-1]
+        received = [entry["content"] for entry in json.loads(request)["messages"] if entry["role"] == "user"]
         steps = [("buyer_preferences", ""), ("search_cars", "snow"), ("similar_cars", "f1")]
-        done = sum(entry["role"] == "tool" for entry in messages)
+        wish, done = received[0], sum("tool_result" in text for text in received)
         if wish == "fail":
             raise ConnectionError
         if wish == "loop":
             return json.dumps({"tool": "no_such_tool"})
         if done < len(steps):
             return json.dumps({"tool": steps[done][0], "input": steps[done][1]})
-        return json.dumps([entry["content"] for entry in messages if entry["role"] in ("user", "tool")])
+        return json.dumps(received)
 
     turns = [
         *({"session_id": 1, "turn": turn, "content": f"q{turn}", "account_id": "a"} for turn in range(7)),
@@ -65,10 +64,11 @@ def test_the_assistant_remembers_five_exchanges_and_uses_five_tools_at_most(spar
     answers = queries.chat_agent_answers(spark, write_exports(tmp_path, tables), assistant=Model("scripted", scripted))
     helped, looping, failed = records(answers.orderBy("session_id"))
 
-    *questions, preferences, found, similar = json.loads(helped["answer"])
-    assert questions == ["q2", "q3", "q4", "q5", "q6"]
-    assert json.loads(preferences) == {"preferences": "dogs"}
-    assert [[car["id"] for car in json.loads(result)["cars"]] for result in (found, similar)] == [["f1", "f3"], ["f3"]]
+    seen = json.loads(helped["answer"])
+    preferences, found, similar = (json.loads(text)["tool_result"] for text in seen[5:])
+    assert seen[:5] == ["q2", "q3", "q4", "q5", "q6"]
+    assert preferences == {"preferences": "dogs"}
+    assert [[car["id"] for car in result["cars"]] for result in (found, similar)] == [["f1", "f3"], ["f3"]]
     assert (helped["status"], helped["retrieved_ids"]) == ("answered", ["f1", "f3"])
     assert (looping["status"], looping["answer"], len(looping["tools_used"])) == ("tool_limit", None, 5)
     assert (failed["status"], failed["answer"]) == ("model_error", None)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from reviewlake import cli
+from reviewlake.models import hosted
 from reviewlake.streaming.sql import CARS_CURRENT_UPSERT
 from tests.support import assert_matches_sql, settings
 
@@ -30,7 +31,7 @@ def test_a_job_gets_the_hosted_models_that_it_takes(spark, lake):
 
     # The address is made up, and never called.
     with settings(spark, {"spark.reviewlake.chat.url": "https://models.example"}):
-        assert cli.run(job, "", lake) == ("hosted_chat_default", "stand-in")
+        assert cli.run(job, "", lake) == (hosted.configured_chat_model(spark).name, "stand-in")
 
 
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["quality_report", "--conf", "no value"]])

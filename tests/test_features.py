@@ -2,13 +2,15 @@
 
 import json
 from dataclasses import replace
+from itertools import chain
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.models import hosted, standins
 from reviewlake.models.inference import Model
-from reviewlake.plans.features import queries, sql
+from reviewlake.plans.features import queries, sql, upkeep
 from reviewlake.plans.features.descriptions import FEATURES
 from reviewlake.sources.keyed import KeyedTable
 from tests.made_up import HOT_NAME, START, write_export, write_exports
@@ -61,15 +63,18 @@ def test_publishing_again_asks_only_about_what_changed(spark, odd_tables, lake,
 
 def test_descriptions_use_the_hosted_models_that_the_session_names(spark, odd_dir, monkeypatch):
     # The endpoints and their replies are made up; nothing is sent anywhere.
-    reply = {"choices": [{"message": {"content": "Hosted."}}], "data": [{"embedding": [0.5, 1]}]}
-    monkeypatch.setattr(hosted.Endpoint, "_post", lambda endpoint, body: reply)
+    def reply(endpoint, body):
+        vectors = [{"embedding": [0.5, 1]} for _ in body.get("input", [])]
+        return {"choices": [{"message": {"content": "Hosted."}}], "data": vectors}
+
+    monkeypatch.setattr(hosted.Endpoint, "_post", reply)
     options = {"url": "https://models.example", "callsPerSecond": "1000", "instalments": "2"}
     named = {f"spark.reviewlake.{kind}.{name}": options[name] for kind in ("chat", "embedding") for name in options}
     with settings(spark, named):
-        described = queries.hosted_model_descriptions(spark, odd_dir)
+        described, describer = queries.hosted_model_descriptions(spark, odd_dir), hosted.configured_chat_model(spark)
     outcomes = described.groupBy("described_by", F.col("automated_description").endswith("Hosted."), "embedding")
     reviews = len(run_sql(odd_dir, sql.PUBLISHED_SPECIFICATIONS))
-    assert tuples(outcomes.count()) == [("hosted_chat_default", True, [0.5, 1.0], reviews)]
+    assert tuples(outcomes.count()) == [(describer.name, True, [0.5, 1.0], reviews)]
 
 
 def test_descriptions_without_endpoints_say_that_a_stand_in_wrote_them(spark, odd_dir):
@@ -90,9 +95,17 @@ def test_merging_the_same_writes_again_changes_nothing(spark, odd_dir, lake):
     assert_matches_sql(queries.feature_table_merge(spark, odd_dir, lake), odd_dir, sql.FEATURE_TABLE_MERGE)
 
 
+def test_a_reader_can_start_the_feed_at_any_commit(spark, odd_dir, lake):
+    queries.feature_change_feed(spark, odd_dir, lake)
+    later = upkeep.read_feed(lake, 30)
+    assert_matches_sql(later, odd_dir, f"FROM ({sql.FEATURE_CHANGE_FEED}) WHERE commit_version >= 30")
+    assert "GreaterThanOrEqual(commit_version,30)" in physical_plan(later)
+    stored = [pq.read_table(file)["commit_version"].to_pylist() for file in sorted(later.inputFiles())]
+    assert list(chain(*stored)) == sorted(chain(*stored))
+
+
 def test_replaying_the_feed_gives_the_merged_table(spark, odd_dir):
     feed = queries.feature_change_feed(spark, odd_dir)
-    assert "PartitionFilters" in physical_plan(feed.where("commit_version >= 30"))
     table = {row["id"]: row for row in records(run_sql(odd_dir, "FROM car_features"))}
     for row in records(feed.orderBy("commit_version", F.desc("change_type")).drop("commit_version", "committed_at")):
         if row.pop("change_type") in ("delete", "update_preimage"):

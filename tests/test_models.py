@@ -59,6 +59,24 @@ def test_failures_are_retried_kept_and_asked_again_next_time(lake, prompts, log)
     assert log.new_calls() == {"busy": 1, "refused": 1}
 
 
+def test_a_reply_that_cannot_be_stored_fails_only_its_own_row(lake, prompts):
+    replies = {"fine": "yes", "missing": None, "number": 7, "half an emoji": "\ud83d"}
+    answered = infer(prompts(*replies), F.col("text"), Model("sloppy", replies.get), lake)
+    assert tuples(answered.where("error_message IS NULL").select("text", "reply")) == [("fine", "yes")]
+    assert answered.where("reply IS NULL").count() == 3
+
+
+def test_prompts_go_in_batches_and_a_failed_batch_is_asked_one_by_one(lake, prompts, log):
+    def invert(text):
+        return 1 / int(text)
+
+    model = Model("inverse", log.around(invert), "double", lambda texts: list(map(invert, texts)), 4, tasks=1)
+    answered = infer(prompts(*map(str, range(12))), F.col("text"), model, lake)
+    assert tuples(answered.where("reply IS NULL").select("text")) == [("0",)]
+    assert answered.where("reply = try_divide(1, id)").count() == 11
+    assert len(log.new_calls()) == 4
+
+
 def test_a_stopped_run_keeps_its_finished_instalments(lake, prompts, log, monkeypatch):
     rows, model = prompts(*map(str, range(40))), Model("echo", log.around(str), instalments=4)
     upsert = KeyedTable.upsert
@@ -131,7 +149,9 @@ def test_a_chat_endpoint_gets_the_request_the_model_and_the_token(monkeypatch):
     assert sent[0].get_header("Authorization") == "Bearer made-up"
 
 
-def test_an_embedding_endpoint_returns_the_vector():
+def test_an_embedding_endpoint_returns_vectors_in_the_order_of_the_texts():
+    shuffled = {"data": [{"index": 1, "embedding": [2]}, {"index": 0, "embedding": [1]}]}
+    assert endpoint_that_replies(shuffled, []).embed_many(["one", "two"]) == [[1.0], [2.0]]
     assert endpoint_that_replies({"data": [{"embedding": [1, 0.5]}]}, []).embed("text") == [1.0, 0.5]
 
 
@@ -147,4 +167,7 @@ def test_hosted_models_come_from_the_session_settings(spark, lake):
     chosen = {"url": URL, "model": "Small-2", "callsPerSecond": "3"}
     with settings(spark, {f"spark.reviewlake.chat.{name}": value for name, value in chosen.items()}):
         model = hosted.configured_chat_model(spark)
-    assert (model.name, model.calls_per_second) == ("hosted_chat_small_2", 3)
+        with settings(spark, {"spark.reviewlake.chat.url": f"{URL}/other"}):
+            assert hosted.configured_chat_model(spark).name != model.name
+    assert model.name.startswith("hosted_small_2_")
+    assert model.calls_per_second == 3

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from reviewlake.gateway import FileSystem
 from reviewlake.models.inference import Model
 from reviewlake.plans.retrieval.sql import SUGGESTIONS_FROM_SOURCES
-from reviewlake.sources.exports import SCHEMAS, stream_export
+from reviewlake.sources.exports import FILES_PER_DELIVERY, SCHEMAS, stream_export
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
 from reviewlake.streaming import buyers, queries, sql, watermarked
@@ -79,7 +79,7 @@ def test_arrival_order_and_stops_do_not_matter(spark, odd_tables, lake, tmp_path
     for name in growing:
         write_export(tmp_path, name, odd_tables[name][1::3])
         write_export(tmp_path, name, odd_tables[name][2::3])
-    with settings(spark, {"spark.reviewlake.filesPerDelivery": "1"}):
+    with settings(spark, {FILES_PER_DELIVERY: "1"}):
         assert run_with_stops(monkeypatch, lambda: job(spark, data_dir, lake)) >= 2
     assert_matches_sql(job(spark, data_dir, lake).drop("recommendation"), data_dir, statement)
 
@@ -115,6 +115,16 @@ def test_watermarks_bound_the_state_and_lose_nothing(spark, odd_tables, lake, tm
     assert state.numRowsTotal < len(odd_tables["car_reviews"]) / 2
 
 
+def test_rows_behind_the_watermark_are_not_lost_in_silence(spark, lake, tmp_path):
+    def deliver(loaded_at):
+        write_export(tmp_path, "car_reviews", [{"id": "r", "systemmodstamp": loaded_at, "loaded_at": loaded_at}])
+        queries.stream_review_dedup(spark, str(tmp_path), lake)
+
+    deliver(datetime(2025, 6, 1))
+    with pytest.raises(RuntimeError, match="missing 1 rows"):
+        deliver(datetime(2025, 1, 1))
+
+
 def test_a_refresh_without_new_rows_writes_nothing(spark, odd_dir, lake, monkeypatch):
     queries.medallion_update(spark, odd_dir, lake)
     assert run_with_stops(monkeypatch, lambda: queries.medallion_update(spark, odd_dir, lake)) == 0

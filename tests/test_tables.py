@@ -131,6 +131,14 @@ def test_a_namespace_cannot_smuggle_in_sql(spark, tmp_path):
         Lake(spark, "a; SELECT 1", str(tmp_path))
 
 
+def test_a_namespace_belongs_to_one_folder(spark, notes, tmp_path):
+    table = KeyedTable(Lake(spark, "taken", f"{tmp_path}/it's a lake/"), NOTES)
+    table.publish(notes((1, "a")))
+    assert_holds(table, [(1, "a")])
+    with pytest.raises(ValueError, match="belongs to"):
+        Lake(spark, "taken", str(tmp_path / "another"))
+
+
 def test_a_pinned_value_never_changes(lake):
     assert lake.pinned("slices", lambda: [1]) == lake.pinned("slices", lambda: [2]) == [1]
 
