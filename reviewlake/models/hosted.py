@@ -48,12 +48,13 @@ class Endpoint:
         return [[float(entry) for entry in item["embedding"]] for item in found]
 
     def _post(self, body: dict) -> dict:
-        headers = {"Content-Type": "application/json"}
-        if token := os.environ.get(TOKEN_VARIABLE):
-            headers["Authorization"] = f"Bearer {token}"
         data = json.dumps(body | ({"model": self.model} if self.model else {})).encode()
+        request = urllib.request.Request(self.url, data, {"Content-Type": "application/json"})
+        if token := os.environ.get(TOKEN_VARIABLE):
+            # A redirect must not carry the token to another host.
+            request.add_unredirected_header("Authorization", f"Bearer {token}")
         try:
-            with self.open_url(urllib.request.Request(self.url, data, headers), timeout=self.timeout_seconds) as reply:
+            with self.open_url(request, timeout=self.timeout_seconds) as reply:
                 return json.load(reply)
         except urllib.error.HTTPError as error:
             if error.code < 500 and error.code not in _RETRIABLE_CLIENT_ERRORS:

@@ -1,6 +1,5 @@
 """Approximate nearest-neighbour search, for when queries and index are both large."""
 
-import math
 from dataclasses import replace
 from functools import partial
 
@@ -8,22 +7,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING
-from reviewlake.operators.cells import MAX_CELLS, Cells, fit_cells
+from reviewlake.operators.cells import MAX_CELLS
+from reviewlake.operators.levels import CELLS, by_cell, by_first_cell, cells_per_level, finer_level, top_level
 from reviewlake.operators.matrices import packed
 from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.search import CELL, Search, block_rows, nearest, nearest_within_cells
 from reviewlake.operators.sizes import has_more_rows_than
-from reviewlake.operators.skew import hot_keys, is_hot
 from reviewlake.session import concurrently, materialize
 
+# Sending a query to one more cell costs about as much as scoring this many rows, so smaller cells gain nothing.
+CELL_ROWS = 1_000
+
 # This many queries measure a recall of 96% to within about one point.
 TRIAL_QUERIES = 500
 
 # Hits beyond the k-th may be just as right and lie in a nearer cell, so a trial query fetches this many more.
 _SPARE_TRIAL_HITS = 25
 
-# Sending a query to one more cell costs about as much as scoring this many rows, so smaller cells gain nothing.
-MIN_CELL_ROWS = 1_000
+# A coarse border may run through a cluster, so an index row looks for its finer cell in this many coarse ones.
+_PARENT_CELLS = 2
+
+# The finest cells are the dearest to visit, so the misses allowed grow by this factor from level to level.
+_MISS_GROWTH = 3
 
 
 def approximate_nearest(
@@ -32,39 +37,44 @@ def approximate_nearest(
     search: Search,
     recall: float = 0.96,
     tolerance: float = 0.0,
-    min_cell_rows: int = MIN_CELL_ROWS,
+    cell_rows: int = CELL_ROWS,
+    fan_out: int = MAX_CELLS,
 ) -> DataFrame:
     """Like `nearest`, with true scores, but each query searches only the cells of the index around it.
 
-    The number of cells is measured, not guessed. A sample of the queries is first answered exactly, and
-    it is set so that the share `recall` of their hits would be right: at most the fraction `tolerance`
-    below the exact k-th score. One block of queries is answered exactly, because that single scan of the
-    index costs less than dividing it.
+    The index is divided, and if need be divided again, into cells of about `cell_rows`. How many of them a
+    query visits is measured, not guessed: a sample of the queries is first answered exactly, and the number
+    is set so that the share `recall` of their hits would be right, which means at most the fraction
+    `tolerance` below the exact k-th score.
+
+    Queries whose cells hold fewer than `k` suitable rows are answered exactly. So are all queries if they are
+    no more than one block, because that single scan of the index costs less than dividing it.
     """
     if not has_more_rows_than(queries, block_rows(queries)):
         return nearest(queries, index, search)
 
-    spark = queries.sparkSession
-    sides = search.query_side(queries), search.index_side(index)
-    asking, offered = concurrently(spark, *(partial(materialize, packed(side)) for side in sides))
-    placed, cells = place_in_cells(_without_surplus_copies(offered, search), min_cell_rows)
-
-    trial = asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, asking.count()), seed=1)
-    depth = _depth_for_recall(trial, placed, cells, search, recall, tolerance)
-    # One row to spare covers a query that is itself in the index and excludes itself.
-    routed = materialize(asking.withColumn("route", cells.route(spark, search.k + 1, max_cells=depth)))
-    return nearest_within_cells(routed.withColumn(CELL, F.explode("route.cells")), placed, search)
-
-
-def place_in_cells(index: DataFrame, min_cell_rows: int = 1) -> tuple[DataFrame, Cells]:
-    """Divide an index that is cheap to read again; return it with a `cell` column, and the cells.
-
-    About the square root of the rows balances comparing a query with the centres against scanning its cells.
-    """
-    total = index.count()
-    count = min(math.ceil(1.5 * math.sqrt(total)), total // min_cell_rows, MAX_CELLS)
-    cells = fit_cells(index, max(1, count), total=total)
-    return materialize(index.withColumn(CELL, cells.membership(index.sparkSession)[CELL])), cells
+    sides = packed(search.query_side(queries)), _without_surplus_copies(packed(search.index_side(index)), search)
+    asking, placed = concurrently(queries.sparkSession, *(partial(materialize, side) for side in sides))
+    query_count, total = asking.count(), placed.count()
+    routed, trial = asking, asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, query_count), seed=1)
+    right = materialize(_right_hits(trial, placed, search, tolerance))
+
+    counts = cells_per_level(total // cell_rows, fan_out)
+    for level, count in enumerate(counts, 1):
+        route = top_level(placed, count, total) if level == 1 else finer_level(placed, search.key, count, total)
+        levels_left = len(counts) - level
+        placed = materialize(route(placed, [search.key], _PARENT_CELLS if levels_left else 1))
+        ranking = route(trial, search.query_key, count)
+        depth = _depth_for_recall(ranking, right, placed, search, 1 - (1 - recall) / _MISS_GROWTH**levels_left)
+        trial = ranking.withColumn(CELLS, F.slice(CELLS, 1, depth))
+        routed = materialize(route(routed, search.query_key, depth))
+
+    hits = materialize(nearest_within_cells(by_cell(routed), by_first_cell(placed), search))
+    served = hits.where(F.col("hit_rank") == search.k).select(*search.query_key)
+    if served.count() == query_count:
+        return hits
+    others = materialize(asking.join(served, served.columns, "anti"))
+    return hits.join(others.select(served.columns), served.columns, "anti").unionByName(nearest(others, placed, search))
 
 
 def _without_surplus_copies(index: DataFrame, search: Search) -> DataFrame:
@@ -72,27 +82,26 @@ def _without_surplus_copies(index: DataFrame, search: Search) -> DataFrame:
 
     No division into cells can separate copies, so a large group of them would be scanned over and over.
     """
-    hot = hot_keys(index, [EMBEDDING])
-    if not hot:
-        return index
     told_apart_by = {search.distinct_by, *(limit.column for limit in search.limits)} - {None}
     if [limit.comparison for limit in search.limits if limit.column == search.key] == ["!="]:
+        # Such a limit rules out one row per query, and one spare copy makes up for it.
         told_apart_by.remove(search.key)
-    is_copy = is_hot([EMBEDDING], hot)
-    alike = [F.xxhash64(EMBEDDING), EMBEDDING, *sorted(told_apart_by)]
-    needed = materialize(top_per_key(index.where(is_copy), alike, [search.key], search.k + 1))
-    return index.where(~is_copy).unionByName(needed)
+    return top_per_key(index, [F.xxhash64(EMBEDDING), EMBEDDING, *sorted(told_apart_by)], [search.key], search.k + 1)
+
+
+def _right_hits(trial: DataFrame, index: DataFrame, search: Search, tolerance: float) -> DataFrame:
+    """Return (query key, index key) for the rows that count as right answers to the trial queries."""
+    hits = nearest(trial, index, replace(search, k=search.k + _SPARE_TRIAL_HITS))
+    wanted_score = F.when(F.col("hit_rank") <= search.k, F.col("score"))
+    barred = hits.withColumn("bar", F.min(wanted_score).over(Window.partitionBy(*search.query_key)))
+    return barred.where(F.col("score") >= F.col("bar") - tolerance * F.abs("bar")).select(*search.query_key, search.key)
 
 
-def _depth_for_recall(
-    trial: DataFrame, placed: DataFrame, cells: Cells, search: Search, recall: float, tolerance: float
-) -> int:
-    """Find how many cells the trial queries must search for the share `recall` of their hits to be right."""
+def _depth_for_recall(ranking: DataFrame, right: DataFrame, placed: DataFrame, search: Search, recall: float) -> int:
+    """Find how many of their ranked cells the trial queries must visit to get the share `recall` of their hits."""
     key = list(search.query_key)
-    hits = nearest(trial, placed, replace(search, k=search.k + _SPARE_TRIAL_HITS, columns=(*search.columns, CELL)))
-    bar = F.min(F.when(F.col("hit_rank") <= search.k, F.col("score"))).over(Window.partitionBy(*key))
-    right = hits.withColumn("bar", bar).where(F.col("score") >= F.col("bar") - tolerance * F.abs("bar"))
-    routes = trial.select(*key, cells.route(trial.sparkSession, search.k)["cells"].alias("cells"))
-    depths = right.join(routes, key).select(*key, F.array_position("cells", F.col(CELL)).alias("depth"))
-    needed = top_per_key(depths, key, ["depth"], search.k).agg(F.percentile_approx("depth", recall))
-    return needed.first()[0] or 1
+    homes = right.join(by_first_cell(placed).select(search.key, CELL), search.key)
+    # A hit that a coarser level has lost counts as lying in the last cell.
+    depth = F.coalesce(F.nullifzero(F.array_position(CELLS, F.col(CELL))), F.size(CELLS))
+    depths = homes.join(ranking.select(*key, CELLS), key).select(*key, depth.alias("depth"))
+    return top_per_key(depths, key, ["depth"], search.k).agg(F.percentile_approx("depth", recall)).first()[0] or 1

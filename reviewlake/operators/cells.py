@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.operators.matrices import dot_products, normalize, sum_over_batches, to_units, to_vectors
 
-# These two bound what is broadcast and what is collected, whatever the size of the table.
-MAX_CELLS = 32_768
-_MAX_SEED_ROWS = 131_072
+# This bounds the centres that are broadcast and the sample that is collected, whatever the size of the table.
+MAX_CELLS = 2_048
 
 _SEED_ROWS_PER_CELL = 48
 _SEED_DRAWS = 64
@@ -102,9 +101,8 @@ def fit_cells(vectors: DataFrame, count: int, max_misplaced: float = 1.0, total:
     if not total:
         return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
 
-    wanted = min(_MAX_SEED_ROWS, _SEED_ROWS_PER_CELL * count)
-    sample = vectors.sample(min(1.0, wanted / total), _RANDOM_SEED).toArrow()
-    cells, _ = _improve(vectors, _starting_points(to_units(sample[EMBEDDING]), count), None)
+    sample = vectors.sample(min(1.0, _SEED_ROWS_PER_CELL * count / total), _RANDOM_SEED).toArrow()
+    cells, _ = _improve(vectors, sample_centres(to_units(sample[EMBEDDING]), count), None)
     for _ in range(_MAX_PASSES if max_misplaced < 1 else 0):
         better, moved = _improve(vectors, cells.centres, cells.anchors)
         if moved <= max_misplaced * total:
@@ -113,23 +111,7 @@ def fit_cells(vectors: DataFrame, count: int, max_misplaced: float = 1.0, total:
     return cells
 
 
-def _improve(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray | None) -> tuple[Cells, int]:
-    """Assign all rows to `anchors`; return those cells, and how many rows `previous` placed elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, previous))
-
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        current, earlier = shared.value
-        units = to_units(batch[EMBEDDING])
-        cell = _nearest_anchor(units, current)
-        moved = cell != (cell if earlier is None else _nearest_anchor(units, earlier))
-        return _sum_by_cell(np.column_stack([units, np.ones(len(units)), moved]), cell, len(current))
-
-    totals = sum_over_batches(vectors, tally, (len(anchors), anchors.shape[1] + 2))
-    sums, sizes, moved = totals[:, :-2], totals[:, -2].round().astype(np.int64), totals[:, -1].sum().round()
-    return Cells(anchors, _means(sums, sizes, anchors), sizes), int(moved)
-
-
-def _starting_points(sample: np.ndarray, count: int) -> np.ndarray:
+def sample_centres(sample: np.ndarray, count: int) -> np.ndarray:
     """Pick far-apart points as in k-means++, several per draw if need be, and settle them on the sample."""
     random = np.random.default_rng(_RANDOM_SEED)
     # Copies count once, or they would claim several starting points in one place.
@@ -147,8 +129,26 @@ def _starting_points(sample: np.ndarray, count: int) -> np.ndarray:
     return points
 
 
+def _improve(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray | None) -> tuple[Cells, int]:
+    """Assign all rows to `anchors`; return those cells, and how many rows `previous` placed elsewhere."""
+    shared = vectors.sparkSession.sparkContext.broadcast((anchors, previous))
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        current, earlier = shared.value
+        units = to_units(batch[EMBEDDING])
+        cell = _nearest_anchor(units, current)
+        moved = cell != (cell if earlier is None else _nearest_anchor(units, earlier))
+        return _sum_by_cell(np.column_stack([units, np.ones(len(units)), moved]), cell, len(current))
+
+    totals = sum_over_batches(vectors, tally, (len(anchors), anchors.shape[1] + 2))
+    sums, sizes, moved = totals[:, :-2], totals[:, -2].round().astype(np.int64), totals[:, -1].sum().round()
+    return Cells(anchors, _means(sums, sizes, anchors), sizes), int(moved)
+
+
 def _greatest_first(matrix: np.ndarray, count: int) -> np.ndarray:
     """Return the positions of each row's `count` greatest entries, without sorting the others."""
+    if count == 1:
+        return matrix.argmax(axis=1, keepdims=True)
     greatest = np.argpartition(matrix, -count, axis=1)[:, -count:]
     order = np.argsort(-np.take_along_axis(matrix, greatest, axis=1), axis=1)
     return np.take_along_axis(greatest, order, axis=1)

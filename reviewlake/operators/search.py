@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from reviewlake.functions.vectors import EMBEDDING, SCORE_SCALE, best_first
 from reviewlake.operators.matrices import dot_products, split_units
 from reviewlake.operators.ordered import top_per_key
-from reviewlake.operators.sizes import has_more_rows_than, is_small
+from reviewlake.operators.sizes import has_more_rows_than, is_small, reusable
+from reviewlake.operators.skew import balanced_join
 
 CELL = "cell"
 
@@ -110,19 +111,18 @@ def nearest(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
 def nearest_within_cells(queries: DataFrame, index: DataFrame, search: Search, cell: str = CELL) -> DataFrame:
     """Like `nearest`, but a query meets only the index rows of the same `cell`; it may have a row for several.
 
-    Each cell is cut into a grid of tiles with about one block of rows per side, so no task grows with a
-    crowded cell. The grid sizes are broadcast, one row per cell. Both inputs are counted first, so they
-    should be cheap to read again.
+    A crowded cell is cut into a grid of tiles with about one block of rows per side, so no task grows
+    with it. Both inputs are counted first, so they should be cheap to read again.
     """
     queries, index = search.query_side(queries, cell), search.index_side(index, cell)
-
-    def block_count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(cell).agg(F.ceil(F.count("*") / block_rows(rows)).alias(name))
-
-    grid = F.broadcast(block_count(queries, "_across").join(block_count(index, "_down"), cell))
+    both = queries.selectExpr(cell, "true AS asks").union(index.selectExpr(cell, "false AS asks"))
+    across, down = (F.ceil(F.count_if(side) / block_rows(queries)) for side in (F.col("asks"), ~F.col("asks")))
+    grids = both.groupBy(cell).agg(across.alias("_across"), down.alias("_down"))
+    crowded = reusable(grids.where("_across > 1 OR _down > 1"))
 
     def tiles(rows: DataFrame, key: tuple[str, ...], dealt: str, copied: str) -> GroupedData:
-        placed = rows.join(grid, cell).withColumn(dealt, F.pmod(F.xxhash64(*key), F.col(dealt)))
+        sized = balanced_join(rows, crowded, cell, "left").fillna(1, [dealt, copied]).where(F.col(copied) > 0)
+        placed = sized.withColumn(dealt, F.pmod(F.xxhash64(*key), F.col(dealt)))
         placed = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
         # Fresh column identities, because both sides of the cogroup may stem from one table.
         return placed.toDF(*placed.columns).groupBy(cell, "_across", "_down")

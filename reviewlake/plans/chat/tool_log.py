@@ -45,7 +45,8 @@ def session_context(turns: DataFrame, accounts: DataFrame, features: DataFrame)
 
 def exposure(turns: DataFrame, features: DataFrame, cars: DataFrame) -> DataFrame:
     """Count for every car in the feature table how often, and in how many sessions, searches returned it."""
-    hits = reusable(searches(turns).selectExpr("session_id", "posexplode(hits.id) AS (place, id)"))
+    # Ahead of a plain explode Spark filters out empty lists, and would parse every reply a second time for that.
+    hits = reusable(searches(turns).selectExpr("session_id", "posexplode_outer(hits.id) AS (place, id)").dropna())
     shown = (
         balanced_join(hits, features.select("id", "car_name"), "id")
         .groupBy("car_name")

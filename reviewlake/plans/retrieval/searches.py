@@ -1,13 +1,17 @@
 """Searches that need more than one ranking by cosine: limits, stock, fused lists and measured recall."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order, or_empty
 from reviewlake.functions.vectors import EMBEDDING, best_first
-from reviewlake.operators.approximate import place_in_cells
+from reviewlake.operators.cells import MAX_CELLS, fit_cells
+from reviewlake.operators.matrices import packed
 from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.search import CELL, Limit, Search, nearest, nearest_within_cells
+from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
 from reviewlake.plans.retrieval.vectors import described_vectors
@@ -63,8 +67,11 @@ def fuse(text_hits: DataFrame, vector_hits: DataFrame, count: int) -> DataFrame:
 
 def recall_by_effort(queries: DataFrame, index: DataFrame, count: int) -> DataFrame:
     """Compare, per request, the exact hits with those found in the nearest cells at each effort and in all of them."""
-    placed, cells = place_in_cells(index)
-    total = int(cells.sizes.sum())
+    index = reusable(packed(index))
+    total = index.count()
+    cells = fit_cells(index, min(MAX_CELLS, 1 + math.isqrt(2 * total)), total=total)
+    placed = materialize(index.withColumn(CELL, cells.membership(index.sparkSession)[CELL]))
+
     queries = queries.select(*REQUEST, EMBEDDING)
     routes = [
         cells.route(queries.sparkSession, count, max_rows=share * total).withField("effort", F.lit(effort))

@@ -14,7 +14,7 @@ from reviewlake.streaming.deliveries import catch_up, new_totals
 
 PASSED_REVIEWS = TableSpec("car_review_passed", "Review rows of listed cars that meet the constraints.", "silver")
 QUALITY_METRICS = TableSpec("car_review_quality", "Constraint failures per day of loading.", key=("load_date",))
-JOINED_REVIEWS = TableSpec("car_review_joined", "Reviews whose car was known when they arrived.", "silver")
+ENRICHED_REVIEWS = TableSpec("car_review_enriched", "Reviews with their car, if it was known on arrival.", "silver")
 PARKED_REVIEWS = TableSpec("car_review_parked", "Reviews whose car was not known when they arrived.", "silver")
 RETRIED_REVIEWS = TableSpec("car_review_retried", "Parked reviews whose car has turned up since.", "silver")
 
@@ -54,7 +54,7 @@ class SnapshotEnrichment:
     """
 
     def __init__(self, lake: Lake):
-        self.joined = DeliveryTable(lake, JOINED_REVIEWS)
+        self.enriched = DeliveryTable(lake, ENRICHED_REVIEWS)
         self.parked = DeliveryTable(lake, PARKED_REVIEWS)
         self.retried = DeliveryTable(lake, RETRIED_REVIEWS)
 
@@ -62,13 +62,13 @@ class SnapshotEnrichment:
         """Join or park the new review rows that have a text and a rating."""
 
         def route(rows: DataFrame, number: int) -> None:
-            with cached(balanced_join(rows, _snapshot(cars), "car_name", "left")) as enriched:
-                unmatched = enriched.where("car_id IS NULL").drop(*_CAR_COLUMNS)
-                self.parked.append(unmatched.withColumn("parked_in", F.lit(number).cast("long")), number)
-                self.joined.append(enriched.where("car_id IS NOT NULL"), number)
+            stored = self.enriched.append(balanced_join(rows, _snapshot(cars), "car_name", "left"), number)
+            # Going by the stored rows keeps the two tables in step, even if a replay has another snapshot.
+            unmatched = stored.where("car_id IS NULL").drop(*_CAR_COLUMNS)
+            self.parked.append(unmatched.withColumn("parked_in", F.lit(number).cast("long")), number)
 
         columns = ["id", "systemmodstamp", "car_name", "car_rating", "car_review"]
-        catch_up(crm.passing_reviews(review_stream).select(columns), route, self.joined, self.parked, self.retried)
+        catch_up(crm.passing_reviews(review_stream).select(columns), route, self.parked, self.enriched, self.retried)
 
     def retry(self, cars: DataFrame) -> None:
         """Match the waiting reviews against a newer snapshot."""
@@ -83,7 +83,7 @@ class SnapshotEnrichment:
 
     def outcomes(self) -> DataFrame:
         """Return every review row once, with its `outcome`: `joined`, `retried` or `parked`."""
-        rows = self.joined.read().withColumn("outcome", F.lit("joined"))
+        rows = self.enriched.read().where("car_id IS NOT NULL").withColumn("outcome", F.lit("joined"))
         rows = rows.unionByName(self.waiting().withColumn("outcome", F.lit("parked")), allowMissingColumns=True)
         if self.retried.exists():
             rows = rows.unionByName(self.retried.read().withColumn("outcome", F.lit("retried")))

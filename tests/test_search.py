@@ -3,6 +3,7 @@
 import math
 import operator
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from reviewlake.operators import approximate
+from reviewlake.operators.levels import cells_per_level
 from reviewlake.operators.search import BLOCK_ROWS, Limit, Search, nearest
 from reviewlake.session import materialize
-from tests.support import assert_same_rows, physical_plan, records, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, records, settings
 
 COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<=": operator.le, ">=": operator.ge}
 
@@ -89,9 +91,19 @@ def test_result_columns_must_exist_in_any_letter_case(small):
         nearest(*small, Search(("query",), 1, ("price",)))
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("limits", [(), (Limit("id", "!=", "query"),)], ids=["all rows", "other rows"])
-def test_approximate_search_scores_few_pairs_although_a_third_of_the_rows_are_copies(spark, limits, monkeypatch):
+@pytest.mark.parametrize(
+    ("cells", "fan_out", "expected"), [(0, 8, [1]), (8, 8, [8]), (9, 8, [3, 9]), (10**9, 2048, [10**3, 10**6, 10**9])]
+)
+def test_levels_reach_any_number_of_cells_in_equal_steps(cells, fan_out, expected):
+    assert cells_per_level(cells, fan_out) == expected
+
+
+@pytest.mark.parametrize(
+    ("fan_out", "limits"),
+    [(64, ()), (64, (Limit("id", "!=", "query"),)), (8, ()), (4, ())],
+    ids=["one level", "one level, other rows", "two levels", "three levels"],
+)
+def test_approximate_search_scores_few_pairs_although_many_rows_are_copies(spark, fan_out, limits, monkeypatch):
     draw, count, k = np.random.default_rng(4), 3000, 5
     matrix = draw.normal(size=(30, 16))[draw.integers(30, size=count)] + draw.normal(size=(count, 16))
     matrix[::3] = matrix[0]
@@ -99,10 +111,11 @@ def test_approximate_search_scores_few_pairs_although_a_third_of_the_rows_are_co
 
     search_cells = Mock(wraps=approximate.nearest_within_cells)
     monkeypatch.setattr(approximate, "nearest_within_cells", search_cells)
-    with settings(spark, {BLOCK_ROWS: "500"}):
+    with settings(spark, AS_IF_LARGE | {BLOCK_ROWS: "500"}):
         queries, search = index.withColumnRenamed("id", "query"), Search(("query",), k, limits=limits)
-        hits = approximate.approximate_nearest(queries, index, search, min_cell_rows=50).toPandas()
+        hits = approximate.approximate_nearest(queries, index, search, cell_rows=50, fan_out=fan_out).toPandas()
     routed, placed, _ = search_cells.call_args.args
+    assert placed.count() == count - count // 3 + k + 1
     assert routed.select("cell").join(placed.select("cell"), "cell").count() < count**2 / 10
 
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -113,3 +126,11 @@ def test_approximate_search_scores_few_pairs_although_a_third_of_the_rows_are_co
     assert np.allclose(hits["score"], cosines[hits["query"], hits["id"]])
     is_right = hits["score"] >= np.sort(cosines)[hits["query"], -k] - 1e-6
     assert is_right.mean() > 0.93
+
+
+def test_queries_whose_cells_run_short_are_answered_exactly(spark, small):
+    search = SEARCHES["limited"]
+    with settings(spark, PATHS["tiles"]):
+        hits = records(approximate.approximate_nearest(*small, search, recall=0.1, cell_rows=2))
+    exact = brute_force(*map(records, small), search)
+    assert Counter(hit["query"] for hit in hits) == Counter(hit["query"] for hit in exact)

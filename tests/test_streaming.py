@@ -1,7 +1,7 @@
 """The incremental jobs: however the rows arrive and wherever a run stops, they end at the batch result."""
 
-from datetime import datetime
-from itertools import count, pairwise
+from datetime import date, datetime
+from itertools import count, cycle, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,6 +84,13 @@ def test_arrival_order_and_stops_do_not_matter(spark, odd_tables, lake, tmp_path
     assert_matches_sql(job(spark, data_dir, lake).drop("recommendation"), data_dir, statement)
 
 
+def test_a_replay_against_another_snapshot_neither_loses_nor_repeats_reviews(spark, odd_dir, lake, monkeypatch):
+    snapshots = cycle([date(2030, 1, 1), date(2024, 12, 1)])
+    run_with_stops(monkeypatch, lambda: queries.stream_silver_static_cars(spark, odd_dir, lake, next(snapshots)))
+    reviews = queries.stream_silver_static_cars(spark, odd_dir, lake).select("id", "systemmodstamp")
+    assert_matches_sql(reviews, odd_dir, f"SELECT id, systemmodstamp FROM ({sql.STREAM_SILVER_STATIC_CARS})")
+
+
 def test_gold_totals_resume_between_and_within_runs(spark, odd_tables, lake, tmp_path, monkeypatch):
     for is_early in (True, False):
         for name in CRM:
