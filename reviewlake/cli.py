@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,9 @@ from reviewlake.streaming import queries as streaming
 
 Job = Callable[..., DataFrame]
 
+# How the text after `--set NAME=` becomes an argument, by the parameter's annotation.
+_READERS = {str: str, int: int, int | None: int, date: date.fromisoformat, Sequence[str]: partial(str.split, sep=",")}
+
 
 def jobs() -> dict[str, Job]:
     """Return every job by name: the public functions of the `queries` modules."""
@@ -47,23 +52,35 @@ def run(job: Job, data_dir: str, lake: Lake) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out a command line."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:35}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:35}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
         return
 
+    try:
+        job = _with_arguments(jobs()[options.job], dict(options.set))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reviewlake").setLevel(logging.INFO)
     spark = build_session(dict(options.conf))
     lake = Lake(spark, options.namespace, options.lake) if options.lake else Lake.scratch(spark)
-    result = run(jobs()[options.job], options.exports, lake)
+    result = run(job, options.exports, lake)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _with_arguments(job: Job, texts: dict[str, str]) -> Job:
+    readers = {name: _READERS[kind] for name, kind in job.__annotations__.items() if kind in _READERS}
+    del readers["data_dir"]
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise ValueError(f"{job.__name__} has no option {unknown}; it has {sorted(readers)}")
+    return partial(job, **{name: readers[name](text) for name, text in texts.items()})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -74,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("--lake", help="the folder for tables and checkpoints; without it, nothing can be resumed")
     runner.add_argument("--namespace", default="reviewlake", help="the catalog database that lists the lake's tables")
     runner.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")
+    runner.add_argument("--set", action="append", default=[], type=_setting, help="a job's option, as NAME=VALUE")
     runner.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
     return parser
 

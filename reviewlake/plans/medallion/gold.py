@@ -1,67 +1,92 @@
 """The gold view: each car's mean rating and all of its distinct reviews.
 
-Its input is (car_name, car_rating, car_review) rows: either silver, or the review rows together with
-the `listed` names. The join repeats all rows of a name equally often, which changes neither their mean
-nor their distinct texts, so the second form gives the same view without building any pair.
+Its input is (car_name, car_rating, car_review) rows, and optionally the `names` of the cars wanted.
+The rows may be silver, or just the reviews with the listed names. The join repeats all rows of a name
+equally often, which changes neither their mean nor their distinct texts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order
-from reviewlake.functions.numbers import mean_score
+from reviewlake.functions.numbers import average_score, mean_score
 from reviewlake.operators.ordered import BLOCK, in_blocks, over_earlier_rows
-from reviewlake.operators.skew import balanced_join, hot_keys, is_hot
+from reviewlake.operators.skew import HotKeys, balanced_join, hot_keys, is_hot
+from reviewlake.session import materialize
 from reviewlake.sources.tables import TableSpec
 
 GOLD = TableSpec("agg_cars", "Each car's mean rating and its distinct reviews in one text.", "gold", ("car_name",))
+GOLD_PAGES = TableSpec("agg_cars_pages", "Each car's mean rating and reviews, by page.", "gold", ("car_name", "page"))
 
 REVIEW_SEPARATOR = ", "
 
+# Spark cannot hold a row of more than 2 GiB.
+MAX_TEXT_BYTES = 2 * 10**9
+
 _CAR = ["car_name"]
 
 
-def car_summaries(rows: DataFrame, listed: DataFrame | None = None) -> DataFrame:
-    """Return `average_review_score` and `concat_reviews` per car, or per `listed` car; texts go by code point.
+class TextTooLong(ValueError):
+    """A car's merged reviews do not fit into one value."""
+
 
-    Copies of a text are merged first. A much-reviewed car's texts are then sorted and joined in blocks
-    by many tasks, and the last step only puts the blocks end to end. One value cannot exceed 2 GB;
-    `review_pages` holds the same text without that limit.
+def car_summaries(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Return `average_review_score` and `concat_reviews` per car; texts are joined in code point order.
+
+    Copies of a text are merged first. A much-reviewed car's texts are then measured, and refused if they
+    would not fit into one value; `review_pages` has no such limit. Otherwise many tasks sort and join
+    them in blocks, and the last step only puts the blocks end to end.
     """
     rating = F.col("car_rating")
     texts = rows.groupBy(*_CAR, "car_review").agg(F.sum(rating).alias("sum"), F.count(rating).alias("votes"))
     hot = hot_keys(rows, _CAR)
 
     ordinary = _per_car(texts.where(~is_hot(_CAR, hot)), _sorted_texts())
-    if listed is not None:
-        ordinary = ordinary.join(listed, _CAR, "semi")
+    if names is not None:
+        # Here the join needs no shuffle of its own. If the names can be broadcast, Spark moves it to the scan.
+        ordinary = ordinary.join(names, _CAR, "semi")
     if not hot:
         return ordinary
 
     crowded = texts.where(is_hot(_CAR, hot))
-    if listed is not None:
+    if names is not None:
         # `hot_keys` bounds these names at a few per task.
-        crowded = crowded.join(F.broadcast(listed.where(is_hot(_CAR, hot))), _CAR, "semi")
-    block_text = F.when(F.count("car_review") > 0, F.array_join(_sorted_texts(), REVIEW_SEPARATOR))
-    blocks = (
-        in_blocks(crowded, _CAR, ["car_review"], hot)
-        .groupBy(*_CAR, BLOCK)
-        .agg(F.sum("sum").alias("sum"), F.sum("votes").alias("votes"), block_text.alias("text"))
-    )
-    return ordinary.unionByName(_per_car(blocks, list_in_order("text", BLOCK)))
+        crowded = crowded.join(F.broadcast(names.where(is_hot(_CAR, hot))), _CAR, "semi")
+    crowded = materialize(crowded)
+    _require_fit(crowded)
+    return ordinary.unionByName(_per_car(_joined_blocks(crowded, hot), list_in_order("text", BLOCK)))
 
 
-def review_pages(rows: DataFrame, listed: DataFrame, page_chars: int) -> DataFrame:
-    """Cut each listed car's merged reviews into pages, between texts.
+def review_pages(rows: DataFrame, names: DataFrame | None = None, *, page_chars: int) -> DataFrame:
+    """Return the gold view with each car's `concat_reviews` cut into pages, between texts.
 
-    A text goes to page n if it starts in the n-th stretch of `page_chars` characters, counting from 0,
-    so a very long text makes the numbers skip. Joining a car's pages by the separator gives its gold text.
+    A text goes to `page` n if it starts in the n-th stretch of `page_chars` characters, counting from 0,
+    so a very long text makes the numbers skip. Joining a car's pages by the separator gives its whole text.
     """
-    texts = balanced_join(rows.select(*_CAR, "car_review").dropna(), listed, _CAR, "semi").distinct()
+    scores = rows.groupBy(_CAR).agg(average_score("car_rating").alias("average_review_score"))
+    if names is not None:
+        scores = scores.join(names, _CAR, "semi")
+    texts = balanced_join(rows.select(*_CAR, "car_review").dropna(), scores, _CAR).distinct()
+
     width = F.length("car_review").cast("long") + len(REVIEW_SEPARATOR)
     placed = over_earlier_rows(texts, _CAR, ["car_review"], {"start": (F.sum, width)}, origin=rows)
-    return placed.groupBy(*_CAR, F.expr(f"coalesce(start, 0) div {page_chars:d}").alias("page")).agg(
-        F.count("*").alias("reviews"), F.array_join(_sorted_texts(), REVIEW_SEPARATOR).alias("page_text")
+    page = F.expr(f"coalesce(start, 0) div {page_chars:d}").alias("page")
+    text = F.array_join(_sorted_texts(), REVIEW_SEPARATOR).alias("concat_reviews")
+    return placed.groupBy(*_CAR, page, "average_review_score").agg(text)
+
+
+def _require_fit(texts: DataFrame) -> None:
+    sizes = texts.groupBy(_CAR).agg(F.sum(F.octet_length("car_review") + len(REVIEW_SEPARATOR)).alias("size"))
+    if car := sizes.where(F.col("size") > MAX_TEXT_BYTES).first():
+        raise TextTooLong(f"The reviews of {car.car_name!r} take {car.size} bytes; store the gold view in pages.")
+
+
+def _joined_blocks(texts: DataFrame, hot: HotKeys) -> DataFrame:
+    block_text = F.when(F.count("car_review") > 0, F.array_join(_sorted_texts(), REVIEW_SEPARATOR))
+    return (
+        in_blocks(texts, _CAR, ["car_review"], hot)
+        .groupBy(*_CAR, BLOCK)
+        .agg(F.sum("sum").alias("sum"), F.sum("votes").alias("votes"), block_text.alias("text"))
     )
 
 

@@ -39,10 +39,10 @@ def gold_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.car_summaries(crm.review_versions(reviews), crm.listed_names(cars))
 
 
-def gold_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_review_pages(spark: SparkSession, data_dir: str, page_chars: int = PAGE_CHARS) -> DataFrame:
     """Serve the gold view's merged reviews in prompt-sized pages, for cars with more text than one row can hold."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    return gold.review_pages(crm.passing_reviews(reviews), crm.listed_names(cars), PAGE_CHARS)
+    return gold.review_pages(crm.passing_reviews(reviews), crm.listed_names(cars), page_chars=page_chars)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ WITH {SILVER},
 placed AS (
     SELECT *, sum(length(car_review) + 2) OVER (PARTITION BY car_name ORDER BY car_review)
               - length(car_review) - 2 AS start
-    FROM (SELECT DISTINCT car_name, car_review FROM silver))
-SELECT car_name, (start // 8000)::BIGINT AS page, count(*) AS reviews,
-       string_agg(car_review, ', ' ORDER BY car_review) AS page_text
-FROM placed GROUP BY ALL"""
+    FROM (SELECT DISTINCT car_name, car_review FROM silver)),
+scores AS (SELECT car_name, {MEAN_SCORE} AS average_review_score FROM silver GROUP BY car_name)
+SELECT car_name, (start // 8000)::BIGINT AS page, average_review_score,
+       string_agg(car_review, ', ' ORDER BY car_review) AS concat_reviews
+FROM placed JOIN scores USING (car_name) GROUP BY ALL"""
 
 SILVER_AS_OF_REVIEW = f"""
 WITH {VALID_REVIEWS}

@@ -10,7 +10,7 @@ from reviewlake.operators.changes import IS_DELETE, VERSION, apply_writes, chang
 from reviewlake.operators.keys import require_key
 from reviewlake.operators.sizes import reusable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DELIVERY, WHOLE, Backlog, IncrementalTable, Part, TableSpec, positions
+from reviewlake.sources.tables import DELIVERY, WHOLE, Backlog, IncrementalTable, Part, Table, TableSpec, positions
 
 
 class KeyedTable(IncrementalTable):
@@ -88,22 +88,20 @@ class KeyedTable(IncrementalTable):
         return final.where(~F.col(IS_DELETE)).drop(VERSION, IS_DELETE)
 
     def _register(self, parts: list[Part]) -> None:
-        """List the table as a view that states the overlay in SQL."""
+        """List the writes as the table `<name>_writes`, and the table itself as a view that states the overlay."""
+        log = Table(self.lake, TableSpec(f"{self.spec.name}_writes", f"The upserts and deletes of {self.spec.name}."))
+        self._list_deliveries(parts, log)
+
         whole, pending = _layers(parts)
         key = ", ".join(self.key)
         columns = ", ".join(name for name in self._schema(parts[-1]).names if name not in (VERSION, IS_DELETE))
-        selects = []
-        if whole:
-            untouched = f"ANTI JOIN {self._files_sql(pending)} USING ({key})" if pending else ""
-            selects.append(f"SELECT {columns} FROM {self._files_sql(whole)} {untouched}")
+        selects = [f"SELECT {columns} FROM parquet.`{self._path(part)}`" for part in whole]
         if pending:
-            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {VERSION} DESC)"
-            aged = f"(SELECT *, {age} AS _age FROM {self._files_sql(pending)})"
-            selects.append(f"SELECT {columns} FROM {aged} WHERE _age = 1 AND NOT {IS_DELETE}")
-        self._create_view(" UNION ALL ".join(selects))
-
-    def _files_sql(self, parts: list[Part]) -> str:
-        return f"parquet.`{self.folder}/{{{','.join(part.name for part in parts)}}}`"
+            writes = f"{log.name} WHERE {VERSION} BETWEEN {pending[0].version} AND {pending[-1].version}"
+            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {VERSION} DESC) AS _age"
+            selects = [f"{select} ANTI JOIN (SELECT {key} FROM {writes}) USING ({key})" for select in selects]
+            selects.append(f"SELECT {columns} FROM (SELECT *, {age} FROM {writes}) WHERE _age = 1 AND NOT {IS_DELETE}")
+        self.create_view(" UNION ALL ".join(selects))
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:

@@ -61,14 +61,16 @@ class Table:
         self.name = f"{lake.namespace}.{spec.name}"
         self.folder = lake.path(spec.name)
 
-    def _create(self, schema: StructType, folder: str, partition_by: Sequence[str] = ()) -> None:
+    def create(self, schema: StructType, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """List the files in `folder` under this table's name, unless the catalog has that name already."""
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.lake.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet "
             f"{partitioning} LOCATION {sql_string(folder)} {self.spec.metadata_sql()}"
         )
 
-    def _create_view(self, query: str) -> None:
+    def create_view(self, query: str) -> None:
+        """List a query under this table's name."""
         self.lake.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {self.spec.metadata_sql()} AS {query}")
 
 
@@ -82,7 +84,7 @@ class StreamTable(Table):
 
     def append(self, stream: DataFrame) -> None:
         """Append the rows of `stream` that earlier runs have not seen; rows lost to a watermark end in an error."""
-        self._create(stream.schema, self.folder)
+        self.create(stream.schema, self.folder)
         writer = stream.writeStream.queryName(self.name).trigger(availableNow=True)
         query = writer.start(self.folder, "parquet", checkpointLocation=self.lake.checkpoint(self.spec.name))
         query.awaitTermination()
@@ -215,9 +217,9 @@ class SnapshotTable(VersionedTable):
         folder = self._path(parts[-1])
         if self.spec.partition_by:
             # A catalog table would have to switch partition by partition; a view switches at once.
-            self._create_view(f"SELECT * FROM parquet.`{folder}`")
+            self.create_view(f"SELECT * FROM parquet.`{folder}`")
             return
-        self._create(self._schema(parts[-1]), folder)
+        self.create(self._schema(parts[-1]), folder)
         if len(parts) > 1:
             self.lake.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder)}")
 
@@ -232,6 +234,16 @@ class IncrementalTable(VersionedTable):
     def _deliveries(self, after: int, until: float) -> list[Part]:
         return [part for part in self._parts() if part.kind == DELIVERY and after < part.version <= until]
 
+    def _list_deliveries(self, parts: list[Part], listing: Table) -> None:
+        """Make each delivery that the catalog may lack a partition of `listing`, under its `commit_version`."""
+        unlisted = [part for part in parts[len(self._registered) :] if part.kind == DELIVERY]
+        if not unlisted:
+            return
+        fields = [field for field in self._schema(unlisted[-1]) if field.name != VERSION]
+        listing.create(StructType(fields).add(VERSION, "long"), self.folder, [VERSION])
+        added = (f"PARTITION ({VERSION} = {part.version}) LOCATION {sql_string(self._path(part))}" for part in unlisted)
+        self.lake.spark.sql(f"ALTER TABLE {listing.name} ADD IF NOT EXISTS {' '.join(added)}")
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -286,9 +298,4 @@ class DeliveryTable(IncrementalTable):
         return self._scan(parts)
 
     def _register(self, parts: list[Part]) -> None:
-        self._create(self._schema(parts[-1]).add(VERSION, "long"), self.folder, [VERSION])
-        partitions = " ".join(
-            f"PARTITION ({VERSION} = {part.version}) LOCATION {sql_string(self._path(part))}"
-            for part in parts[len(self._registered) :]
-        )
-        self.lake.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self._list_deliveries(parts, self)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.sizes import reusable
-from reviewlake.plans.medallion.gold import GOLD, car_summaries
+from reviewlake.operators.skew import balanced_join
+from reviewlake.plans.medallion.gold import GOLD, GOLD_PAGES, car_summaries, review_pages
 from reviewlake.plans.medallion.silver import silver_pairs
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import Backlog, DeliveryTable, SnapshotTable, TableSpec, VersionedTable
+from reviewlake.sources.tables import DeliveryTable, SnapshotTable, TableSpec, VersionedTable
 from reviewlake.streaming.deliveries import catch_up
 
 BRONZE_CARS = TableSpec("cars_raw", "Every row of the car catalogue export, unchanged.", "bronze")
@@ -45,26 +46,33 @@ def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake)
     return silver
 
 
-def refresh(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> None:
-    """Bring bronze, then silver, then gold up to date, each from the stored tier before it.
+def refresh_gold(silver: DeliveryTable, page_chars: int | None = None) -> SnapshotTable:
+    """Aggregate anew the cars that have new silver rows; the others keep their stored row.
 
-    A tier whose sources have not moved on is left alone, so a run without new rows writes nothing.
+    The table is `agg_cars`. With `page_chars` it is `agg_cars_pages`, which holds any amount of text per car.
     """
-    gold = SnapshotTable(lake, GOLD)
-    if silver := gold.backlog(refresh_silver(car_stream, review_stream, lake)):
-        gold.replace(_gold_rows(gold, silver), covers=[silver])
+    gold = SnapshotTable(silver.lake, GOLD_PAGES if page_chars else GOLD)
+    summarise = partial(review_pages, page_chars=page_chars) if page_chars else car_summaries
+    backlog = gold.backlog(silver)
+    if backlog.is_everything():
+        gold.replace(summarise(backlog.all_rows()), covers=[backlog])
+    elif backlog:
+        touched = reusable(backlog.new_rows().select("car_name").distinct())
+        untouched = balanced_join(gold.read(), touched, "car_name", "anti")
+        gold.replace(untouched.unionByName(summarise(backlog.all_rows(), touched)), covers=[backlog])
     gold.register()
+    return gold
+
 
+def refresh(car_stream: DataFrame, review_stream: DataFrame, lake: Lake, page_chars: int | None = None) -> DataFrame:
+    """Bring bronze, then silver, then gold up to date, each from the stored tier before it; report what they hold.
 
-def _gold_rows(gold: SnapshotTable, silver: Backlog) -> DataFrame:
-    """Aggregate anew only the cars that have new silver rows; the others keep their stored row."""
-    if silver.is_everything():
-        return car_summaries(silver.all_rows())
-    touched = reusable(silver.new_rows().select("car_name").distinct())
-    return gold.read().join(touched, "car_name", "anti").unionByName(car_summaries(silver.all_rows(), touched))
+    A tier whose sources have not moved on is left alone, so a run without new rows writes nothing.
+    """
+    return _contents(refresh_gold(refresh_silver(car_stream, review_stream, lake), page_chars))
 
 
-def contents(lake: Lake) -> DataFrame:
+def _contents(gold: SnapshotTable) -> DataFrame:
     """Measure what the four tables hold now: their rows, the sum of their ratings and the length of their texts."""
 
     def measure(table: VersionedTable, rating: str = "NULL", text: str = "NULL") -> DataFrame:
@@ -77,9 +85,9 @@ def contents(lake: Lake) -> DataFrame:
         )
 
     measures = [
-        measure(DeliveryTable(lake, BRONZE_CARS)),
-        measure(DeliveryTable(lake, BRONZE_REVIEWS), "rating__c", "review__c"),
-        measure(DeliveryTable(lake, SILVER), "car_rating", "car_review"),
-        measure(SnapshotTable(lake, GOLD), "average_review_score", "concat_reviews"),
+        measure(DeliveryTable(gold.lake, BRONZE_CARS)),
+        measure(DeliveryTable(gold.lake, BRONZE_REVIEWS), "rating__c", "review__c"),
+        measure(DeliveryTable(gold.lake, SILVER), "car_rating", "car_review"),
+        measure(gold, "average_review_score", "concat_reviews"),
     ]
     return reduce(DataFrame.unionByName, measures)

@@ -39,11 +39,14 @@ def silver_car_360(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return silver.read().select(SILVER_COLUMNS)
 
 
-def medallion_update(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring bronze, silver and gold up to date in one run, and report what each table holds."""
-    lake = lake or Lake.scratch(spark)
-    medallion.refresh(*_crm_streams(spark, data_dir), lake)
-    return medallion.contents(lake)
+def medallion_update(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, page_chars: int | None = None
+) -> DataFrame:
+    """Bring bronze, silver and gold up to date in one run, and report what each table holds.
+
+    Give `page_chars` to store gold in pages, where a car may have more than 2 GB of reviews.
+    """
+    return medallion.refresh(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark), page_chars)
 
 
 def recommend_from_sources(

@@ -34,7 +34,19 @@ def test_a_job_gets_the_hosted_models_that_it_takes(spark, lake):
         assert cli.run(job, "", lake) == (hosted.configured_chat_model(spark).name, "stand-in")
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["quality_report", "--conf", "no value"]])
+def test_options_reach_the_job(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "hits")
+    options = ["--set=count=1", "--set=columns=car_type,car_seats", f"--exports={odd_dir}", f"--output={output}"]
+    cli.main(["run", "search_by_text", *options])
+    hits = spark.read.parquet(output)
+    assert hits.columns == ["request_id", "hit_rank", "id", "car_type", "car_seats", "score"]
+    assert hits.groupBy().max("hit_rank").first()[0] == 1
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["no_such_job", "quality_report --conf bare", "buyer_lookup --set count=1", "rating_from_text --set test_from=May"],
+)
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        cli.main(["run", *arguments, "--exports", "."])
+        cli.main(["run", *arguments.split(), "--exports", "."])

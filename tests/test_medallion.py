@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reviewlake.plans.medallion import queries, sql
+from reviewlake.plans.medallion import gold, queries, sql
 from tests.support import assert_matches_sql, physical_plan, records, table_metadata
 
 EXACT = {
@@ -38,12 +38,19 @@ def test_a_refresh_replaces_the_whole_gold_table(spark, samples, odd_dir, lake):
 def test_pages_add_up_to_the_gold_text(spark, odd_dir):
     pages = {}
     for row in records(queries.gold_review_pages(spark, odd_dir).orderBy("page")):
-        pages.setdefault(row["car_name"], []).append(row["page_text"])
+        pages.setdefault(row["car_name"], []).append(row["concat_reviews"])
     whole = {row["car_name"]: row["concat_reviews"] for row in records(queries.gold_car_reviews(spark, odd_dir))}
     assert max(map(len, pages.values())) > 1
     assert {name: ", ".join(texts) for name, texts in pages.items()} == whole
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_car_with_too_much_text_is_refused_before_it_is_gathered(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(gold, "MAX_TEXT_BYTES", 100)
+    with pytest.raises(gold.TextTooLong, match="in pages"):
+        queries.gold_car_reviews(spark, odd_dir)
+
+
 def test_constraints_and_column_choice_reach_the_scan(spark, odd_dir):
     plan = physical_plan(queries.gold_review_pages(spark, odd_dir))
     assert re.search(r"PushedFilters: .*IsNotNull\(review__c\), IsNotNull\(rating__c\)", plan)

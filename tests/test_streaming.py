@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from reviewlake.gateway import FileSystem
 from reviewlake.models.inference import Model
+from reviewlake.plans.medallion.sql import GOLD_CAR_REVIEWS, GOLD_REVIEW_PAGES
 from reviewlake.plans.retrieval.sql import SUGGESTIONS_FROM_SOURCES
 from reviewlake.sources.exports import FILES_PER_DELIVERY, SCHEMAS, stream_export
 from reviewlake.sources.keyed import KeyedTable
@@ -141,6 +142,20 @@ def test_a_refresh_without_new_rows_writes_nothing(spark, odd_dir, lake, monkeyp
         assert spark.table(f"{lake.namespace}.{name}").count() == rows
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("page_chars", "table", "statement"),
+    [(None, "agg_cars", GOLD_CAR_REVIEWS), (8000, "agg_cars_pages", GOLD_REVIEW_PAGES)],
+    ids=["whole", "in pages"],
+)
+def test_gold_follows_a_delivery_that_touches_few_cars(spark, odd_tables, lake, tmp_path, page_chars, table, statement):
+    write_export(tmp_path, "cars", odd_tables["cars"])
+    for rows in (odd_tables["car_reviews"][12:], odd_tables["car_reviews"][:12]):
+        write_export(tmp_path, "car_reviews", rows)
+        queries.medallion_update(spark, str(tmp_path), lake, page_chars)
+    assert_matches_sql(spark.table(f"{lake.namespace}.{table}"), tmp_path, statement)
+
+
 def test_exports_without_files_give_empty_tables(spark, tmp_path):
     for name in SCHEMAS:
         (tmp_path / f"{name}.parquet").mkdir()

@@ -101,6 +101,8 @@ def test_upserts_show_in_the_table_and_its_feed(lake, notes, writes, compact_aft
     ]
     assert table.changes_after(-1).where("commit_version = 0 AND change_type = 'insert'").count() == 3
     assert table.changes_after(3).isEmpty()
+    last_writes = lake.spark.table(f"{table.name}_writes").where("commit_version = 3")
+    assert tuples(last_writes) == [(3, None, True, 3), (4, "d", False, 3)]
 
 
 def test_a_broken_key_is_never_published(lake, notes):
