@@ -27,7 +27,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 class FileSystem:
-    """Small JSON files on the file system that holds `folder`. Tables are written by Spark itself."""
+    """The file system that holds `folder`, mainly for small JSON files. Tables are written by Spark itself."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -41,6 +41,10 @@ class FileSystem:
         """Tell whether there is a file or folder at `path`."""
         return self._files.exists(self._path(path))
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._files.deleteOnExit(self._path(folder))
+
     def names(self, folder: str) -> list[str]:
         """List the JSON files in a folder, without their extension. A missing folder has none."""
         found = self._files.globStatus(self._path(f"{folder}/*.json")) or []

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.sizes import task_count
-from reviewlake.operators.skew import HotKeys, hot_keys, is_hot
+from reviewlake.operators.skew import HotKeys, is_hot, oversized_keys
 from reviewlake.session import materialize
 
 BLOCK = "_block"
@@ -57,7 +57,7 @@ def over_earlier_rows(
         return {name: function(name).over(earlier) for name, (function, _) in totals.items()}
 
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    hot = hot_keys(rows if origin is None else origin, key)
+    hot = oversized_keys(rows if origin is None else origin, key)
     if not hot:
         return valued.withColumns(scan(key, order))
 

@@ -49,6 +49,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return dict(needs.where(F.col(_SLICES) > 1).collect())
 
 
+def oversized_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """Find the hot keys that exceed a whole task's share. Only these repay a treatment that takes extra passes."""
+    return {key_hash: slices for key_hash, slices in hot_keys(rows, key).items() if slices > _SLICES_PER_TASK}
+
+
 def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
     """Tell whether the row has one of the `hot` keys."""
     return F.xxhash64(*key).isin(list(hot))

@@ -31,8 +31,9 @@ def logged_descriptions(log: DataFrame, cars: DataFrame, reviews: DataFrame) ->
     calls = parsed_calls(log).withColumn("is_good", F.isnotnull("reply"))
     # Good replies are ranked first and not filtered, because a filter here would parse every body twice.
     replies = latest(calls, ["review_id"], ["is_good", *CALL_ORDER]).where("is_good")
-    valid = crm.valid_reviews(reviews).select("id", "car_name", "car_review")
-    answered = valid.join(replies.selectExpr("review_id AS id", "call_id", "reply"), "id")
+    # Joining first leaves only the answered reviews to be sorted by version.
+    versions = balanced_join(reviews, replies.selectExpr("review_id AS id", "call_id", "reply"), "id")
+    answered = crm.valid_reviews(versions).select("id", "car_name", "car_review", "call_id", "reply")
     rows = balanced_join(answered, crm.current_cars(cars), "car_name", origin=crm.review_versions(reviews))
     description = prompts.searchable_description(rows, "reply")
     return rows.select("id", "car_name", "call_id", description.alias("automated_description"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.numbers import average_score, mean_score
 from reviewlake.operators.ordered import BLOCK, in_blocks, over_earlier_rows
-from reviewlake.operators.skew import HotKeys, balanced_join, hot_keys, is_hot
+from reviewlake.operators.skew import HotKeys, balanced_join, is_hot, oversized_keys
 from reviewlake.session import materialize
 from reviewlake.sources.tables import TableSpec
 
@@ -33,28 +33,25 @@ class TextTooLong(ValueError):
 def car_summaries(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Return `average_review_score` and `concat_reviews` per car; texts are joined in code point order.
 
-    Copies of a text are merged first. A much-reviewed car's texts are then measured, and refused if they
-    would not fit into one value; `review_pages` has no such limit. Otherwise many tasks sort and join
-    them in blocks, and the last step only puts the blocks end to end.
+    A car's text has to fit into one value. `review_pages` holds the same text without that limit.
     """
-    rating = F.col("car_rating")
-    texts = rows.groupBy(*_CAR, "car_review").agg(F.sum(rating).alias("sum"), F.count(rating).alias("votes"))
-    hot = hot_keys(rows, _CAR)
-
-    ordinary = _per_car(texts.where(~is_hot(_CAR, hot)), _sorted_texts())
+    hot = oversized_keys(rows, _CAR)
+    ordinary = (
+        rows.where(~is_hot(_CAR, hot))
+        .groupBy(_CAR)
+        .agg(average_score("car_rating").alias("average_review_score"), _joined_texts().alias("concat_reviews"))
+    )
     if names is not None:
         # Here the join needs no shuffle of its own. If the names can be broadcast, Spark moves it to the scan.
         ordinary = ordinary.join(names, _CAR, "semi")
     if not hot:
         return ordinary
 
-    crowded = texts.where(is_hot(_CAR, hot))
+    crowded = rows.where(is_hot(_CAR, hot))
     if names is not None:
-        # `hot_keys` bounds these names at a few per task.
+        # There is less than one oversized name per task.
         crowded = crowded.join(F.broadcast(names.where(is_hot(_CAR, hot))), _CAR, "semi")
-    crowded = materialize(crowded)
-    _require_fit(crowded)
-    return ordinary.unionByName(_per_car(_joined_blocks(crowded, hot), list_in_order("text", BLOCK)))
+    return ordinary.unionByName(_summaries_in_blocks(crowded, hot))
 
 
 def review_pages(rows: DataFrame, names: DataFrame | None = None, *, page_chars: int) -> DataFrame:
@@ -71,31 +68,30 @@ def review_pages(rows: DataFrame, names: DataFrame | None = None, *, page_chars:
     width = F.length("car_review").cast("long") + len(REVIEW_SEPARATOR)
     placed = over_earlier_rows(texts, _CAR, ["car_review"], {"start": (F.sum, width)}, origin=rows)
     page = F.expr(f"coalesce(start, 0) div {page_chars:d}").alias("page")
-    text = F.array_join(_sorted_texts(), REVIEW_SEPARATOR).alias("concat_reviews")
-    return placed.groupBy(*_CAR, page, "average_review_score").agg(text)
+    return placed.groupBy(*_CAR, page, "average_review_score").agg(_joined_texts().alias("concat_reviews"))
 
 
-def _require_fit(texts: DataFrame) -> None:
+def _summaries_in_blocks(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Have many tasks merge, measure, sort and join each car's texts. The last step only puts blocks end to end."""
+    totals = F.sum("car_rating").alias("sum"), F.count("car_rating").alias("votes")
+    texts = materialize(rows.groupBy(*_CAR, "car_review").agg(*totals))
+
     sizes = texts.groupBy(_CAR).agg(F.sum(F.octet_length("car_review") + len(REVIEW_SEPARATOR)).alias("size"))
     if car := sizes.where(F.col("size") > MAX_TEXT_BYTES).first():
         raise TextTooLong(f"The reviews of {car.car_name!r} take {car.size} bytes; store the gold view in pages.")
 
-
-def _joined_blocks(texts: DataFrame, hot: HotKeys) -> DataFrame:
-    block_text = F.when(F.count("car_review") > 0, F.array_join(_sorted_texts(), REVIEW_SEPARATOR))
+    block_text = F.when(F.count("car_review") > 0, _joined_texts())
     return (
         in_blocks(texts, _CAR, ["car_review"], hot)
         .groupBy(*_CAR, BLOCK)
         .agg(F.sum("sum").alias("sum"), F.sum("votes").alias("votes"), block_text.alias("text"))
+        .groupBy(_CAR)
+        .agg(
+            mean_score(F.sum("sum"), F.sum("votes")).alias("average_review_score"),
+            F.array_join(list_in_order("text", BLOCK), REVIEW_SEPARATOR).alias("concat_reviews"),
+        )
     )
 
 
-def _per_car(parts: DataFrame, texts: Column) -> DataFrame:
-    return parts.groupBy(_CAR).agg(
-        mean_score(F.sum("sum"), F.sum("votes")).alias("average_review_score"),
-        F.array_join(texts, REVIEW_SEPARATOR).alias("concat_reviews"),
-    )
-
-
-def _sorted_texts() -> Column:
-    return F.sort_array(F.collect_list("car_review"))
+def _joined_texts() -> Column:
+    return F.array_join(F.sort_array(F.collect_set("car_review")), REVIEW_SEPARATOR)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewlake.gateway import FileSystem
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -53,11 +55,14 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from shared storage.
 
-    The copy outlives lost executors, and later plans get its true size and column pruning.
+    The copy outlives lost executors, and later plans get its true size and column pruning. It lies in
+    a new folder of its own, which is removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="errorifexists")
+    FileSystem(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -19,7 +19,7 @@ from reviewlake.sources.lake import Lake
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.reviewlake.skew.minSliceRows": "8",
+    "spark.reviewlake.skew.minSliceRows": "1",
     "spark.reviewlake.search.blockRows": "16",
 }
 

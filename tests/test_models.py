@@ -3,6 +3,7 @@
 import hashlib
 import io
 import json
+import os
 import sys
 import unicodedata
 import urllib.error
@@ -95,6 +96,20 @@ def test_a_stopped_run_keeps_its_finished_instalments(lake, prompts, log, monkey
     assert set((before_the_stop + log.new_calls()).values()) == {1}
 
 
+def test_a_worker_that_dies_costs_no_row_and_repeats_none(lake, prompts, tmp_path):
+    died = tmp_path / "died"
+
+    def fragile(prompt):
+        if prompt == "7" and not died.exists():
+            died.touch()
+            os._exit(1)
+        return prompt
+
+    answered = infer(prompts(*map(str, range(20))), F.col("text"), Model("fragile", fragile, tasks=2), lake, ["id"])
+    assert died.exists()
+    assert sorted(tuples(answered)) == [(number, str(number), None) for number in range(20)]
+
+
 def test_the_rate_limit_holds_for_all_tasks_together(lake, prompts, log):
     model = Model("limited", log.around(str), tasks=2, threads=4, calls_per_second=20)
     infer(prompts(*map(str, range(40))), F.col("text"), model, lake)

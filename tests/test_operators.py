@@ -50,6 +50,12 @@ def test_balanced_join_spreads_even_identical_rows(rows, partners):
     assert largest_share(skew.balanced_join(copies, partners, "key", "left")) < 0.3
 
 
+def test_a_repeated_task_deals_its_rows_to_the_same_slices(rows, partners):
+    dealt, _ = skew.salt(rows, partners, ["key"], {}, "slice", min_slices=4)
+    reordered, _ = skew.salt(rows.sortWithinPartitions(F.desc("place")), partners, ["key"], {}, "slice", min_slices=4)
+    assert tuples(dealt) == tuples(reordered)
+
+
 def test_balanced_join_leaves_small_partners_to_a_broadcast(spark, rows, partners):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         plan = physical_plan(skew.balanced_join(rows, partners, "key"))
@@ -75,7 +81,9 @@ def test_over_earlier_rows_equals_one_window_per_key(rows):
     totals = {name: (function, F.col("value")) for name, function in [("sum", F.sum), ("max", F.max), ("min", F.min)]}
     earlier = Window.partitionBy("key").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: function(value).over(earlier) for name, (function, value) in totals.items()})
-    assert tuples(ordered.over_earlier_rows(rows, ["key"], [F.desc("place")], totals)) == tuples(expected)
+    scanned = ordered.over_earlier_rows(rows, ["key"], [F.desc("place")], totals)
+    assert tuples(scanned) == tuples(expected)
+    assert largest_share(expected.dropna(subset="sum")) > 0.3 > largest_share(scanned.dropna(subset="sum"))
 
 
 def test_latest_limits_each_key_before_the_shuffle(rows):
