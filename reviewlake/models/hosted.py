@@ -8,8 +8,10 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain, islice
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 from reviewlake.models.inference import Embedder, Model, PermanentError, model_embedder
@@ -29,6 +31,7 @@ class Endpoint:
     url: str
     model: str | None = None
     timeout_seconds: float = 60.0
+    max_embedded_chars: int = 1500
     open_url: Callable[..., Any] = urllib.request.urlopen
 
     def chat(self, request: str) -> str:
@@ -43,9 +46,18 @@ class Endpoint:
         return self.embed_many([text])[0]
 
     def embed_many(self, texts: list[str]) -> list[list[float]]:
-        """Return the embeddings of several texts, in their order."""
-        found = sorted(self._post({"input": texts})["data"], key=lambda item: item.get("index", 0))
-        return [[float(entry) for entry in item["embedding"]] for item in found]
+        """Return the embeddings of several non-empty texts, in their order.
+
+        A model would refuse or cut off a long text. So that is sent in pieces, and gets their mean by length.
+        """
+        size = self.max_embedded_chars
+        cut = [[text[start : start + size] for start in range(0, len(text), size)] for text in texts]
+        found = self._post({"input": list(chain.from_iterable(cut))})["data"]
+        vectors = (item["embedding"] for item in sorted(found, key=lambda item: item.get("index", 0)))
+        return [
+            np.average(list(islice(vectors, len(pieces))), axis=0, weights=list(map(len, pieces))).tolist()
+            for pieces in cut
+        ]
 
     def _post(self, body: dict) -> dict:
         data = json.dumps(body | ({"model": self.model} if self.model else {})).encode()

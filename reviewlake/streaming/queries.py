@@ -57,7 +57,10 @@ def recommend_from_sources(
     embedder: Embedder = word_counts,
     adviser: Model = ADVISER,
 ) -> DataFrame:
-    """Run everything from the raw exports on: silver, feature table, index, and advice for each named buyer."""
+    """Run everything from the raw exports on: silver, feature table, index, and advice for each named buyer.
+
+    The default describer adds no text, so the search goes by specifications and reviews alone.
+    """
     return application.recommend_from_exports(
         *_crm_streams(spark, data_dir),
         *read_exports(spark, data_dir, "accounts", "buyer_requests"),

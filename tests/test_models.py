@@ -7,6 +7,7 @@ import os
 import sys
 import unicodedata
 import urllib.error
+from dataclasses import replace
 
 import pytest
 import regex
@@ -170,6 +171,13 @@ def test_an_embedding_endpoint_returns_vectors_in_the_order_of_the_texts():
     assert endpoint_that_replies({"data": [{"embedding": [1, 0.5]}]}, []).embed("text") == [1.0, 0.5]
 
 
+def test_a_long_text_is_embedded_whole_in_pieces():
+    sent = []
+    endpoint = endpoint_that_replies({"data": [{"embedding": [value]} for value in (3, 6, 7)]}, sent)
+    assert replace(endpoint, max_embedded_chars=4).embed_many(["abcdef", "g"]) == [[4.0], [7.0]]
+    assert json.loads(sent[0].data)["input"] == ["abcd", "ef", "g"]
+
+
 @pytest.mark.parametrize(("status", "error"), [(400, PermanentError), (429, OSError), (503, OSError)])
 def test_only_errors_that_may_pass_are_retried(status, error):
     with pytest.raises(error):
