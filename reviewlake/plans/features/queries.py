@@ -1,5 +1,7 @@
 """The feature table's jobs, run on a folder of exports."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from reviewlake.sources.tables import SnapshotTable, TableSpec
 
 EMBEDDED_DESCRIPTIONS = TableSpec("review_descriptions", "Each review's description and its embedding.", key=("id",))
 
+_log = logging.getLogger(__name__)
+
 
 def feature_table_publish(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, describer: Model = standins.DESCRIBER
@@ -37,6 +41,8 @@ def hosted_model_descriptions(spark: SparkSession, data_dir: str, lake: Lake | N
     lake = lake or Lake.scratch(spark)
     describer = hosted.configured_chat_model(spark) or standins.DESCRIBER
     embedder = hosted.configured_embedder(lake) or standins.word_counts
+    if describer is standins.DESCRIBER or embedder is standins.word_counts:
+        _log.warning("spark.reviewlake.chat.url or spark.reviewlake.embedding.url is unset; a stand-in takes over.")
     pairs = silver.pairs_with_current_car(*read_exports(spark, data_dir, "cars", "car_reviews"))
     described = descriptions.describe_reviews(pairs, describer, lake).select("id", "car_name", "automated_description")
     embedded = embedder(materialize(described), "automated_description").select(

@@ -2,15 +2,20 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from reviewlake.cli import Job
 from reviewlake.session import build_session
 from reviewlake.sources.lake import Lake
 from tests.made_up import OddExports, Rows, write_exports
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+
+# The kinds of exports that jobs run on, with their settings. The odd ones take the paths of large tables.
+EXPORT_KINDS = {"sample": {}, "odd": AS_IF_LARGE, "empty": {}}
 
 
 @pytest.fixture(scope="session")
@@ -66,11 +71,30 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_exports(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each kind of exports in turn. The odd ones take the paths of large tables."""
-    if request.param == "sample":
-        return str(request.getfixturevalue("samples") / "sf0.001")
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def sample_dir(samples: Path) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(params=EXPORT_KINDS)
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Each kind of exports in turn."""
+    with settings(spark, EXPORT_KINDS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module", params=EXPORT_KINDS)
+def sql_comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> dict[Job, Future]:
+    """The outcome of comparing each selected job with its SQL in the module's `EXACT`, on each kind of exports.
+
+    One small job leaves most cores idle, so several run at a time.
+    """
+    folder, exact = request.getfixturevalue(f"{request.param}_dir"), request.module.EXACT
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    jobs = [job for job in exact if {request.fixturename: request.param, "job": job} in selected]
+
+    def compare(job: Job) -> None:
+        assert_matches_sql(job(spark, folder), folder, exact[job])
+
+    with settings(spark, EXPORT_KINDS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}

@@ -7,7 +7,7 @@ import pytest
 from reviewlake.models.inference import Model
 from reviewlake.plans.chat import queries, sql
 from tests.made_up import write_exports
-from tests.support import assert_matches_sql, records, run_sql, tuples
+from tests.support import records, run_sql, tuples
 
 EXACT = {
     queries.chat_memory_window: sql.CHAT_MEMORY_WINDOW,
@@ -19,8 +19,8 @@ EXACT = {
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXACT[job])
+def test_job_equals_its_sql(sql_comparisons, job):
+    sql_comparisons[job].result()
 
 
 def test_every_open_chat_is_answered(spark, data_dir):

@@ -34,8 +34,8 @@ EXACT = {
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXACT[job])
+def test_job_equals_its_sql(sql_comparisons, job):
+    sql_comparisons[job].result()
 
 
 def test_published_features_are_the_newest_silver_rows_with_the_reply_appended(spark, data_dir):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reviewlake.plans.reports import queries, sql
-from tests.support import assert_matches_sql, records, run_sql
+from tests.support import records, run_sql
 
 EXACT = {
     queries.competitor_comparison: sql.COMPETITOR_COMPARISON,
@@ -15,8 +15,8 @@ EXACT = {
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXACT[job])
+def test_job_equals_its_sql(sql_comparisons, job):
+    sql_comparisons[job].result()
 
 
 @pytest.fixture(params=["large sample", "odd", "empty"])

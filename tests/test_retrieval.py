@@ -40,8 +40,8 @@ ECHO = Model("echo", str)
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXACT[job])
+def test_job_equals_its_sql(sql_comparisons, job):
+    sql_comparisons[job].result()
 
 
 @pytest.mark.parametrize("job", ADVICE)

@@ -41,7 +41,8 @@ IN_LOAD_ORDER = {
     queries.stream_silver_time_bounded: sql.STREAM_SILVER_TIME_BOUNDED,
     queries.stream_review_dedup: sql.STREAM_REVIEW_DEDUP,
 }
-EXACT = {job: statement for job, (statement, _) in JOBS.items()} | IN_LOAD_ORDER
+EXACT = {job: statement for job, (statement, _) in JOBS.items() if job is not queries.recommend_from_sources}
+EXACT |= IN_LOAD_ORDER
 
 
 def run_with_stops(monkeypatch, run):
@@ -68,8 +69,13 @@ def run_with_stops(monkeypatch, run):
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir).drop("recommendation"), data_dir, EXACT[job])
+def test_job_equals_its_sql(sql_comparisons, job):
+    sql_comparisons[job].result()
+
+
+def test_advice_from_the_sources_rests_on_the_exact_hits(spark, data_dir):
+    answers = queries.recommend_from_sources(spark, data_dir)
+    assert_matches_sql(answers.drop("recommendation"), data_dir, SUGGESTIONS_FROM_SOURCES)
 
 
 @pytest.mark.parametrize("job", JOBS)
