@@ -8,12 +8,12 @@ sample only decides how rows are dealt to tasks; it has no part in any result.
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.gateway import UNKNOWN_SIZE, input_bytes
 from reviewlake.operators.sizes import is_broadcast, is_small, task_count
+from reviewlake.session import literal_rows
 
 # Maps the hash of each key that would overload a task to the number of slices that it needs.
 HotKeys = Mapping[int, int]
@@ -118,8 +118,7 @@ def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFram
 def _with_slices(rows: DataFrame, key: Sequence[str], hot: HotKeys, min_slices: int) -> DataFrame:
     if not hot:
         return rows.withColumn(_SLICES, F.lit(min_slices))
-    plan = pa.table({_KEY_HASH: pa.array(hot.keys(), pa.int64()), _SLICES: pa.array(hot.values(), pa.int32())})
     # `hot_keys` bounds this table at a few rows per task.
-    planned = F.broadcast(rows.sparkSession.createDataFrame(plan))
+    planned = F.broadcast(literal_rows(rows.sparkSession, hot.items(), f"{_KEY_HASH} bigint, {_SLICES} int"))
     tagged = rows.join(planned, F.xxhash64(*key) == F.col(_KEY_HASH), "left").drop(_KEY_HASH)
     return tagged.withColumn(_SLICES, F.greatest(_SLICES, F.lit(min_slices)))
