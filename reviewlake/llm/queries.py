@@ -61,10 +61,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     """Encode each document and decode it again; return its number of tokens and digests of both results."""
     vocabulary = Vocabulary.load(rank_file)
     ids = F.col("token_ids")
+    # The JSON writer spells numbers twice as fast as a cast does.
+    spelled = F.replace(F.btrim(F.to_json(ids), F.lit("[]")), F.lit(","), F.lit(" "))
     return encode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        _sha256(F.array_join(ids.cast("array<string>"), " "), "ids"),
+        _sha256(spelled, "ids"),
         _sha256(decode(ids, vocabulary), "decoded"),
     )
 

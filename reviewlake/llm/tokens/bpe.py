@@ -13,14 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.gateway import UNKNOWN_SIZE, input_bytes
-from reviewlake.llm.batches import map_texts, run_starts, text_slices
+from reviewlake.llm.batches import Words, map_texts, run_starts, text_slices
 from reviewlake.llm.frames import let, literal, pack, text_of, unpack
 from reviewlake.llm.tokens.merges import MAX_FOLD_BYTES, fold_merges, merge_by_heap
+from reviewlake.llm.tokens.splitting import split_words
 from reviewlake.llm.tokens.vocabulary import Vocabulary
 from reviewlake.operators.sizes import spread
 from reviewlake.session import materialize
@@ -31,7 +31,7 @@ COMMON_WORDS = 2**20
 _COMMON_WORD_BYTES = 32
 # Common words are looked for in a sample of about this many bytes of input files.
 _SAMPLED_BYTES = 80 * 2**20
-# Each slice hashes the common words anew, so slices are larger than usual.
+# Much of the work is done once per distinct word of a slice, so slices are larger than usual.
 _SLICE_BYTES = 6 * 2**20
 
 _LAYOUT = "struct<runs: array<array<int>>, rare: array<binary>, order: array<int>>"
@@ -63,8 +63,8 @@ def encode(
 
     def lay_out(texts: pa.Array) -> pa.Array:
         known, ranks = shared.value
-        words = _split(texts, pattern)
-        return _layout(words, _with_long_words(_Known(*known), words.values, ranks))
+        words = split_words(texts, pattern)
+        return _layout(words, _known_ids(words.vocabulary, _Known(*known), ranks))
 
     rows = pack(docs, layout=map_texts(text_col, lay_out, _LAYOUT, _SLICE_BYTES))
     pieces = F.concat("layout.runs", fold_merges(F.col("layout.rare"), vocabulary.ranks))
@@ -94,7 +94,8 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str, count:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in text_slices(batch[0], _SLICE_BYTES):
-                yield pa.record_batch(_split(some, pattern).values.value_counts().flatten(), ["word", "uses"])
+                words = split_words(some, pattern)
+                yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
     uses = sample.mapInArrow(count_words, "word binary, uses long").where(F.length("word") <= _COMMON_WORD_BYTES)
     uses = uses.groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -103,39 +104,31 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str, count:
     return _Known(folded[0].combine_chunks().cast(pa.binary()), folded[1].combine_chunks().cast(pa.list_(pa.int32())))
 
 
-def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
-    find = regex.compile(pattern).findall
-    words = [pa.array(find(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, words)], dtype=np.int32), pa.concat_arrays(words))
+def _known_ids(distinct: pa.Array, common: _Known, ranks: dict[bytes, int]) -> pa.Array:
+    """Return the ids of the common and of the overlong words, and null for those that are left to the fold."""
+    occurs = pc.is_in(common.words, distinct)
+    long = distinct.filter(pc.greater(pc.binary_length(distinct), MAX_FOLD_BYTES))
+    long_ids = pa.array([merge_by_heap(word, ranks) for word in long.to_pylist()], common.ids.type)
+    place = pc.index_in(distinct, pa.concat_arrays([common.words.filter(occurs), long]))
+    return pa.concat_arrays([common.ids.filter(occurs), long_ids]).take(place)
 
 
-def _with_long_words(known: _Known, words: pa.Array, ranks: dict[bytes, int]) -> _Known:
-    long = words.filter(pc.greater(pc.binary_length(words), MAX_FOLD_BYTES)).unique()
-    if not len(long):
-        return known
-    ids = pa.array([merge_by_heap(word, ranks) for word in long.to_pylist()], known.ids.type)
-    return _Known(pa.concat_arrays([known.words, long]), pa.concat_arrays([known.ids, ids]))
-
-
-def _layout(words: pa.ListArray, known: _Known) -> pa.Array:
+def _layout(words: Words, known_ids: pa.Array) -> pa.Array:
     """Describe each text by the ids of its `runs` of known words, its distinct `rare` words, and their `order`.
 
     The order numbers a text's runs first, and its rare words after them.
     """
-    # The known words come first, so they keep their positions as their codes.
-    coded = pa.concat_arrays([known.words, words.values]).dictionary_encode()
-    codes = coded.indices.to_numpy()[len(known.words) :]
-    rows = words.value_parent_indices().to_numpy()
-    is_rare = codes >= len(known.words)
+    codes, rows = words.codes, words.rows
+    is_rare = np.asarray(known_ids.is_null())[codes]
 
     def first_of_each_text(sorted_rows: np.ndarray) -> np.ndarray:
-        return np.searchsorted(sorted_rows, np.arange(len(words) + 1)).astype(np.int32)
+        return np.searchsorted(sorted_rows, np.arange(words.text_count + 1)).astype(np.int32)
 
     pieces = run_starts(rows, np.where(is_rare, np.arange(len(codes)), -1))
     is_run = ~is_rare[pieces]
     run_at, rare_at = pieces[is_run], pieces[~is_run]
 
-    ids = known.ids.take(pa.array(codes, mask=is_rare))
+    ids = known_ids.take(codes)
     runs = pa.ListArray.from_arrays(ids.offsets.take(np.append(run_at, len(codes))), ids.values)
     first_run = first_of_each_text(rows[run_at])
 
@@ -148,7 +141,7 @@ def _layout(words: pa.ListArray, known: _Known) -> pa.Array:
     return pa.StructArray.from_arrays(
         [
             pa.ListArray.from_arrays(first_run, runs),
-            pa.ListArray.from_arrays(first_rare, coded.dictionary.take(rare & 0xFFFFFFFF)),
+            pa.ListArray.from_arrays(first_rare, words.vocabulary.take(rare & 0xFFFFFFFF)),
             pa.ListArray.from_arrays(first_of_each_text(rows[pieces]), order),
         ],
         ["runs", "rare", "order"],

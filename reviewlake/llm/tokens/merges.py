@@ -1,9 +1,9 @@
 """Merging the bytes of one word into tokens: again and again, the leftmost adjacent pair of the lowest rank."""
 
 import heapq
-import zlib
 from collections.abc import Callable, Mapping
 
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,23 +13,30 @@ from reviewlake.llm.frames import let, literal
 MAX_FOLD_BYTES = 256
 
 _NO_RANK = 2**31 - 1
-_TOKENS_PER_SHARD = 3
+_SHARDS = 2**14
+# The seed of Spark's `xxhash64`.
+_HASH_SEED = 42
+# In the fold each byte is the character of that number, and a word ends in one that stands for no byte.
+_ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
+_WORD_END = chr(256)
 
 
 def fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     """Turn an array of non-empty binary words into an array of their token ids, by higher-order functions.
 
-    Spark searches a map from its first entry, so the literal rank map is sharded by checksum into maps of a few.
+    Spark searches a map from its first entry, so the literal rank map is sharded by hash into maps of a few.
     """
-    shards: list[dict[str, int]] = [{} for _ in range(len(ranks) // _TOKENS_PER_SHARD)]
+    shards: list[dict[str, int]] = [{} for _ in range(_SHARDS)]
     for token, rank in ranks.items():
-        shards[zlib.crc32(token) % len(shards)][token.hex().upper()] = rank
+        spelled = token.decode(_ONE_CHARACTER_PER_BYTE)
+        shards[xxhash.xxh64_intdigest(spelled.encode(), _HASH_SEED) % _SHARDS][spelled] = rank
 
     def fold_all(rank_map: Column) -> Column:
         def rank_of(piece: Column) -> Column:
-            return rank_map[(F.crc32(piece) % len(shards)).cast("int")][F.hex(piece)]
+            return rank_map[F.xxhash64(piece).bitwiseAND(_SHARDS - 1)][piece]
 
-        return F.transform(words, lambda word: _fold_word(word, rank_of))
+        ended = F.transform(words, lambda word: F.concat(F.decode(word, _ONE_CHARACTER_PER_BYTE), F.lit(_WORD_END)))
+        return F.transform(ended, lambda word: _fold_word(word, rank_of))
 
     return let(literal(shards, "array<map<string,int>>"), fold_all)
 
@@ -61,13 +68,13 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def _fold_word(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     """The state has one (rank, start, end) per piece: the byte range of that piece and the next, and its rank."""
-    word_end = F.length(word) + 1
+    word_end = F.length(word)
 
     def rank_between(start: Column, end: Column) -> Column:
         return rank_of(F.substring(word, start, end - start))
 
     def pair(start: Column, end: Column) -> Column:
-        rank = F.coalesce(F.when(end <= word_end, rank_between(start, end)), F.lit(_NO_RANK))
+        rank = F.coalesce(rank_between(start, end), F.lit(_NO_RANK))
         return F.struct(rank.alias("rank"), start.alias("start"), end.alias("end"))
 
     def merge(pairs: Column, best: Column) -> Column:
@@ -87,6 +94,7 @@ def _fold_word(word: Column, rank_of: Callable[[Column], Column]) -> Column:
 
         return F.transform(pairs, of_piece)
 
-    positions = F.sequence(F.lit(1), F.length(word))
+    positions = F.sequence(F.lit(1), word_end - 1)
     folded = F.aggregate(positions, F.transform(positions, lambda start: pair(start, start + 2)), step, ids)
-    return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
+    whole = rank_between(F.lit(1), word_end)
+    return F.when(whole.isNull(), folded).otherwise(F.array(whole))

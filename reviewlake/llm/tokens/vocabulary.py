@@ -14,7 +14,10 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's bytes with its rank, which is both its id and its place in the order of merges."""
+    """Each token's bytes with its rank, which is both its id and its place in the order of merges.
+
+    The `pattern` must never join a space to a visible character before it. None of the usual ones does.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import pytest
 import tiktoken
@@ -40,7 +41,8 @@ def test_any_text_and_any_share_of_common_words_give_the_same_ids(spark, file, c
     texts = ODD_TEXTS * 2 + ["".join(chance.choices(alphabet, k=chance.randrange(200))) for _ in range(300)]
     docs = documents(spark, [(None, text) for text in texts])
     encoded = encode(docs, vocabulary, common_words=common_words)
-    assert "Exchange" not in physical_plan(encoded)
+    # The plan also prints the vocabulary, in which this word is a token.
+    assert not re.search(r"^\(\d+\) \w*Exchange", physical_plan(encoded), re.MULTILINE)
 
     rows = records(encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary)))
     assert_untouched(rows)
