@@ -41,7 +41,8 @@ def literal(value: Any, data_type: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, and hold it once in the plan, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing binds its start value without the copy that `transform` would make of the result.
+    return F.aggregate(F.array().cast("array<int>"), value, lambda bound, _: bound, body)
 
 
 def pack(docs: DataFrame, without: Collection[str] = (), **working: Column) -> DataFrame:

@@ -62,7 +62,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     vocabulary = Vocabulary.load(rank_file)
     ids = F.col("token_ids")
     # The JSON writer spells numbers twice as fast as a cast does.
-    spelled = F.replace(F.btrim(F.to_json(ids), F.lit("[]")), F.lit(","), F.lit(" "))
+    spelled = F.expr("replace(replace(replace(to_json(token_ids), '['), ']'), ',', ' ')")
     return encode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),

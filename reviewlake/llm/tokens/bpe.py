@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewlake.gateway import UNKNOWN_SIZE, input_bytes
 from reviewlake.llm.batches import Words, map_texts, run_starts, text_slices
 from reviewlake.llm.frames import let, literal, pack, text_of, unpack
-from reviewlake.llm.tokens.merges import MAX_FOLD_BYTES, fold_merges, merge_by_heap
+from reviewlake.llm.tokens.merges import MAX_FOLD_BYTES, byte_tokens, fold_merges, merge_by_heap
 from reviewlake.llm.tokens.splitting import split_words
 from reviewlake.llm.tokens.vocabulary import Vocabulary
 from reviewlake.operators.sizes import spread
@@ -34,7 +34,7 @@ _SAMPLED_BYTES = 80 * 2**20
 # Much of the work is done once per distinct word of a slice, so slices are larger than usual.
 _SLICE_BYTES = 6 * 2**20
 
-_LAYOUT = "struct<runs: array<array<int>>, rare: array<binary>, order: array<int>>"
+_LAYOUT = "struct<runs: array<array<int>>, rare: array<array<int>>, order: array<int>>"
 
 
 class _Known(NamedTuple):
@@ -64,7 +64,7 @@ def encode(
     def lay_out(texts: pa.Array) -> pa.Array:
         known, ranks = shared.value
         words = split_words(texts, pattern)
-        return _layout(words, _known_ids(words.vocabulary, _Known(*known), ranks))
+        return _layout(words, _known_ids(words.vocabulary, _Known(*known), ranks), ranks)
 
     rows = pack(docs, layout=map_texts(text_col, lay_out, _LAYOUT, _SLICE_BYTES))
     pieces = F.concat("layout.runs", fold_merges(F.col("layout.rare"), vocabulary.ranks))
@@ -80,14 +80,15 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     pieces: list[str | None] = [None] * (max(vocabulary.ranks.values()) + 1)
     for token, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(token).decode()
+    table, unknown = literal(pieces, "array<binary>"), F.raise_error("A token id is not in the vocabulary.")
+    own_pieces = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown))
     # Casts between binary and string keep every byte, and only strings can be joined in linear time.
-    table = literal(pieces, "array<binary>").cast("array<string>")
-    unknown = F.raise_error("A token id is not in the vocabulary.")
-    return F.array_join(F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown)), "").cast("binary")
+    return F.when(ids.isNotNull(), F.concat_ws("", own_pieces.cast("array<string>")).cast("binary"))
 
 
 def _common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str, count: int) -> _Known:
-    size, pattern = input_bytes(docs), vocabulary.pattern
+    """Fold the commonest words. A word that is itself a token needs no merges, so all tokens come first."""
+    size, pattern, ranks = input_bytes(docs), vocabulary.pattern, vocabulary.ranks
     texts = docs.select(F.make_valid_utf8(text_of(text_col)))
     sample = texts.sample(_SAMPLED_BYTES / size, seed=1) if _SAMPLED_BYTES < size < UNKNOWN_SIZE else texts
 
@@ -100,8 +101,11 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str, count:
     uses = sample.mapInArrow(count_words, "word binary, uses long").where(F.length("word") <= _COMMON_WORD_BYTES)
     uses = uses.groupBy("word").agg(F.sum("uses").alias("uses"))
     words = spread(materialize(uses.orderBy(F.desc("uses"), F.length("word")).limit(count).select("word")))
-    folded = words.select("word", fold_merges(F.array("word"), vocabulary.ranks)[0]).toArrow()
-    return _Known(folded[0].combine_chunks().cast(pa.binary()), folded[1].combine_chunks().cast(pa.list_(pa.int32())))
+    as_tokens = F.arrow_udf(lambda some: byte_tokens(some, ranks), "array<int>")
+    folded = words.withColumn("bytes", as_tokens("word")).select("word", fold_merges(F.array("bytes"), ranks)[0])
+    folded = folded.toArrow()
+    tokens = pa.array(list(ranks), pa.binary()), pa.array(([rank] for rank in ranks.values()), pa.list_(pa.int32()))
+    return _Known(*(pa.concat_arrays([own, *more.cast(own.type).chunks]) for own, more in zip(tokens, folded.columns)))
 
 
 def _known_ids(distinct: pa.Array, common: _Known, ranks: dict[bytes, int]) -> pa.Array:
@@ -113,7 +117,7 @@ def _known_ids(distinct: pa.Array, common: _Known, ranks: dict[bytes, int]) -> p
     return pa.concat_arrays([common.ids.filter(occurs), long_ids]).take(place)
 
 
-def _layout(words: Words, known_ids: pa.Array) -> pa.Array:
+def _layout(words: Words, known_ids: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
     """Describe each text by the ids of its `runs` of known words, its distinct `rare` words, and their `order`.
 
     The order numbers a text's runs first, and its rare words after them.
@@ -141,7 +145,7 @@ def _layout(words: Words, known_ids: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(
         [
             pa.ListArray.from_arrays(first_run, runs),
-            pa.ListArray.from_arrays(first_rare, words.vocabulary.take(rare & 0xFFFFFFFF)),
+            pa.ListArray.from_arrays(first_rare, byte_tokens(words.vocabulary.take(rare & 0xFFFFFFFF), ranks)),
             pa.ListArray.from_arrays(first_of_each_text(rows[pieces]), order),
         ],
         ["runs", "rare", "order"],

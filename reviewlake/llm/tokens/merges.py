@@ -3,7 +3,9 @@
 import heapq
 from collections.abc import Callable, Mapping
 
-import xxhash
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,33 +14,40 @@ from reviewlake.llm.frames import let, literal
 # The fold takes time in the square of a word's length. Longer words, such as sequence data, go to `merge_by_heap`.
 MAX_FOLD_BYTES = 256
 
-_NO_RANK = 2**31 - 1
-_SHARDS = 2**14
-# The seed of Spark's `xxhash64`.
-_HASH_SEED = 42
-# In the fold each byte is the character of that number, and a word ends in one that stands for no byte.
-_ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
-_WORD_END = chr(256)
+# The rank map holds each rank less this number, so that in one array all ranks sort before all ids.
+_RANK_SHIFT = 2**30
+# A pair's shard is given by the lowest bits of (left id << _LEFT_SHIFT) XOR right id.
+_LEFT_SHIFT = 7
+
+
+def byte_tokens(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Array:
+    """Turn binary words into arrays with the token of each byte."""
+    tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    offsets = np.append(0, np.cumsum(pc.binary_length(words).to_numpy())).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, tokens[np.frombuffer(b"".join(np.asarray(words)), np.uint8)])
 
 
 def fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """Turn an array of non-empty binary words into an array of their token ids, by higher-order functions.
+    """Turn an array of words, each of 1 to `MAX_FOLD_BYTES` `byte_tokens`, into their ids by higher-order functions.
 
-    Spark searches a map from its first entry, so the literal rank map is sharded by hash into maps of a few.
+    Spark searches a map from its first entry, so the literal rank map is sharded into maps of a few pairs.
+    A shard and a left id imply the right id, so the left one is the key.
     """
-    shards: list[dict[str, int]] = [{} for _ in range(_SHARDS)]
+    mask = 2 ** max(ranks.values()).bit_length() - 1
+    shards: dict[int, dict[int, int]] = {}
     for token, rank in ranks.items():
-        spelled = token.decode(_ONE_CHARACTER_PER_BYTE)
-        shards[xxhash.xxh64_intdigest(spelled.encode(), _HASH_SEED) % _SHARDS][spelled] = rank
+        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
+            if left is not None and right is not None:
+                shards.setdefault((left << _LEFT_SHIFT ^ right) & mask, {})[left] = rank - _RANK_SHIFT
+    rank_map = literal([shards.get(shard) for shard in range(mask + 1)], "array<map<string,int>>")
 
-    def fold_all(rank_map: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return rank_map[F.xxhash64(piece).bitwiseAND(_SHARDS - 1)][piece]
+    def fold_all(bound_map: Column) -> Column:
+        def rank_of(left: Column, right: Column) -> Column:
+            return bound_map[F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
 
-        ended = F.transform(words, lambda word: F.concat(F.decode(word, _ONE_CHARACTER_PER_BYTE), F.lit(_WORD_END)))
-        return F.transform(ended, lambda word: _fold_word(word, rank_of))
+        return F.transform(words, lambda word: _fold_word(word, rank_of))
 
-    return let(literal(shards, "array<map<string,int>>"), fold_all)
+    return let(rank_map.cast("array<map<int,int>>"), fold_all)
 
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -66,35 +75,20 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in piece_end.items()]
 
 
-def _fold_word(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The state has one (rank, start, end) per piece: the byte range of that piece and the next, and its rank."""
-    word_end = F.length(word)
-
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start, end - start))
-
-    def pair(start: Column, end: Column) -> Column:
-        rank = F.coalesce(rank_between(start, end), F.lit(_NO_RANK))
-        return F.struct(rank.alias("rank"), start.alias("start"), end.alias("end"))
-
-    def merge(pairs: Column, best: Column) -> Column:
-        def widened(other: Column) -> Column:
-            is_neighbour = (other.start < best.end) & (other.end > best.start)
-            both = pair(F.least(other.start, best.start), F.greatest(other.end, best.end))
-            return F.when(is_neighbour, both).otherwise(other)
-
-        return F.when(best.rank == _NO_RANK, pairs).otherwise(F.transform(F.array_remove(pairs, best), widened))
+def _fold_word(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """The state is one flat array: each piece's id, preceded by the rank of merging it with the piece before."""
 
-    def step(pairs: Column, _: Column) -> Column:
-        return let(F.array_min(pairs), lambda best: merge(pairs, best))
+    def merge(state: Column, token: Column, before: Column) -> Column:
+        """Replace [rank, left id, rank, right id, rank], which follow the index `before`."""
+        middle = F.array(rank_of(F.get(state, before), token), token, rank_of(token, F.get(state, before + 6)))
+        return F.concat(F.slice(state, 1, before + 1), middle, F.slice(state, before + 7, 2 * MAX_FOLD_BYTES))
 
-    def ids(pairs: Column) -> Column:
-        def of_piece(own: Column, at: Column) -> Column:
-            return rank_between(own.start, F.coalesce(F.get(pairs, at + 1).start, word_end))
+    def step(state: Column, _: Column) -> Column:
+        def make(token: Column) -> Column:
+            before = F.array_position(state, token - _RANK_SHIFT).cast("int") - 4
+            return F.when(token >= _RANK_SHIFT, state).otherwise(let(before, lambda at: merge(state, token, at)))
 
-        return F.transform(pairs, of_piece)
+        return let(F.array_min(state) + _RANK_SHIFT, make)
 
-    positions = F.sequence(F.lit(1), word_end - 1)
-    folded = F.aggregate(positions, F.transform(positions, lambda start: pair(start, start + 2)), step, ids)
-    whole = rank_between(F.lit(1), word_end)
-    return F.when(whole.isNull(), folded).otherwise(F.array(whole))
+    start = F.flatten(F.transform(word, lambda token, at: F.array(rank_of(F.get(word, at - 1), token), token)))
+    return F.aggregate(word, start, step, F.array_compact)
