@@ -19,6 +19,9 @@ from reviewlake.llm.tokens.vocabulary import Vocabulary
 from reviewlake.operators.sizes import spread
 from reviewlake.session import materialize
 
+# Fewer than the encoder's default, because all five stages share the submitting process's memory. No id depends on it.
+COMMON_WORDS = 2**18
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the table `labels`, rejects."""
@@ -49,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load()
     ids, text = F.col("token_ids"), F.coalesce("text", F.lit("")).cast("binary")
     checks = {"n_tokens": F.size(ids).cast("long"), "decodes_to_text": decode(ids, vocabulary) == text}
-    return encode(docs, vocabulary).withColumns(checks).drop("text")
+    return encode(docs, vocabulary, common_words=COMMON_WORDS).withColumns(checks).drop("text")
 
 
 STAGES = [
