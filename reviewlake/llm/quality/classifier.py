@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.batches import map_texts
 from reviewlake.llm.frames import bounded_sample, column, lot, pack, row_key, unpack
-from reviewlake.llm.quality.ngrams import FEATURE_COUNT, ngram_indicators
+from reviewlake.llm.quality.ngrams import FEATURE_COUNT, indicator_values, ngram_indicators
 from reviewlake.llm.quality.svm import Example, fit_log_odds, sigmoid
 from reviewlake.session import materialize
 
@@ -79,24 +79,18 @@ def drop_low_quality(
 
 
 def _examples(sample: DataFrame, max_examples: int, max_indicators: int) -> list[Example]:
-    vector = map_texts("text", _vectors, "struct<features: array<int>, values: array<float>>")
-    vectors = materialize(sample.select(lot(row_key("id", "text")).alias("lot"), "label", vector.alias("vector")))
-    sizes = vectors.select("lot", F.size("vector.features").alias("size")).distinct().orderBy("lot").limit(max_examples)
+    features = map_texts("text", _feature_lists, "array<int>").alias("features")
+    vectors = materialize(sample.select(lot(row_key("id", "text")).alias("lot"), features, "label"))
+    sizes = vectors.select("lot", F.size("features").alias("size")).distinct().orderBy("lot").limit(max_examples)
     so_far = F.sum("size").over(Window.orderBy("lot"))
     fitting = sizes.withColumn("fits", so_far <= max_indicators).where("fits")
-    taken = vectors.join(F.broadcast(fitting), "lot", "semi").dropDuplicates(["lot"])
-    table = taken.select("lot", "vector.*", "label").toArrow()
-    rows = sorted(zip(*table.columns, strict=True), key=lambda row: row[0].as_py())
-    return [
-        Example(features.values.to_numpy(), values.values.to_numpy(), label.as_py() > 0)
-        for _, features, values, label in rows
-    ]
+    table = vectors.join(F.broadcast(fitting), "lot", "semi").dropDuplicates(["lot"]).toArrow()
+    rows = sorted(zip(*(values.to_numpy() for values in table.columns), strict=True), key=lambda row: row[0])
+    return [Example(own, indicator_values(own), bool(label > 0)) for _, own, label in rows]
 
 
-def _vectors(texts: pa.Array) -> pa.Array:
-    rows, features, values = ngram_indicators(texts)
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    rows, features, _ = ngram_indicators(texts)
     by_row = np.argsort(rows, kind="stable")
     offsets = np.searchsorted(rows[by_row], np.arange(len(texts) + 1)).astype(np.int32)
-    flat = features[by_row].astype(np.int32), values[by_row].astype(np.float32)
-    lists = [pa.ListArray.from_arrays(offsets, items) for items in flat]
-    return pa.StructArray.from_arrays(lists, ["features", "values"])
+    return pa.ListArray.from_arrays(offsets, features[by_row].astype(np.int32))

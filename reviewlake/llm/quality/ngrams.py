@@ -45,8 +45,15 @@ def ngram_indicators(texts: pa.Array) -> Indicators:
     parts = []
     for number, (tokens, longest) in enumerate(zip(readings, _LONGEST_NGRAMS, strict=True)):
         rows, features = _distinct_ngrams(words, tokens, longest)
-        parts.append((rows, features + (number << _READING_BITS), 1 / np.sqrt(np.bincount(rows)[rows])))
-    return Indicators(*map(np.concatenate, zip(*parts, strict=True)))
+        parts.append((rows, features + (number << _READING_BITS)))
+    rows, features = map(np.concatenate, zip(*parts, strict=True))
+    return Indicators(rows, features, indicator_values(features, rows))
+
+
+def indicator_values(features: np.ndarray, rows: np.ndarray | int = 0) -> np.ndarray:
+    """Return the values that give each reading of each text the length one."""
+    reading = rows * len(_LONGEST_NGRAMS) + (features >> _READING_BITS)
+    return 1 / np.sqrt(np.bincount(reading).astype(np.float32))[reading]
 
 
 def _distinct_ngrams(words: Words, tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:

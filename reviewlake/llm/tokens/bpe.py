@@ -22,7 +22,6 @@ from reviewlake.llm.frames import let, literal, pack, text_of, unpack
 from reviewlake.llm.tokens.merges import MAX_FOLD_BYTES, byte_tokens, fold_merges, merge_by_heap
 from reviewlake.llm.tokens.splitting import split_words
 from reviewlake.llm.tokens.vocabulary import Vocabulary
-from reviewlake.operators.sizes import spread
 from reviewlake.session import materialize
 
 COMMON_WORDS = 2**20
@@ -100,7 +99,9 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str, count:
 
     uses = sample.mapInArrow(count_words, "word binary, uses long").where(F.length("word") <= _COMMON_WORD_BYTES)
     uses = uses.groupBy("word").agg(F.sum("uses").alias("uses"))
-    words = spread(materialize(uses.orderBy(F.desc("uses"), F.length("word")).limit(count).select("word")))
+    words = uses.orderBy(F.desc("uses"), F.length("word")).limit(count).select("word")
+    # The fold gets a plan without a shuffle: after each shuffle, Spark would print the whole rank map again.
+    words = materialize(words.repartition(docs.sparkSession.sparkContext.defaultParallelism))
     as_tokens = F.arrow_udf(lambda some: byte_tokens(some, ranks), "array<int>")
     folded = words.withColumn("bytes", as_tokens("word")).select("word", fold_merges(F.array("bytes"), ranks)[0])
     folded = folded.toArrow()

@@ -15,7 +15,7 @@ from reviewlake.llm.frames import let, literal
 MAX_FOLD_BYTES = 256
 
 # The rank map holds each rank less this number, so that in one array all ranks sort before all ids.
-_RANK_SHIFT = 2**30
+_RANK_SHIFT = 10**6
 # A pair's shard is given by the lowest bits of (left id << _LEFT_SHIFT) XOR right id.
 _LEFT_SHIFT = 7
 
@@ -33,11 +33,14 @@ def fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     Spark searches a map from its first entry, so the literal rank map is sharded into maps of a few pairs.
     A shard and a left id imply the right id, so the left one is the key.
     """
+    if max(ranks.values()) >= _RANK_SHIFT:
+        raise ValueError(f"Ranks must stay below {_RANK_SHIFT}.")
     mask = 2 ** max(ranks.values()).bit_length() - 1
     shards: dict[int, dict[int, int]] = {}
     for token, rank in ranks.items():
-        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
-            if left is not None and right is not None:
+        # Wherever a token forms, its bytes have merged as they would alone. So only one pair ever makes it.
+        match _merge_inside(token, ranks):
+            case [left, right]:
                 shards.setdefault((left << _LEFT_SHIFT ^ right) & mask, {})[left] = rank - _RANK_SHIFT
     rank_map = literal([shards.get(shard) for shard in range(mask + 1)], "array<map<string,int>>")
 
@@ -51,15 +54,18 @@ def fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Return the same ids as the fold does for one word, in n log n steps."""
-    if word in ranks:
-        return [ranks[word]]
+    """Return the ids of one word, in n log n steps."""
+    return [ranks[word]] if word in ranks else _merge_inside(word, ranks)
+
+
+def _merge_inside(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Make all merges but one that would leave the word a single token."""
     piece_end = {start: start + 1 for start in range(len(word))}
     piece_start = {end: start for start, end in piece_end.items()}
     pairs: list[tuple[int, int, int]] = []
 
     def offer(start: int | None, end: int | None) -> None:
-        if start is not None and end is not None and word[start:end] in ranks:
+        if start is not None and end is not None and end - start < len(word) and word[start:end] in ranks:
             heapq.heappush(pairs, (ranks[word[start:end]], start, end))
 
     for start in range(len(word) - 1):
