@@ -12,5 +12,7 @@ def keep_once(docs: DataFrame, survivors: DataFrame, id_col: str, text_col: str)
 
     Repeats are thinned out before the shuffle, which the join then reuses.
     """
-    once = top_per_key(pack(docs, key=row_key(id_col, text_col)), ["key"], [F.col("key.text_hash")], 1)
+    # A stored key has nullable fields, and a cast in the join would cost a second shuffle.
+    key = row_key(id_col, text_col).cast(survivors.schema["key"].dataType)
+    once = top_per_key(pack(docs, key=key), ["key"], [F.col("key.text_hash")], 1)
     return unpack(once.join(survivors, "key", "semi"))

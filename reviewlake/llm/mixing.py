@@ -93,7 +93,9 @@ def mix_sources(
     key = F.struct(row_key(id_col, text_col).alias("document"), column(source_col).alias("source"))
     sized = docs.select(key.alias("key"), column(source_col).alias("source"), word_count(text_col).alias("size"))
     plan = plan_mix(sized, weights, "key", budget_share=budget_share, max_epochs=max_epochs, seed=seed)
-    copies = top_per_key(pack(docs, key=key), ["key"], ["key.source"], 1).join(plan.select("key", "mix_offsets"), "key")
+    # With the stored key's exact type, the join reuses the shuffle that removes repeats.
+    once = top_per_key(pack(docs, key=key.cast(plan.schema["key"].dataType)), ["key"], ["key.source"], 1)
+    copies = once.join(plan.select("key", "mix_offsets"), "key")
     return unpack(copies.select(ROW, F.explode("mix_offsets").alias("offset")), mix_offset=F.col("offset"))
 
 
