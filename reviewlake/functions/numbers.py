@@ -23,8 +23,3 @@ def average_score(rating: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Return the exact seconds between two zoneless timestamps, whatever the session's time zone."""
     return (end - start).cast("decimal(20,6)")
-
-
-def utc_instant(moment: Column) -> Column:
-    """Read a zoneless timestamp as UTC. Watermarks need an instant, and a cast would use the session's zone."""
-    return F.timestamp_seconds(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment))

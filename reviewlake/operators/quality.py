@@ -33,14 +33,8 @@ def broken(constraints: Sequence[Constraint]) -> Column:
     return names_where({constraint.name: constraint.fails() for constraint in constraints})
 
 
-def enforce(rows: DataFrame, constraints: Sequence[Constraint], metrics: str | None = None) -> DataFrame:
-    """Drop the rows that break a constraint.
-
-    With a `metrics` name, a stream reports the failures per constraint in each batch's progress.
-    """
-    if metrics:
-        failures = (F.count_if(constraint.fails()).alias(constraint.name) for constraint in constraints)
-        rows = rows.observe(metrics, F.count("*").alias("checked_rows"), *failures)
+def enforce(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+    """Drop the rows that break a constraint."""
     return rows.where(passes(constraints))
 
 

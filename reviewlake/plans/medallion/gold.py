@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.numbers import average_score, mean_score
-from reviewlake.operators.ordered import BLOCK, in_blocks, over_earlier_rows
-from reviewlake.operators.skew import HotKeys, balanced_join, is_hot, oversized_keys
+from reviewlake.operators.ordered import BLOCK, over_earlier_rows
+from reviewlake.operators.skew import balanced_join
 from reviewlake.session import materialize
 from reviewlake.sources.tables import TableSpec
 
@@ -23,6 +23,10 @@ REVIEW_SEPARATOR = ", "
 # Spark cannot hold a row of more than 2 GiB.
 MAX_TEXT_BYTES = 2 * 10**9
 
+# A car with more bytes of reviews than this setting says is merged by several tasks, and its size is checked.
+BLOCK_BYTES = "spark.reviewlake.gold.blockBytes"
+_DEFAULT_BLOCK_BYTES = str(32 * 2**20)
+
 _CAR = ["car_name"]
 
 
@@ -35,23 +39,23 @@ def car_summaries(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
 
     A car's text has to fit into one value. `review_pages` holds the same text without that limit.
     """
-    hot = oversized_keys(rows, _CAR)
-    ordinary = (
-        rows.where(~is_hot(_CAR, hot))
-        .groupBy(_CAR)
-        .agg(average_score("car_rating").alias("average_review_score"), _joined_texts().alias("concat_reviews"))
-    )
-    if names is not None:
+    block_bytes = min(int(rows.sparkSession.conf.get(BLOCK_BYTES, _DEFAULT_BLOCK_BYTES)), MAX_TEXT_BYTES)
+
+    def wanted(cars: DataFrame) -> DataFrame:
         # Here the join needs no shuffle of its own. If the names can be broadcast, Spark moves it to the scan.
-        ordinary = ordinary.join(names, _CAR, "semi")
-    if not hot:
-        return ordinary
+        return cars if names is None else cars.join(names, _CAR, "semi")
 
-    crowded = rows.where(is_hot(_CAR, hot))
-    if names is not None:
-        # There is less than one oversized name per task.
-        crowded = crowded.join(F.broadcast(names.where(is_hot(_CAR, hot))), _CAR, "semi")
-    return ordinary.unionByName(_summaries_in_blocks(crowded, hot))
+    def in_one_step(own: DataFrame) -> DataFrame:
+        figures = average_score("car_rating").alias("average_review_score"), _joined_texts().alias("concat_reviews")
+        return wanted(own.groupBy(_CAR).agg(*figures))
+
+    rows = rows.select(*_CAR, "car_rating", "car_review")
+    large = materialize(wanted(rows.groupBy(_CAR).agg(_text_bytes())).where(F.col("size") > block_bytes))
+    large_bytes = large.agg(F.sum("size")).first()[0]
+    if not large_bytes:
+        return in_one_step(rows)
+    ordinary, crowded = (balanced_join(rows, large, _CAR, how) for how in ("anti", "semi"))
+    return in_one_step(ordinary).unionByName(_summaries_in_blocks(crowded, large_bytes // block_bytes + 1))
 
 
 def review_pages(rows: DataFrame, names: DataFrame | None = None, *, page_chars: int) -> DataFrame:
@@ -71,18 +75,19 @@ def review_pages(rows: DataFrame, names: DataFrame | None = None, *, page_chars:
     return placed.groupBy(*_CAR, page, "average_review_score").agg(_joined_texts().alias("concat_reviews"))
 
 
-def _summaries_in_blocks(rows: DataFrame, hot: HotKeys) -> DataFrame:
+def _summaries_in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     """Have many tasks merge, measure, sort and join each car's texts. The last step only puts blocks end to end."""
     totals = F.sum("car_rating").alias("sum"), F.count("car_rating").alias("votes")
     texts = materialize(rows.groupBy(*_CAR, "car_review").agg(*totals))
 
-    sizes = texts.groupBy(_CAR).agg(F.sum(F.octet_length("car_review") + len(REVIEW_SEPARATOR)).alias("size"))
+    sizes = texts.groupBy(_CAR).agg(_text_bytes())
     if car := sizes.where(F.col("size") > MAX_TEXT_BYTES).first():
         raise TextTooLong(f"The reviews of {car.car_name!r} take {car.size} bytes; store the gold view in pages.")
 
     block_text = F.when(F.count("car_review") > 0, _joined_texts())
     return (
-        in_blocks(texts, _CAR, ["car_review"], hot)
+        texts.repartitionByRange(blocks, *_CAR, "car_review")
+        .withColumn(BLOCK, F.spark_partition_id())
         .groupBy(*_CAR, BLOCK)
         .agg(F.sum("sum").alias("sum"), F.sum("votes").alias("votes"), block_text.alias("text"))
         .groupBy(_CAR)
@@ -93,5 +98,9 @@ def _summaries_in_blocks(rows: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
+def _text_bytes() -> Column:
+    return F.sum(F.octet_length("car_review") + len(REVIEW_SEPARATOR)).alias("size")
+
+
 def _joined_texts() -> Column:
     return F.array_join(F.sort_array(F.collect_set("car_review")), REVIEW_SEPARATOR)

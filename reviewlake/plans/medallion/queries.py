@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake.plans import crm
 from reviewlake.plans.medallion import audits, gold, silver
 from reviewlake.sources.exports import read_export, read_exports
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import SnapshotTable
 
 PAGE_CHARS = 8000
 
@@ -30,7 +30,7 @@ def gold_car_reviews(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Rebuild the table `agg_cars`: mean rating and merged reviews per car, over the rows that reach silver."""
     cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
     summaries = gold.car_summaries(crm.passing_reviews(reviews), crm.listed_names(cars))
-    return SnapshotTable(lake or Lake.scratch(spark), gold.GOLD).replace(summaries)
+    return KeyedTable(lake or Lake.scratch(spark), gold.GOLD).publish(summaries)
 
 
 def gold_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,10 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """Make an empty lake in the cluster's shared folder, for a run that nobody will resume."""
-        return cls(spark, f"reviewlake_{uuid.uuid4().hex[:12]}", scratch_folder(spark))
+        """Make an empty lake in the cluster's shared folder, which is removed when the application ends."""
+        lake = cls(spark, f"reviewlake_{uuid.uuid4().hex[:12]}", scratch_folder(spark))
+        lake.files.remove_at_exit(lake.folder)
+        return lake
 
     def use(self) -> None:
         """Let SQL name this lake's tables without a prefix."""

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from reviewlake.operators.changes import VERSION
@@ -74,30 +73,6 @@ class Table:
         self.lake.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {self.spec.metadata_sql()} AS {query}")
 
 
-class StreamTable(Table):
-    """The output of a stateful streaming query; Spark's file sink makes it exactly-once.
-
-    `progress` holds Spark's report on each micro-batch of the last run, with row counts and state sizes.
-    """
-
-    progress: Sequence[StreamingQueryProgress] = ()
-
-    def append(self, stream: DataFrame) -> None:
-        """Append the rows of `stream` that earlier runs have not seen; rows lost to a watermark end in an error."""
-        self.create(stream.schema, self.folder)
-        writer = stream.writeStream.queryName(self.name).trigger(availableNow=True)
-        query = writer.start(self.folder, "parquet", checkpointLocation=self.lake.checkpoint(self.spec.name))
-        query.awaitTermination()
-        self.progress = query.recentProgress
-        if lost := sum(state.numRowsDroppedByWatermark for batch in self.progress for state in batch.stateOperators):
-            raise RuntimeError(f"{self.name} is missing {lost} rows that arrived behind the watermark.")
-
-    def read(self) -> DataFrame:
-        """Read all rows."""
-        self.lake.spark.catalog.refreshTable(self.name)
-        return self.lake.spark.table(self.name)
-
-
 class Part(NamedTuple):
     """One published folder of a table."""
 

@@ -1,95 +1,79 @@
 """The gold figures per car name, updated only for the names that a delivery touches.
 
-A name's silver rows are its catalogue rows times its passing review rows, so two counters replace
-the join. A name that lacks either is kept with no silver rows until the other side arrives.
+A name's silver rows are its catalogue rows times its passing review rows, so two counters replace the
+join. New bronze rows are first summed up in a narrow ledger. Each table records how far it has read the
+one before it, so a quarter may arrive in any number of runs, and late rows redo the quarters after theirs.
 """
 
-from datetime import date
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.numbers import RATING_SUM, mean_score
-from reviewlake.operators.changes import VERSION
+from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm
-from reviewlake.session import materialize
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, TableSpec
-from reviewlake.streaming.deliveries import stored_matches
-
-GOLD_TOTALS = TableSpec("agg_cars_totals", "Each car's silver rows, score and distinct texts.", "gold", ("car_name",))
-_SEEN_TEXTS = TableSpec("agg_cars_texts", "The delivery that first brought each text of each car.", internal=True)
-
-_DELIVERY = "delivery"
-_COUNTERS = {"car_rows": "long", "review_rows": "long", "rating_sum": RATING_SUM, "distinct_reviews": "long"}
+from reviewlake.sources.tables import Backlog, DeliveryTable, TableSpec
+from reviewlake.streaming.medallion import ingest_crm
 
+_QUARTER = "quarter_start"
 
-def refresh_gold_totals(cars: DataFrame, reviews: DataFrame, delivery: Column, lake: Lake) -> KeyedTable:
-    """Upsert the touched cars into `agg_cars_totals` once per delivery, as the version of that delivery's number.
-
-    `delivery` gives each row of both exports a positive number. A delivery must be complete, because
-    numbers that have been applied are skipped. All pending ones are worked out in one pass over the rows.
-    """
-    table = KeyedTable(lake, GOLD_TOTALS)
-    applied = table.version()
-    cars, reviews = (rows.withColumn(_DELIVERY, delivery).where(F.col(_DELIVERY) > applied) for rows in (cars, reviews))
-    named_reviews = crm.passing_reviews(reviews).where("car_name IS NOT NULL")
+GOLD_TOTALS = TableSpec("agg_cars_totals", "Each car's silver rows, score and distinct texts.", "gold", ("car_name",))
+GOLD_LOG = TableSpec("agg_cars_log", "A car's figures after each quarter with pairs.", "gold", (_QUARTER, "car_name"))
+_LEDGER = TableSpec("agg_cars_ledger", "Rows and ratings by car, quarter and text hash.", internal=True)
 
-    increments = _increments(crm.car_versions(cars), named_reviews, applied, lake)
-    states = materialize(_states(increments, table).sortWithinPartitions(_DELIVERY))
-    numbers = sorted(number for (number,) in states.select(_DELIVERY).distinct().collect())
-    # Exports without rows still make one empty version, so that the table exists.
-    for number in numbers if numbers or table.exists() else [0]:
-        table.upsert(states.where(F.col(_DELIVERY) == number).drop(_DELIVERY), number)
-    table.register()
-    return table
+_COUNTERS = {"car_rows": "long", "review_rows": "long", "rating_sum": RATING_SUM}
+_FIGURES = ["silver_rows", "average_review_score", "distinct_reviews"]
 
 
-def refresh_by_quarter(cars: DataFrame, reviews: DataFrame, lake: Lake) -> DataFrame:
+def refresh_by_quarter(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> DataFrame:
     """Take each calendar quarter of loading as a delivery; return a car's figures after each that gave it pairs."""
-    if (applied := KeyedTable(lake, GOLD_TOTALS).version()) > 0:
-        # In this form the condition reaches the scan, which then skips the files of earlier quarters.
-        year, quarter = divmod(applied + 1, 4)
-        is_new = F.col("loaded_at") >= F.lit(date(year, 3 * quarter + 1, 1))
-        cars, reviews = cars.where(is_new), reviews.where(is_new)
-    table = refresh_gold_totals(cars, reviews, F.expr("4 * year(loaded_at) + quarter(loaded_at) - 1"), lake)
-    first_day = f"make_date({VERSION} div 4, {VERSION} % 4 * 3 + 1, 1) AS quarter_start"
-    changed = table.writes_after(-1).where("silver_rows > 0")
-    return changed.selectExpr(first_day, "car_name", "silver_rows", "average_review_score", "distinct_reviews")
-
-
-def _increments(cars: DataFrame, reviews: DataFrame, applied: int, lake: Lake) -> DataFrame:
-    """Return what each delivery adds to each name's counters."""
-    place = ["car_name", _DELIVERY]
-    parts = [
-        cars.selectExpr(*place, "1 AS car_rows"),
-        reviews.selectExpr(*place, "1 AS review_rows", "car_rating AS rating_sum"),
-        _new_texts(reviews, applied, lake).selectExpr(*place, "1 AS distinct_reviews"),
-    ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return rows.groupBy(place).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in _COUNTERS.items()))
-
-
-def _new_texts(reviews: DataFrame, applied: int, lake: Lake) -> DataFrame:
-    """Store and return the hashes of the texts that no applied delivery has brought for their car."""
-    seen = DeliveryTable(lake, _SEEN_TEXTS)
-    text_hash = F.unhex(F.sha2("car_review", 256)).alias("text_hash")
-    first = reviews.groupBy("car_name", text_hash).agg(F.min(_DELIVERY).alias(_DELIVERY))
-    # A stopped run may have stored texts of deliveries that it never applied.
-    counted = seen.before(seen.version() + 1, like=first).where(F.col(_DELIVERY) <= applied)
-    return seen.append(first.join(counted, ["car_name", "text_hash"], "anti"))
-
-
-def _states(increments: DataFrame, table: KeyedTable) -> DataFrame:
-    """Return each name's row after each delivery that touches it. A name has one row per delivery at most."""
-    stored = stored_matches(table, increments.drop(_DELIVERY), table.version() + 1)
-    so_far = Window.partitionBy("car_name").orderBy(F.asc_nulls_first(_DELIVERY))
-    totals = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(kind) for name, kind in _COUNTERS.items()}
+    ledger, log, totals = DeliveryTable(lake, _LEDGER), KeyedTable(lake, GOLD_LOG), KeyedTable(lake, GOLD_TOTALS)
+    cars, reviews = map(ledger.backlog, ingest_crm(car_stream, review_stream, lake))
+    if cars or reviews:
+        ledger.append(_ledger_entries(cars.new_rows(), reviews.new_rows()), covers=[cars, reviews])
+    if entries := log.backlog(ledger):
+        log.upsert(_changed_history(entries).sortWithinPartitions(_QUARTER), covers=[entries])
+    if changes := totals.backlog(log):
+        _apply_in_order(changes, totals)
+    log.register()
+    totals.register()
+    return log.read()
+
+
+def _ledger_entries(cars: DataFrame, reviews: DataFrame) -> DataFrame:
+    place = ["car_name", f"trunc(CAST(loaded_at AS date), 'quarter') AS {_QUARTER}"]
+    of_reviews = ["unhex(sha2(car_review, 256)) AS text_hash", "1 AS review_rows", "car_rating AS rating_sum"]
+    rows = crm.passing_reviews(reviews).where("car_name IS NOT NULL").selectExpr(*place, *of_reviews)
+    cars = crm.car_versions(cars).withColumnRenamed("car_loaded_at", "loaded_at")
+    rows = rows.unionByName(cars.selectExpr(*place, "1 AS car_rows"), allowMissingColumns=True)
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in _COUNTERS.items())
+    return rows.groupBy("car_name", _QUARTER, "text_hash").agg(*sums)
+
+
+def _changed_history(entries: Backlog) -> DataFrame:
+    """Return each touched name's figures, from the first quarter that has new entries on."""
+    touched = entries.new_rows().groupBy("car_name").agg(F.min(_QUARTER).alias("since"))
+    own = balanced_join(entries.all_rows(), touched, "car_name")
+    firsts = own.dropna(subset="text_hash").groupBy("car_name", "since", "text_hash")
+    firsts = firsts.agg(F.min(_QUARTER).alias(_QUARTER)).withColumn("distinct_reviews", F.lit(1))
+
+    counters = _COUNTERS | {"distinct_reviews": "long"}
+    quarters = own.unionByName(firsts, allowMissingColumns=True).groupBy("car_name", "since", _QUARTER)
+    so_far = Window.partitionBy("car_name").orderBy(_QUARTER)
+    totals = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(kind) for name, kind in counters.items()}
     figures = {
         "silver_rows": F.col("car_rows") * F.col("review_rows"),
         "average_review_score": mean_score(F.col("rating_sum"), F.col("review_rows")),
     }
-    history = increments.unionByName(stored, allowMissingColumns=True)
-    return history.withColumns(totals).dropna(subset=_DELIVERY).withColumns(figures)
+    history = quarters.agg(*(F.sum(name).alias(name) for name in counters)).withColumns(totals).withColumns(figures)
+    return history.where(f"silver_rows > 0 AND {_QUARTER} >= since").select(*GOLD_LOG.key, *_FIGURES)
+
+
+def _apply_in_order(changes: Backlog, totals: KeyedTable) -> None:
+    """Upsert quarter by quarter. Only the last write moves the position, so a stopped run starts these over."""
+    rows = changes.new_rows()
+    quarters = sorted(quarter for (quarter,) in rows.select(_QUARTER).distinct().collect()) or [None]
+    for quarter in quarters:
+        touched = rows.where(F.col(_QUARTER) == F.lit(quarter)).select("car_name", *_FIGURES)
+        totals.upsert(touched, covers=[changes] if quarter == quarters[-1] else [])

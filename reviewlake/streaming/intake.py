@@ -9,13 +9,15 @@ from reviewlake.plans import crm
 from reviewlake.session import cached
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, TableSpec
+from reviewlake.sources.tables import DeliveryTable, Table, TableSpec
 from reviewlake.streaming.deliveries import catch_up, new_totals
 
 PASSED_REVIEWS = TableSpec("car_review_passed", "Review rows of listed cars that meet the constraints.", "silver")
 QUALITY_METRICS = TableSpec("car_review_quality", "Constraint failures per day of loading.", key=("load_date",))
-ENRICHED_REVIEWS = TableSpec("car_review_enriched", "Reviews with their car, if it was known on arrival.", "silver")
-PARKED_REVIEWS = TableSpec("car_review_parked", "Reviews whose car was not known when they arrived.", "silver")
+ENRICHED_REVIEWS = TableSpec("car_review_enriched", "Reviews whose car was known on arrival, with that car.", "silver")
+UNMATCHED_REVIEWS = TableSpec("car_review_unmatched", "Reviews whose car was not known when they arrived.", "silver")
+PARKED_REVIEWS = TableSpec("car_review_parked", "Reviews that still wait for their car.", "silver")
+_ROUTED_REVIEWS = TableSpec("car_review_routed", "Each delivery with the cars that it found.", internal=True)
 RETRIED_REVIEWS = TableSpec("car_review_retried", "Parked reviews whose car has turned up since.", "silver")
 
 _CAR_COLUMNS = ["car_id", "car_msrp"]
@@ -54,25 +56,29 @@ class SnapshotEnrichment:
     """
 
     def __init__(self, lake: Lake):
+        self._routed = DeliveryTable(lake, _ROUTED_REVIEWS)
         self.enriched = DeliveryTable(lake, ENRICHED_REVIEWS)
-        self.parked = DeliveryTable(lake, PARKED_REVIEWS)
+        self.parked = DeliveryTable(lake, UNMATCHED_REVIEWS)
         self.retried = DeliveryTable(lake, RETRIED_REVIEWS)
 
     def refresh(self, review_stream: DataFrame, cars: DataFrame) -> None:
         """Join or park the new review rows that have a text and a rating."""
 
         def route(rows: DataFrame, number: int) -> None:
-            stored = self.enriched.append(balanced_join(rows, _snapshot(cars), "car_name", "left"), number)
+            stored = self._routed.append(balanced_join(rows, _snapshot(cars), "car_name", "left"), number)
             # Going by the stored rows keeps the two tables in step, even if a replay has another snapshot.
+            self.enriched.append(stored.where("car_id IS NOT NULL"), number)
             unmatched = stored.where("car_id IS NULL").drop(*_CAR_COLUMNS)
             self.parked.append(unmatched.withColumn("parked_in", F.lit(number).cast("long")), number)
 
         columns = ["id", "systemmodstamp", "car_name", "car_rating", "car_review"]
         catch_up(crm.passing_reviews(review_stream).select(columns), route, self.parked, self.enriched, self.retried)
+        self._list_waiting()
 
     def retry(self, cars: DataFrame) -> None:
         """Match the waiting reviews against a newer snapshot."""
         self.retried.append(balanced_join(self.waiting(), _snapshot(cars), "car_name", origin=self.parked.read()))
+        self._list_waiting()
 
     def waiting(self) -> DataFrame:
         """Return the parked reviews that no retry has matched."""
@@ -83,12 +89,17 @@ class SnapshotEnrichment:
 
     def outcomes(self) -> DataFrame:
         """Return every review row once, with its `outcome`: `joined`, `retried` or `parked`."""
-        rows = self.enriched.read().where("car_id IS NOT NULL").withColumn("outcome", F.lit("joined"))
+        rows = self.enriched.read().withColumn("outcome", F.lit("joined"))
         rows = rows.unionByName(self.waiting().withColumn("outcome", F.lit("parked")), allowMissingColumns=True)
         if self.retried.exists():
             rows = rows.unionByName(self.retried.read().withColumn("outcome", F.lit("retried")))
         return rows.select("id", "systemmodstamp", "car_name", "car_rating", "outcome", *_CAR_COLUMNS)
 
+    def _list_waiting(self) -> None:
+        moved = f" ANTI JOIN {self.retried.name} USING (car_name, parked_in)" if self.retried.exists() else ""
+        columns = ", ".join(self.parked.read().columns)
+        Table(self.parked.lake, PARKED_REVIEWS).create_view(f"SELECT {columns} FROM {self.parked.name}{moved}")
+
 
 def _snapshot(cars: DataFrame) -> DataFrame:
     return crm.current_cars(cars).select("car_name", *_CAR_COLUMNS)

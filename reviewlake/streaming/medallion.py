@@ -5,13 +5,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.changes import writes_between
 from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.medallion.gold import GOLD, GOLD_PAGES, car_summaries, review_pages
 from reviewlake.plans.medallion.silver import silver_pairs
 from reviewlake.session import concurrently
+from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.sources.tables import DeliveryTable, SnapshotTable, TableSpec, VersionedTable
+from reviewlake.sources.tables import DeliveryTable, TableSpec, VersionedTable
 from reviewlake.streaming.deliveries import catch_up
 
 BRONZE_CARS = TableSpec("cars_raw", "Every row of the car catalogue export, unchanged.", "bronze")
@@ -26,6 +28,13 @@ def ingest(stream: DataFrame, spec: TableSpec, lake: Lake) -> DeliveryTable:
     return table
 
 
+def ingest_crm(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> list[DeliveryTable]:
+    """Bring the bronze tables of cars and of reviews up to date, side by side."""
+    return concurrently(
+        lake.spark, partial(ingest, car_stream, BRONZE_CARS, lake), partial(ingest, review_stream, BRONZE_REVIEWS, lake)
+    )
+
+
 def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake) -> DeliveryTable:
     """Ingest both streams, and append to `car_360` the pairs that their new rows form with all rows so far.
 
@@ -33,11 +42,8 @@ def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake)
     every row in its state store for good. Bronze holds those rows anyway, and serves as the join's memory:
     the new pairs are the new reviews with all cars, and the old reviews with the new cars.
     """
-    bronze = concurrently(
-        lake.spark, partial(ingest, car_stream, BRONZE_CARS, lake), partial(ingest, review_stream, BRONZE_REVIEWS, lake)
-    )
     silver = DeliveryTable(lake, SILVER)
-    cars, reviews = map(silver.backlog, bronze)
+    cars, reviews = map(silver.backlog, ingest_crm(car_stream, review_stream, lake))
     if cars or reviews:
         of_new_reviews = silver_pairs(cars.all_rows(), reviews.new_rows())
         of_new_cars = silver_pairs(cars.new_rows(), reviews.old_rows())
@@ -46,20 +52,20 @@ def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake)
     return silver
 
 
-def refresh_gold(silver: DeliveryTable, page_chars: int | None = None) -> SnapshotTable:
-    """Aggregate anew the cars that have new silver rows; the others keep their stored row.
+def refresh_gold(silver: DeliveryTable, page_chars: int | None = None) -> KeyedTable:
+    """Aggregate anew the cars that have new silver rows, and write only those of their rows that change.
 
     The table is `agg_cars`. With `page_chars` it is `agg_cars_pages`, which holds any amount of text per car.
     """
-    gold = SnapshotTable(silver.lake, GOLD_PAGES if page_chars else GOLD)
+    gold = KeyedTable(silver.lake, GOLD_PAGES if page_chars else GOLD)
     summarise = partial(review_pages, page_chars=page_chars) if page_chars else car_summaries
     backlog = gold.backlog(silver)
     if backlog.is_everything():
-        gold.replace(summarise(backlog.all_rows()), covers=[backlog])
+        gold.publish(summarise(backlog.all_rows()), covers=[backlog])
     elif backlog:
         touched = reusable(backlog.new_rows().select("car_name").distinct())
-        untouched = balanced_join(gold.read(), touched, "car_name", "anti")
-        gold.replace(untouched.unionByName(summarise(backlog.all_rows(), touched)), covers=[backlog])
+        stored = balanced_join(gold.read(), touched, "car_name", "semi")
+        gold.upsert(writes_between(stored, summarise(backlog.all_rows(), touched), gold.key), covers=[backlog])
     gold.register()
     return gold
 
@@ -72,7 +78,7 @@ def refresh(car_stream: DataFrame, review_stream: DataFrame, lake: Lake, page_ch
     return _contents(refresh_gold(refresh_silver(car_stream, review_stream, lake), page_chars))
 
 
-def _contents(gold: SnapshotTable) -> DataFrame:
+def _contents(gold: KeyedTable) -> DataFrame:
     """Measure what the four tables hold now: their rows, the sum of their ratings and the length of their texts."""
 
     def measure(table: VersionedTable, rating: str = "NULL", text: str = "NULL") -> DataFrame:

@@ -21,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.reviewlake.skew.minSliceRows": "1",
     "spark.reviewlake.search.blockRows": "16",
+    "spark.reviewlake.gold.blockBytes": "8000",
 }
 
 

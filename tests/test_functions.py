@@ -39,8 +39,9 @@ def test_mean_score_is_rounded_once_with_halves_away_from_zero(spark):
 def test_zoneless_times_ignore_the_session_zone(spark):
     skipped_in_berlin = datetime(2025, 3, 30, 2, 30, 0, 1)
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        micros = apply(spark, F.unix_micros(numbers.utc_instant(F.col("x"))), "timestamp_ntz", [skipped_in_berlin])
-    assert micros == [1743301800000001]
+        since_1970 = numbers.seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("x"))
+        seconds = apply(spark, since_1970, "timestamp_ntz", [skipped_in_berlin])
+    assert seconds == [Decimal("1743301800.000001")]
 
 
 def test_list_in_order_keeps_nulls(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reviewlake.plans.medallion import gold, queries, sql
+from tests.made_up import write_exports
 from tests.support import assert_matches_sql, physical_plan, records, table_metadata
 
 EXACT = {
@@ -51,6 +52,15 @@ def test_a_car_with_too_much_text_is_refused_before_it_is_gathered(spark, odd_di
         queries.gold_car_reviews(spark, odd_dir)
 
 
+def test_a_car_with_few_but_long_reviews_is_measured_too(spark, tmp_path, monkeypatch):
+    reviews = [{"car_name__c": "rare", "review__c": letter * 600} for letter in "ab"]
+    reviews += [{"car_name__c": "common", "review__c": "a"}] * 100
+    data_dir = write_exports(tmp_path, {"cars": [{"name__c": "rare"}, {"name__c": "common"}], "car_reviews": reviews})
+    monkeypatch.setattr(gold, "MAX_TEXT_BYTES", 1000)
+    with pytest.raises(gold.TextTooLong, match="rare"):
+        queries.gold_from_sources(spark, data_dir)
+
+
 def test_constraints_and_column_choice_reach_the_scan(spark, odd_dir):
     plan = physical_plan(queries.gold_review_pages(spark, odd_dir))
     assert re.search(r"PushedFilters: .*IsNotNull\(review__c\), IsNotNull\(rating__c\)", plan)

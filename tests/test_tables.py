@@ -150,7 +150,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_without_the_setting_the_shared_folder_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"}, sparkContext=context)
+    assert shared_folder(cluster) == "hdfs:///warehouse/scratch"
