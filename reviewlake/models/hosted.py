@@ -20,8 +20,8 @@ from reviewlake.sources.lake import Lake
 # Executors read the bearer token from this variable, so that it never enters a plan or a table.
 TOKEN_VARIABLE = "REVIEWLAKE_MODEL_TOKEN"
 
-# Timeout and rate limit: the two client errors that a retry can cure.
-_RETRIABLE_CLIENT_ERRORS = (408, 429)
+# The statuses that refuse the prompt itself. Any other, such as a wrong token's, may pass.
+_REFUSALS = (400, 413, 422)
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,10 @@ class Endpoint:
             with self.open_url(request, timeout=self.timeout_seconds) as reply:
                 return json.load(reply)
         except urllib.error.HTTPError as error:
-            if error.code < 500 and error.code not in _RETRIABLE_CLIENT_ERRORS:
+            if error.code in _REFUSALS:
                 raise PermanentError(str(error)) from error
+            if (seconds := error.headers.get("Retry-After", "")).isdecimal():
+                error.retry_after_seconds = int(seconds)
             raise
 
 

@@ -24,9 +24,11 @@ from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import TableSpec
 
 # An embedding model: given rows and the name of a text column, it adds `embedding`, null where there is none.
+# Its `__name__` must tell it from every other model, because an index goes by it.
 Embedder = Callable[[DataFrame, str], DataFrame]
 
 _PROMPT_HASH = "prompt_hash"
+_MAY_PASS = "error_may_pass"
 
 
 class PermanentError(Exception):
@@ -36,6 +38,10 @@ class PermanentError(Exception):
     is_permanent = True
 
 
+class ModelFailure(RuntimeError):
+    """A model left prompts unanswered that the job cannot do without."""
+
+
 @dataclass(frozen=True)
 class Model:
     """A model, and how it may be called.
@@ -52,6 +58,7 @@ class Model:
         threads: How many calls each task has under way.
         calls_per_second: The limit for all tasks together, retries included. It needs `tasks`.
         instalments: In how many parts the replies are stored. A stopped run loses at most one.
+        may_fail: Lets jobs go on with partial results where prompts stay unanswered. By default they fail.
     """
 
     name: str
@@ -65,6 +72,7 @@ class Model:
     threads: int = 1
     calls_per_second: float | None = None
     instalments: int = 1
+    may_fail: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
@@ -79,18 +87,36 @@ def infer(rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Seque
     """Return every row's `keep` columns with `reply` and `error_message`; both are null where the prompt is.
 
     Replies and errors are stored by the prompt's hash before this returns, so reading the result
-    never calls the model. A later run asks only for prompts that are new or failed before.
+    never calls the model. A later run asks only for prompts that are new, or whose error may pass.
     `rows` should be cheap to read again.
     """
-    spec = TableSpec(f"replies_{model.name}", "A model's replies by prompt.", key=(_PROMPT_HASH,), internal=True)
-    store = KeyedTable(lake, spec)
-    prompts = rows.select(prompt.alias("prompt")).dropna().distinct().withColumn(_PROMPT_HASH, F.sha2("prompt", 256))
+    store = _reply_store(model, lake)
+    prompts = rows.select(prompt.alias("prompt")).dropna().withColumn(_PROMPT_HASH, F.sha2("prompt", 256))
     if store.exists():
-        prompts = prompts.join(store.read().where(F.isnull("error_message")), _PROMPT_HASH, "anti")
-    for instalment in _instalments(prompts, model.instalments):
+        # Only hashes are compared, so no prompt that has an answer is shuffled.
+        settled = store.read().where(~F.col(_MAY_PASS))
+        missing = materialize(prompts.select(_PROMPT_HASH).distinct().join(settled, _PROMPT_HASH, "anti"))
+        prompts = None if missing.isEmpty() else balanced_join(prompts, missing, _PROMPT_HASH, "semi")
+    for instalment in [] if prompts is None else _instalments(prompts.distinct(), model.instalments):
         store.upsert(_call_each(instalment, model))
     asked = rows.select(*keep, F.sha2(prompt, 256).alias(_PROMPT_HASH))
-    return balanced_join(asked, store.read(), _PROMPT_HASH, "left").drop(_PROMPT_HASH)
+    return balanced_join(asked, store.read(), _PROMPT_HASH, "left").drop(_PROMPT_HASH, _MAY_PASS)
+
+
+def infer_all(rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Like `infer`, but raise `ModelFailure` if any row fails, unless the model `may_fail`. Replies stay stored."""
+    answered = infer(rows, prompt, model, lake, keep)
+    if not model.may_fail and not _reply_store(model, lake).read().dropna(subset="error_message").isEmpty():
+        count, example = answered.agg(F.count("error_message"), F.min("error_message")).first()
+        if count:
+            raise ModelFailure(f"The model {model.name} failed on {count} rows, for example with: {example}")
+    return answered.drop("error_message")
+
+
+def has_passing_errors(model: Model, lake: Lake) -> bool:
+    """Tell whether asking the model again could mend any of its failures."""
+    store = _reply_store(model, lake)
+    return not store.exists() or not store.read().where(_MAY_PASS).isEmpty()
 
 
 def model_embedder(model: Model, lake: Lake) -> Embedder:
@@ -103,12 +129,23 @@ def model_embedder(model: Model, lake: Lake) -> Embedder:
     def embed(rows: DataFrame, text: str) -> DataFrame:
         answered = infer(rows, F.when(F.col(text).rlike(r"\S"), F.col(text)), model, lake)
         if failed := answered.select("error_message").dropna().take(1):
-            raise RuntimeError(f"The model {model.name} could not embed every text: {failed[0].error_message}")
+            raise ModelFailure(f"The model {model.name} could not embed every text: {failed[0].error_message}")
         return answered.withColumnRenamed("reply", EMBEDDING).drop("error_message")
 
+    embed.__name__ = model.name
     return embed
 
 
+def embedder_name(embedder: Embedder) -> str:
+    """Return the name by which tables record an embedding model."""
+    return getattr(embedder, "__name__", type(embedder).__name__)
+
+
+def _reply_store(model: Model, lake: Lake) -> KeyedTable:
+    spec = TableSpec(f"replies_{model.name}", "A model's replies by prompt.", key=(_PROMPT_HASH,), internal=True)
+    return KeyedTable(lake, spec)
+
+
 def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:
     if count == 1:
         return [prompts]
@@ -118,17 +155,18 @@ def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _call_each(prompts: DataFrame, model: Model) -> DataFrame:
-    schema = StructType.fromDDL(f"{_PROMPT_HASH} string, reply {model.reply_type}, error_message string")
+    outcome = f"reply {model.reply_type}, error_message string, {_MAY_PASS} boolean"
+    schema = StructType.fromDDL(f"{_PROMPT_HASH} string, {outcome}")
     arrow_schema = to_arrow_schema(schema)
 
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caller = _Caller(model, arrow_schema.field("reply").type)
         with ThreadPoolExecutor(model.threads) as pool:
             each = pool.map if model.threads > 1 else map
-            for batch in batches:
+            for batch in filter(len, batches):
                 calls = batched(batch["prompt"].to_pylist(), model.batch_size if model.call_many else 1)
                 outcomes = list(chain.from_iterable(each(caller.ask, calls)))
-                columns = [batch[_PROMPT_HASH], [reply for reply, _ in outcomes], [error for _, error in outcomes]]
+                columns = [batch[_PROMPT_HASH], *map(list, zip(*outcomes, strict=True))]
                 yield pa.record_batch(columns, schema=arrow_schema)
 
     if model.tasks:
@@ -145,28 +183,30 @@ class _Caller:
         self._spacing = model.tasks / model.calls_per_second if model.calls_per_second else 0.0
         self._turn = threading.Lock()
 
-    def ask(self, prompts: Sequence[str]) -> list[tuple[Any, str | None]]:
-        """Return per prompt (reply, None), or (None, the last error's message)."""
+    def ask(self, prompts: Sequence[str]) -> list[tuple[Any, str | None, bool]]:
+        """Return per prompt the reply, or else the last error's message and whether that error may pass."""
         if len(prompts) > 1:
             # Whatever went wrong shows again below, against the prompt that caused it.
             with suppress(Exception):
                 self._wait_for_turn()
                 replies = self._model.call_many(list(prompts))
-                return [(self._checked(reply), None) for _, reply in zip(prompts, replies, strict=True)]
+                return [(self._checked(reply), None, False) for _, reply in zip(prompts, replies, strict=True)]
         return [self._ask_alone(prompt) for prompt in prompts]
 
-    def _ask_alone(self, prompt: str) -> tuple[Any, str | None]:
+    def _ask_alone(self, prompt: str) -> tuple[Any, str | None, bool]:
+        pause = 0.0
         for attempt in range(self._model.attempts):
-            if attempt:
-                time.sleep(self._model.backoff_seconds * 2 ** (attempt - 1))
+            if pause:
+                time.sleep(pause)
             self._wait_for_turn()
             try:
-                return self._checked(self._model.call(prompt)), None
+                return self._checked(self._model.call(prompt)), None, False
             except Exception as error:
                 message = str(error) or type(error).__name__
                 if getattr(error, "is_permanent", False):
-                    break
-        return None, message
+                    return None, message, False
+                pause = max(self._model.backoff_seconds * 2**attempt, getattr(error, "retry_after_seconds", 0))
+        return None, message, True
 
     def _wait_for_turn(self) -> None:
         if self._spacing:

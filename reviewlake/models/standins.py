@@ -94,6 +94,7 @@ def _assist(request: str) -> str:
 
 
 DIGEST = Model("digest", _digest)
+SUMMARISER = Model("hash_summariser", lambda text: hashlib.sha256(text.encode()).hexdigest())
 SILENT = Model("silent", lambda request: "")
 DESCRIBER = Model("rule_describer", _describe)
 ADVISER = Model("rule_adviser", _advise)

@@ -1,5 +1,6 @@
 """Approximate nearest-neighbour search, for when queries and index are both large."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -11,8 +12,7 @@ from reviewlake.operators.cells import MAX_CELLS
 from reviewlake.operators.levels import CELLS, by_cell, by_first_cell, cells_per_level, finer_level, top_level
 from reviewlake.operators.matrices import packed
 from reviewlake.operators.ordered import top_per_key
-from reviewlake.operators.search import CELL, Search, block_rows, nearest, nearest_within_cells
-from reviewlake.operators.sizes import has_more_rows_than
+from reviewlake.operators.search import CELL, Search, nearest, nearest_within_cells
 from reviewlake.session import concurrently, materialize
 
 # Sending a query to one more cell costs about as much as scoring this many rows, so smaller cells gain nothing.
@@ -47,15 +47,13 @@ def approximate_nearest(
     is set so that the share `recall` of their hits would be right, which means at most the fraction
     `tolerance` below the exact k-th score.
 
-    Queries whose cells hold fewer than `k` suitable rows are answered exactly. So are all queries if they are
-    no more than one block, because that single scan of the index costs less than dividing it.
+    Queries whose cells hold fewer than `k` suitable rows are answered exactly.
     """
-    if not has_more_rows_than(queries, block_rows(queries)):
-        return nearest(queries, index, search)
-
     sides = packed(search.query_side(queries)), _without_surplus_copies(packed(search.index_side(index)), search)
     asking, placed = concurrently(queries.sparkSession, *(partial(materialize, side) for side in sides))
     query_count, total = asking.count(), placed.count()
+    if not query_count or not total:
+        return nearest(asking, placed, search)
     routed, trial = asking, asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, query_count), seed=1)
     right = materialize(_right_hits(trial, placed, search, tolerance))
 
@@ -77,6 +75,13 @@ def approximate_nearest(
     return hits.join(others.select(served.columns), served.columns, "anti").unionByName(nearest(others, placed, search))
 
 
+def search_method(name: str, **options: float) -> Callable[[DataFrame, DataFrame, Search], DataFrame]:
+    """Return the `exact` search, or the `approximate` one with these options. The size of the input never decides."""
+    if name not in ("exact", "approximate"):
+        raise ValueError(f"A search is 'exact' or 'approximate', not {name!r}.")
+    return nearest if name == "exact" else partial(approximate_nearest, **options)
+
+
 def _without_surplus_copies(index: DataFrame, search: Search) -> DataFrame:
     """Leave out rows that can never be hits, because enough equal rows with smaller keys win every tie.
 

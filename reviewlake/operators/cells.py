@@ -4,6 +4,7 @@ MLlib's k-means seeds thousands of cells slowly, and cannot tell how many rows a
 cell. Here a pass is one matrix product per Arrow batch, and counts the rows that move.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -21,9 +22,10 @@ MAX_CELLS = 2_048
 _SEED_ROWS_PER_CELL = 48
 _SEED_DRAWS = 64
 _SEED_PASSES = 10
-_MAX_PASSES = 50
 _RANDOM_SEED = 7
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -87,7 +89,9 @@ class Cells:
         return choose(EMBEDDING)
 
 
-def fit_cells(vectors: DataFrame, count: int, max_misplaced: float = 1.0, total: int | None = None) -> Cells:
+def fit_cells(
+    vectors: DataFrame, count: int, max_misplaced: float = 1.0, total: int | None = None, max_passes: int = 50
+) -> Cells:
     """Divide rows whose `embedding` has a direction into at most `count` cells.
 
     Starting points come from a bounded sample. Every pass then reads all rows, and passes repeat until
@@ -103,11 +107,13 @@ def fit_cells(vectors: DataFrame, count: int, max_misplaced: float = 1.0, total:
 
     sample = vectors.sample(min(1.0, _SEED_ROWS_PER_CELL * count / total), _RANDOM_SEED).toArrow()
     cells, _ = _improve(vectors, sample_centres(to_units(sample[EMBEDDING]), count), None)
-    for _ in range(_MAX_PASSES if max_misplaced < 1 else 0):
+    for _ in range(max_passes if max_misplaced < 1 else 0):
         better, moved = _improve(vectors, cells.centres, cells.anchors)
         if moved <= max_misplaced * total:
-            break
+            return cells
         cells = better
+    if max_misplaced < 1:
+        _log.warning("After %d passes, over %g of the rows may still lie in the wrong cell.", max_passes, max_misplaced)
     return cells
 
 

@@ -6,7 +6,7 @@ product and pass on only each query's best few rows, so the pairs never exist as
 
 import operator
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +108,14 @@ def nearest(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     return _rank(index.mapInArrow(scan, _hit_schema(queries, index, search)), search)
 
 
+def nearest_then_fetch(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
+    """Like `nearest`, for wide columns such as texts: only keys and vectors are scored, and the hits fetch the rest."""
+    hits = reusable(nearest(queries, index, replace(search, columns=tuple(filter(None, [search.distinct_by])))))
+    if rest := [name for name in search.hit_columns if name not in hits.columns]:
+        hits = balanced_join(hits, search.index_side(index).select(search.key, *rest), search.key)
+    return hits.select(*search.query_key, "hit_rank", *search.hit_columns, "score")
+
+
 def nearest_within_cells(queries: DataFrame, index: DataFrame, search: Search, cell: str = CELL) -> DataFrame:
     """Like `nearest`, but a query meets only the index rows of the same `cell`; it may have a row for several.
 

@@ -6,7 +6,7 @@ from reviewlake.models.inference import Embedder, Model
 from reviewlake.models.standins import ASSISTANT, word_counts
 from reviewlake.plans.chat import agent, memory, tool_log
 from reviewlake.plans.chat.tools import dealer_tools
-from reviewlake.plans.retrieval.index import searchable
+from reviewlake.plans.retrieval.index import FEATURE_INDEX, searchable
 from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.sources.exports import read_export, read_exports
 from reviewlake.sources.lake import Lake
@@ -44,10 +44,13 @@ def chat_agent_answers(
     lake: Lake | None = None,
     embedder: Embedder = word_counts,
     assistant: Model = ASSISTANT,
+    method: str = "approximate",
+    index: str = FEATURE_INDEX,
 ) -> DataFrame:
     """Answer every chat that ends on a buyer's message, with memory and up to five tool calls."""
     lake = lake or Lake.scratch(spark)
     accounts, features, vectors = read_exports(spark, data_dir, "accounts", "car_features", "feature_vectors")
-    tools = dealer_tools(accounts, searchable(features, embedder, lake), embedder, described_vectors(vectors, features))
+    by_text = searchable(features, embedder, lake, index)
+    tools = dealer_tools(accounts, by_text, embedder, described_vectors(vectors, features), method)
     chats = agent.open_chats(read_export(spark, data_dir, "chat_turns"))
     return SnapshotTable(lake, agent.ANSWERS).replace(agent.answer_chats(chats, tools, assistant, lake))

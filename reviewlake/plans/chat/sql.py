@@ -8,7 +8,7 @@ exchanges AS (
            count(*) FILTER (role = 'user') OVER (PARTITION BY session_id) AS total
     FROM turns WHERE role IN ('user', 'assistant') QUALIFY exchange > 0)"""
 
-_SEARCHES = """entries AS (
+SEARCHES = """entries AS (
     SELECT DISTINCT session_id, turn,
            json_extract(CASE WHEN json_valid(content) THEN content ELSE '{}' END, '$.result.data_array[*]') AS found
     FROM chat_turns WHERE role = 'tool'),
@@ -43,13 +43,13 @@ SELECT session_id, turn,
 FROM exchanges q WHERE role = 'user'"""
 
 SEARCH_RESULT_KEYS = f"""
-WITH {_SEARCHES}
+WITH {SEARCHES}
 SELECT session_id, turn, list_transform(hits, lambda e: e ->> '$[0]') AS ids,
        (hits[1] ->> '$[1]')::DOUBLE AS best_score
 FROM searches"""
 
 CHAT_TOOL_CONTEXT = f"""
-WITH {_SEARCHES},
+WITH {SEARCHES},
 sessions AS (
     SELECT session_id, arg_max(account_id, turn) FILTER (account_id IS NOT NULL) AS account_id
     FROM chat_turns GROUP BY session_id),
@@ -62,7 +62,7 @@ SELECT session_id, account_id, preferences__c AS buyer_preference, previous_buye
 FROM sessions LEFT JOIN accounts ON id = account_id LEFT JOIN last_search USING (session_id)"""
 
 CAR_EXPOSURE = f"""
-WITH {_SEARCHES}, {CURRENT_CARS}
+WITH {SEARCHES}, {CURRENT_CARS}
 SELECT car_name, count(place) AS hits, count(*) FILTER (place = 1) AS first_hits,
        count(DISTINCT session_id) AS sessions, car_current_inventory AS current_inventory
 FROM car_features LEFT JOIN hits USING (id) LEFT JOIN current_cars USING (car_name) GROUP BY ALL"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.templates import render
-from reviewlake.models.inference import Model, infer
+from reviewlake.models.inference import Model, has_passing_errors, infer_all
 from reviewlake.operators.ordered import latest, top_per_key
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm, prompts
@@ -34,11 +34,11 @@ SPECIFICATIONS = [
 def describe_reviews(silver: DataFrame, model: Model, lake: Lake) -> DataFrame:
     """Return one feature row per review, from its newest silver row, described by `model`.
 
-    A review that the model fails on keeps its row with a null description, and is tried again next time.
+    A review that the model fails on fails the job. If the model `may_fail`, it gets a null description instead.
     """
     newest = latest(silver, ["id"], LINEAGE_COLUMNS)
     rows = materialize(newest.select("id", "car_name", *SPECIFICATIONS, "car_review"))
-    described = infer(rows, F.to_json(prompts.description_request(rows)), model, lake).select(
+    described = infer_all(rows, F.to_json(prompts.description_request(rows)), model, lake).select(
         *rows.columns,
         render(prompts.SPECS_TEMPLATE, rows).alias("specs"),
         prompts.searchable_description(rows, "reply").alias("automated_description"),
@@ -56,6 +56,8 @@ def refresh_features(silver: DeliveryTable, model: Model, lake: Lake) -> KeyedTa
         return features
 
     failed = features.read().where("automated_description IS NULL").select("id")
+    if model.may_fail and not has_passing_errors(model, lake):
+        failed = failed.limit(0)
     if backlog or not failed.isEmpty():
         touched = backlog.new_rows().select("id").union(failed).distinct()
         rows = balanced_join(backlog.all_rows(), touched, "id", "semi")
@@ -64,6 +66,11 @@ def refresh_features(silver: DeliveryTable, model: Model, lake: Lake) -> KeyedTa
     return features
 
 
+def published_changes(features: KeyedTable, starting_version: int) -> DataFrame:
+    """Read a feature table's change feed from a version on, inclusive; this needs neither sources nor model."""
+    return features.changes_after(starting_version - 1).drop("specs")
+
+
 def batch_requests(silver: DataFrame, template: str = prompts.DESCRIPTION_TEMPLATE) -> DataFrame:
     """Return the review's `id` and the fields of the chat request for each silver row."""
     return silver.select("id", prompts.description_request(silver, template).alias("body")).select("id", "body.*")

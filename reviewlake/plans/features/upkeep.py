@@ -19,12 +19,15 @@ FEED = TableSpec("car_features_feed", "Changes to the car features, in commit or
 def merge_backlog(table: KeyedTable, initial: DataFrame, writes: DataFrame) -> DataFrame:
     """Merge writes into a stored table that starts out as `initial`, and return it with each row's `last_version`.
 
-    `writes` is the whole backlog so far. The key is checked before either step becomes visible.
+    Only writes newer than the last that their key received, a delete included, are stored. So they may come
+    in any order and any number of times. The key is checked before either step becomes visible.
     """
     if not table.exists():
         table.publish(initial.withColumn("last_version", F.lit(None).cast("long")))
-    final = final_writes(writes, table.key).select(*initial.columns, F.col(VERSION).alias("last_version"), IS_DELETE)
-    table.upsert(final, validate=True)
+    reached = table.writes_after(0).groupBy(table.key).agg(F.max("last_version").alias("reached"))
+    newer = final_writes(writes, table.key).join(reached, table.key, "left")
+    newer = newer.where(F.isnull("reached") | (F.col(VERSION) > F.col("reached")))
+    table.upsert(newer.select(*initial.columns, F.col(VERSION).alias("last_version"), IS_DELETE), validate=True)
     return table.read()
 
 

@@ -25,6 +25,7 @@ RECOMMENDATION_TEMPLATE = (
     "                     Car Descriptions: {descriptions}\n"
     "                  "
 )
+UNAIDED_TEMPLATE = "Recommend a car by name for a buyer with these preferences, and say briefly why: {preference}"
 
 # The sampling settings of the two calls.
 DESCRIPTION_SETTINGS = {"temperature": 0.1, "max_tokens": 256, "n": 1}
@@ -45,6 +46,8 @@ def searchable_description(rows: DataFrame, reply: str) -> Column:
 
 
 def recommendation_request(preference: Column, descriptions: Column) -> Column:
-    """Build the chat request that asks which car suits a buyer."""
-    prompt = render(RECOMMENDATION_TEMPLATE, {"preference": preference, "descriptions": descriptions})
+    """Build the chat request that asks which car suits a buyer; without descriptions, the model is on its own."""
+    values = {"preference": preference, "descriptions": descriptions}
+    unaided, aided = render(UNAIDED_TEMPLATE, values), render(RECOMMENDATION_TEMPLATE, values)
+    prompt = F.when(descriptions.isNull(), unaided).otherwise(aided)
     return chat_request(F.array(message("user", prompt)), **RECOMMENDATION_SETTINGS)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.lists import or_empty
 from reviewlake.functions.text import lower_words
 from reviewlake.models.inference import Embedder, Model
 from reviewlake.operators.sizes import reusable
@@ -15,10 +16,7 @@ from reviewlake.sources.tables import SnapshotTable, TableSpec
 TRIAL_KEY = [*REQUEST, "with_retrieval"]
 TRIALS = TableSpec("recommendation_trials", "Each request's advice with and without retrieval.", key=tuple(TRIAL_KEY))
 
-METRICS = ["names_a_real_car", "preference_coverage"]
-
-# Shorter words are mostly function words, which any answer contains.
-MIN_KEYWORD_CHARS = 4
+METRICS = ["names_a_real_car", "preference_coverage", "names_the_type_bought"]
 
 # Standard errors on either side of a 95% confidence interval.
 CONFIDENCE_WIDTH = 1.96
@@ -37,27 +35,36 @@ def run_trials(
     return SnapshotTable(lake, TRIALS).replace(trials)
 
 
-def score_trials(trials: DataFrame, features: DataFrame) -> DataFrame:
-    """Score each answer from 0 to 1; one that the model failed to give scores 0.
+def score_trials(trials: DataFrame, features: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Score each answer from 0 to 1, or null where a metric does not apply or the model `failed` to answer.
 
-    `names_a_real_car` says whether it mentions a car of the feature table, and
-    `preference_coverage` is the share of the preference's keywords that it takes up.
+    `names_a_real_car` says whether it mentions a car of the feature table, and `preference_coverage` is the
+    share of the preference's words that it takes up. Quoting any hit helps both. It does not help
+    `names_the_type_bought`, which asks whether a car mentioned has the type that the buyer went on to buy.
     """
-    names = features.select("car_name").distinct().select(lower_words("car_name").alias("phrase")).distinct()
+    types = features.select("car_name", "car_type").distinct()
+    names = types.select(lower_words("car_name").alias("phrase"), "car_type").distinct()
     longest = names.agg(F.max(F.size("phrase"))).scalar()
-    answers = trials.withColumn("words", lower_words(F.coalesce("recommendation", F.lit(""))))
+    answers = trials.withColumn("words", lower_words("recommendation"))
+    sales = purchases.where("request_id IS NOT NULL AND is_cancelled IS NOT TRUE").select(*REQUEST, "car_name")
+    bought = balanced_join(sales, types, "car_name").groupBy(*REQUEST).agg(F.collect_set("car_type").alias("bought"))
 
     # Each run of words that could be a name is looked up by key, so no answer is held against all names.
     starts = answers.select(*TRIAL_KEY, "words", F.posexplode("words"))
     runs = starts.select(*TRIAL_KEY, F.slice("words", F.col("pos") + 1, longest).alias("run"))
     ends = runs.select(*TRIAL_KEY, "run", F.posexplode("run"))
     phrases = reusable(ends.select(*TRIAL_KEY, F.slice("run", 1, F.col("pos") + 1).alias("phrase")))
-    grounded = balanced_join(phrases, names, "phrase", "semi").select(*TRIAL_KEY, F.lit(1.0).alias("names_a_real_car"))
+    named = balanced_join(phrases, names, "phrase").groupBy(TRIAL_KEY).agg(F.collect_set("car_type").alias("named"))
 
-    keywords = F.array_distinct(F.filter(lower_words("preference"), lambda word: F.length(word) >= MIN_KEYWORD_CHARS))
-    coverage = F.try_divide(F.size(F.array_intersect(keywords, "words")), F.size(keywords))
-    covered = answers.select(*TRIAL_KEY, coverage.alias("preference_coverage"))
-    return covered.join(grounded.distinct(), TRIAL_KEY, "left").fillna(0.0, METRICS)
+    wished, failed = F.array_distinct(lower_words("preference")), F.isnull("recommendation")
+    scores = (
+        F.isnotnull("named"),
+        F.try_divide(F.size(F.array_intersect(wished, "words")), F.size(wished)),
+        F.when(F.size("bought") > 0, F.arrays_overlap("bought", or_empty("named"))),
+    )
+    metrics = (F.when(~failed, score.cast("double")).alias(name) for name, score in zip(METRICS, scores, strict=True))
+    judged = answers.join(named, TRIAL_KEY, "left").join(bought, list(REQUEST), "left")
+    return judged.select(*TRIAL_KEY, failed.alias("failed"), *metrics)
 
 
 def compare_arms(scores: DataFrame) -> DataFrame:
@@ -66,17 +73,18 @@ def compare_arms(scores: DataFrame) -> DataFrame:
     def arm(with_retrieval: bool) -> Column:
         return F.max(F.when(F.col("with_retrieval") == with_retrieval, F.col("value")))
 
-    long = scores.unpivot(TRIAL_KEY, METRICS, "metric", "value")
-    pairs = long.groupBy(*REQUEST, "metric").agg(arm(True).alias("aided"), arm(False).alias("unaided"))
+    long = scores.unpivot([*TRIAL_KEY, "failed"], METRICS, "metric", "value").groupBy(*REQUEST, "metric")
+    pairs = long.agg(arm(True).alias("aided"), arm(False).alias("unaided"), F.max("failed").alias("failed"))
     gain = F.col("aided") - F.col("unaided")
     summary = pairs.groupBy("metric").agg(
-        F.count("*").alias("requests"),
-        F.avg("aided").alias("mean_with_retrieval"),
-        F.avg("unaided").alias("mean_without_retrieval"),
+        F.count(gain).alias("requests"),
+        F.count_if("failed").alias("failed_requests"),
+        F.avg(F.when(gain.isNotNull(), F.col("aided"))).alias("mean_with_retrieval"),
+        F.avg(F.when(gain.isNotNull(), F.col("unaided"))).alias("mean_without_retrieval"),
         F.count_if(gain > 0).alias("better"),
         F.count_if(gain < 0).alias("worse"),
         F.avg(gain).alias("mean_gain"),
-        (CONFIDENCE_WIDTH * F.stddev(gain) / F.sqrt(F.count("*"))).alias("gain_margin"),
+        (CONFIDENCE_WIDTH * F.stddev(gain) / F.sqrt(F.nullifzero(F.count(gain)))).alias("gain_margin"),
     )
     verdict = (
         F.when(F.col("mean_gain") > F.col("gain_margin"), "retrieval_better")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING
-from reviewlake.models.inference import Embedder
-from reviewlake.operators.changes import IS_DELETE, final_writes
+from reviewlake.models.inference import Embedder, embedder_name
+from reviewlake.operators.changes import IS_DELETE, VERSION, final_writes
 from reviewlake.operators.search import Search, nearest
 from reviewlake.session import materialize
 from reviewlake.sources.keyed import KeyedTable
@@ -20,6 +20,7 @@ HIT_COLUMNS = ("car_name", "car_msrp", DESCRIPTION)
 
 EMBEDDED_IN = "embedded_in"
 _TEXT_HASH = "text_hash"
+_SOURCE_VERSION = "source_version"
 
 
 class VectorIndex:
@@ -27,7 +28,8 @@ class VectorIndex:
 
     It also keeps the text's hash, to tell which texts changed, and in `embedded_in` the version that
     last embedded the row. A text without a vector stays as a hidden row, so that it is not tried again.
-    An index belongs to one embedding model; another model needs an index of another name.
+    So does a deleted key, with the source's version, so that an older write that comes late cannot revive it.
+    An index belongs to the embedding model that built it, and refuses any other.
     """
 
     def __init__(self, lake: Lake, name: str, key: str, text: str, embedder: Embedder, columns: Sequence[str] = ()):
@@ -40,7 +42,14 @@ class VectorIndex:
 
     def rows(self) -> DataFrame:
         """Read the rows that a search can find."""
-        return self.table.read().where(F.isnotnull(EMBEDDING)).drop(_TEXT_HASH)
+        self.require_own_embedder()
+        return self.table.read().where(F.isnotnull(EMBEDDING)).drop(_TEXT_HASH, _SOURCE_VERSION)
+
+    def require_own_embedder(self) -> None:
+        """Record the embedding model on first use, and refuse another from then on."""
+        given = embedder_name(self.embedder)
+        if (own := self.table.lake.pinned(f"{self.table.spec.name}_embedder", lambda: given)) != given:
+            raise ValueError(f"{self.table.name} holds vectors of {own}, which do not compare with those of {given}.")
 
     def search(self, queries: DataFrame, text: str, search: Search) -> DataFrame:
         """Embed the queries' `text` column with the index's own model, and find their nearest rows."""
@@ -48,23 +57,29 @@ class VectorIndex:
 
     def build(self, source: DataFrame, covers: Sequence[Backlog] = ()) -> None:
         """Index all of `source`. An index that exists is left as it is; either way it is ready on return."""
+        self.require_own_embedder()
         if not self.table.exists():
-            self.table.publish(self._embed(source.dropna(subset=self.text), version=0), covers)
+            rows = source.dropna(subset=self.text).withColumn(_SOURCE_VERSION, F.lit(None).cast("long"))
+            self.table.publish(self._embed(rows, version=0), covers)
         self.table.register()
 
     def sync(self, writes: DataFrame, covers: Sequence[Backlog] = ()) -> None:
         """Apply the source's upserts and deletes as one new version, embedding only new and changed texts."""
+        self.require_own_embedder()
         # Spark broadcasts the keys of few writes, so the index is then scanned and not shuffled.
         known = self.table.read().join(writes.select(self.key).distinct(), self.key, "semi")
-        final = final_writes(writes, [self.key]).select(*self._inputs, IS_DELETE)
-        touched = materialize(final.join(known.select(self.key, _TEXT_HASH, EMBEDDING, EMBEDDED_IN), self.key, "left"))
+        known = known.select(self.key, _TEXT_HASH, EMBEDDING, EMBEDDED_IN, F.col(_SOURCE_VERSION).alias("_reached"))
+        final = final_writes(writes, [self.key]).select(*self._inputs, IS_DELETE, F.col(VERSION).alias(_SOURCE_VERSION))
+        is_newer = F.isnull("_reached") | (F.col(_SOURCE_VERSION) > F.col("_reached"))
+        touched = materialize(final.join(known, self.key, "left").where(is_newer))
 
         gone = F.col(IS_DELETE) | F.isnull(self.text)
         same_text = F.sha2(self.text, 256).eqNullSafe(F.col(_TEXT_HASH))
         version = self.table.version() + 1
         embedded = self._embed(touched.where(~gone & ~same_text), version)
-        reused = touched.where(gone | same_text).select(*embedded.columns, gone.alias(IS_DELETE))
-        self.table.upsert(reused.unionByName(embedded.withColumn(IS_DELETE, F.lit(False))), version, covers)
+        hidden = {name: F.when(~gone, F.col(name)) for name in (*self.columns, EMBEDDING, _TEXT_HASH)}
+        reused = touched.where(gone | same_text).withColumns(hidden).select(embedded.columns)
+        self.table.upsert(reused.unionByName(embedded), version, covers)
 
     def follow(self, source: KeyedTable) -> None:
         """Catch up with a keyed table, reading only what was written to it since the last call."""
@@ -75,12 +90,13 @@ class VectorIndex:
             self.build(backlog.all_rows(), covers=[backlog])
 
     def _embed(self, rows: DataFrame, version: int) -> DataFrame:
-        return self.embedder(rows.select(self._inputs), self.text).select(
+        return self.embedder(rows.select(*self._inputs, _SOURCE_VERSION), self.text).select(
             self.key,
             *self.columns,
             EMBEDDING,
             F.sha2(self.text, 256).alias(_TEXT_HASH),
             F.lit(version).cast("long").alias(EMBEDDED_IN),
+            _SOURCE_VERSION,
         )
 
 
@@ -89,8 +105,10 @@ def description_index(lake: Lake, name: str, embedder: Embedder) -> VectorIndex:
     return VectorIndex(lake, name, "id", DESCRIPTION, embedder, HIT_COLUMNS)
 
 
-def searchable(features: DataFrame, embedder: Embedder, lake: Lake | None) -> DataFrame:
-    """Return the lake's stored index of the features or, where it has none, embed their descriptions in passing."""
-    if lake and (stored := description_index(lake, FEATURE_INDEX, embedder)).table.exists():
+def searchable(features: DataFrame, embedder: Embedder, lake: Lake | None, name: str = FEATURE_INDEX) -> DataFrame:
+    """Return the lake's index of this name. If it lacks the features' own, embed their descriptions in passing."""
+    if lake and (stored := description_index(lake, name, embedder)).table.exists():
         return stored.rows()
+    if name != FEATURE_INDEX:
+        raise LookupError(f"The lake has no index {name}.")
     return embedder(features, DESCRIPTION)

@@ -9,8 +9,8 @@ from reviewlake.functions.text import words
 from reviewlake.functions.vectors import EMBEDDING, unit_vector
 from reviewlake.models.inference import Embedder, Model
 from reviewlake.models.standins import ADVISER, word_counts
-from reviewlake.operators.approximate import approximate_nearest
-from reviewlake.operators.search import Search, nearest
+from reviewlake.operators.approximate import search_method
+from reviewlake.operators.search import Search, nearest, nearest_then_fetch
 from reviewlake.plans import prompts
 from reviewlake.plans.retrieval import evaluation, recommend, searches, vectors
 from reviewlake.plans.retrieval.index import EMBEDDED_IN, FEATURE_INDEX, HIT_COLUMNS, description_index, searchable
@@ -110,11 +110,13 @@ def search_by_text(
     embedder: Embedder = word_counts,
     columns: Sequence[str] = HIT_COLUMNS,
     count: int = SUGGESTIONS,
+    index: str = FEATURE_INDEX,
 ) -> DataFrame:
     """Return the chosen columns of the descriptions nearest to each request's typed preference."""
     requests, features = read_exports(spark, data_dir, "buyer_requests", "car_features")
     queries = embedder(requests.select(*REQUEST, "preference").dropna(), "preference")
-    return nearest(queries, searchable(features, embedder, lake), Search(REQUEST, count, tuple(columns)))
+    rows = searchable(features, embedder, lake, index)
+    return nearest_then_fetch(queries, rows, Search(REQUEST, count, tuple(columns)))
 
 
 def search_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +152,10 @@ def search_hybrid(
     return searches.fuse(by_text, by_vector, HITS)
 
 
-def search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_approximate(spark: SparkSession, data_dir: str, method: str = "approximate") -> DataFrame:
     """Return about the five nearest descriptions of every account's vector, at sizes that rule out all pairs."""
     accounts = _preference_vectors(spark, data_dir).withColumnRenamed("id", "account_id")
-    return approximate_nearest(accounts, _feature_vectors(spark, data_dir), Search(("account_id",), HITS))
+    return search_method(method)(accounts, _feature_vectors(spark, data_dir), Search(("account_id",), HITS))
 
 
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +163,9 @@ def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.recall_by_effort(_request_vectors(spark, data_dir), _feature_vectors(spark, data_dir), HITS)
 
 
-def similar_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_cars(spark: SparkSession, data_dir: str, method: str = "approximate") -> DataFrame:
     """Offer about the five most similar alternatives to every car."""
-    return vectors.nearest_other_cars(vectors.mean_per_car(_described_vectors(spark, data_dir)), HITS)
+    return vectors.nearest_other_cars(vectors.mean_per_car(_described_vectors(spark, data_dir)), HITS, method)
 
 
 def buyer_personas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +188,21 @@ def recommend_known_buyers(
     lake: Lake | None = None,
     embedder: Embedder = word_counts,
     adviser: Model = ADVISER,
+    index: str = FEATURE_INDEX,
+    firstname: str = "",
+    lastname: str = "",
 ) -> DataFrame:
-    """Advise each named buyer, from the account's preferences and the two descriptions nearest to them."""
+    """Advise each named buyer, from the account's preferences and the two descriptions nearest to them.
+
+    Given a name, it answers only that buyer and leaves the stored answers alone.
+    """
     requests, accounts, features = read_exports(spark, data_dir, "buyer_requests", "accounts", "car_features")
-    index = searchable(features, embedder, lake)
-    return recommend.answer_known_buyers(requests, accounts, index, embedder, adviser, lake or Lake.scratch(spark))
+    rows, lake = searchable(features, embedder, lake, index), lake or Lake.scratch(spark)
+    if firstname or lastname:
+        buyer = recommend.one_request(spark, firstname=firstname, lastname=lastname)
+        return recommend.advise_known_buyers(buyer, accounts, rows, embedder, adviser, lake)
+    answers = recommend.advise_known_buyers(requests, accounts, rows, embedder, adviser, lake)
+    return SnapshotTable(lake, recommend.KNOWN_BUYER_ANSWERS).replace(answers)
 
 
 def recommend_walk_in_buyers(
@@ -199,21 +211,33 @@ def recommend_walk_in_buyers(
     lake: Lake | None = None,
     embedder: Embedder = word_counts,
     adviser: Model = ADVISER,
+    index: str = FEATURE_INDEX,
+    wish: str = "",
 ) -> DataFrame:
-    """Advise buyers without an account, from their typed wishes and the two descriptions nearest to them."""
+    """Advise buyers without an account, from their typed wishes and the two descriptions nearest to them.
+
+    Given a `wish`, it answers only that and leaves the stored answers alone.
+    """
     requests, features = read_exports(spark, data_dir, "buyer_requests", "car_features")
-    index = searchable(features, embedder, lake)
-    return recommend.answer_walk_ins(requests, index, embedder, adviser, lake or Lake.scratch(spark))
+    rows, lake = searchable(features, embedder, lake, index), lake or Lake.scratch(spark)
+    if wish:
+        return recommend.advise_walk_ins(recommend.one_request(spark, wish), rows, embedder, adviser, lake)
+    answers = recommend.advise_walk_ins(requests, rows, embedder, adviser, lake)
+    return SnapshotTable(lake, recommend.WALK_IN_ANSWERS).replace(answers)
 
 
 def recommend_all_buyers(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, embedder: Embedder = word_counts
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    embedder: Embedder = word_counts,
+    method: str = "approximate",
 ) -> DataFrame:
     """Store two suggestions for every account ahead of any request, by approximate search."""
     accounts, features = read_exports(spark, data_dir, "accounts", "car_features")
     queries = embedder(accounts.selectExpr("id AS account_id", "preferences__c").dropna(), "preferences__c")
     search = Search(("account_id",), SUGGESTIONS, ("car_name",))
-    hits = approximate_nearest(queries, searchable(features, embedder, lake), search, tolerance=SUGGESTION_TOLERANCE)
+    hits = search_method(method, tolerance=SUGGESTION_TOLERANCE)(queries, searchable(features, embedder, lake), search)
     return SnapshotTable(lake or Lake.scratch(spark), ACCOUNT_SUGGESTIONS).replace(hits)
 
 
@@ -228,4 +252,5 @@ def recommendation_quality_comparison(
     requests, accounts, features = read_exports(spark, data_dir, "buyer_requests", "accounts", "car_features")
     index = searchable(features, embedder, lake)
     trials = evaluation.run_trials(requests, accounts, index, embedder, adviser, lake or Lake.scratch(spark))
-    return evaluation.compare_arms(evaluation.score_trials(trials, features)).withColumn("model", F.lit(adviser.name))
+    scores = evaluation.score_trials(trials, features, read_export(spark, data_dir, "purchases"))
+    return evaluation.compare_arms(scores).withColumn("model", F.lit(adviser.name))

@@ -1,20 +1,20 @@
 """From a buyer's wishes to advice: find the account, retrieve descriptions, and ask a model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.lists import list_in_order, or_empty
 from reviewlake.functions.templates import render
 from reviewlake.functions.vectors import EMBEDDING
-from reviewlake.models.inference import Embedder, Model, infer
-from reviewlake.operators.search import Search, nearest
+from reviewlake.models.inference import Embedder, Model, infer_all
+from reviewlake.operators.search import Search, nearest, nearest_then_fetch
 from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm, prompts
 from reviewlake.plans.retrieval.index import DESCRIPTION, HIT_COLUMNS
 from reviewlake.plans.retrieval.searches import REQUEST
 from reviewlake.plans.retrieval.vectors import described_vectors
-from reviewlake.session import materialize
+from reviewlake.session import literal_rows, materialize
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import SnapshotTable, TableSpec
 
@@ -59,7 +59,7 @@ def with_suggestions(requests: DataFrame, hits: DataFrame, *more: Column) -> Dat
 def retrieve(requests: DataFrame, index: DataFrame, embedder: Embedder) -> DataFrame:
     """Search the index for each request's `preference`; add the suggestions, their `descriptions` and a `status`."""
     queries = materialize(embedder(requests, "preference"))
-    hits = nearest(queries, index, Search(REQUEST, SUGGESTIONS, HIT_COLUMNS))
+    hits = nearest_then_fetch(queries, index, Search(REQUEST, SUGGESTIONS, HIT_COLUMNS))
     hits = hits.withColumn("price", F.col("car_msrp").try_cast("decimal(38,2)"))
     found = with_suggestions(queries, hits, _paragraphs(render(HIT_TEMPLATE, hits)).alias("descriptions"))
     status = F.when(F.isnull(EMBEDDING), "no_preference").when(F.isnull("best_score"), "no_hits").otherwise("ok")
@@ -67,27 +67,38 @@ def retrieve(requests: DataFrame, index: DataFrame, embedder: Embedder) -> DataF
 
 
 def advise(retrieved: DataFrame, model: Model, lake: Lake) -> DataFrame:
-    """Add the model's `recommendation` to the requests for which `retrieve` found something."""
-    request = prompts.recommendation_request(F.col("preference"), F.col("descriptions"))
-    prompt = F.when(F.col("status") == "ok", F.to_json(request))
-    return infer(retrieved, prompt, model, lake).withColumnRenamed("reply", "recommendation")
+    """Add the model's `recommendation` to the requests for which `retrieve` found something.
+
+    A failed call fails the job. If the model `may_fail`, the request gets the status `no_advice` instead.
+    """
+    request, is_ok = prompts.recommendation_request(F.col("preference"), F.col("descriptions")), F.col("status") == "ok"
+    advised = infer_all(retrieved, F.when(is_ok, F.to_json(request)), model, lake)
+    status = F.when(is_ok & F.isnull("reply"), "no_advice").otherwise(F.col("status"))
+    return advised.withColumn("status", status).withColumnRenamed("reply", "recommendation")
 
 
-def answer_known_buyers(
+def advise_known_buyers(
     requests: DataFrame, accounts: DataFrame, index: DataFrame, embedder: Embedder, model: Model, lake: Lake
 ) -> DataFrame:
-    """Store one answer per request that names a buyer, based on the preferences in that buyer's account."""
+    """Return one answer per request that names a buyer, based on the preferences in that buyer's account."""
     buyers = named_buyers(requests, accounts).selectExpr(*REQUEST, "account_id", "buyer_preference AS preference")
     answers = advise(retrieve(buyers, index, embedder), model, lake)
     answers = answers.withColumn("status", F.when(F.isnull("account_id"), "no_account").otherwise(F.col("status")))
-    return SnapshotTable(lake, KNOWN_BUYER_ANSWERS).replace(answers.select(*REQUEST, "account_id", *ANSWER_COLUMNS))
+    return answers.select(*REQUEST, "account_id", *ANSWER_COLUMNS)
 
 
-def answer_walk_ins(requests: DataFrame, index: DataFrame, embedder: Embedder, model: Model, lake: Lake) -> DataFrame:
-    """Store one answer per request with a typed preference."""
+def advise_walk_ins(requests: DataFrame, index: DataFrame, embedder: Embedder, model: Model, lake: Lake) -> DataFrame:
+    """Return one answer per request with a typed preference."""
     typed = requests.select(*REQUEST, "preference").dropna(subset="preference")
-    answers = advise(retrieve(typed, index, embedder), model, lake)
-    return SnapshotTable(lake, WALK_IN_ANSWERS).replace(answers.select(*REQUEST, *ANSWER_COLUMNS))
+    return advise(retrieve(typed, index, embedder), model, lake).select(*REQUEST, *ANSWER_COLUMNS)
+
+
+def one_request(spark: SparkSession, wish: str = "", firstname: str = "", lastname: str = "") -> DataFrame:
+    """Return a table of requests with a single wish or a single buyer's name."""
+    if bool(firstname) != bool(lastname):
+        raise ValueError("A buyer needs both a first and a last name.")
+    schema = "request_id long, preference string, firstname string, lastname string"
+    return literal_rows(spark, [(0, wish or None, firstname or None, lastname or None)], schema)
 
 
 def rendered_prompts(queries: DataFrame, vectors: DataFrame, features: DataFrame, template: str) -> DataFrame:

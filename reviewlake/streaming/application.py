@@ -1,34 +1,45 @@
-"""The whole application in one call: from the CRM exports to advice for each named buyer."""
+"""The whole application: from the CRM exports to an index of their reviews, and advice from that index."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlake.models.inference import Embedder, Model
+from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.features.descriptions import refresh_features
-from reviewlake.plans.retrieval.index import description_index
-from reviewlake.plans.retrieval.recommend import answer_known_buyers
+from reviewlake.plans.retrieval.index import EMBEDDED_IN, VectorIndex, description_index
+from reviewlake.plans.retrieval.recommend import advise_walk_ins
+from reviewlake.plans.retrieval.searches import REQUEST
 from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import SnapshotTable, TableSpec
 from reviewlake.streaming.medallion import refresh_silver
 
 PRODUCT_INDEX = "product_ft_index"
+FRESH_ANSWERS = TableSpec("product_ft_answers", "Advice for typed preferences, from the newest reviews.", key=REQUEST)
 
 
-def recommend_from_exports(
-    car_stream: DataFrame,
-    review_stream: DataFrame,
-    accounts: DataFrame,
-    requests: DataFrame,
-    lake: Lake,
-    *,
-    describer: Model,
-    embedder: Embedder,
-    adviser: Model,
-) -> DataFrame:
-    """Bring silver, the feature table and the index up to date, in that order, then answer the requests.
+def refresh_index(
+    car_stream: DataFrame, review_stream: DataFrame, lake: Lake, describer: Model, embedder: Embedder
+) -> VectorIndex:
+    """Bring silver, the feature table and its index up to date, in that order; the index is complete on return.
 
     Each table takes in only what the one before it has gained. So a stage that is up to date is skipped,
     whether it finished a week ago or just before a crash.
     """
-    features = refresh_features(refresh_silver(car_stream, review_stream, lake), describer, lake)
     index = description_index(lake, PRODUCT_INDEX, embedder)
-    index.follow(features)
-    return answer_known_buyers(requests, accounts, index.rows(), embedder, adviser, lake)
+    index.require_own_embedder()
+    index.follow(refresh_features(refresh_silver(car_stream, review_stream, lake), describer, lake))
+    return index
+
+
+def refresh_walk_in_answers(requests: DataFrame, index: VectorIndex, adviser: Model, lake: Lake) -> DataFrame:
+    """Store advice for each typed preference; `fresh_hits` counts the hits described anew since the last answers."""
+    table = SnapshotTable(lake, FRESH_ANSWERS)
+    news = table.backlog(index.table)
+    answers = advise_walk_ins(requests, index.rows(), index.embedder, adviser, lake)
+
+    fresh = index.rows().where(F.col(EMBEDDED_IN) > news.after).select("id")
+    hits = balanced_join(answers.select(*REQUEST, F.explode("ids").alias("id")), fresh, "id")
+    counts = hits.groupBy(*REQUEST).agg(F.count("*").cast("int").alias("fresh_hits"))
+    counted = answers.join(counts, list(REQUEST), "left").fillna(0, "fresh_hits")
+    columns = *answers.drop("recommendation").columns, "fresh_hits", "recommendation"
+    return table.replace(counted.select(*columns), covers=[news])

@@ -9,10 +9,12 @@ from reviewlake.models.inference import Embedder, Model
 from reviewlake.models.standins import ADVISER, SILENT, word_counts
 from reviewlake.plans import crm
 from reviewlake.plans.medallion.silver import SILVER_COLUMNS
+from reviewlake.plans.retrieval import recommend
 from reviewlake.plans.retrieval.vectors import described_vectors
 from reviewlake.sources.exports import read_export, read_exports, stream_export
 from reviewlake.sources.lake import Lake
-from reviewlake.streaming import application, buyers, current, gold_totals, intake, medallion, scores, watermarked
+from reviewlake.sources.tables import SnapshotTable
+from reviewlake.streaming import application, buyers, current, gold_totals, intake, medallion, recent, scores
 
 FIRST_SNAPSHOT_BEFORE = date(2025, 1, 1)
 
@@ -61,14 +63,35 @@ def recommend_from_sources(
 
     The default describer adds no text, so the search goes by specifications and reviews alone.
     """
-    return application.recommend_from_exports(
-        *_crm_streams(spark, data_dir),
-        *read_exports(spark, data_dir, "accounts", "buyer_requests"),
-        lake or Lake.scratch(spark),
-        describer=describer,
-        embedder=embedder,
-        adviser=adviser,
-    )
+    lake, asking = lake or Lake.scratch(spark), read_exports(spark, data_dir, "buyer_requests", "accounts")
+    index = application.refresh_index(*_crm_streams(spark, data_dir), lake, describer, embedder)
+    answers = recommend.advise_known_buyers(*asking, index.rows(), embedder, adviser, lake)
+    return SnapshotTable(lake, recommend.KNOWN_BUYER_ANSWERS).replace(answers)
+
+
+def recommend_from_new_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    describer: Model = SILENT,
+    embedder: Embedder = word_counts,
+    adviser: Model = ADVISER,
+    wish: str = "",
+    firstname: str = "",
+    lastname: str = "",
+) -> DataFrame:
+    """Carry new exports through to the index, and advise the walk-in buyers from the reviews just ingested.
+
+    Given a `wish` or a buyer's name, it answers only that, from the same index.
+    """
+    lake, single = lake or Lake.scratch(spark), recommend.one_request(spark, wish, firstname, lastname)
+    index = application.refresh_index(*_crm_streams(spark, data_dir), lake, describer, embedder)
+    if wish:
+        return recommend.advise_walk_ins(single, index.rows(), embedder, adviser, lake)
+    if lastname:
+        accounts = read_export(spark, data_dir, "accounts")
+        return recommend.advise_known_buyers(single, accounts, index.rows(), embedder, adviser, lake)
+    return application.refresh_walk_in_answers(read_export(spark, data_dir, "buyer_requests"), index, adviser, lake)
 
 
 def cars_current_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -84,14 +107,12 @@ def silver_current_upsert(spark: SparkSession, data_dir: str, lake: Lake | None
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Update the gold figures once per quarter of loading, for the cars that it touches, and return those changes."""
-    cars, reviews = read_exports(spark, data_dir, "cars", "car_reviews")
-    return gold_totals.refresh_by_quarter(cars, reviews, lake or Lake.scratch(spark))
+    return gold_totals.refresh_by_quarter(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark))
 
 
 def stream_silver_time_bounded(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Pair each catalogue row with the reviews loaded from a week before to 30 days after it, in bounded state."""
-    streams, reviews_so_far = _crm_streams(spark, data_dir), read_export(spark, data_dir, "car_reviews")
-    return watermarked.refresh_recent_silver(*streams, lake or Lake.scratch(spark), reviews_so_far).read()
+    return recent.refresh_recent_silver(*_crm_streams(spark, data_dir), lake or Lake.scratch(spark)).read()
 
 
 def stream_silver_static_cars(
@@ -108,7 +129,7 @@ def stream_silver_static_cars(
 def stream_review_dedup(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Ingest reviews without the rows that the export sent twice; edits stay."""
     reviews = stream_export(spark, data_dir, "car_reviews")
-    return watermarked.refresh_unique_reviews(reviews, lake or Lake.scratch(spark)).read()
+    return recent.refresh_unique_reviews(reviews, lake or Lake.scratch(spark)).read()
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

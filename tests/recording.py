@@ -39,6 +39,7 @@ class RecordingEmbedder:
     """The word-count embedder, keeping the texts that it is given."""
 
     def __init__(self):
+        self.__name__ = word_counts.__name__
         self._texts: list[str] = []
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_each_distinct_prompt_is_paid_for_once(lake, prompts, log):
     assert log.new_calls() == {"a": 1, "A": 1, "a ": 1}
 
 
-def test_failures_are_retried_kept_and_asked_again_next_time(lake, prompts, log):
+def test_failures_are_retried_and_kept_and_only_passing_ones_asked_again(lake, prompts, log):
     def moody(prompt):
         if prompt == "busy":
             raise TimeoutError
@@ -57,8 +57,8 @@ def test_failures_are_retried_kept_and_asked_again_next_time(lake, prompts, log)
     assert log.new_calls() == {"fine": 1, "busy": 3, "refused": 1}
 
     second = infer(rows, F.col("text"), Model("moody", log.around(lambda prompt: "second")), lake, keep=["id"])
-    assert tuples(second) == [(0, "first", None), (1, "second", None), (2, "second", None)]
-    assert log.new_calls() == {"busy": 1, "refused": 1}
+    assert tuples(second) == [(0, "first", None), (1, "second", None), (2, None, "no")]
+    assert log.new_calls() == {"busy": 1}
 
 
 def test_a_reply_that_cannot_be_stored_fails_only_its_own_row(lake, prompts):
@@ -178,12 +178,22 @@ def test_a_long_text_is_embedded_whole_in_pieces():
     assert json.loads(sent[0].data)["input"] == ["abcd", "ef", "g"]
 
 
-@pytest.mark.parametrize(("status", "error"), [(400, PermanentError), (429, OSError), (503, OSError)])
+@pytest.mark.parametrize(("status", "error"), [(400, PermanentError), (401, OSError), (429, OSError), (503, OSError)])
 def test_only_errors_that_may_pass_are_retried(status, error):
     with pytest.raises(error):
         endpoint_that_replies(status, []).embed("text")
 
 
+def test_a_retry_waits_as_long_as_the_service_asks(lake, prompts, log):
+    def busy(request, timeout):
+        raise urllib.error.HTTPError(URL, 429, "made up", {"Retry-After": "1"}, None)
+
+    model = Model("busy", log.around(hosted.Endpoint(URL, open_url=busy).chat), attempts=2)
+    infer(prompts("{}"), F.col("text"), model, lake)
+    first, second = sorted(note.stat().st_mtime for note in log.folder.iterdir())
+    assert second - first > 0.9
+
+
 def test_hosted_models_come_from_the_session_settings(spark, lake):
     assert hosted.configured_chat_model(spark) is None
     assert hosted.configured_embedder(lake) is None

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reviewlake.models.inference import Model
+from reviewlake.models.inference import Model, ModelFailure
+from reviewlake.models.standins import word_counts
 from reviewlake.operators.search import BLOCK_ROWS, Search
 from reviewlake.plans.retrieval import queries, sql
 from reviewlake.plans.retrieval.index import VectorIndex
@@ -111,6 +112,42 @@ def test_a_synced_index_is_not_embedded_again_by_a_sync_or_a_search(spark, odd_d
     assert embedder.new_texts() == sorted(wishes)
 
 
+def test_an_index_refuses_another_embedder(spark, odd_dir, lake):
+    def other_model(rows, text):
+        return word_counts(rows, text)
+
+    queries.vector_index_build(spark, odd_dir, lake)
+    for job in (queries.search_by_text, queries.vector_index_sync):
+        with pytest.raises(ValueError, match="word_counts.*other_model"):
+            job(spark, odd_dir, lake, other_model)
+
+
+def test_an_older_commit_that_comes_late_changes_nothing(spark, lake):
+    def writes(*values):
+        return spark.createDataFrame(list(values), "key int, text string, commit_version long, is_delete boolean")
+
+    index = VectorIndex(lake, "late_index", "key", "text", word_counts, ["text"])
+    index.build(writes((1, "first", 0, False), (2, "first", 0, False)))
+    index.sync(writes((1, "ninth", 9, False), (2, None, 9, True)))
+    index.sync(writes((1, "third", 3, False), (2, "third", 3, False), (1, "ninth", 9, False)))
+    assert tuples(index.rows().select("key", "text")) == [(1, "ninth")]
+    assert index.table.writes_after(1).isEmpty()
+
+
+def test_a_dead_adviser_fails_the_job_unless_it_may(spark, odd_dir):
+    with pytest.raises(ModelFailure, match="no reply"):
+        queries.recommend_walk_in_buyers(spark, odd_dir, adviser=Model("dead", {}.get))
+    answers = queries.recommend_walk_in_buyers(spark, odd_dir, adviser=Model("dead", {}.get, may_fail=True))
+    assert {row["status"] for row in records(answers)} == {"no_advice", "no_preference"}
+
+
+def test_approximate_hits_do_not_depend_on_the_block_size(spark, samples):
+    data_dir = str(samples / "sf0.1")
+    hits = tuples(queries.search_approximate(spark, data_dir).drop("score"))
+    with settings(spark, {BLOCK_ROWS: "1000"}):
+        assert tuples(queries.search_approximate(spark, data_dir).drop("score")) == hits
+
+
 def units_of(data_dir, statement, key):
     rows = [row for row in records(run_sql(data_dir, statement)) if row["embedding"]]
     return {row[key]: np.divide(row["embedding"], np.linalg.norm(row["embedding"])) for row in rows}
@@ -135,7 +172,7 @@ def assert_mostly_right(hits, asking, offered, count, share_of_best=1.0, exclude
 
 @pytest.fixture(params=["large sample", "odd", "empty"])
 def vector_dir(request, spark, samples):
-    """Exports with more queries than one block, so that approximate jobs divide their index."""
+    """Exports with more queries than one block, so that crowded cells are cut into tiles."""
     if request.param == "large sample":
         with settings(spark, {BLOCK_ROWS: "1000"}):
             yield str(samples / "sf0.1")
@@ -248,9 +285,15 @@ def test_empty_exports_give_no_rows(spark, empty_dir, job):
 def test_the_comparison_tells_a_model_that_uses_retrieval_from_one_that_does_not(spark, samples):
     data_dir = str(samples / "sf0.001")
     attentive = queries.recommendation_quality_comparison(spark, data_dir)
-    assert tuples(attentive.select("verdict")) == [("retrieval_better",)] * 2
+    assert tuples(attentive.where("metric != 'names_the_type_bought'").select("verdict")) == [("retrieval_better",)] * 2
     naming = attentive.where("metric = 'names_a_real_car'").first()
     assert (naming.mean_with_retrieval, naming.mean_without_retrieval, naming.better) == (1, 0, naming.requests)
 
     deaf = queries.recommendation_quality_comparison(spark, data_dir, adviser=Model("deaf", lambda request: "Family."))
-    assert tuples(deaf.select("verdict", "better", "worse")) == [("undecided", 0, 0)] * 2
+    assert tuples(deaf.select("verdict", "better", "worse")) == [("undecided", 0, 0)] * 3
+
+
+def test_quoting_a_hit_does_not_suffice_to_name_the_type_bought(spark, samples):
+    comparison = queries.recommendation_quality_comparison(spark, str(samples / "sf0.01"))
+    bought = comparison.where("metric = 'names_the_type_bought'").first()
+    assert bought.requests > 100 and bought.failed_requests == 0 and 0 < bought.mean_with_retrieval < 1
