@@ -1,9 +1,11 @@
 """A text embedding learnt by latent semantic analysis, for use without a hosted embedding model.
 
-The model is a table of one vector per word. A text's embedding is the sum over its distinct known
-words, scaled to length one.
+Every word is hashed into one of a fixed number of slots, and the model is a table of one vector per slot
+in use. A text's embedding is the sum over its distinct slots, scaled to length one.
 """
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,27 +20,25 @@ from reviewlake.operators.sizes import spread
 from reviewlake.session import materialize
 from reviewlake.sources.tables import TableSpec
 
-WORD_VECTORS = TableSpec("word_vectors", "The learnt text embedding: one vector per word.", key=("word",))
+WORD_VECTORS = TableSpec("word_vectors", "The learnt text embedding: one vector per word slot.", key=("slot",))
 
 DIMENSIONS = 64
 
-# The co-occurrence matrix has this many rows and columns at most, however many texts there are.
-MAX_VOCABULARY = 4096
+# The co-occurrence matrix has this many rows and columns at most, however many words there are.
+WORD_SLOTS = 2048
 
 
-def fit_word_vectors(rows: DataFrame, text: str, vocabulary_size: int = 1024) -> DataFrame:
-    """Learn (`word`, `embedding`) for the words that occur in the most texts.
+def fit_word_vectors(rows: DataFrame, text: str) -> DataFrame:
+    """Learn (`slot`, `embedding`) from all words of all texts.
 
     Tasks add up how often the words occur together, weighted by rarity. The leading eigenvectors of
     that matrix are the directions along which the texts differ most.
     """
-    if vocabulary_size > MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary can hold {MAX_VOCABULARY} words at most.")
-    texts = materialize(spread(rows.select(text)).select(_distinct_words(text).alias("words")))
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = usage.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    vocabulary, size = common["word"].combine_chunks(), len(common)
-    rarity = 1 + np.log((1 + texts.count()) / (1 + common["count"].to_numpy()))
+    texts = materialize(spread(rows.select(text)).select(_word_slots(text).alias("words")))
+    usage = texts.select(F.explode("words").alias("slot")).groupBy("slot").count()
+    used = usage.orderBy("slot").toArrow()
+    vocabulary, size = used["slot"].combine_chunks(), len(used)
+    rarity = 1 + np.log((1 + texts.count()) / (1 + used["count"].to_numpy()))
 
     def co_occurrence(batch: pa.RecordBatch) -> np.ndarray:
         weighted = _presence(batch["words"], vocabulary, rarity.astype(np.float32))
@@ -49,17 +49,15 @@ def fit_word_vectors(rows: DataFrame, text: str, vocabulary_size: int = 1024) ->
     if size:
         directions = np.linalg.eigh(sum_over_batches(texts, co_occurrence, (size, size)))[1][:, ::-1][:, :DIMENSIONS]
         vectors[:, : directions.shape[1]] = directions * rarity[:, None]
-    return rows.sparkSession.createDataFrame(pa.table({"word": vocabulary, EMBEDDING: to_vectors(vectors)}))
+    return rows.sparkSession.createDataFrame(pa.table({"slot": vocabulary, EMBEDDING: to_vectors(vectors)}))
 
 
 def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
     """Embed with a learnt model: null for a text without words, all zero for one without known words."""
-    model = word_vectors.limit(MAX_VOCABULARY + 1).toArrow()
-    if len(model) > MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary can hold {MAX_VOCABULARY} words at most.")
+    model = word_vectors.toArrow().sort_by("slot")
     # On a binary grid the sums are exact, so equal texts get equal vectors in whatever batch they come.
     vectors = np.rint(to_matrix(model[EMBEDDING]).reshape(-1, DIMENSIONS) * 2**30)
-    shared = word_vectors.sparkSession.sparkContext.broadcast((model["word"].combine_chunks(), vectors))
+    shared = word_vectors.sparkSession.sparkContext.broadcast((model["slot"].combine_chunks(), vectors))
 
     @F.arrow_udf("array<double>")
     def sum_words(texts: pa.Array) -> pa.Array:
@@ -68,11 +66,15 @@ def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
         normalize(sums)
         return to_vectors(sums, missing=pc.list_value_length(texts).fill_null(0).to_numpy() == 0)
 
-    return lambda rows, text: spread(rows).withColumn(EMBEDDING, sum_words(_distinct_words(text)))
+    def embed(rows: DataFrame, text: str) -> DataFrame:
+        return spread(rows).withColumn(EMBEDDING, sum_words(_word_slots(text)))
+
+    embed.__name__ = f"word_vectors_{hashlib.sha256(vectors.tobytes()).hexdigest()[:12]}"
+    return embed
 
 
-def _distinct_words(text: str) -> Column:
-    return F.array_distinct(lower_words(text))
+def _word_slots(text: str) -> Column:
+    return F.array_distinct(F.transform(lower_words(text), lambda word: F.pmod(F.hash(word), WORD_SLOTS)))
 
 
 def _presence(texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray) -> np.ndarray:

@@ -17,19 +17,27 @@ ACCOUNTS_TEST_FROM = date(2025, 7, 1)
 
 
 def rating_from_text(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, test_from: date = REVIEWS_TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    test_from: date = REVIEWS_TEST_FROM,
+    iterations: int = text_models.MAX_ITERATIONS,
 ) -> DataFrame:
     """Estimate each review's rating from its text, including the reviews that silver drops for lack of one."""
     reviews = read_export(spark, data_dir, "car_reviews")
-    return text_models.estimate_ratings(reviews, test_from, lake or Lake.scratch(spark))
+    return text_models.estimate_ratings(reviews, test_from, lake or Lake.scratch(spark), iterations)
 
 
 def previous_buyer_model(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, test_from: date = ACCOUNTS_TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    test_from: date = ACCOUNTS_TEST_FROM,
+    iterations: int = text_models.MAX_ITERATIONS,
 ) -> DataFrame:
     """Estimate from each account's preference text whether it has bought before, also where the flag is missing."""
     accounts = read_export(spark, data_dir, "accounts")
-    return text_models.estimate_previous_buyers(accounts, test_from, lake or Lake.scratch(spark))
+    return text_models.estimate_previous_buyers(accounts, test_from, lake or Lake.scratch(spark), iterations)
 
 
 def buyer_car_rating_model(

@@ -3,6 +3,7 @@
 Rows are split by time, so the `test` rows show how a model does on what came after its training.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml import Estimator, Transformer
@@ -21,6 +22,8 @@ from reviewlake.sources.lake import Lake
 HASHED_WORDS = 2**14
 MAX_ITERATIONS = 15
 
+_log = logging.getLogger(__name__)
+
 
 def _with_word_features(rows: DataFrame, text: str) -> DataFrame:
     """Replace the text by `features`: which words occur in it, hashed and scaled to length one."""
@@ -32,11 +35,13 @@ def _with_word_features(rows: DataFrame, text: str) -> DataFrame:
 def _fit_and_store(estimator: Estimator, training: DataFrame, lake: Lake, name: str) -> Transformer:
     """Fit a model, store it, and return the stored copy, which is rid of a training summary that tasks cannot take."""
     model, folder = estimator.fit(training), lake.dated_folder("models", name)
+    if model.summary.totalIterations >= model.getMaxIter():
+        _log.warning("%s used all its %d iterations, and may not have converged.", name, model.getMaxIter())
     model.write().session(lake.spark).save(folder)
     return type(model).read().session(lake.spark).load(folder)
 
 
-def estimate_ratings(reviews: DataFrame, test_from: date, lake: Lake) -> DataFrame:
+def estimate_ratings(reviews: DataFrame, test_from: date, lake: Lake, iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Add a `predicted_rating` to each current review with text, learnt from those written before `test_from`."""
     split = (
         F.when(~crm.is_on_rating_scale(F.col("car_rating")), "unrated")
@@ -49,13 +54,15 @@ def estimate_ratings(reviews: DataFrame, test_from: date, lake: Lake) -> DataFra
     if training.isEmpty():
         scored = rows.withColumn("prediction", F.lit(sum(crm.RATING_SCALE) / 2))
     else:
-        ridge = LinearRegression(labelCol="car_rating", regParam=0.1, maxIter=MAX_ITERATIONS, solver="l-bfgs")
+        ridge = LinearRegression(labelCol="car_rating", regParam=0.1, maxIter=iterations, solver="l-bfgs")
         scored = _fit_and_store(ridge, training, lake, "rating_from_text").transform(rows)
     predicted = crm.clamp_rating(F.col("prediction"))
     return scored.select("id", "data_split", "car_rating", predicted.alias("predicted_rating"))
 
 
-def estimate_previous_buyers(accounts: DataFrame, test_from: date, lake: Lake) -> DataFrame:
+def estimate_previous_buyers(
+    accounts: DataFrame, test_from: date, lake: Lake, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add the `probability` of an earlier purchase to each account with preferences, learnt from older accounts."""
     split = (
         F.when(F.isnull("previous_buyer__c"), "unknown")
@@ -73,7 +80,7 @@ def estimate_previous_buyers(accounts: DataFrame, test_from: date, lake: Lake) -
     if training.isEmpty():
         scored = rows.withColumn("probability", F.lit(0.5))
     else:
-        logistic = LogisticRegression(regParam=0.001, standardization=False, maxIter=MAX_ITERATIONS, family="binomial")
+        logistic = LogisticRegression(regParam=0.001, standardization=False, maxIter=iterations, family="binomial")
         scored = _fit_and_store(logistic, training, lake, "previous_buyer").transform(rows)
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
     return scored.select("account_id", "data_split", "previous_buyer", "probability")

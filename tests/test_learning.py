@@ -113,3 +113,11 @@ def test_the_stored_embedding_serves_query_texts(spark, odd_dir, lake):
     plain, shouted, unknown, wordless = (row.embedding for row in embedder(texts, "text").orderBy("id").collect())
     assert plain == shouted and any(plain)
     assert (unknown, wordless) == ([0] * 64, None)
+
+
+def test_texts_that_differ_only_in_rare_words_get_different_vectors(spark):
+    shared = " ".join(f"word{number}" for number in range(1100))
+    texts = spark.createDataFrame([(f"{shared} {rare}",) for rare in ("okapi gnu", "zebra yak")], "text string")
+    embedder = embedding.word_vector_embedder(embedding.fit_word_vectors(texts, "text"))
+    one, other = (row.embedding for row in embedder(texts, "text").collect())
+    assert not np.allclose(one, other)
