@@ -16,6 +16,7 @@ from reviewlake.plans.learning import queries as learning
 from reviewlake.plans.medallion import queries as medallion
 from reviewlake.plans.reports import queries as reports
 from reviewlake.plans.retrieval import queries as retrieval
+from reviewlake.plans.sales import queries as sales
 from reviewlake.session import build_session
 from reviewlake.sources.lake import Lake
 from reviewlake.streaming import queries as streaming
@@ -30,7 +31,7 @@ def jobs() -> dict[str, Job]:
     """Return every job by name: the public functions of the `queries` modules."""
     return {
         name: function
-        for module in (streaming, medallion, features, retrieval, chat, reports, learning)
+        for module in (streaming, medallion, features, retrieval, chat, sales, reports, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models import hosted, standins
-from reviewlake.models.inference import Model, infer
+from reviewlake.models.inference import Model, embedder_name, infer
 from reviewlake.operators.changes import net_changes
 from reviewlake.operators.keys import lookup
 from reviewlake.plans import prompts
-from reviewlake.plans.features import call_log, descriptions, upkeep
+from reviewlake.plans.features import call_log, descriptions, summaries, upkeep
 from reviewlake.plans.medallion import silver
 from reviewlake.session import materialize
 from reviewlake.sources.exports import read_export, read_exports
@@ -36,7 +36,7 @@ def feature_table_publish(
 def hosted_model_descriptions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Describe and embed every silver review through the hosted models that the session names, within their rates.
 
-    Where no endpoint is configured a stand-in takes its place; `described_by` shows which model wrote the text.
+    Where no endpoint is configured a stand-in takes its place; `described_by` and `embedded_by` show the models.
     """
     lake = lake or Lake.scratch(spark)
     describer = hosted.configured_chat_model(spark) or standins.DESCRIBER
@@ -46,7 +46,10 @@ def hosted_model_descriptions(spark: SparkSession, data_dir: str, lake: Lake | N
     pairs = silver.pairs_with_current_car(*read_exports(spark, data_dir, "cars", "car_reviews"))
     described = descriptions.describe_reviews(pairs, describer, lake).select("id", "car_name", "automated_description")
     embedded = embedder(materialize(described), "automated_description").select(
-        *described.columns, F.lit(describer.name).alias("described_by"), F.col(EMBEDDING).cast("array<float>")
+        *described.columns,
+        F.lit(describer.name).alias("described_by"),
+        F.lit(embedder_name(embedder)).alias("embedded_by"),
+        F.col(EMBEDDING).cast("array<float>"),
     )
     return SnapshotTable(lake, EMBEDDED_DESCRIPTIONS).replace(embedded)
 
@@ -66,8 +69,22 @@ def description_requests(
     """
     pairs = silver.silver_pairs(*read_exports(spark, data_dir, "cars", "car_reviews"))
     requests = descriptions.batch_requests(pairs, template)
-    requests.write.json((lake or Lake.scratch(spark)).dated_folder("description_requests"))
-    return requests
+    folder = (lake or Lake.scratch(spark)).dated_folder("description_requests")
+    requests.write.json(folder)
+    return spark.read.schema(requests.schema).json(folder)
+
+
+def car_review_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    model: Model = standins.SUMMARISER,
+    group_size: int = 20,
+) -> DataFrame:
+    """Condense all of each car's reviews into one stored summary, a group of texts at a time."""
+    lake, exports = lake or Lake.scratch(spark), read_exports(spark, data_dir, "cars", "car_reviews")
+    condensed = summaries.summarise_reviews(*exports, model, group_size, lake)
+    return SnapshotTable(lake, summaries.SUMMARIES).replace(condensed)
 
 
 def batch_inference(

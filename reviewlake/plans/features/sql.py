@@ -141,3 +141,16 @@ compared AS (
     FROM (SELECT * REPLACE (car_msrp::DECIMAL(38,2) AS car_msrp) FROM car_features) old
     LEFT JOIN current_cars new ON old.car_name = new.car_name)
 FROM compared WHERE reason = 'unlisted' OR len(changed_columns) > 0"""
+
+CAR_REVIEW_SUMMARIES = """
+WITH RECURSIVE condensed AS (
+    SELECT car_name__c AS car_name, count(DISTINCT review__c) AS reviews, 0 AS rounds, 0::BIGINT AS prompts,
+           list_sort(list(DISTINCT review__c)) AS texts
+    FROM car_reviews WHERE review__c IS NOT NULL AND rating__c IS NOT NULL AND car_name__c IN (SELECT name__c FROM cars)
+    GROUP BY car_name__c
+    UNION ALL
+    SELECT car_name, reviews, rounds + 1, prompts + (len(texts) + 19) // 20,
+           list_transform(range(0, len(texts), 20),
+                          lambda i: sha256(list_aggregate(texts[i + 1:i + 20], 'string_agg', ', ')))
+    FROM condensed WHERE rounds = 0 OR len(texts) > 1)
+SELECT car_name, reviews, rounds, prompts, texts[1] AS summary FROM condensed WHERE rounds > 0 AND len(texts) = 1"""

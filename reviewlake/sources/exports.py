@@ -30,6 +30,8 @@ SCHEMAS = {
     "feature_lookups": "lookup_id bigint, id string, looked_up_at timestamp_ntz",
     "model_replies": "call_id bigint, review_id string, called_at timestamp_ntz, http_status int, reply_json string",
     "chat_turns": "session_id bigint, turn int, role string, content string, account_id string, sent_at timestamp_ntz",
+    "purchases": """purchase_id bigint, account_id string, request_id bigint, car_name string, price decimal(12,2),
+        accessories array<string>, is_cancelled boolean, purchased_at timestamp_ntz""",
 }
 
 

@@ -254,3 +254,22 @@ class OddExports:
             }
 
         return self.resent([turn() for _ in range(450)], "session_id", "turn")
+
+    def purchases(self) -> Rows:
+        def accessories() -> list:
+            return self.random.choices([None, "", "mats", "Mats", " mats", "rack", "hitch", "é"], k=self.pick(0, 1, 3))
+
+        sales = [
+            {
+                "purchase_id": 2**40 + number,
+                "account_id": self.mostly("a1", None, "A1", "a2", "A2", "nobody", "a3"),
+                "request_id": self.pick(None, 2**60 + self.random.randrange(60)),
+                "car_name": self.mostly(HOT_NAME, None, *LISTED_NAMES[:-3], *UNLISTED_NAMES),
+                "price": self.pick(None, Decimal("19999.99")),
+                "accessories": self.pick(None, accessories(), accessories()),
+                "is_cancelled": self.pick(False, False, None, True),
+                "purchased_at": self.day(),
+            }
+            for number in range(200)
+        ]
+        return self.resent(sales, "purchase_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlake.models import hosted, standins
 from reviewlake.models.inference import Model
 from reviewlake.plans.features import queries, sql, upkeep
-from reviewlake.plans.features.descriptions import FEATURES
+from reviewlake.plans.features.descriptions import FEATURES, published_changes
 from reviewlake.sources.keyed import KeyedTable
 from tests.made_up import HOT_NAME, START, write_export, write_exports
 from tests.recording import CallLog
@@ -30,6 +30,7 @@ EXACT = {
     queries.feature_lookup: sql.FEATURE_LOOKUP,
     queries.feature_lookup_as_of: sql.FEATURE_LOOKUP_AS_OF,
     queries.stale_features: sql.STALE_FEATURES,
+    queries.car_review_summaries: sql.CAR_REVIEW_SUMMARIES,
 }
 
 
@@ -58,7 +59,8 @@ def test_publishing_again_asks_only_about_what_changed(spark, odd_tables, lake,
     (request,) = map(json.loads, log.new_calls().elements())
     assert [entry["role"] for entry in request.pop("messages")] == ["system", "user"]
     assert request == {"temperature": 0.1, "max_tokens": 256, "n": 1}
-    assert tuples(KeyedTable(lake, FEATURES).changes_after(0).select("id", "change_type")) == [("new", "insert")]
+    changes = published_changes(KeyedTable(lake, FEATURES), starting_version=1)
+    assert tuples(changes.select("id", "change_type")) == [("new", "insert")]
 
 
 def test_descriptions_use_the_hosted_models_that_the_session_names(spark, odd_dir, monkeypatch):
@@ -95,6 +97,15 @@ def test_merging_the_same_writes_again_changes_nothing(spark, odd_dir, lake):
     assert_matches_sql(queries.feature_table_merge(spark, odd_dir, lake), odd_dir, sql.FEATURE_TABLE_MERGE)
 
 
+def test_older_commits_may_be_merged_after_newer_ones(spark, odd_tables, odd_dir, lake, tmp_path):
+    for is_newer in (True, False, False):
+        writes = [row for row in odd_tables["feature_writes"] if (row["commit_version"] > 20) == is_newer]
+        data_dir = write_exports(tmp_path / str(is_newer), odd_tables | {"feature_writes": writes})
+        merged = queries.feature_table_merge(spark, data_dir, lake)
+    assert_matches_sql(merged, odd_dir, sql.FEATURE_TABLE_MERGE)
+    assert KeyedTable(lake, upkeep.MERGED_FEATURES).writes_after(2).isEmpty()
+
+
 def test_a_reader_can_start_the_feed_at_any_commit(spark, odd_dir, lake):
     queries.feature_change_feed(spark, odd_dir, lake)
     later = upkeep.read_feed(lake, 30)

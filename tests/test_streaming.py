@@ -1,22 +1,25 @@
 """The incremental jobs: however the rows arrive and wherever a run stops, they end at the batch result."""
 
 from datetime import date, datetime
-from itertools import count, cycle, pairwise
+from itertools import count, cycle
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewlake.gateway import FileSystem
-from reviewlake.models.inference import Model
+from reviewlake.models.inference import Model, ModelFailure
+from reviewlake.plans.medallion.gold import GOLD, GOLD_PAGES
 from reviewlake.plans.medallion.sql import GOLD_CAR_REVIEWS, GOLD_REVIEW_PAGES
+from reviewlake.plans.retrieval.queries import recommend_walk_in_buyers
 from reviewlake.plans.retrieval.sql import SUGGESTIONS_FROM_SOURCES
-from reviewlake.sources.exports import FILES_PER_DELIVERY, SCHEMAS, stream_export
+from reviewlake.sources.exports import FILES_PER_DELIVERY, SCHEMAS, read_export
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
-from reviewlake.streaming import buyers, queries, sql, watermarked
-from tests.made_up import write_export, write_exports
+from reviewlake.streaming import application, buyers, queries, recent, sql
+from reviewlake.streaming.catalog import ingest_table
+from tests.made_up import HOT_NAME, START, write_export, write_exports
 from tests.recording import CallLog
-from tests.support import assert_matches_sql, run_sql, settings, table_metadata, tuples
+from tests.support import assert_matches_sql, physical_plan, run_sql, settings, table_metadata, tuples
 
 CRM = ("cars", "car_reviews")
 
@@ -35,14 +38,11 @@ JOBS = {
     queries.stream_daily_ratings: (sql.STREAM_DAILY_RATINGS, ["car_reviews"]),
     queries.stream_recommendations: (sql.STREAM_RECOMMENDATIONS, ["buyer_requests"]),
     queries.stream_chat_memory: (sql.STREAM_CHAT_MEMORY, ["chat_turns"]),
-}
-IN_LOAD_ORDER = {
-    queries.gold_incremental_refresh: sql.GOLD_INCREMENTAL_REFRESH,
-    queries.stream_silver_time_bounded: sql.STREAM_SILVER_TIME_BOUNDED,
-    queries.stream_review_dedup: sql.STREAM_REVIEW_DEDUP,
+    queries.gold_incremental_refresh: (sql.GOLD_INCREMENTAL_REFRESH, CRM),
+    queries.stream_silver_time_bounded: (sql.STREAM_SILVER_TIME_BOUNDED, CRM),
+    queries.stream_review_dedup: (sql.STREAM_REVIEW_DEDUP, ["car_reviews"]),
 }
 EXACT = {job: statement for job, (statement, _) in JOBS.items() if job is not queries.recommend_from_sources}
-EXACT |= IN_LOAD_ORDER
 
 
 def run_with_stops(monkeypatch, run):
@@ -101,42 +101,59 @@ def test_a_replay_against_another_snapshot_neither_loses_nor_repeats_reviews(spa
 def test_gold_totals_resume_between_and_within_runs(spark, odd_tables, lake, tmp_path, monkeypatch):
     for is_early in (True, False):
         for name in CRM:
-            rows = [row for row in odd_tables[name] if (row["loaded_at"] < datetime(2025, 1, 1)) == is_early]
+            rows = [row for row in odd_tables[name] if (row["loaded_at"] < datetime(2025, 2, 15)) == is_early]
             write_export(tmp_path, name, rows)
         run_with_stops(monkeypatch, lambda: queries.gold_incremental_refresh(spark, str(tmp_path), lake))
     log = queries.gold_incremental_refresh(spark, str(tmp_path), lake)
     assert_matches_sql(log, tmp_path, sql.GOLD_INCREMENTAL_REFRESH)
+    newest = "QUALIFY quarter_start = max(quarter_start) OVER (PARTITION BY car_name)"
+    totals = f"SELECT * EXCLUDE (quarter_start) FROM ({sql.GOLD_INCREMENTAL_REFRESH}) {newest}"
+    assert_matches_sql(spark.table(f"{lake.namespace}.agg_cars_totals"), tmp_path, totals)
 
 
-@pytest.mark.parametrize(
-    ("refresh", "names", "statement"),
-    [
-        (watermarked.refresh_unique_reviews, ["car_reviews"], sql.STREAM_REVIEW_DEDUP),
-        (watermarked.refresh_recent_silver, CRM, sql.STREAM_SILVER_TIME_BOUNDED),
-    ],
-    ids=["unique reviews", "recent silver"],
-)
-def test_watermarks_bound_the_state_and_lose_nothing(spark, odd_tables, lake, tmp_path, refresh, names, statement):
-    for start, end in pairwise([0, 0.33, 0.66, 1]):
-        for name in names:
-            rows = sorted(odd_tables[name], key=lambda row: row["loaded_at"])
-            write_export(tmp_path, name, rows[int(start * len(rows)) : int(end * len(rows))])
-        with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-            table = refresh(*(stream_export(spark, str(tmp_path), name) for name in names), lake)
-    assert_matches_sql(table.read(), tmp_path, statement)
-    (state,) = table.progress[-1].stateOperators
-    assert state.numRowsRemoved > 0
-    assert state.numRowsTotal < len(odd_tables["car_reviews"]) / 2
+def test_a_delivery_is_held_against_stored_rows_of_its_time_range_only(spark, odd_dir):
+    reviews = read_export(spark, odd_dir, "car_reviews")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        delivery = reviews.where("month(loaded_at) = 3")
+        near = reviews.where(recent.loaded_around(delivery))
+        assert near.count() == delivery.count() > 0
+    assert "GreaterThanOrEqual(loaded_at,2025-03-01" in physical_plan(near)
+
+
+def test_bronze_gains_the_columns_that_its_catalog_source_gains(spark, lake):
+    source, target = f"{lake.namespace}.crm", f"{lake.namespace}.raw"
+
+    def ingest():
+        return tuples(ingest_table(spark, source, target, lake.checkpoint("raw")))
+
+    spark.sql(f"CREATE TABLE {source} USING parquet AS SELECT 1 AS id")
+    assert ingest() == [(1,)]
+    spark.sql(f"ALTER TABLE {source} ADD COLUMNS (note string)")
+    assert ingest() == [(1, None)]
+    spark.sql(f"INSERT INTO {source} VALUES (2, 'new'), (2, 'new')")
+    assert ingest() == ingest() == [(1, None), (2, "new"), (2, "new")]
+    assert table_metadata(lake, "raw")["quality"] == "bronze"
+
 
+def test_the_catalog_lists_matched_and_waiting_reviews_apart(spark, odd_dir, lake):
+    outcomes = queries.stream_silver_static_cars(spark, odd_dir, lake).groupBy("outcome").count().collect()
+    tables = {"joined": "car_review_enriched", "retried": "car_review_retried", "parked": "car_review_parked"}
+    assert dict(outcomes) == {kind: spark.table(f"{lake.namespace}.{name}").count() for kind, name in tables.items()}
 
-def test_rows_behind_the_watermark_are_not_lost_in_silence(spark, lake, tmp_path):
-    def deliver(loaded_at):
-        write_export(tmp_path, "car_reviews", [{"id": "r", "systemmodstamp": loaded_at, "loaded_at": loaded_at}])
-        queries.stream_review_dedup(spark, str(tmp_path), lake)
 
-    deliver(datetime(2025, 6, 1))
-    with pytest.raises(RuntimeError, match="missing 1 rows"):
-        deliver(datetime(2025, 1, 1))
+def test_a_walk_in_buyer_finds_the_review_just_ingested(spark, odd_tables, lake, tmp_path):
+    wish = "zebra giraffe okapi"
+    data_dir = write_exports(tmp_path, odd_tables | {"buyer_requests": [{"request_id": 1, "preference": wish}]})
+    assert queries.recommend_from_new_reviews(spark, data_dir, lake).first().fresh_hits == 2
+    review = {"id": "new", "car_name__c": HOT_NAME, "rating__c": 4, "review__c": f"{wish} " * 9}
+    write_export(tmp_path, "car_reviews", [review | {"systemmodstamp": START, "loaded_at": START}])
+    answer = queries.recommend_from_new_reviews(spark, data_dir, lake).first()
+    assert (answer.ids[0], answer.fresh_hits) == ("new", 1)
+    (typed,) = recommend_walk_in_buyers(spark, data_dir, lake, index=application.PRODUCT_INDEX, wish=wish).collect()
+    assert typed.ids == answer.ids
+    (named,) = queries.recommend_from_new_reviews(spark, data_dir, lake, firstname="Ana", lastname="O'Neil").collect()
+    ids = [row["id"] for row in odd_tables["accounts"] if (row["firstname"], row["lastname"]) == ("Ana", "O'Neil")]
+    assert named.account_id == min(ids, default=None)
 
 
 def test_a_refresh_without_new_rows_writes_nothing(spark, odd_dir, lake, monkeypatch):
@@ -160,6 +177,8 @@ def test_gold_follows_a_delivery_that_touches_few_cars(spark, odd_tables, lake,
         write_export(tmp_path, "car_reviews", rows)
         queries.medallion_update(spark, str(tmp_path), lake, page_chars)
     assert_matches_sql(spark.table(f"{lake.namespace}.{table}"), tmp_path, statement)
+    written = KeyedTable(lake, GOLD_PAGES if page_chars else GOLD).writes_after(0).collect()
+    assert set() < {row.car_name for row in written} <= {row["car_name__c"] for row in odd_tables["car_reviews"][:12]}
 
 
 def test_exports_without_files_give_empty_tables(spark, tmp_path):
@@ -184,7 +203,10 @@ def test_the_application_makes_up_for_failed_descriptions_and_then_rests(spark,
 
     log = CallLog(tmp_path)
     recovered = Model("describer", log.around(lambda request: ""))
-    queries.recommend_from_sources(spark, odd_dir, lake, Model("describer", overloaded))
+    with pytest.raises(ModelFailure, match="TimeoutError"):
+        queries.recommend_from_sources(spark, odd_dir, lake, Model("describer", overloaded))
+    assert not spark.catalog.tableExists(f"{lake.namespace}.known_buyer_answers")
+    queries.recommend_from_sources(spark, odd_dir, lake, Model("describer", overloaded, may_fail=True))
     answers = queries.recommend_from_sources(spark, odd_dir, lake, recovered)
     assert_matches_sql(answers.drop("recommendation"), odd_dir, SUGGESTIONS_FROM_SOURCES)
     assert {"snow" in request for request in log.new_calls()} == {True}
