@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ _PARENT_CELLS = 2
 # The finest cells are the dearest to visit, so the misses allowed grow by this factor from level to level.
 _MISS_GROWTH = 3
 
+# A query that has found too few rows tries again with this many times as many cells.
+_WIDENING = 8
+
 
 def approximate_nearest(
     queries: DataFrame,
@@ -47,17 +50,17 @@ def approximate_nearest(
     is set so that the share `recall` of their hits would be right, which means at most the fraction
     `tolerance` below the exact k-th score.
 
-    Queries whose cells hold fewer than `k` suitable rows are answered exactly.
+    Queries whose cells hold fewer than `k` suitable rows visit more and more cells, and only at last all.
     """
     sides = packed(search.query_side(queries)), _without_surplus_copies(packed(search.index_side(index)), search)
     asking, placed = concurrently(queries.sparkSession, *(partial(materialize, side) for side in sides))
     query_count, total = asking.count(), placed.count()
     if not query_count or not total:
         return nearest(asking, placed, search)
-    routed, trial = asking, asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, query_count), seed=1)
+    trial = asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, query_count), seed=1)
     right = materialize(_right_hits(trial, placed, search, tolerance))
 
-    counts = cells_per_level(total // cell_rows, fan_out)
+    counts, levels = cells_per_level(total // cell_rows, fan_out), []
     for level, count in enumerate(counts, 1):
         route = top_level(placed, count, total) if level == 1 else finer_level(placed, search.key, count, total)
         levels_left = len(counts) - level
@@ -65,14 +68,22 @@ def approximate_nearest(
         ranking = route(trial, search.query_key, count)
         depth = _depth_for_recall(ranking, right, placed, search, 1 - (1 - recall) / _MISS_GROWTH**levels_left)
         trial = ranking.withColumn(CELLS, F.slice(CELLS, 1, depth))
-        routed = materialize(route(routed, search.query_key, depth))
-
-    hits = materialize(nearest_within_cells(by_cell(routed), by_first_cell(placed), search))
-    served = hits.where(F.col("hit_rank") == search.k).select(*search.query_key)
-    if served.count() == query_count:
-        return hits
-    others = materialize(asking.join(served, served.columns, "anti"))
-    return hits.join(others.select(served.columns), served.columns, "anti").unionByName(nearest(others, placed, search))
+        levels.append((route, depth))
+
+    found, widening = [], 1
+    while not found or depth * widening < counts[-1]:
+        routed = asking
+        for route, usual in levels:
+            routed = materialize(route(routed, search.query_key, usual * widening))
+        hits = materialize(nearest_within_cells(by_cell(routed), by_first_cell(placed), search))
+        served = hits.where(F.col("hit_rank") == search.k).select(*search.query_key)
+        query_count -= served.count()
+        if not query_count:
+            return reduce(DataFrame.unionByName, found, hits)
+        asking = materialize(asking.join(served, served.columns, "anti"))
+        found.append(hits.join(asking.select(served.columns), served.columns, "anti"))
+        widening *= _WIDENING
+    return reduce(DataFrame.unionByName, found, nearest(asking, placed, search))
 
 
 def search_method(name: str, **options: float) -> Callable[[DataFrame, DataFrame, Search], DataFrame]:

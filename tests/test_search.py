@@ -3,6 +3,7 @@
 import math
 import operator
 import random
+import re
 from collections import Counter
 from unittest.mock import Mock
 
@@ -12,7 +13,7 @@ import pytest
 
 from reviewlake.operators import approximate
 from reviewlake.operators.levels import cells_per_level
-from reviewlake.operators.search import BLOCK_ROWS, Limit, Search, nearest
+from reviewlake.operators.search import BLOCK_ROWS, Limit, Search, nearest, nearest_then_fetch
 from reviewlake.session import materialize
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, records, settings
 
@@ -114,7 +115,7 @@ def test_approximate_search_scores_few_pairs_although_many_rows_are_copies(spark
     with settings(spark, AS_IF_LARGE | {BLOCK_ROWS: "500"}):
         queries, search = index.withColumnRenamed("id", "query"), Search(("query",), k, limits=limits)
         hits = approximate.approximate_nearest(queries, index, search, cell_rows=50, fan_out=fan_out).toPandas()
-    routed, placed, _ = search_cells.call_args.args
+    routed, placed, _ = search_cells.call_args_list[0].args
     assert placed.count() == count - count // 3 + k + 1
     assert routed.select("cell").join(placed.select("cell"), "cell").count() < count**2 / 10
 
@@ -134,3 +135,12 @@ def test_queries_whose_cells_run_short_are_answered_exactly(spark, small):
         hits = records(approximate.approximate_nearest(*small, search, recall=0.1, cell_rows=2))
     exact = brute_force(*map(records, small), search)
     assert Counter(hit["query"] for hit in hits) == Counter(hit["query"] for hit in exact)
+
+
+def test_wide_columns_are_fetched_for_the_hits_and_never_scored(spark):
+    index = spark.createDataFrame([(1, "near", [1.0, 0.0]), (2, "far", [0.0, 1.0])], ["id", "story", "embedding"])
+    queries = spark.createDataFrame([(0, [1.0, 0.1])], ["query", "embedding"])
+    hits = nearest_then_fetch(materialize(queries), materialize(index), Search(("query",), 1, ("story",)))
+    scorer_inputs = re.findall(r"\) MapInArrow\n(Input.*)", physical_plan(hits))
+    assert scorer_inputs and not any("story" in columns for columns in scorer_inputs)
+    assert [(hit["id"], hit["story"]) for hit in records(hits)] == [(1, "near")]
