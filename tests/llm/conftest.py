@@ -25,7 +25,15 @@ def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return corpus.write_tables(tmp_path_factory.mktemp("empty_corpus"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="session")
+def null_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables in which everything but the ids is null."""
+    widths = {name: len(schema) - 1 for name, schema in corpus.SCHEMAS.items()}
+    tables = {name: [(id, *[None] * width) for id in range(3)] for name, width in widths.items()}
+    return corpus.write_tables(tmp_path_factory.mktemp("null_corpus"), tables)
+
+
+@pytest.fixture(params=["sample", "odd", "null", "empty"])
 def corpus_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Each kind of corpus in turn. The odd one takes the paths of large tables."""
     with settings(spark, AS_IF_LARGE if request.param == "odd" else {}):
