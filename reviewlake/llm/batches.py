@@ -31,6 +31,8 @@ def map_texts(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, text_slices(texts, slice_bytes))
+            # The worker outlives the task, and would otherwise hold its peak through all later stages.
+            pa.default_memory_pool().release_unused()
 
     # Without this mark, a filter on the result would make Spark run the function twice.
     return over_slices.asNondeterministic()(F.make_valid_utf8(text_of(text_col)))

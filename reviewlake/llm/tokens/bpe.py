@@ -31,7 +31,7 @@ _COMMON_WORD_BYTES = 32
 # Common words are looked for in a sample of about this many bytes of input files.
 _SAMPLED_BYTES = 80 * 2**20
 # Much of the work is done once per distinct word of a slice, so slices are larger than usual.
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 _LAYOUT = "struct<runs: array<array<int>>, rare: array<array<int>>, order: array<int>>"
 
