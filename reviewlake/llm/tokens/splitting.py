@@ -1,5 +1,7 @@
 """Splitting texts into the words of a tokenizer's pattern."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,12 +11,27 @@ from reviewlake.llm.batches import Words
 
 _SPACE = ord(" ")
 
+# The letters and digits that Unicode gained after version 16, which tiktoken follows. To it they are symbols.
+_NEWER_CHARACTER = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_SYMBOL_OF_LENGTH = {len(symbol.encode()): symbol for symbol in "§€𝄞"}
+
 
 def split_words(texts: pa.Array, pattern: str) -> Words:
     """Return the matches of `pattern` in each text, as binary words.
 
     A word always ends where a space follows a visible character. So the texts are first cut there by
-    array operations, and the far slower pattern reads each distinct chunk only once.
+    array operations, and the far slower pattern reads each distinct chunk only once. Its letters and
+    digits are those of Unicode 16.
     """
     data, text_bounds = _content(texts)
     is_cut = _sure_word_ends(data)
@@ -32,13 +49,24 @@ def split_words(texts: pa.Array, pattern: str) -> Words:
 def _matches(chunks: pa.Array, pattern: str) -> tuple[np.ndarray, pa.Array]:
     """Return where each chunk's matches begin, and all matches. Chunks that meet at a sure end share one search."""
     data, bounds = _content(chunks)
-    stretches = _strings(data, bounds[~_sure_word_ends(data)[bounds]]).to_pylist()
+    stretches = _as_in_unicode_16(_strings(data, bounds[~_sure_word_ends(data)[bounds]]))
     find = regex.compile(pattern).findall
     matches = pa.array([match for stretch in stretches for match in find(stretch, concurrent=False)], pa.binary())
-    lengths = pc.binary_length(matches).to_numpy()
-    if lengths.sum() != len(data):
+    cuts = np.append(0, np.cumsum(pc.binary_length(matches).to_numpy(), dtype=np.int64))
+    if cuts[-1] != len(data):
         raise ValueError("The split pattern must match every character of a text.")
-    return np.searchsorted(np.cumsum(lengths), bounds, side="right"), matches
+    return np.searchsorted(cuts[1:], bounds, side="right"), _strings(data, cuts).cast(pa.binary())
+
+
+def _as_in_unicode_16(texts: pa.Array) -> Iterator[str]:
+    """Put a symbol of as many bytes in the place of each newer letter or digit, so that all offsets stay."""
+
+    def symbol(newer: regex.Match) -> str:
+        return _SYMBOL_OF_LENGTH[len(newer[0].encode())]
+
+    has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()
+    for text, is_affected in zip(texts.to_pylist(), has_newer, strict=True):
+        yield regex.sub(_NEWER_CHARACTER, symbol, text) if is_affected else text
 
 
 def _sure_word_ends(data: pa.Buffer) -> np.ndarray:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewlake.llm import queries
 from reviewlake.llm.tokens.bpe import decode, encode
 from reviewlake.llm.tokens.merges import merge_by_heap
+from reviewlake.llm.tokens.splitting import split_words
 from reviewlake.llm.tokens.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, texts_by_id
 from tests.support import physical_plan, records, tuples
@@ -39,6 +41,7 @@ def test_any_text_and_any_share_of_common_words_give_the_same_ids(spark, file, c
     chance = random.Random(1)
     alphabet = "aaeeths  \n\t\r\x0b\x1c\x85\xa0 　﻿''09½٣.,!éßжя漢字😀́\x00"
     texts = ODD_TEXTS * 2 + ["".join(chance.choices(alphabet, k=chance.randrange(200))) for _ in range(300)]
+    texts += [f"a{newer}'s 1{newer}'ll" for newer in "\u0558\u088f\U00011de0\U000323b0"]
     docs = documents(spark, [(None, text) for text in texts])
     encoded = encode(docs, vocabulary, common_words=common_words)
     # The plan also prints the vocabulary, in which this word is a token.
@@ -51,6 +54,17 @@ def test_any_text_and_any_share_of_common_words_give_the_same_ids(spark, file, c
     assert [row["decoded"] for row in rows] == [(text or "").encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_same_kind_as_in_the_library(kind):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["!".join(characters[start : start + 10_000]) + "!" for start in range(0, len(characters), 10_000)]
+    # With bytes as its only tokens, the library returns just the text that the pattern matches.
+    library = library_encoding(Vocabulary({bytes([byte]): byte for byte in range(256)}, kind))
+    expected = {f"{found}!".encode() for text in texts for found in bytes(library.encode_ordinary(text)).decode()}
+    words = split_words(pa.array(texts), f"{kind}!|(?s:.)").vocabulary.to_pylist()
+    assert {word for word in words if word.endswith(b"!")} - {b"!"} == expected
+
+
 @pytest.mark.parametrize("alphabet", ["a", "acgt", "0123456789", "etaoinshrdlué", "-=.", "漢字の"])
 def test_very_long_words_merge_as_in_the_library(alphabet):
     vocabulary = Vocabulary.load()
