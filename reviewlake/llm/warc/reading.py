@@ -32,7 +32,7 @@ _SCHEMA = pa.schema(
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, max_loaded_bytes: int = 64 * 2**20, max_member_bytes: int = 2**30
+    spark: SparkSession, path: str, *, max_loaded_bytes: int = 64 * 2**20, max_record_bytes: int = 2**30
 ) -> DataFrame:
     """Return a row for every intact record, and one for every quarantined gap, of all files under `path`.
 
@@ -41,19 +41,20 @@ def read_archives(
     `record_type`, `record_id`, `target_uri` and `refers_to`, and its `payload`. Empty files give no rows.
 
     Spark loads files up to `max_loaded_bytes` itself. Larger ones are read piece by piece, and must lie
-    in a file system that Arrow can open. A gzip member that inflates beyond `max_member_bytes` is a gap.
+    in a file system that Arrow can open. A gzip member may have any size, but a record has to fit into a
+    row: one of more than `max_record_bytes` is reported as a gap.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     is_small = F.col("length") <= max_loaded_bytes
     files = files.where(is_small).select("path", "content").unionByName(files.where(~is_small).select("path"), True)
-    return files.mapInArrow(partial(_read_files, max_member_bytes=max_member_bytes), from_arrow_schema(_SCHEMA))
+    return files.mapInArrow(partial(_read_files, max_record_bytes=max_record_bytes), from_arrow_schema(_SCHEMA))
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], max_member_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as source:
-                yield from _in_batches(_rows(path, source, max_member_bytes))
+                yield from _in_batches(_rows(path, source, max_record_bytes))
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -61,8 +62,8 @@ def _open(path: str) -> pa.NativeFile:
     return files.open_input_file(inner_path)
 
 
-def _rows(path: str, source: pa.NativeFile, max_member_bytes: int) -> Iterator[dict]:
-    for start, end, record, problem in scan(source, max_member_bytes):
+def _rows(path: str, source: pa.NativeFile, max_record_bytes: int) -> Iterator[dict]:
+    for start, end, record, problem in scan(source, max_record_bytes):
         place = {"archive": path, "offset": start, "length": end - start, "problem": problem}
         if record is None:
             logger.warning("Quarantined bytes %d to %d of %s: %s", start, end, path, problem)

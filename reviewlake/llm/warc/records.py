@@ -8,6 +8,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+from reviewlake.llm.warc.members import Member
+
+Source = pa.NativeFile | Member
+
 VERSION_LINE = rb"WARC/1\.[01]\r\n"
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -27,6 +31,16 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: bytes
 
+    @property
+    def id(self) -> str:
+        """The record's own identifier."""
+        return self.fields["warc-record-id"]
+
+    @property
+    def is_verified(self) -> bool:
+        """Whether parsing had a digest to check the block against."""
+        return self.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS
+
     @property
     def payload(self) -> bytes:
         """The block, without the HTTP header if it is an HTTP message."""
@@ -46,7 +60,7 @@ def serialise(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def parse(source: pa.NativeFile, start: int) -> tuple[Record, int]:
+def parse(source: Source, start: int, max_bytes: int) -> tuple[Record, int]:
     """Return the uncompressed record at `start` and where it ends, or raise `Damage`."""
     header = _header(source, start)
     unfolded = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace"))
@@ -64,6 +78,8 @@ def parse(source: pa.NativeFile, start: int) -> tuple[Record, int]:
     end = block_start + length + len(_BLANK_LINE)
     if end > source.size():
         raise Damage("truncated record")
+    if end - start > max_bytes:
+        raise Damage("oversized record")
     if source.read_at(len(_BLANK_LINE), block_start + length) != _BLANK_LINE:
         raise Damage("wrong length")
     block = source.read_at(length, block_start)
@@ -72,7 +88,7 @@ def parse(source: pa.NativeFile, start: int) -> tuple[Record, int]:
     return Record(fields, block), end
 
 
-def _header(source: pa.NativeFile, start: int) -> bytes:
+def _header(source: Source, start: int) -> bytes:
     for size in _HEADER_BYTES:
         front = source.read_at(size, start)
         if not re.match(VERSION_LINE, front):

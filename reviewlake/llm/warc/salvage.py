@@ -2,19 +2,21 @@
 
 Where a check fails, the scan searches on for the next gzip member or version line, tries that, and so on
 until something passes. The bytes in between become a gap, so every byte of the archive is accounted for.
+
+An archive that was gzipped as a whole is one member of many records. If that is damaged, its checksum
+proves nothing, so those records are saved that have a block digest of their own and end before the damage.
 """
 
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 
-from reviewlake.llm.warc.records import VERSION_LINE, Damage, Record, parse
+from reviewlake.llm.warc.members import GZIP_MAGIC, Member
+from reviewlake.llm.warc.records import VERSION_LINE, Damage, Record, Source, parse
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_CANDIDATE = re.compile(re.escape(_GZIP_MAGIC) + b"|" + VERSION_LINE)
+_CANDIDATE = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE)
 _LONGEST_CANDIDATE = len(b"WARC/1.1\r\n")
 _READ_BYTES = 2**14
 
@@ -22,7 +24,8 @@ _READ_BYTES = 2**14
 class Piece(NamedTuple):
     """A range of an archive's bytes: a `record`, or a gap with the `problem` found at its start.
 
-    Pieces that come out of one gzip member all have that member's range.
+    Pieces that come out of one gzip member all have that member's range. A damaged member is a gap, and the
+    records saved from it have the empty range at its start.
     """
 
     start: int
@@ -31,50 +34,59 @@ class Piece(NamedTuple):
     problem: str | None = None
 
 
-def scan(source: pa.NativeFile, max_member_bytes: int) -> Iterator[Piece]:
+class _Attempt(NamedTuple):
+    """What reading at one position gave, how far it read, and the check that failed, if any."""
+
+    pieces: Iterable[Piece]
+    end: int
+    problem: str | None = None
+
+
+def scan(source: Source, max_record_bytes: int) -> Iterator[Piece]:
     """Yield an archive's records and gaps in order. It may be uncompressed, gzipped, or any mix of the two."""
     position, gap = 0, None
+    # Gzip may store bytes as they are, so the search through a damaged member can meet its saved records again.
+    saved_before: dict[str, int] = {}
     while position < source.size():
-        try:
-            pieces, end = _pieces_at(source, position, max_member_bytes)
-        except Damage as damage:
-            gap = gap or Piece(position, position, problem=str(damage))
-            position = _next_candidate(source, position + 1)
-            continue
-        if gap:
-            yield gap._replace(end=position)
-        yield from pieces
-        position, gap = end, None
+        if isinstance(source, Member) or source.read_at(len(GZIP_MAGIC), position) != GZIP_MAGIC:
+            pieces, end, problem = _read_record(source, position, max_record_bytes, saved_before)
+        else:
+            pieces, end, problem = _read_member(source, position, max_record_bytes)
+        for piece in pieces:
+            if gap:
+                yield gap._replace(end=position)
+                gap = None
+            if problem:
+                saved_before[piece.record.id] = end
+            yield piece
+        if problem:
+            gap = gap or Piece(position, position, problem=problem)
+        position = _next_candidate(source, position + 1) if problem else end
     if gap:
         yield gap._replace(end=position)
 
 
-def _pieces_at(source: pa.NativeFile, start: int, max_member_bytes: int) -> tuple[Iterator[Piece], int]:
-    if not max_member_bytes or source.read_at(len(_GZIP_MAGIC), start) != _GZIP_MAGIC:
-        record, end = parse(source, start)
-        return iter([Piece(start, end, record)]), end
-    content, end = _inflate(source, start, max_member_bytes)
-    inside = scan(pa.BufferReader(content), max_member_bytes=0)
-    return (piece._replace(start=start, end=end) for piece in inside), end
-
-
-def _inflate(source: pa.NativeFile, start: int, max_member_bytes: int) -> tuple[bytearray, int]:
-    inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        if position == source.size():
-            raise Damage("truncated gzip member")
-        compressed = source.read_at(_READ_BYTES, position)
-        position += len(compressed)
-        try:
-            content += inflater.decompress(compressed)
-        except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
-        if len(content) > max_member_bytes:
-            raise Damage("oversized gzip member")
-    return content, position - len(inflater.unused_data)
-
-
-def _next_candidate(source: pa.NativeFile, start: int) -> int:
+def _read_record(source: Source, start: int, max_record_bytes: int, saved_before: dict[str, int]) -> _Attempt:
+    try:
+        record, end = parse(source, start, max_record_bytes)
+    except Damage as damage:
+        return _Attempt([], start, str(damage))
+    return _Attempt([] if end <= saved_before.get(record.id, 0) else [Piece(start, end, record)], end)
+
+
+def _read_member(source: pa.NativeFile, start: int, max_record_bytes: int) -> _Attempt:
+    member = Member(source, start)
+
+    def is_proven(piece: Piece) -> bool:
+        is_verified = piece.record is not None and piece.record.is_verified
+        return is_verified and re.match(VERSION_LINE, member.read_at(_LONGEST_CANDIDATE, piece.end)) is not None
+
+    inside = scan(member, max_record_bytes)
+    inside, end = (filter(is_proven, inside), start) if member.problem else (inside, member.end)
+    return _Attempt((piece._replace(start=start, end=end) for piece in inside), member.end, member.problem)
+
+
+def _next_candidate(source: Source, start: int) -> int:
     for position in range(start, source.size(), _READ_BYTES):
         if found := _CANDIDATE.search(source.read_at(_READ_BYTES + _LONGEST_CANDIDATE, position)):
             return position + found.start()

@@ -2,6 +2,9 @@
 
 import gzip
 import random
+import re
+import tracemalloc
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -9,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.llm import queries, sql
+from reviewlake.llm.warc import members
 from reviewlake.llm.warc.reading import read_archives
 from reviewlake.llm.warc.records import serialise
 from reviewlake.llm.warc.salvage import Piece, scan
@@ -16,16 +20,18 @@ from reviewlake.llm.warc.writing import write_archives
 from tests.llm.corpus import assert_equals_sql, prose
 from tests.support import records, tuples
 
+
+def resource(number: int, block: bytes) -> bytes:
+    return serialise({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Date": "2025-01-01"}, block)
+
+
 BLOCKS = [prose(number, 40 * 3**number).encode() for number in range(6)]
-RECORDS = [
-    serialise({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Date": "2025-01-01"}, block)
-    for number, block in enumerate(BLOCKS)
-]
+RECORDS = [resource(number, block) for number, block in enumerate(BLOCKS)]
 MEMBERS = [gzip.compress(record, mtime=0) for record in RECORDS]
 
 
-def pieces_of(archive: bytes, max_member_bytes: int = 2**30) -> list[Piece]:
-    return list(scan(pa.BufferReader(archive), max_member_bytes))
+def pieces_of(archive: bytes, max_record_bytes: int = 2**30) -> list[Piece]:
+    return list(scan(pa.BufferReader(archive), max_record_bytes))
 
 
 def test_the_job_equals_its_sql(spark, corpus_dir):
@@ -66,12 +72,48 @@ def test_damage_costs_only_the_records_that_it_touches(units):
         (RECORDS[0].replace(BLOCKS[0], BLOCKS[0].upper()), "wrong block digest"),
         (MEMBERS[0][:-1], "truncated gzip member"),
         (MEMBERS[0][:-8] + bytes(8), "corrupt gzip member"),
-        (MEMBERS[5], "oversized gzip member"),
+        (MEMBERS[5], "oversized record"),
+        (RECORDS[5], "oversized record"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_gap_names_the_check_that_failed(archive, problem):
-    assert pieces_of(archive, max_member_bytes=10_000) == [Piece(0, len(archive), problem=problem)]
+    assert pieces_of(archive, max_record_bytes=10_000) == [Piece(0, len(archive), problem=problem)]
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_a_cut_off_member_keeps_each_record_before_the_cut_once(level):
+    whole = gzip.compress(b"".join(RECORDS), level, mtime=0)
+    for length in range(20, len(whole), len(whole) // 100):
+        front = whole[:length]
+        begun = zlib.decompressobj(wbits=31).decompress(front).count(b"WARC/1.1\r\n")
+        *saved, gap = pieces_of(front)
+        assert [piece.record.block for piece in saved] == BLOCKS[: max(begun - 1, 0)]
+        assert gap == Piece(0, length, problem="truncated gzip member")
+
+
+def test_a_damaged_member_gives_up_only_records_with_a_digest_and_the_scan_goes_on():
+    unproven = re.sub(rb"WARC-Block-Digest: \S+\r\n", b"", RECORDS[1])
+    damaged = gzip.compress(RECORDS[0] + unproven + RECORDS[2] + RECORDS[5])[:-8] + bytes(8)
+    archive = b"junk" + damaged + MEMBERS[3]
+    pieces = pieces_of(archive)
+    found = [piece.problem or piece.record.block for piece in pieces]
+    assert found == ["no version line", BLOCKS[0], BLOCKS[2], "corrupt gzip member", BLOCKS[3]]
+    assert [0, *(piece.end for piece in pieces)] == [*(piece.start for piece in pieces), len(archive)]
+
+
+@pytest.mark.parametrize("window", [100, 2**17])
+def test_a_member_of_any_size_is_read_in_bounded_memory(window, monkeypatch):
+    monkeypatch.setattr(members, "WINDOW_BYTES", window)
+    content = b"".join(RECORDS) * 30
+    source = pa.BufferReader(gzip.compress(content, 1))
+    tracemalloc.start()
+    try:
+        numbers = [BLOCKS.index(piece.record.block) for piece in scan(source, len(RECORDS[5]))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == list(range(6)) * 30 and peak < len(content) / 3
 
 
 def test_records_inside_an_intact_block_are_content():
