@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.numbers import average_score, mean_score
 from reviewlake.operators.ordered import BLOCK, over_earlier_rows
+from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.session import materialize
 from reviewlake.sources.tables import TableSpec
@@ -50,7 +51,7 @@ def car_summaries(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
         return wanted(own.groupBy(_CAR).agg(*figures))
 
     rows = rows.select(*_CAR, "car_rating", "car_review")
-    large = materialize(wanted(rows.groupBy(_CAR).agg(_text_bytes())).where(F.col("size") > block_bytes))
+    large = reusable(wanted(rows.groupBy(_CAR).agg(_text_bytes())).where(F.col("size") > block_bytes))
     large_bytes = large.agg(F.sum("size")).first()[0]
     if not large_bytes:
         return in_one_step(rows)

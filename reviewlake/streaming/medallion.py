@@ -53,9 +53,11 @@ def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake)
 
 
 def refresh_gold(silver: DeliveryTable, page_chars: int | None = None) -> KeyedTable:
-    """Aggregate anew the cars that have new silver rows, and write only those of their rows that change.
+    """Aggregate anew the cars that have new silver rows, and write only those cars.
 
     The table is `agg_cars`. With `page_chars` it is `agg_cars_pages`, which holds any amount of text per car.
+    Silver only grows, so no car ever leaves `agg_cars` and its stored texts are not read. Pages can fall away or
+    stay as they are, so they are compared with the stored ones.
     """
     gold = KeyedTable(silver.lake, GOLD_PAGES if page_chars else GOLD)
     summarise = partial(review_pages, page_chars=page_chars) if page_chars else car_summaries
@@ -64,8 +66,10 @@ def refresh_gold(silver: DeliveryTable, page_chars: int | None = None) -> KeyedT
         gold.publish(summarise(backlog.all_rows()), covers=[backlog])
     elif backlog:
         touched = reusable(backlog.new_rows().select("car_name").distinct())
-        stored = balanced_join(gold.read(), touched, "car_name", "semi")
-        gold.upsert(writes_between(stored, summarise(backlog.all_rows(), touched), gold.key), covers=[backlog])
+        writes = summarise(backlog.all_rows(), touched)
+        if page_chars:
+            writes = writes_between(balanced_join(gold.read(), touched, "car_name", "semi"), writes, gold.key)
+        gold.upsert(writes, covers=[backlog])
     gold.register()
     return gold
 

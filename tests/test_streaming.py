@@ -1,6 +1,7 @@
 """The incremental jobs: however the rows arrive and wherever a run stops, they end at the batch result."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import count, cycle
 
 import pytest
@@ -15,8 +16,10 @@ from reviewlake.plans.retrieval.sql import SUGGESTIONS_FROM_SOURCES
 from reviewlake.sources.exports import FILES_PER_DELIVERY, SCHEMAS, read_export
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import DeliveryTable
 from reviewlake.streaming import application, buyers, queries, recent, sql
 from reviewlake.streaming.catalog import ingest_table
+from reviewlake.streaming.medallion import SILVER, refresh_gold
 from tests.made_up import HOT_NAME, START, write_export, write_exports
 from tests.recording import CallLog
 from tests.support import assert_matches_sql, physical_plan, run_sql, settings, table_metadata, tuples
@@ -181,6 +184,21 @@ def test_gold_follows_a_delivery_that_touches_few_cars(spark, odd_tables, lake,
     assert set() < {row.car_name for row in written} <= {row["car_name__c"] for row in odd_tables["car_reviews"][:12]}
 
 
+def test_gold_takes_in_new_reviews_and_late_cars_without_reading_its_stored_texts(spark, lake, tmp_path, monkeypatch):
+    def deliver(car, *reviews):
+        write_export(tmp_path, "cars", [{"name__c": car}])
+        rows = [{"car_name__c": name, "rating__c": Decimal(stars), "review__c": text} for name, stars, text in reviews]
+        write_export(tmp_path, "car_reviews", rows)
+        queries.silver_car_360(spark, str(tmp_path), lake)
+        return refresh_gold(DeliveryTable(lake, SILVER))
+
+    deliver("early", ("early", 5, "roomy"), ("late", 3, "loud"))
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", lambda table: pytest.fail(f"{table.name} was read."))
+        gold = deliver("late", ("early", 2, "cheap"), ("early", 1, "roomy"), ("early", 1, None))
+    assert tuples(gold.read()) == [("early", Decimal("2.67"), "cheap, roomy"), ("late", Decimal("3.00"), "loud")]
+
+
 def test_exports_without_files_give_empty_tables(spark, tmp_path):
     for name in SCHEMAS:
         (tmp_path / f"{name}.parquet").mkdir()
