@@ -13,12 +13,13 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from reviewlake.models import hosted, standins
+from reviewlake.models import hosted, inference, standins
 from reviewlake.models.inference import Model, PermanentError, infer, model_embedder
+from reviewlake.session import materialize
 from reviewlake.sources.keyed import KeyedTable
 from tests.made_up import LONG_TEXT, ODD_TEXTS
 from tests.recording import CallLog
-from tests.support import settings, tuples
+from tests.support import physical_plan, settings, tuples
 
 URL = "https://models.example/v1"
 
@@ -43,6 +44,23 @@ def test_each_distinct_prompt_is_paid_for_once(lake, prompts, log):
     assert log.new_calls() == {"a": 1, "A": 1, "a ": 1}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_second_run_shuffles_hashes_and_no_prompt(lake, prompts, monkeypatch):
+    rows, model, plans = materialize(prompts("a", "b", "a")), Model("shouter", str.upper), []
+    infer(rows, F.col("text"), model, lake)
+
+    def noting_its_plan(step):
+        plans.append(physical_plan(step))
+        return materialize(step)
+
+    monkeypatch.setattr(inference, "materialize", noting_its_plan)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *_: pytest.fail("The model was asked again."))
+    plans.append(physical_plan(infer(rows, F.col("text"), model, lake, keep=["id"])))
+    exchanges = regex.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    shuffled = set(regex.findall(r"(\w+)#", " ".join(exchanges)))
+    assert "prompt_hash" in shuffled and not shuffled & {"text", "prompt"}
+
+
 def test_failures_are_retried_and_kept_and_only_passing_ones_asked_again(lake, prompts, log):
     def moody(prompt):
         if prompt == "busy":
