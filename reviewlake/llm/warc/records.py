@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pyarrow as pa
 
 from reviewlake.llm.warc.members import Member
+from reviewlake.llm.warc.messages import http_body
 
 Source = pa.NativeFile | Member
 
@@ -43,9 +44,9 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The block, without the HTTP header if it is an HTTP message."""
+        """The block, or its body if it is an HTTP message."""
         is_http = self.fields.get("content-type", "").lower().startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        return http_body(self.block) if is_http else self.block
 
 
 def labelled_sha1(digest: bytes) -> str:

@@ -122,6 +122,25 @@ def test_records_inside_an_intact_block_are_content():
     assert piece.record.block == RECORDS[0] and piece.record.fields["warc-date"] == "a folded"
 
 
+@pytest.mark.parametrize(
+    ("message", "payload"),
+    [
+        (b"Server: old\n\none\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        (b"Server: new\r\n\r\n\n\none", b"\n\none"),
+        (b"Server: cut off", b""),
+        (b"transfer-encoding: Chunked\r\n\r\n3;x=y\r\none\r\nA\r\n\r\n0\r\nthree\r\n0\r\n\r\n", b"one\r\n0\r\nthree"),
+        (b"Transfer-Encoding: chunked\r\nServer: new\r\n\r\n0\r\nTrailer: x\r\n\r\n", b""),
+        (b"Transfer-Encoding: chunked\r\n\r\nface\r\nalready joined", b"face\r\nalready joined"),
+        (b"X-Was-Transfer-Encoding: chunked\r\n\r\n0\r\n", b"0\r\n"),
+        (b"\r\n0\r\nTransfer-Encoding: chunked\r\n", b"0\r\nTransfer-Encoding: chunked\r\n"),
+    ],
+)
+def test_the_payload_is_the_body_that_the_server_meant(message, payload):
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01"}
+    (piece,) = pieces_of(serialise(fields | {"Content-Type": "application/http"}, b"HTTP/1.1 200 OK\r\n" + message))
+    assert piece.record.payload == payload
+
+
 def test_loaded_and_streamed_archives_give_the_same_records_and_gaps(spark, tmp_path):
     (tmp_path / "a b.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:50] + MEMBERS[2])
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(RECORDS[3] + RECORDS[4]))
