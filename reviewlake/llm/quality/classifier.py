@@ -4,7 +4,7 @@ The model is fitted on a bounded sample of the labelled documents. Scoring reads
 it lies, against a broadcast of 3 MB.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,7 @@ from reviewlake.session import materialize
 THRESHOLD = 0.7
 
 
-@dataclass(frozen=True)
-class QualityModel:
+class QualityModel(NamedTuple):
     """The log-odds that a text is good, as a linear function of its n-gram indicators."""
 
     weights: np.ndarray
