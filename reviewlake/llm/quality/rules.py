@@ -51,6 +51,10 @@ class Rule:
         """Return the cutoff at a rung."""
         return F.when(rung > 0, self.loose + (rung - 1) * self._stride)
 
+    def rung_of(self, cutoff: Column) -> Column:
+        """Return the rung that has a cutoff, or null for no cutoff."""
+        return F.round((cutoff - self.loose) / self._stride) + 1
+
     def first_rung(self) -> Column:
         """Return the lowest rung that rejects a row, or null if none does."""
         rung = F.ceil((F.expr(self.measure) - self.loose) / self._stride) + 1
@@ -100,12 +104,7 @@ def screen_by_rules(
     stratum is one of its own. Null labels and ids are ignored, and an id with both labels is bad.
     Repeated rows share their verdict, and count once as evidence.
     """
-    stratum = F.struct(column(stratum_col).alias("name"))
-    rows = pack(docs, [text_col], id=column(id_col), stratum=stratum, signals=text_signals(text_col))
-    rows = rows.select("*", "signals.*").drop("signals")
-    first_rungs = F.array(*(rule.first_rung() for rule in rules))
-    rows = materialize(rows.withColumns({"base_failed": F.expr(BASE_RULES), "first_rungs": first_rungs}))
-
+    rows = _measured(docs, text_col, stratum_col, rules, id=column(id_col))
     known = labels.groupBy(column(id_col).alias("id")).agg((F.min(column(label_col).cast("int")) > 0).alias("is_good"))
     labelled = rows.where("NOT base_failed").select("id", "stratum", "first_rungs").join(known.dropna(), "id")
     labelled = materialize(labelled.distinct().withColumn("is_design", lot(F.col("id")) < _DESIGN_SHARE))
@@ -113,15 +112,45 @@ def screen_by_rules(
     holdout = labelled.where("is_good AND NOT is_design")
     chosen = materialize(_certified(holdout, limits, false_rejection_rate, confidence))
 
-    judged = balanced_join(rows, chosen.select("stratum", "rungs"), "stratum", "left")
+    by_rule = F.struct(*(rule.cutoff(chosen.rungs[at]).alias(rule.name) for at, rule in enumerate(rules)))
+    report = chosen.withColumns({"stratum": F.col("stratum.name"), "cutoffs": by_rule})
+    report = report.select("stratum", "cutoffs", "holdout_size", "allowed_rejections")
+    return Screening(_verdicts(rows, report, rules), report)
+
+
+def apply_cutoffs(
+    docs: DataFrame,
+    cutoffs: DataFrame,
+    text_col: str = "text",
+    stratum_col: str = "lang",
+    *,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """Judge unlabelled documents by the `cutoffs` that an earlier `screen_by_rules` chose for the same `rules`.
+
+    The result is like that function's verdicts. A stratum that was not calibrated gets the base rules only,
+    and the guarantee carries over as far as the documents are drawn like those that were labelled.
+    """
+    return _verdicts(_measured(docs, text_col, stratum_col, rules), cutoffs, rules)
+
+
+def _measured(docs: DataFrame, text_col: str, stratum_col: str, rules: Sequence[Rule], **working: Column) -> DataFrame:
+    """Store the rows with their signals in place of their texts, and per rule the first rung that rejects them."""
+    stratum = F.struct(column(stratum_col).alias("name"))
+    rows = pack(docs, [text_col], stratum=stratum, signals=text_signals(text_col), **working)
+    rows = rows.select("*", "signals.*").drop("signals")
+    first_rungs = F.array(*(rule.first_rung() for rule in rules))
+    return materialize(rows.withColumns({"base_failed": F.expr(BASE_RULES), "first_rungs": first_rungs}))
+
+
+def _verdicts(rows: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    stratum = F.struct("stratum").cast(rows.schema["stratum"].dataType)
+    rungs = F.array(*(rule.rung_of(F.col("cutoffs")[rule.name]) for rule in rules))
+    judged = balanced_join(rows, cutoffs.select(stratum.alias("stratum"), rungs.alias("rungs")), "stratum", "left")
     failures = (F.when(judged.first_rungs[at] <= judged.rungs[at], rule.name) for at, rule in enumerate(rules))
     failed = F.array_compact(F.array(*failures))
     results = {name: F.col(name) for name in (*SIGNALS, "base_failed")}
-    verdicts = unpack(judged, **results, failed_rules=failed, kept=~F.col("base_failed") & (F.size(failed) == 0))
-
-    cutoffs = F.struct(*(rule.cutoff(chosen.rungs[at]).alias(rule.name) for at, rule in enumerate(rules)))
-    report = chosen.withColumns({"stratum": F.col("stratum.name"), "cutoffs": cutoffs})
-    return Screening(verdicts, report.select("stratum", "cutoffs", "holdout_size", "allowed_rejections"))
+    return unpack(judged, **results, failed_rules=failed, kept=~F.col("base_failed") & (F.size(failed) == 0))
 
 
 def _limits(design: DataFrame) -> DataFrame:

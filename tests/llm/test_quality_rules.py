@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlake.llm import queries
 from reviewlake.llm.frames import lot
 from reviewlake.llm.quality.binomial import allowed_errors
-from reviewlake.llm.quality.rules import RULES, RUNGS, screen_by_rules
+from reviewlake.llm.quality.rules import RULES, RUNGS, apply_cutoffs, screen_by_rules
 from tests.llm.corpus import assert_untouched, by_id, documents, prose, table_rows, texts_by_id, words_of
 from tests.support import records
 
@@ -49,6 +49,23 @@ def test_junk_goes_and_prose_stays_among_unlabelled_documents(spark, samples):
     assert np.mean(bad) < 0.03 and np.mean(good) > 0.99
 
 
+def test_stored_cutoffs_judge_a_later_batch_without_labels(spark, tmp_path):
+    def batch(ids: range, strata: list[str | None]) -> list[tuple]:
+        # Made up for the test: every fifth text ends in a row of symbols.
+        return [(id, prose(id) + "#" * 40 * (id % 5 == 0), strata[id % len(strata)]) for id in ids]
+
+    labelled = documents(spark, batch(range(800), ["en", None]), ", lang string")
+    labels = labelled.selectExpr("doc_id", "int(doc_id % 5 > 0) AS quality")
+    folder = str(tmp_path / "cutoffs")
+    screen_by_rules(labelled, labels).cutoffs.write.parquet(folder)
+
+    later = [*batch(range(1000, 1060), ["en", None, "new"]), (1, None, "en")]
+    judged = by_id(apply_cutoffs(documents(spark, later, ", lang string"), spark.read.parquet(folder)))
+    assert_untouched(list(judged.values()))
+    expected = {id: text is not None and (id % 5 > 0 or stratum == "new") for id, text, stratum in later}
+    assert {id: row["kept"] for id, row in judged.items()} == expected
+
+
 def test_each_stratum_keeps_its_guarantee_even_where_the_labels_overlap(spark):
     chance = random.Random(1)
     # Made up for the test: the mean number of symbols in bad and in good texts, and the number of texts.
