@@ -5,9 +5,13 @@ All but the last return the columns that they were given. Odd rows are treated a
 stage describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.gateway import input_bytes
 from reviewlake.llm.dedup.lines import drop_common_lines
 from reviewlake.llm.dedup.simhash import drop_near_copies
 from reviewlake.llm.frames import column, pack, unpack
@@ -17,7 +21,9 @@ from reviewlake.llm.queries import MIX, quality_model, read_table
 from reviewlake.llm.tokens.bpe import decode, encode
 from reviewlake.llm.tokens.vocabulary import Vocabulary
 from reviewlake.operators.sizes import spread
-from reviewlake.session import materialize
+from reviewlake.session import build_session, materialize
+from reviewlake.sources.lake import Lake
+from reviewlake.sources.tables import SnapshotTable, TableSpec
 
 # Fewer than the encoder's default, because all five stages share the submitting process's memory. No id depends on it.
 COMMON_WORDS = 2**18
@@ -70,3 +76,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_in_lake(spark: SparkSession, sf_dir: str, lake: Lake) -> DataFrame:
+    """Like `run`, but keep each result as the table `after_<stage>`, and skip the stages that the lake has finished.
+
+    So a stopped run loses one stage at most. A lake serves one input, which it knows by its folder and its size.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    given = {"folder": sf_dir.rstrip("/"), "document_bytes": input_bytes(docs), "label_bytes": input_bytes(labels)}
+    if (own := lake.pinned("corpus_input", lambda: given)) != given:
+        raise ValueError(f"{lake.namespace} holds the stages of {own}; {given} needs a lake of its own.")
+    for name, stage in STAGES:
+        table = SnapshotTable(lake, TableSpec(f"after_{name}", f"The corpus after the stage {name}."))
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+        table.register()
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages from a command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder that holds the tables `documents` and `labels`")
+    parser.add_argument("--lake", required=True, help="the folder for the stages' results; give it again to resume")
+    parser.add_argument("--namespace", default="corpus", help="the catalog database that lists those results")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    encoded = run_in_lake(spark, options.tables, Lake(spark, options.namespace, options.lake))
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
