@@ -1,7 +1,9 @@
 """The stages from raw documents to a tokenized mix."""
 
 from collections import Counter
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -9,7 +11,7 @@ from reviewlake.llm.queries import read_table
 from reviewlake.session import materialize
 from tests.llm.corpus import CLASHING, assert_untouched, table_rows, words_of
 from tests.llm.test_simhash import plain_groups, plain_simhash
-from tests.support import records
+from tests.support import records, tuples
 
 
 def most_holders_of_a_line(rows: list[dict]) -> int:
@@ -49,5 +51,21 @@ def test_odd_documents_pass_through_all_stages(spark, odd_corpus):
     assert encoded and all(row["decodes_to_text"] for row in encoded)
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, odd_corpus, sample_corpus, lake, monkeypatch):
+    expected = tuples(corpus_pipeline.run(spark, odd_corpus))
+    stages = {name: Mock(wraps=stage) for name, stage in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    stages["source_mix"].side_effect = TimeoutError
+    with pytest.raises(TimeoutError):
+        corpus_pipeline.run_in_lake(spark, odd_corpus, lake)
+
+    stages["source_mix"].side_effect = None
+    corpus_pipeline.main(["--tables", odd_corpus, "--lake", lake.folder, "--namespace", lake.namespace])
+    assert [stage.call_count for stage in stages.values()] == [1, 1, 1, 2, 1]
+    assert tuples(spark.table(f"{lake.namespace}.after_bpe_encoding")) == expected
+    with pytest.raises(ValueError, match="a lake of its own"):
+        corpus_pipeline.run_in_lake(spark, sample_corpus, lake)
+
+
 def test_no_documents_give_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
