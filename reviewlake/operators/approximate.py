@@ -1,15 +1,16 @@
 """Approximate nearest-neighbour search, for when queries and index are both large."""
 
 from collections.abc import Callable
-from dataclasses import replace
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.operators.cells import MAX_CELLS
-from reviewlake.operators.levels import CELLS, by_cell, by_first_cell, cells_per_level, finer_level, top_level
+from reviewlake.operators.levels import CELLS, Router, by_cell, by_first_cell, cells_per_level, finer_level, top_level
 from reviewlake.operators.matrices import packed
 from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.search import CELL, Search, nearest, nearest_within_cells
@@ -33,64 +34,104 @@ _MISS_GROWTH = 3
 # A query that has found too few rows tries again with this many times as many cells.
 _WIDENING = 8
 
+# Takes a table of queries, and returns their hits in one index.
+Searcher = Callable[[DataFrame], DataFrame]
 
-def approximate_nearest(
-    queries: DataFrame,
-    index: DataFrame,
-    search: Search,
-    recall: float = 0.96,
-    tolerance: float = 0.0,
-    cell_rows: int = CELL_ROWS,
-    fan_out: int = MAX_CELLS,
-) -> DataFrame:
-    """Like `nearest`, with true scores, but each query searches only the cells of the index around it.
 
-    The index is divided, and if need be divided again, into cells of about `cell_rows`. How many of them a
-    query visits is measured, not guessed: a sample of the queries is first answered exactly, and the number
-    is set so that the share `recall` of their hits would be right, which means at most the fraction
-    `tolerance` below the exact k-th score.
+class _Level(NamedTuple):
+    """One division of the index: its number of cells, the way to them, and the index rows with their cells."""
 
-    Queries whose cells hold fewer than `k` suitable rows visit more and more cells, and only at last all.
+    cell_count: int
+    route: Router
+    placed: DataFrame
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """An index in which each query searches only the cells around it.
+
+    On first use the index is divided, and if need be divided again, into cells of about `cell_rows`; later tables
+    of queries reuse them. How many cells a query visits is measured, not guessed: a sample of each table is first
+    answered exactly, and the number is set so that the share `recall` of their hits would be right, which means at
+    most the fraction `tolerance` below the exact k-th score.
     """
-    sides = packed(search.query_side(queries)), _without_surplus_copies(packed(search.index_side(index)), search)
-    asking, placed = concurrently(queries.sparkSession, *(partial(materialize, side) for side in sides))
-    query_count, total = asking.count(), placed.count()
-    if not query_count or not total:
-        return nearest(asking, placed, search)
-    trial = asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, query_count), seed=1)
-    right = materialize(_right_hits(trial, placed, search, tolerance))
-
-    counts, levels = cells_per_level(total // cell_rows, fan_out), []
-    for level, count in enumerate(counts, 1):
-        route = top_level(placed, count, total) if level == 1 else finer_level(placed, search.key, count, total)
-        levels_left = len(counts) - level
-        placed = materialize(route(placed, [search.key], _PARENT_CELLS if levels_left else 1))
-        ranking = route(trial, search.query_key, count)
-        depth = _depth_for_recall(ranking, right, placed, search, 1 - (1 - recall) / _MISS_GROWTH**levels_left)
-        trial = ranking.withColumn(CELLS, F.slice(CELLS, 1, depth))
-        levels.append((route, depth))
-
-    found, widening = [], 1
-    while not found or depth * widening < counts[-1]:
-        routed = asking
-        for route, usual in levels:
-            routed = materialize(route(routed, search.query_key, usual * widening))
-        hits = materialize(nearest_within_cells(by_cell(routed), by_first_cell(placed), search))
-        served = hits.where(F.col("hit_rank") == search.k).select(*search.query_key)
-        query_count -= served.count()
-        if not query_count:
-            return reduce(DataFrame.unionByName, found, hits)
-        asking = materialize(asking.join(served, served.columns, "anti"))
-        found.append(hits.join(asking.select(served.columns), served.columns, "anti"))
-        widening *= _WIDENING
-    return reduce(DataFrame.unionByName, found, nearest(asking, placed, search))
-
-
-def search_method(name: str, **options: float) -> Callable[[DataFrame, DataFrame, Search], DataFrame]:
-    """Return the `exact` search, or the `approximate` one with these options. The size of the input never decides."""
-    if name not in ("exact", "approximate"):
-        raise ValueError(f"A search is 'exact' or 'approximate', not {name!r}.")
-    return nearest if name == "exact" else partial(approximate_nearest, **options)
+
+    index: DataFrame
+    search: Search
+    recall: float = 0.96
+    tolerance: float = 0.0
+    cell_rows: int = CELL_ROWS
+    fan_out: int = MAX_CELLS
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """Like the exact `nearest`, and with true scores.
+
+        Queries whose cells hold fewer than `k` suitable rows visit more and more cells, and only at last all.
+        """
+        search = self.search
+        store_queries = partial(materialize, packed(search.query_side(queries)))
+        asking, total = concurrently(queries.sparkSession, store_queries, lambda: self._total)
+        query_count = asking.count()
+        if not query_count or not total:
+            return nearest(asking, self._rows, search)
+        depths = self._depths(asking.sample(TRIAL_QUERIES / max(TRIAL_QUERIES, query_count), seed=1))
+
+        finest, found, widening = self._levels[-1], [], 1
+        while not found or depths[-1] * widening < finest.cell_count:
+            routed = asking
+            for level, depth in zip(self._levels, depths, strict=True):
+                routed = materialize(level.route(routed, search.query_key, depth * widening))
+            hits = materialize(nearest_within_cells(by_cell(routed), by_first_cell(finest.placed), search))
+            served = hits.where(F.col("hit_rank") == search.k).select(*search.query_key)
+            query_count -= served.count()
+            if not query_count:
+                return reduce(DataFrame.unionByName, found, hits)
+            asking = materialize(asking.join(served, served.columns, "anti"))
+            found.append(hits.join(asking.select(served.columns), served.columns, "anti"))
+            widening *= _WIDENING
+        return reduce(DataFrame.unionByName, found, nearest(asking, self._rows, search))
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return materialize(_without_surplus_copies(packed(self.search.index_side(self.index)), self.search))
+
+    @cached_property
+    def _total(self) -> int:
+        return self._rows.count()
+
+    @cached_property
+    def _levels(self) -> list[_Level]:
+        placed, key, total = self._rows, self.search.key, self._total
+        counts, levels = cells_per_level(total // self.cell_rows, self.fan_out), []
+        for number, count in enumerate(counts, 1):
+            route = finer_level(placed, key, count, total) if levels else top_level(placed, count, total)
+            placed = materialize(route(placed, [key], _PARENT_CELLS if number < len(counts) else 1))
+            levels.append(_Level(count, route, placed))
+        return levels
+
+    def _depths(self, trial: DataFrame) -> list[int]:
+        """Measure how many cells of each level queries like these must visit."""
+
+        def answer_exactly() -> DataFrame:
+            return materialize(_right_hits(trial, self._rows, self.search, self.tolerance))
+
+        right, levels = concurrently(trial.sparkSession, answer_exactly, lambda: self._levels)
+        routed, depths = trial, []
+        for number, level in enumerate(levels, 1):
+            ranking = level.route(routed, self.search.query_key, level.cell_count)
+            misses = (1 - self.recall) / _MISS_GROWTH ** (len(levels) - number)
+            depths.append(_depth_for_recall(ranking, right, level.placed, self.search, 1 - misses))
+            routed = ranking.withColumn(CELLS, F.slice(CELLS, 1, depths[-1]))
+        return depths
+
+
+def searcher(method: str, index: DataFrame, search: Search, **options: float) -> Searcher:
+    """Return an index's `exact` search, or its `approximate` one with these options. Its size never decides."""
+    if method == "exact":
+        return partial(nearest, index=index, search=search)
+    if method == "approximate":
+        return CellIndex(index, search, **options).nearest
+    raise ValueError(f"A search is 'exact' or 'approximate', not {method!r}.")
 
 
 def _without_surplus_copies(index: DataFrame, search: Search) -> DataFrame:

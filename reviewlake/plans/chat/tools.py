@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Embedder
-from reviewlake.operators.approximate import search_method
+from reviewlake.operators.approximate import searcher
 from reviewlake.operators.search import Limit, Search
 from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
@@ -35,7 +35,12 @@ class Tool:
 def dealer_tools(
     accounts: DataFrame, text_index: DataFrame, embedder: Embedder, vector_index: DataFrame, method: str = "approximate"
 ) -> dict[str, Tool]:
-    """Return the tools for reading a buyer's preferences, searching by text and finding alternatives to a hit."""
+    """Return the tools for reading a buyer's preferences, searching by text and finding alternatives to a hit.
+
+    Each index is prepared when a chat first asks for it, and then serves all later steps.
+    """
+    by_text = searcher(method, text_index, _car_search())
+    by_example = searcher(method, vector_index, _car_search(Limit("car_name", "!=", "own_name")))
 
     def preferences(calls: DataFrame) -> DataFrame:
         known = balanced_join(calls, accounts.select(crm.buyer_profile()), "account_id")
@@ -43,12 +48,11 @@ def dealer_tools(
         return known.select("session_id", result.alias("result"))
 
     def search_cars(calls: DataFrame) -> DataFrame:
-        return _nearest_cars(embedder(calls, "input"), text_index, method)
+        return _as_result(by_text(embedder(calls, "input")))
 
     def similar_cars(calls: DataFrame) -> DataFrame:
         examples = vector_index.selectExpr("id AS input", "car_name AS own_name", EMBEDDING)
-        queries = reusable(balanced_join(calls, examples, "input"))
-        return _nearest_cars(queries, vector_index, method, Limit("car_name", "!=", "own_name"))
+        return _as_result(by_example(reusable(balanced_join(calls, examples, "input"))))
 
     return {
         "buyer_preferences": Tool("the preferences stored in this buyer's account; takes no input", preferences),
@@ -57,8 +61,11 @@ def dealer_tools(
     }
 
 
-def _nearest_cars(queries: DataFrame, index: DataFrame, method: str, *limits: Limit) -> DataFrame:
-    search = Search(("session_id",), CARS_PER_SEARCH, ("car_name", "car_msrp"), limits=limits, distinct_by="car_name")
+def _car_search(*limits: Limit) -> Search:
+    return Search(("session_id",), CARS_PER_SEARCH, ("car_name", "car_msrp"), limits=limits, distinct_by="car_name")
+
+
+def _as_result(hits: DataFrame) -> DataFrame:
     cars = list_in_order(F.struct("id", "car_name", "car_msrp"), "hit_rank")
-    found = search_method(method)(queries, index, search).groupBy("session_id").agg(cars.alias("cars"))
+    found = hits.groupBy("session_id").agg(cars.alias("cars"))
     return found.select("session_id", F.to_json(F.struct("cars")).alias("result"), F.col("cars.id").alias("ids"))

@@ -9,7 +9,7 @@ from reviewlake.functions.text import words
 from reviewlake.functions.vectors import EMBEDDING, unit_vector
 from reviewlake.models.inference import Embedder, Model
 from reviewlake.models.standins import ADVISER, word_counts
-from reviewlake.operators.approximate import search_method
+from reviewlake.operators.approximate import searcher
 from reviewlake.operators.search import Search, nearest, nearest_then_fetch
 from reviewlake.plans import prompts
 from reviewlake.plans.retrieval import evaluation, recommend, searches, vectors
@@ -155,7 +155,7 @@ def search_hybrid(
 def search_approximate(spark: SparkSession, data_dir: str, method: str = "approximate") -> DataFrame:
     """Return about the five nearest descriptions of every account's vector, at sizes that rule out all pairs."""
     accounts = _preference_vectors(spark, data_dir).withColumnRenamed("id", "account_id")
-    return search_method(method)(accounts, _feature_vectors(spark, data_dir), Search(("account_id",), HITS))
+    return searcher(method, _feature_vectors(spark, data_dir), Search(("account_id",), HITS))(accounts)
 
 
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,7 @@ def recommend_all_buyers(
     accounts, features = read_exports(spark, data_dir, "accounts", "car_features")
     queries = embedder(accounts.selectExpr("id AS account_id", "preferences__c").dropna(), "preferences__c")
     search = Search(("account_id",), SUGGESTIONS, ("car_name",))
-    hits = search_method(method, tolerance=SUGGESTION_TOLERANCE)(queries, searchable(features, embedder, lake), search)
+    hits = searcher(method, searchable(features, embedder, lake), search, tolerance=SUGGESTION_TOLERANCE)(queries)
     return SnapshotTable(lake or Lake.scratch(spark), ACCOUNT_SUGGESTIONS).replace(hits)
 
 

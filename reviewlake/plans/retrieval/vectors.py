@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING, HOSTED_DIMENSIONS, is_usable, unit_vector, vector_length
-from reviewlake.operators.approximate import search_method
+from reviewlake.operators.approximate import searcher
 from reviewlake.operators.cells import fit_cells
 from reviewlake.operators.search import CELL, Limit, Search, nearest
 from reviewlake.session import materialize
@@ -65,7 +65,7 @@ def nearest_other_cars(car_means: DataFrame, count: int, method: str) -> DataFra
     """Find about the `count` most similar other cars of each car."""
     cars = materialize(car_means.select("car_name", EMBEDDING))
     search = Search(("car_name",), count, key="similar_car", limits=(Limit("similar_car", "!=", "car_name"),))
-    return search_method(method)(cars, cars.withColumnRenamed("car_name", "similar_car"), search)
+    return searcher(method, cars.withColumnRenamed("car_name", "similar_car"), search)(cars)
 
 
 def store_in_cells(vectors: DataFrame, count: int, lake: Lake) -> DataFrame:

@@ -114,7 +114,7 @@ def test_approximate_search_scores_few_pairs_although_many_rows_are_copies(spark
     monkeypatch.setattr(approximate, "nearest_within_cells", search_cells)
     with settings(spark, AS_IF_LARGE | {BLOCK_ROWS: "500"}):
         queries, search = index.withColumnRenamed("id", "query"), Search(("query",), k, limits=limits)
-        hits = approximate.approximate_nearest(queries, index, search, cell_rows=50, fan_out=fan_out).toPandas()
+        hits = approximate.CellIndex(index, search, cell_rows=50, fan_out=fan_out).nearest(queries).toPandas()
     routed, placed, _ = search_cells.call_args_list[0].args
     assert placed.count() == count - count // 3 + k + 1
     assert routed.select("cell").join(placed.select("cell"), "cell").count() < count**2 / 10
@@ -130,13 +130,26 @@ def test_approximate_search_scores_few_pairs_although_many_rows_are_copies(spark
 
 
 def test_queries_whose_cells_run_short_are_answered_exactly(spark, small):
-    search = SEARCHES["limited"]
+    (queries, index), search = small, SEARCHES["limited"]
     with settings(spark, PATHS["tiles"]):
-        hits = records(approximate.approximate_nearest(*small, search, recall=0.1, cell_rows=2))
+        hits = records(approximate.CellIndex(index, search, recall=0.1, cell_rows=2).nearest(queries))
     exact = brute_force(*map(records, small), search)
     assert Counter(hit["query"] for hit in hits) == Counter(hit["query"] for hit in exact)
 
 
+def test_cells_are_made_on_first_use_and_serve_later_queries(spark, monkeypatch):
+    matrix = np.random.default_rng(1).normal(size=(200, 8))
+    index = materialize(spark.createDataFrame(pa.table({"id": range(200), "embedding": list(matrix)})))
+    divide = Mock(wraps=approximate.top_level)
+    monkeypatch.setattr(approximate, "top_level", divide)
+    find = approximate.searcher("approximate", index, Search(("query",), 1), cell_rows=20, recall=1.0)
+    assert not divide.called
+    for first in (0, 100):
+        hits = records(find(index.where(index.id.between(first, first + 99)).withColumnRenamed("id", "query")))
+        assert {hit["query"]: hit["id"] for hit in hits} == {id: id for id in range(first, first + 100)}
+    assert divide.call_count == 1
+
+
 def test_wide_columns_are_fetched_for_the_hits_and_never_scored(spark):
     index = spark.createDataFrame([(1, "near", [1.0, 0.0]), (2, "far", [0.0, 1.0])], ["id", "story", "embedding"])
     queries = spark.createDataFrame([(0, [1.0, 0.1])], ["query", "embedding"])
