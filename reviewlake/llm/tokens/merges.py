@@ -14,8 +14,12 @@ from reviewlake.llm.frames import let, literal
 # The fold takes time in the square of a word's length. Longer words, such as sequence data, go to `merge_by_heap`.
 MAX_FOLD_BYTES = 256
 
-# The rank map holds each rank less this number, so that in one array all ranks sort before all ids.
-_RANK_SHIFT = 10**6
+# The fold holds each piece of a word in one long. From the top: the sign if the piece can merge with the next, the
+# rank of that merge, the piece's place in the word, and its id. So the least piece names the next merge, and where.
+_FIELD = 2**20 - 1
+_PLACE_SHIFT = 20
+_RANK_SHIFT = 40
+_CAN_MERGE = -(2**63)
 # A pair's shard is given by the lowest bits of (left id << _LEFT_SHIFT) XOR right id.
 _LEFT_SHIFT = 7
 
@@ -33,24 +37,26 @@ def fold_merges(words: Column, ranks: Mapping[bytes, int]) -> Column:
     Spark searches a map from its first entry, so the literal rank map is sharded into maps of a few pairs.
     A shard and a left id imply the right id, so the left one is the key.
     """
-    if max(ranks.values()) >= _RANK_SHIFT:
-        raise ValueError(f"Ranks must stay below {_RANK_SHIFT}.")
+    if max(ranks.values()) >= _FIELD:
+        raise ValueError(f"Ranks must stay below {_FIELD}.")
     mask = 2 ** max(ranks.values()).bit_length() - 1
     shards: dict[int, dict[int, int]] = {}
     for token, rank in ranks.items():
         # Wherever a token forms, its bytes have merged as they would alone. So only one pair ever makes it.
         match _merge_inside(token, ranks):
             case [left, right]:
-                shards.setdefault((left << _LEFT_SHIFT ^ right) & mask, {})[left] = rank - _RANK_SHIFT
-    rank_map = literal([shards.get(shard) for shard in range(mask + 1)], "array<map<string,int>>")
+                shards.setdefault((left << _LEFT_SHIFT ^ right) & mask, {})[left] = rank
+    rank_map = literal([shards.get(shard) for shard in range(mask + 1)], "array<map<string,long>>")
 
     def fold_all(bound_map: Column) -> Column:
-        def rank_of(left: Column, right: Column) -> Column:
-            return bound_map[F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
+        def merge_bits(left: Column, right: Column) -> Column:
+            """Return a piece's sign and rank. Only the lowest bits of `right` count, so it may be a whole piece."""
+            rank = bound_map[F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)][left]
+            return F.coalesce(F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(_CAN_MERGE), F.lit(0))
 
-        return F.transform(words, lambda word: _fold_word(word, rank_of))
+        return F.transform(words, lambda word: _fold_word(word, merge_bits))
 
-    return let(rank_map.cast("array<map<int,int>>"), fold_all)
+    return let(rank_map.cast("array<map<long,long>>"), fold_all)
 
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -81,20 +87,36 @@ def _merge_inside(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in piece_end.items()]
 
 
-def _fold_word(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
-    """The state is one flat array: each piece's id, preceded by the rank of merging it with the piece before."""
+def _fold_word(word: Column, merge_bits: Callable[[Column, Column], Column]) -> Column:
+    """The state is the word's pieces behind one that merges with nothing, so a place indexes the piece before it."""
 
-    def merge(state: Column, token: Column, before: Column) -> Column:
-        """Replace [rank, left id, rank, right id, rank], which follow the index `before`."""
-        middle = F.array(rank_of(F.get(state, before), token), token, rank_of(token, F.get(state, before + 6)))
-        return F.concat(F.slice(state, 1, before + 1), middle, F.slice(state, before + 7, 2 * MAX_FOLD_BYTES))
+    def first_piece(token: Column, place: Column) -> Column:
+        return merge_bits(token, F.get(word, place + 1)).bitwiseOR(F.shiftleft(place, _PLACE_SHIFT).bitwiseOR(token))
+
+    def merge(state: Column, least: Column, place: Column) -> Column:
+        token, before, after = _field(least, _RANK_SHIFT), F.get(state, place), F.get(state, place + 3)
+        renewed = merge_bits(_field(before), token).bitwiseOR(before.bitwiseAND(2**_RANK_SHIFT - 1))
+        merged = merge_bits(token, after).bitwiseOR(least.bitwiseAND(_FIELD << _PLACE_SHIFT)).bitwiseOR(token)
+        moved_up = F.transform(F.slice(state, place + 4, MAX_FOLD_BYTES), lambda piece: piece - 2**_PLACE_SHIFT)
+        return _end_to_end(F.slice(state, 1, place), F.array(renewed, merged), moved_up)
 
     def step(state: Column, _: Column) -> Column:
-        def make(token: Column) -> Column:
-            before = F.array_position(state, token - _RANK_SHIFT).cast("int") - 4
-            return F.when(token >= _RANK_SHIFT, state).otherwise(let(before, lambda at: merge(state, token, at)))
+        def merge_least(least: Column) -> Column:
+            place = _field(least, _PLACE_SHIFT).cast("int")
+            return F.when(least < 0, let(place, lambda bound: merge(state, least, bound))).otherwise(state)
+
+        return let(F.array_min(state), merge_least)
+
+    def ids(state: Column) -> Column:
+        return F.transform(F.slice(state, 2, MAX_FOLD_BYTES), lambda piece: _field(piece).cast("int"))
+
+    return F.aggregate(word, _end_to_end(F.lit([_FIELD]), F.transform(word, first_piece)), step, ids)
+
+
+def _field(piece: Column, shift: int = 0) -> Column:
+    return (F.shiftright(piece, shift) if shift else piece).bitwiseAND(_FIELD)
 
-        return let(F.array_min(state) + _RANK_SHIFT, make)
 
-    start = F.flatten(F.transform(word, lambda token, at: F.array(rank_of(F.get(word, at - 1), token), token)))
-    return F.aggregate(word, start, step, F.array_compact)
+def _end_to_end(*arrays: Column) -> Column:
+    # Inside a higher-order function Spark interprets expressions, and there `concat` is the slower way.
+    return F.flatten(F.array(*arrays))

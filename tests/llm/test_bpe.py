@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm import queries
 from reviewlake.llm.tokens.bpe import decode, encode
-from reviewlake.llm.tokens.merges import merge_by_heap
+from reviewlake.llm.tokens.merges import MAX_FOLD_BYTES, byte_tokens, fold_merges, merge_by_heap
 from reviewlake.llm.tokens.splitting import split_words
 from reviewlake.llm.tokens.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, texts_by_id
@@ -72,6 +72,15 @@ def test_very_long_words_merge_as_in_the_library(alphabet):
     assert merge_by_heap(word.encode(), vocabulary.ranks) == library_encoding(vocabulary).encode_ordinary(word)
 
 
+def test_the_fold_merges_words_of_every_length_and_takes_the_leftmost_of_equal_pairs(spark):
+    vocabulary, chance = Vocabulary.load(), random.Random(1)
+    lengths = range(1, MAX_FOLD_BYTES + 1)
+    words = ["".join(chance.choices(letters, k=size)) for letters in ("!", "0", "ab", "etaoinsh") for size in lengths]
+    table = spark.createDataFrame(pa.table({"bytes": byte_tokens(pa.array(words, pa.binary()), vocabulary.ranks)}))
+    folded = records(table.coalesce(1).select(fold_merges(F.array("bytes"), vocabulary.ranks)[0].alias("ids")))
+    assert [row["ids"] for row in folded] == library_encoding(vocabulary).encode_ordinary_batch(words)
+
+
 def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark):
     vocabulary = Vocabulary.load()
     half = decode(F.lit([vocabulary.ranks[b"a"], vocabulary.ranks[b"\xf0"]]), vocabulary)
