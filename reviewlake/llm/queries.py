@@ -8,7 +8,7 @@ from reviewlake.llm.chat.formatting import format_chats
 from reviewlake.llm.dedup.exact import find_copies
 from reviewlake.llm.dedup.lines import drop_common_lines
 from reviewlake.llm.dedup.simhash import find_near_copies
-from reviewlake.llm.frames import text_of, word_count
+from reviewlake.llm.frames import let, text_of, word_count
 from reviewlake.llm.mixing import plan_mix
 from reviewlake.llm.pii.detection import find_personal_data
 from reviewlake.llm.pii.training import train_tagger
@@ -61,12 +61,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     """Encode each document and decode it again; return its number of tokens and digests of both results."""
     vocabulary = Vocabulary.load(rank_file)
     ids = F.col("token_ids")
-    # The JSON writer spells numbers twice as fast as a cast does.
-    spelled = F.expr("replace(replace(replace(to_json(token_ids), '['), ']'), ',', ' ')")
     return encode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        _sha256(spelled, "ids"),
+        _sha256(_space_separated(ids), "ids"),
         _sha256(decode(ids, vocabulary), "decoded"),
     )
 
@@ -138,5 +136,11 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more))
 
 
+def _space_separated(numbers: Column) -> Column:
+    # The JSON writer spells numbers twice as fast as a cast does, and bytes lose their brackets without a search.
+    listed = let(F.to_json(numbers).cast("binary"), lambda array: F.substring(array, 2, F.length(array) - 2))
+    return F.replace(listed.cast("string"), F.lit(","), F.lit(" "))
+
+
 def _sha256(content: Column, name: str) -> Column:
     return F.sha2(content, 256).alias(f"{name}_sha256")
