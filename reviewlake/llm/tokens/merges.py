@@ -1,6 +1,7 @@
 """Merging the bytes of one word into tokens: again and again, the leftmost adjacent pair of the lowest rank."""
 
 import heapq
+from array import array
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -65,26 +66,35 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _merge_inside(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Make all merges but one that would leave the word a single token."""
-    piece_end = {start: start + 1 for start in range(len(word))}
-    piece_start = {end: start for start, end in piece_end.items()}
-    pairs: list[tuple[int, int, int]] = []
+    """Make all merges but one that would leave the word a single token.
 
-    def offer(start: int | None, end: int | None) -> None:
-        if start is not None and end is not None and end - start < len(word) and word[start:end] in ranks:
-            heapq.heappush(pairs, (ranks[word[start:end]], start, end))
+    A word may be megabytes long, so its pieces are links in two flat arrays, and a pair is a single number
+    that sorts by rank and then by start. A piece that is merged away links to the word's end, and so has no pair.
+    """
+    size = len(word)
+    following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+    def pair_at(start: int) -> int | None:
+        if start < 0 or following[start] == size:
+            return None
+        token = word[start : following[following[start]]]
+        return ranks[token] * size + start if len(token) < size and token in ranks else None
 
-    for start in range(len(word) - 1):
-        offer(start, start + 2)
+    pairs = sorted(pair for pair in map(pair_at, range(size)) if pair is not None)
     while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = piece_end.get(start)
-        if piece_end.get(middle) == end:
-            del piece_end[middle], piece_start[middle]
-            piece_end[start], piece_start[end] = end, start
-            offer(piece_start.get(start), end)
-            offer(start, piece_end.get(end))
-    return [ranks[word[start:end]] for start, end in piece_end.items()]
+        pair = heapq.heappop(pairs)
+        start = pair % size
+        if pair_at(start) == pair:
+            middle, end = following[start], following[following[start]]
+            following[start], following[middle], preceding[end] = end, size, start
+            for fresh in {pair_at(preceding[start]), pair_at(start)} - {None}:
+                heapq.heappush(pairs, fresh)
+
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : following[start]]])
+        start = following[start]
+    return ids
 
 
 def _fold_word(word: Column, merge_bits: Callable[[Column, Column], Column]) -> Column:

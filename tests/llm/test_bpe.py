@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -89,6 +90,17 @@ def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark):
         spark.range(1).select(decode(F.lit([1, 10**6]), vocabulary)).collect()
 
 
+def test_a_very_long_word_takes_a_few_dozen_bytes_of_memory_per_byte():
+    ranks, word = Vocabulary.load().ranks, bytes(random.Random(1).choices(b"acgt", k=50_000))
+    tracemalloc.start()
+    try:
+        merge_by_heap(word, ranks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * len(word)
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})
