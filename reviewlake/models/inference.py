@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewlake.functions.vectors import EMBEDDING
+from reviewlake.operators.sizes import is_small
 from reviewlake.operators.skew import balanced_join
 from reviewlake.session import materialize
 from reviewlake.sources.keyed import KeyedTable
@@ -83,30 +84,37 @@ class Model:
             raise ValueError("A rate limit can only be shared out among a known number of tasks.")
 
 
-def infer(rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",)) -> DataFrame:
+def infer(
+    rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",), key: str | None = None
+) -> DataFrame:
     """Return every row's `keep` columns with `reply` and `error_message`; both are null where the prompt is.
 
     Replies and errors are stored by the prompt's hash before this returns, so reading the result
     never calls the model. A later run asks only for prompts that are new, or whose error may pass.
     `rows` should be cheap to read again.
-    """
-    store = _reply_store(model, lake)
-    prompts = rows.select(prompt.alias("prompt")).dropna().withColumn(_PROMPT_HASH, F.sha2("prompt", 256))
-    if store.exists():
-        # Only hashes are compared, so no prompt that has an answer is shuffled.
-        settled = store.read().where(~F.col(_MAY_PASS))
-        missing = materialize(prompts.select(_PROMPT_HASH).distinct().join(settled, _PROMPT_HASH, "anti"))
-        prompts = None if missing.isEmpty() else balanced_join(prompts, missing, _PROMPT_HASH, "semi")
-    for instalment in [] if prompts is None else _instalments(prompts.distinct(), model.instalments):
-        store.upsert(_call_each(instalment, model))
-    asked = rows.select(*keep, F.sha2(prompt, 256).alias(_PROMPT_HASH))
-    return balanced_join(asked, store.read(), _PROMPT_HASH, "left").drop(_PROMPT_HASH, _MAY_PASS)
-
 
-def infer_all(rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",)) -> DataFrame:
+    `key` may name a kept column without repeats, in whose buckets the rows are stored. Then only keys,
+    hashes and replies are shuffled, and the rows and their prompts stay where they lie.
+    """
+    store, hashed = _reply_store(model, lake), F.unhex(F.sha2(prompt, 256)).alias(_PROMPT_HASH)
+    by_key = key and not is_small(rows) and rows.where(F.isnull(key)).isEmpty()
+    prompts = rows.select(*([key] if by_key else []), prompt.alias("prompt"), hashed).dropna(subset="prompt")
+    unanswered = _unanswered_by_key(prompts, store, key) if by_key else _unanswered(prompts, store)
+    if unanswered is not None:
+        unanswered = unanswered.select("prompt", F.sha2("prompt", 256).alias(_PROMPT_HASH))
+        for instalment in _instalments(unanswered, model.instalments):
+            store.upsert(_call_each(instalment, model))
+    asked = rows.select(*([key] if by_key else keep), hashed)
+    answered = balanced_join(asked, store.read_narrowed(_in_bytes), _PROMPT_HASH, "left").drop(_PROMPT_HASH, _MAY_PASS)
+    return rows.select(*keep).join(answered, key, "left") if by_key else answered
+
+
+def infer_all(
+    rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",), key: str | None = None
+) -> DataFrame:
     """Like `infer`, but raise `ModelFailure` if any row fails, unless the model `may_fail`. Replies stay stored."""
-    answered = infer(rows, prompt, model, lake, keep)
-    if not model.may_fail and not _reply_store(model, lake).read().dropna(subset="error_message").isEmpty():
+    answered = infer(rows, prompt, model, lake, keep, key)
+    if not model.may_fail and not _reply_store(model, lake).writes_after(-1).dropna(subset="error_message").isEmpty():
         count, example = answered.agg(F.count("error_message"), F.min("error_message")).first()
         if count:
             raise ModelFailure(f"The model {model.name} failed on {count} rows, for example with: {example}")
@@ -146,6 +154,37 @@ def _reply_store(model: Model, lake: Lake) -> KeyedTable:
     return KeyedTable(lake, spec)
 
 
+def _in_bytes(replies: DataFrame) -> DataFrame:
+    """Hashes are stored as hex digits, and shuffled as half as many bytes."""
+    return replies.withColumn(_PROMPT_HASH, F.unhex(_PROMPT_HASH))
+
+
+def _without_settled(hashes: DataFrame, store: KeyedTable) -> DataFrame:
+    # A settled prompt is never asked again, so any write that settles it is its last.
+    return hashes.join(_in_bytes(store.writes_after(-1).where(~F.col(_MAY_PASS))), _PROMPT_HASH, "anti")
+
+
+def _unanswered(prompts: DataFrame, store: KeyedTable) -> DataFrame | None:
+    """Return once each `prompt` that is still to be asked, or None if the store settles them all."""
+    if store.exists():
+        # Only hashes are compared, so a run without new prompts shuffles none.
+        missing = materialize(_without_settled(prompts.select(_PROMPT_HASH).distinct(), store))
+        if missing.isEmpty():
+            return None
+        prompts = balanced_join(prompts, missing, _PROMPT_HASH, "semi")
+    return prompts.distinct()
+
+
+def _unanswered_by_key(prompts: DataFrame, store: KeyedTable, key: str) -> DataFrame | None:
+    """Like `_unanswered`, but each prompt is taken from the row with the smallest key that has it."""
+    askers = prompts.groupBy(_PROMPT_HASH).agg(F.min(key).alias(key))
+    if store.exists():
+        askers = materialize(_without_settled(askers, store).select(key))
+        if askers.isEmpty():
+            return None
+    return prompts.join(askers.select(key), key, "semi")
+
+
 def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:
     if count == 1:
         return [prompts]

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reviewlake.functions.lists import names_where
 from reviewlake.operators.ordered import latest, over_earlier_rows
+from reviewlake.operators.sieve import sift
+from reviewlake.operators.sizes import is_small
 
 VERSION = "commit_version"
 IS_DELETE = "is_delete"
+FINGERPRINT = "_fingerprint"
 
 
 def _values(table: DataFrame, key: Sequence[str]) -> list[str]:
@@ -57,10 +61,25 @@ def net_changes(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> Data
     return snapshot_diff(touched, final.where(~F.col(IS_DELETE)).select(table.columns), key)
 
 
+def fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Return a narrow value that is equal for equal rows: one SHA-256 of all their texts, and their other values."""
+    texts = [name for name in _values(rows, key) if rows.schema[name].dataType == StringType()]
+    others = [name for name in _values(rows, key) if name not in texts]
+    # The lengths tell where each text ends, and null from the empty text.
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in texts]
+    return F.struct(F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256)).alias("_texts"), *others)
+
+
 def writes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return the fewest upserts and deletes that turn `old` into `new`."""
-    writes = _differences(old, new, key).select(*key, "new.*", F.col("new").isNull().alias(IS_DELETE))
-    return writes.select(*new.columns, IS_DELETE)
+    """Return the fewest upserts and deletes that turn `old` into `new`, shuffling no text of `old`.
+
+    In place of its values, `old` may have their `fingerprint` in the column `FINGERPRINT`.
+    """
+    known = F.col(FINGERPRINT) if FINGERPRINT in old.columns else fingerprint(new, key)
+    both = new.withColumn("_is_kept", F.lit(True)).join(old.select(*key, known.alias(FINGERPRINT)), list(key), "full")
+    is_delete = F.isnull("_is_kept")
+    writes = both.where(is_delete | ~fingerprint(new, key).eqNullSafe(F.col(FINGERPRINT)))
+    return writes.select(*new.columns, is_delete.alias(IS_DELETE))
 
 
 def change_feed(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,10 +90,22 @@ def change_feed(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> Data
     """
     values = F.struct(*_values(table, key))
     carried = [name for name in writes.columns if name not in (*table.columns, VERSION, IS_DELETE)]
-    steps = writes.select(*key, VERSION, *carried, F.when(~F.col(IS_DELETE), values).alias("new")).distinct()
-    start = table.join(writes.select(*key).distinct(), list(key), "semi").select(*key, values.alias("new"))
-    history = steps.unionByName(start, allowMissingColumns=True)
-    history = over_earlier_rows(history, key, [VERSION], {"previous": (F.max, F.struct(VERSION, "new"))}, origin=writes)
+    steps = writes.select(*key, VERSION, *carried, F.when(~F.col(IS_DELETE), values).alias("new"))
+    start = table.select(*key, values.alias("new"))
+
+    def with_previous(some: DataFrame, stored: DataFrame) -> DataFrame:
+        touched = stored.join(some.select(*key).distinct(), list(key), "semi")
+        both = some.distinct().unionByName(touched, allowMissingColumns=True)
+        return over_earlier_rows(both, key, [VERSION], {"previous": (F.max, F.struct(VERSION, "new"))}, origin=writes)
+
+    if is_small(writes):
+        history = with_previous(steps, start)
+    else:
+        # The only write of a new key has no previous row, and so needs no shuffle.
+        recurring = start.select(*key).union(steps.select(*key)).groupBy(*key).agg(F.count("*").alias("_rows"))
+        recurring = recurring.where("_rows > 1")
+        (linked, lone), (stored, _) = sift(steps, recurring, key), sift(start, recurring, key)
+        history = with_previous(linked, stored).unionByName(lone, allowMissingColumns=True)
 
     def image(change_type: str, row: Column) -> Column:
         return F.struct(F.lit(change_type).alias("change_type"), row.alias("row"))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.templates import render
 from reviewlake.models.inference import Model, has_passing_errors, infer_all
-from reviewlake.operators.ordered import latest, top_per_key
+from reviewlake.operators.ordered import top_per_key
+from reviewlake.operators.sizes import is_small
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm, prompts
 from reviewlake.plans.medallion.gold import REVIEW_SEPARATOR
 from reviewlake.plans.medallion.silver import LINEAGE_COLUMNS
-from reviewlake.session import materialize
+from reviewlake.session import materialize, materialize_by
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import DeliveryTable, TableSpec
@@ -36,9 +37,11 @@ def describe_reviews(silver: DataFrame, model: Model, lake: Lake) -> DataFrame:
 
     A review that the model fails on fails the job. If the model `may_fail`, it gets a null description instead.
     """
-    newest = latest(silver, ["id"], LINEAGE_COLUMNS)
-    rows = materialize(newest.select("id", "car_name", *SPECIFICATIONS, "car_review"))
-    described = infer_all(rows, F.to_json(prompts.description_request(rows)), model, lake).select(
+    newest = top_per_key(silver, ["id"], [F.desc(name) for name in LINEAGE_COLUMNS], 1)
+    newest = newest.select("id", "car_name", *SPECIFICATIONS, "car_review")
+    # This is the texts' last shuffle: the replies, and the fingerprints of a published table, come to their buckets.
+    rows = materialize(newest) if is_small(silver) else materialize_by(newest, ["id"])
+    described = infer_all(rows, F.to_json(prompts.description_request(rows)), model, lake, key="id").select(
         *rows.columns,
         render(prompts.SPECS_TEMPLATE, rows).alias("specs"),
         prompts.searchable_description(rows, "reply").alias("automated_description"),

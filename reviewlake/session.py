@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For tables of texts and hashes, which take far more room under Spark's default codec.
+COMPRESSION = "zstd"
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
@@ -54,6 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `materialize`, but in buckets, so that later joins and windows on `key` do not shuffle the rows again.
+
+    `rows` should come from a shuffle by `key`; each bucket is then one file.
+    """
+    spark = rows.sparkSession
+    folder, name = scratch_folder(spark), f"reviewlake_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *key)
+    writer.saveAsTable(name, "parquet", path=FileSystem(spark, folder).qualified(folder), compression=COMPRESSION)
+    FileSystem(spark, folder).remove_at_exit(folder)
+    try:
+        return spark.table(name)
+    finally:
+        # Only a catalog table can have buckets. This one is external, so its files outlast its name.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. What a lost executor held is computed again."""

@@ -1,17 +1,27 @@
 """A stored table with a primary key, upserts, deletes and a change feed."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.changes import IS_DELETE, VERSION, apply_writes, change_feed, final_writes, writes_between
+from reviewlake.operators.changes import (
+    FINGERPRINT,
+    IS_DELETE,
+    VERSION,
+    apply_writes,
+    change_feed,
+    final_writes,
+    fingerprint,
+    writes_between,
+)
 from reviewlake.operators.keys import require_key
-from reviewlake.operators.sizes import reusable
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import DELIVERY, WHOLE, Backlog, IncrementalTable, Part, Table, TableSpec, positions
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable(IncrementalTable):
     """A table that reads as its last whole copy, overlaid with the writes made since.
@@ -31,11 +41,20 @@ class KeyedTable(IncrementalTable):
         """
         if not self.exists():
             return self._write(rows, 0, WHOLE, positions(covers), self._require_key)
-        rows = reusable(rows)
-        self._require_key(rows)
-        self.upsert(writes_between(self.read(), rows, self.key), covers=covers)
+        # A repeated key differs from its stored row by its count. So all its rows become writes, and are refused.
+        counted = rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*self.key)))
+        once, known = F.lit(1).cast("long"), fingerprint(counted, self.key)
+        stored = self.read_narrowed(lambda part: part.withColumn("_copies", once).withColumn(FINGERPRINT, known))
+        self.upsert(writes_between(stored, counted, self.key).drop("_copies"), covers=covers, validate=True)
         return self.read()
 
+    def read_narrowed(self, narrow: Narrowing) -> DataFrame:
+        """Like `narrow(self.read())`, but applied where the rows are stored, ahead of any shuffle.
+
+        `narrow` may add columns that stand in for wide ones, or replace the key by an encoding of it.
+        """
+        return self._combine(self._written_parts(), narrow)
+
     def upsert(
         self, writes: DataFrame, version: int | None = None, covers: Sequence[Backlog] = (), validate: bool = False
     ) -> DataFrame:
@@ -77,14 +96,15 @@ class KeyedTable(IncrementalTable):
     def _require_key(self, rows: DataFrame) -> None:
         require_key(rows, self.key, self.spec.name)
 
-    def _combine(self, parts: list[Part]) -> DataFrame:
+    def _combine(self, parts: list[Part], narrow: Narrowing = lambda rows: rows) -> DataFrame:
         whole, pending = _layers(parts)
         if not pending:
-            return self._scan(whole)
-        writes = self._scan(pending)
-        final = writes if len(pending) == 1 else final_writes(writes, self.key)
+            return narrow(self._scan(whole))
+        writes = narrow(self._scan(pending))
+        # A key has one write per version at most, so none is hot, and a join on the key can share this shuffle.
+        final = writes if len(pending) == 1 else final_writes(writes.repartition(*self.key), self.key)
         if whole:
-            return apply_writes(self._scan(whole), final, self.key)
+            return apply_writes(narrow(self._scan(whole)), final, self.key)
         return final.where(~F.col(IS_DELETE)).drop(VERSION, IS_DELETE)
 
     def _register(self, parts: list[Part]) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reviewlake.operators.changes import VERSION
-from reviewlake.session import no_rows
+from reviewlake.session import COMPRESSION, no_rows
 from reviewlake.sources.lake import Lake, sql_string
 
 # A folder holds either all rows of a table, or what one version adds to it.
@@ -165,7 +165,7 @@ class VersionedTable(Table, ABC):
         if replayed := [part for part in self._parts() if (part.version, part.kind) == (version, kind)]:
             return self._scan(replayed)
         part = Part(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(self._path(part), partitionBy=list(self.spec.partition_by))
+        rows.write.parquet(self._path(part), partitionBy=list(self.spec.partition_by), compression=COMPRESSION)
         stored = self._scan([part], rows.schema)
         if self.spec.partition_by and stored.isEmpty():
             # Without rows a partitioned write leaves no file, and so no schema for readers in SQL.

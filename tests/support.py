@@ -1,6 +1,8 @@
 """Helpers for comparing results and for changing session settings."""
 
 import math
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -82,6 +84,27 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """Name the columns that Spark plans to shuffle for `rows`."""
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(rows))
+    return set(re.findall(r"(\w+)#", " ".join(exchanges)))
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that holds, after the block, the bytes that each of the block's stages wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def table_metadata(lake: Lake, name: str) -> dict[str, str]:
     """Return a table's comment and properties as the catalog has them."""
     table = f"{lake.namespace}.{name}"
