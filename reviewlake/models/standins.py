@@ -6,6 +6,8 @@ Their replies follow simple rules. They exercise the pipelines, and say nothing
 import hashlib
 import json
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from reviewlake.operators.sizes import spread
 BUCKETS = 256
 MAX_DIGEST_PROMPT = 4000
 
+# Counting takes many times a text's size, so it goes by slices of about this many bytes, plus at most one text.
+_SLICE_BYTES = 2**20
+
 # A run of Unicode letters and digits.
 _WORD = re.compile(r"[^\W_]+")
 
@@ -32,9 +37,20 @@ def word_counts(rows: DataFrame, text: str) -> DataFrame:
     """An `Embedder` that counts a text's lower-cased words in 256 buckets, by the first byte of their MD5.
 
     Null and wordless texts get no vector. Built-in functions would hash every word and then scan the
-    words once per bucket. An Arrow batch is counted at once, and each of its distinct words hashed once.
+    words once per bucket. A slice of texts is counted at once, and each of its distinct words hashed once.
     """
-    return spread(rows).withColumn(EMBEDDING, F.arrow_udf(_count_in_buckets, "array<int>")(text))
+    return spread(rows).withColumn(EMBEDDING, F.arrow_udf(_count_in_slices, "array<int>")(text))
+
+
+def _count_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        # A row also costs its buckets, so a slice of empty texts is bounded too.
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + BUCKETS
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)
+        for start, end in pairwise([*starts.tolist(), len(texts)]):
+            yield _count_in_buckets(texts[start:end])
+        # The worker outlives the task, and would otherwise hold its peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def _count_in_buckets(texts: pa.Array) -> pa.Array:
