@@ -28,6 +28,9 @@ CELL = "cell"
 BLOCK_ROWS = "spark.reviewlake.search.blockRows"
 _DEFAULT_BLOCK_ROWS = "10000"
 
+# Index rows are turned into doubles and scored this many at a time during a scan, however many a batch holds.
+_SLICE_ROWS = 1024
+
 _COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<=": operator.le, ">=": operator.ge}
 
 
@@ -103,7 +106,10 @@ def nearest(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(*shared.value, search)
         for batch in batches:
-            yield from scorer.best_of(pa.table(batch)).to_batches()
+            for start in range(0, len(batch), _SLICE_ROWS):
+                yield from scorer.best_of(pa.table(batch.slice(start, _SLICE_ROWS))).to_batches()
+            # The worker outlives the task, and would otherwise hold its peak through all later stages.
+            pa.default_memory_pool().release_unused()
 
     return _rank(index.mapInArrow(scan, _hit_schema(queries, index, search)), search)
 

@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 
 from reviewlake.models import standins
+from reviewlake.operators import search
 from tests.support import tuples
 
 
@@ -26,3 +27,20 @@ def test_a_batch_of_long_texts_is_counted_in_a_few_megabytes(spark, monkeypatch)
     texts = spark.range(900, numPartitions=1).selectExpr("id", "repeat('a car ', int(nullif(id % 3, 0)) * 4000) text")
     totals = standins.word_counts(texts, "text").selectExpr("id", "aggregate(embedding, 0, (sum, n) -> sum + n)")
     assert dict(tuples(totals)) == {id: id % 3 * 8000 or None for id in range(900)}
+
+
+def test_a_scan_scores_a_large_batch_in_slices_and_still_gives_ties_to_the_smallest_keys(spark, monkeypatch):
+    split = search.split_units
+
+    def within_bounds(rows: pa.Table):
+        others, units = split(rows)
+        if units.nbytes > 4 * 2**20:
+            raise MemoryError(f"A matrix took {units.nbytes} bytes.")
+        return others, units
+
+    monkeypatch.setattr(search, "split_units", within_bounds)
+    vector = "transform(sequence(0, 255), place -> int(place = id % 256)) embedding"
+    index = spark.range(8999, -1, -1, numPartitions=1).selectExpr("id", vector)
+    queries = spark.range(3).selectExpr("id asker", vector)
+    hits = search.nearest(queries, index, search.Search(("asker",), 2))
+    assert tuples(hits) == [(asker, rank + 1, asker + 256 * rank, 1.0) for asker in range(3) for rank in range(2)]
