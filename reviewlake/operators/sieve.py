@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.sizes import is_small
+
 # The bitmap has at most this many words of 64 bits, which bounds its broadcast whatever the number of keys.
 _WORDS = 2**20
 
@@ -25,3 +27,13 @@ def sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFram
     marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
     may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
     return marked.where(may_match).drop("_word", "_bits"), marked.where(~may_match).drop("_word", "_bits")
+
+
+def sift_shared(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Like `sift`, for distinct keys of which `rows` may have few. The rest, and null, stay out of the bitmap."""
+    return sift(rows, rows.select(*key).distinct().join(keys, list(key), "semi"), key)
+
+
+def candidates(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave out, ahead of a join with the distinct `keys`, nearly all of the `rows` that it would not match."""
+    return rows if is_small(rows) else sift_shared(rows, keys, key)[0]

@@ -7,6 +7,7 @@ from reviewlake.functions.lists import list_in_order
 from reviewlake.functions.templates import render
 from reviewlake.models.inference import Model, has_passing_errors, infer_all
 from reviewlake.operators.ordered import top_per_key
+from reviewlake.operators.sieve import candidates
 from reviewlake.operators.sizes import is_small
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm, prompts
@@ -63,7 +64,9 @@ def refresh_features(silver: DeliveryTable, model: Model, lake: Lake) -> KeyedTa
         failed = failed.limit(0)
     if backlog or not failed.isEmpty():
         touched = backlog.new_rows().select("id").union(failed).distinct()
-        rows = balanced_join(backlog.all_rows(), touched, "id", "semi")
+        old = backlog.old_rows()
+        earlier = balanced_join(candidates(old, touched, ["id"]), touched, "id", "semi", origin=old)
+        rows = backlog.new_rows().unionByName(earlier)
         features.upsert(describe_reviews(rows, model, lake), covers=[backlog], validate=True)
     features.register()
     return features

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Embedder, embedder_name
-from reviewlake.operators.changes import IS_DELETE, VERSION, final_writes
+from reviewlake.operators.changes import IS_DELETE, VERSION
+from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.search import Search, nearest
+from reviewlake.operators.sieve import candidates
 from reviewlake.session import materialize
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
@@ -33,7 +35,7 @@ class VectorIndex:
     """
 
     def __init__(self, lake: Lake, name: str, key: str, text: str, embedder: Embedder, columns: Sequence[str] = ()):
-        self.table = KeyedTable(lake, TableSpec(name, f"Embeddings of {text} by {key}.", key=(key,)))
+        self.table = KeyedTable(lake, TableSpec(name, f"Embeddings of {text} by {key}.", key=(key,), wide=True))
         self.key = key
         self.text = text
         self.embedder = embedder
@@ -66,10 +68,12 @@ class VectorIndex:
     def sync(self, writes: DataFrame, covers: Sequence[Backlog] = ()) -> None:
         """Apply the source's upserts and deletes as one new version, embedding only new and changed texts."""
         self.require_own_embedder()
-        # Spark broadcasts the keys of few writes, so the index is then scanned and not shuffled.
-        known = self.table.read().join(writes.select(self.key).distinct(), self.key, "semi")
+        # Only the vectors that the writes may replace are shuffled.
+        known = candidates(self.table.read(), writes.select(self.key).distinct(), [self.key])
         known = known.select(self.key, _TEXT_HASH, EMBEDDING, EMBEDDED_IN, F.col(_SOURCE_VERSION).alias("_reached"))
-        final = final_writes(writes, [self.key]).select(*self._inputs, IS_DELETE, F.col(VERSION).alias(_SOURCE_VERSION))
+        # Ranked by the bare key, so that the join shares the shuffle.
+        final = top_per_key(writes, [self.key], [F.desc(VERSION)], 1)
+        final = final.select(*self._inputs, IS_DELETE, F.col(VERSION).alias(_SOURCE_VERSION))
         is_newer = F.isnull("_reached") | (F.col(_SOURCE_VERSION) > F.col("_reached"))
         touched = materialize(final.join(known, self.key, "left").where(is_newer))
 

@@ -17,6 +17,8 @@ from reviewlake.operators.changes import (
     writes_between,
 )
 from reviewlake.operators.keys import require_key
+from reviewlake.operators.sieve import sift_shared
+from reviewlake.operators.sizes import is_small
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import DELIVERY, WHOLE, Backlog, IncrementalTable, Part, Table, TableSpec, positions
 
@@ -103,9 +105,13 @@ class KeyedTable(IncrementalTable):
         writes = narrow(self._scan(pending))
         # A key has one write per version at most, so none is hot, and a join on the key can share this shuffle.
         final = writes if len(pending) == 1 else final_writes(writes.repartition(*self.key), self.key)
-        if whole:
-            return apply_writes(narrow(self._scan(whole)), final, self.key)
-        return final.where(~F.col(IS_DELETE)).drop(VERSION, IS_DELETE)
+        if not whole:
+            return final.where(~F.col(IS_DELETE)).drop(VERSION, IS_DELETE)
+        stored = narrow(self._scan(whole))
+        if not self.spec.wide or is_small(writes):
+            return apply_writes(stored, final, self.key)
+        touched, untouched = sift_shared(stored, final.select(self.key), self.key)
+        return untouched.unionByName(apply_writes(touched, final, self.key))
 
     def _register(self, parts: list[Part]) -> None:
         """List the writes as the table `<name>_writes`, and the table itself as a view that states the overlay."""

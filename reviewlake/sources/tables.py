@@ -34,6 +34,7 @@ class TableSpec:
     """What the catalog says about a table.
 
     Only a `SnapshotTable` can be partitioned. An `internal` table is a job's own state and is not listed.
+    The rows of a `wide` table are far larger than their keys, so a second scan costs less than shuffling them.
     """
 
     name: str
@@ -42,6 +43,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     internal: bool = False
+    wide: bool = False
 
     def metadata_sql(self) -> str:
         """Return the DDL clauses that record comment, quality tier and key."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.changes import writes_between
+from reviewlake.operators.sieve import candidates
 from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.medallion.gold import GOLD, GOLD_PAGES, car_summaries, review_pages
@@ -46,7 +47,8 @@ def refresh_silver(car_stream: DataFrame, review_stream: DataFrame, lake: Lake)
     cars, reviews = map(silver.backlog, ingest_crm(car_stream, review_stream, lake))
     if cars or reviews:
         of_new_reviews = silver_pairs(cars.all_rows(), reviews.new_rows())
-        of_new_cars = silver_pairs(cars.new_rows(), reviews.old_rows())
+        new_names = cars.new_rows().selectExpr("name__c AS car_name__c").distinct()
+        of_new_cars = silver_pairs(cars.new_rows(), candidates(reviews.old_rows(), new_names, new_names.columns))
         silver.append(of_new_reviews.unionByName(of_new_cars), covers=[cars, reviews])
     silver.register()
     return silver

@@ -7,17 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.models.inference import Model, infer
-from reviewlake.models.standins import SILENT
+from reviewlake.models.standins import SILENT, word_counts
 from reviewlake.operators import sieve
 from reviewlake.operators.changes import writes_between
 from reviewlake.operators.keys import KeyViolation
-from reviewlake.plans.features.descriptions import FEATURES, SPECIFICATIONS, describe_reviews, published_changes
+from reviewlake.plans.features.descriptions import (
+    FEATURES,
+    SPECIFICATIONS,
+    describe_reviews,
+    published_changes,
+    refresh_features,
+)
 from reviewlake.plans.medallion.silver import LINEAGE_COLUMNS
+from reviewlake.plans.retrieval.index import EMBEDDED_IN, description_index
 from reviewlake.session import materialize, materialize_by
 from reviewlake.sources.keyed import KeyedTable
-from reviewlake.sources.tables import TableSpec
+from reviewlake.sources.tables import DeliveryTable, TableSpec
 from tests.recording import CallLog
-from tests.support import shuffled_bytes, shuffled_columns, tuples
+from tests.support import records, shuffled_bytes, shuffled_columns, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -87,3 +94,17 @@ def test_a_sieve_holds_back_no_match_however_crowded_it_is(spark, monkeypatch, w
     possible, others = ([row.id for row in side.collect()] for side in sieve.sift(rows, keys, ["id"]))
     assert {None, *range(1, 40)} <= set(possible) and others
     assert sorted(possible + others, key=str) == sorted([None, *range(1, 300)], key=str)
+
+
+def test_a_delivery_reaches_the_index_without_shuffling_the_reviews_that_it_leaves_alone(spark, lake):
+    silver, index = DeliveryTable(lake, TableSpec("silver", "Reviews.")), description_index(lake, "texts", word_counts)
+    silver.append(silver_rows(spark, range(200)))
+    index.follow(refresh_features(silver, SILENT, lake))
+    silver.append(silver_rows(spark, [199, 200], version=1))
+    with shuffled_bytes(spark) as refreshing:
+        index.follow(refresh_features(silver, SILENT, lake))
+    with shuffled_bytes(spark) as reading:
+        versions = sorted((int(row["id"]), row[EMBEDDED_IN]) for row in records(index.rows()))
+    assert versions == [(id, int(id >= 199)) for id in range(201)]
+    assert 0 < sum(refreshing) < 30 * TEXT_BYTES
+    assert 0 < sum(reading) < 10 * TEXT_BYTES
