@@ -3,13 +3,19 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from reviewlake.models import standins
 from reviewlake.operators import search
-from tests.support import tuples
+from reviewlake.plans.retrieval import queries as jobs
+from reviewlake.plans.retrieval import sql
+from tests.made_up import write_exports
+from tests.support import assert_matches_sql, tuples
 
 
-def test_a_batch_of_long_texts_is_counted_in_a_few_megabytes(spark, monkeypatch):
+@pytest.fixture
+def bounded_counting(monkeypatch):
+    """Fail any task that takes more than 16 MiB to count words."""
     count = standins._count_in_buckets
 
     def within_bounds(texts: pa.Array) -> pa.Array:
@@ -24,6 +30,18 @@ def test_a_batch_of_long_texts_is_counted_in_a_few_megabytes(spark, monkeypatch)
         return vectors
 
     monkeypatch.setattr(standins, "_count_in_buckets", within_bounds)
+
+
+@pytest.fixture
+def wordy_dir(spark, odd_tables, tmp_path):
+    """Exports with 8 MB of descriptions, in words of one letter."""
+    padding = " a" * (4_000_000 // len(odd_tables["car_features"]))
+    features = [row | {"automated_description": row["car_review"] + padding} for row in odd_tables["car_features"]]
+    return write_exports(tmp_path, odd_tables | {"car_features": features})
+
+
+@pytest.mark.usefixtures("bounded_counting")
+def test_a_batch_of_long_texts_is_counted_in_a_few_megabytes(spark):
     texts = spark.range(900, numPartitions=1).selectExpr("id", "repeat('a car ', int(nullif(id % 3, 0)) * 4000) text")
     totals = standins.word_counts(texts, "text").selectExpr("id", "aggregate(embedding, 0, (sum, n) -> sum + n)")
     assert dict(tuples(totals)) == {id: id % 3 * 8000 or None for id in range(900)}
@@ -44,3 +62,8 @@ def test_a_scan_scores_a_large_batch_in_slices_and_still_gives_ties_to_the_small
     queries = spark.range(3).selectExpr("id asker", vector)
     hits = search.nearest(queries, index, search.Search(("asker",), 2))
     assert tuples(hits) == [(asker, rank + 1, asker + 256 * rank, 1.0) for asker in range(3) for rank in range(2)]
+
+
+@pytest.mark.usefixtures("bounded_counting")
+def test_a_search_by_text_reads_long_descriptions_whole_in_bounded_memory(spark, wordy_dir):
+    assert_matches_sql(jobs.search_by_text(spark, wordy_dir), wordy_dir, sql.SEARCH_BY_TEXT)
