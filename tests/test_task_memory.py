@@ -67,3 +67,9 @@ def test_a_scan_scores_a_large_batch_in_slices_and_still_gives_ties_to_the_small
 @pytest.mark.usefixtures("bounded_counting")
 def test_a_search_by_text_reads_long_descriptions_whole_in_bounded_memory(spark, wordy_dir):
     assert_matches_sql(jobs.search_by_text(spark, wordy_dir), wordy_dir, sql.SEARCH_BY_TEXT)
+
+
+@pytest.mark.usefixtures("bounded_counting")
+def test_named_buyers_are_advised_from_long_descriptions_in_bounded_memory(spark, wordy_dir):
+    answers = jobs.recommend_known_buyers(spark, wordy_dir)
+    assert_matches_sql(answers.drop("recommendation"), wordy_dir, sql.KNOWN_BUYER_SUGGESTIONS)
