@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given. Odd rows are treated as the operator of each
-stage describes.
+stage describes. All stages share the submitting process, so each first releases what the others left there.
 """
 
 import argparse
@@ -21,7 +21,7 @@ from reviewlake.llm.queries import MIX, quality_model, read_table
 from reviewlake.llm.tokens.bpe import decode, encode
 from reviewlake.llm.tokens.vocabulary import Vocabulary
 from reviewlake.operators.sizes import spread
-from reviewlake.session import build_session, materialize
+from reviewlake.session import build_session, materialize, release_memory
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import SnapshotTable, TableSpec
 
@@ -31,11 +31,13 @@ COMMON_WORDS = 2**18
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the table `labels`, rejects."""
+    release_memory(spark)
     return drop_low_quality(spread(docs), quality_model(docs, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many documents share, and bring `n_chars` up to date. Every document stays."""
+    release_memory(spark)
     cleaned = drop_common_lines(pack(docs, ["text"], doc_id=F.col("doc_id"), text=F.col("text")))
     renewed = unpack(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
     return renewed.select(*map(column, docs.columns))
@@ -43,11 +45,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
+    release_memory(spark)
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: never, once or twice."""
+    release_memory(spark)
     named = {name: F.col(name) for name in ("doc_id", "text", "source")}
     mixed = mix_sources(pack(docs, ["text"], **named), **MIX)
     return unpack(mixed, text=F.col("text")).select(*map(column, docs.columns))
@@ -55,6 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`; `decodes_to_text` says that decoding them gave the text back."""
+    release_memory(spark)
     vocabulary = Vocabulary.load()
     ids, text = F.col("token_ids"), F.coalesce("text", F.lit("")).cast("binary")
     checks = {"n_tokens": F.size(ids).cast("long"), "decodes_to_text": decode(ids, vocabulary) == text}

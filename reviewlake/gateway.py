@@ -1,9 +1,11 @@
-"""The two things that PySpark offers only through its Java gateway: size estimates, and Hadoop's file systems."""
+"""What PySpark offers only through its Java gateway: size estimates, the JVM's memory, and Hadoop's file systems."""
 
 import json
 import uuid
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark reports at least this many bytes for an input whose size it does not know.
@@ -26,6 +28,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def release_jvm_memory(spark: SparkSession) -> None:
+    """Have the submitting JVM return the heap and the native memory that it has freed but still holds."""
+    jvm = spark._jvm
+    jvm.java.lang.System.gc()
+    # The bean server's own class is closed to Py4J, so it is called through its interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    command = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    command[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    command[1] = "systemTrimNativeHeap"
+    # Not every JVM has this command.
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), command)
+
+
 class FileSystem:
     """The file system that holds `folder`, mainly for small JSON files. Tables are written by Spark itself."""
 

@@ -1,17 +1,19 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import gc
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from reviewlake.gateway import FileSystem
+from reviewlake.gateway import FileSystem, release_jvm_memory
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -83,6 +85,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Give back what earlier jobs took in the submitting process, so that the next one does not start at their peak."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    release_jvm_memory(spark)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty table that Spark knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

@@ -69,3 +69,10 @@ def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, odd_corpus, sampl
 
 def test_no_documents_give_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_each_stage_releases_memory_before_it_reads_anything(spark, stage, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "release_memory", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        stage(spark, None, "")
