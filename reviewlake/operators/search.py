Fetch hits by key in recommend_after_refresh

Symptom: recommend_after_refresh laid the pending writes over the whole vector index three times per run: to search, to fetch the hits' texts and to count fresh hits.
Evidence: In the profiler's event log on the small input, the second run scanned 170,000 index rows to fetch 658 hits and 90,000 more to count the fresh ones, and it joined the answers to their replies twice.
Fix: The hits get all they need from one scan of each index folder: only their keys are overlaid with the writes, and they bring along the version that embedded them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2867 -> 2632 s, shuffle 4.52 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 7.84 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 10672 -> 8052 s, shuffle 24.33 -> 23.41 GB, spill 2.95 -> 2.95 GB, read 53.66 -> 45.32 GB, longest task 49 -> 59 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2865 -> 2444 s, shuffle 4.35 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 7.66 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -5,7 +5,7 @@ product and pass on only each query's best few rows, so the pairs never exist as
 """
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,6 +24,9 @@ from reviewlake.operators.skew import balanced_join
 
 CELL = "cell"
 
+# Given keys of an index, which may repeat, it returns a part of the index that includes their rows.
+Fetch = Callable[[DataFrame], DataFrame]
+
 # The most queries that are broadcast, and the rows per side in one tile of a larger search.
 BLOCK_ROWS = "spark.reviewlake.search.blockRows"
 _DEFAULT_BLOCK_ROWS = "10000"
@@ -114,11 +117,15 @@ def nearest(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     return _rank(index.mapInArrow(scan, _hit_schema(queries, index, search)), search)
 
 
-def nearest_then_fetch(queries: DataFrame, index: DataFrame, search: Search) -> DataFrame:
-    """Like `nearest`, for wide columns such as texts: only keys and vectors are scored, and the hits fetch the rest."""
+def nearest_then_fetch(queries: DataFrame, index: DataFrame, search: Search, fetch: Fetch | None = None) -> DataFrame:
+    """Like `nearest`, for wide columns such as texts: only keys and vectors are scored, and the hits fetch the rest.
+
+    They read `index` again for that, unless `fetch` offers a cheaper way to their rows.
+    """
     hits = reusable(nearest(queries, index, replace(search, columns=tuple(filter(None, [search.distinct_by])))))
     if rest := [name for name in search.hit_columns if name not in hits.columns]:
-        hits = balanced_join(hits, search.index_side(index).select(search.key, *rest), search.key)
+        rows = fetch(hits.select(search.key)) if fetch else index
+        hits = balanced_join(hits, search.index_side(rows).select(search.key, *rest), search.key)
     return hits.select(*search.query_key, "hit_rank", *search.hit_columns, "score")
 
 

@@ -1,5 +1,7 @@
 """From a buyer's wishes to advice: find the account, retrieve descriptions, and ask a model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from reviewlake.functions.lists import list_in_order, or_empty
 from reviewlake.functions.templates import render
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.models.inference import Embedder, Model, infer_all
-from reviewlake.operators.search import Search, nearest, nearest_then_fetch
+from reviewlake.operators.search import Fetch, Search, nearest, nearest_then_fetch
 from reviewlake.operators.sizes import reusable
 from reviewlake.operators.skew import balanced_join
 from reviewlake.plans import crm, prompts
@@ -56,12 +58,19 @@ def with_suggestions(requests: DataFrame, hits: DataFrame, *more: Column) -> Dat
     return joined.withColumns({"ids": or_empty("ids"), "car_names": or_empty("car_names")})
 
 
-def retrieve(requests: DataFrame, index: DataFrame, embedder: Embedder) -> DataFrame:
-    """Search the index for each request's `preference`; add the suggestions, their `descriptions` and a `status`."""
+def retrieve(
+    requests: DataFrame, index: DataFrame, embedder: Embedder, fetch: Fetch | None = None, listed: Sequence[str] = ()
+) -> DataFrame:
+    """Search the index for each request's `preference`; add the suggestions, their `descriptions` and a `status`.
+
+    Each `listed` column of the index is added as a list of the hits' values, null without hits.
+    `fetch` is as in `nearest_then_fetch`.
+    """
     queries = materialize(embedder(requests, "preference"))
-    hits = nearest_then_fetch(queries, index, Search(REQUEST, SUGGESTIONS, HIT_COLUMNS))
+    hits = nearest_then_fetch(queries, index, Search(REQUEST, SUGGESTIONS, (*HIT_COLUMNS, *listed)), fetch)
     hits = hits.withColumn("price", F.col("car_msrp").try_cast("decimal(38,2)"))
-    found = with_suggestions(queries, hits, _paragraphs(render(HIT_TEMPLATE, hits)).alias("descriptions"))
+    lists = (list_in_order(name, "hit_rank").alias(name) for name in listed)
+    found = with_suggestions(queries, hits, _paragraphs(render(HIT_TEMPLATE, hits)).alias("descriptions"), *lists)
     status = F.when(F.isnull(EMBEDDING), "no_preference").when(F.isnull("best_score"), "no_hits").otherwise("ok")
     return materialize(found.withColumn("status", status).drop(EMBEDDING))
 
@@ -87,10 +96,19 @@ def advise_known_buyers(
     return answers.select(*REQUEST, "account_id", *ANSWER_COLUMNS)
 
 
-def advise_walk_ins(requests: DataFrame, index: DataFrame, embedder: Embedder, model: Model, lake: Lake) -> DataFrame:
-    """Return one answer per request with a typed preference."""
+def advise_walk_ins(
+    requests: DataFrame,
+    index: DataFrame,
+    embedder: Embedder,
+    model: Model,
+    lake: Lake,
+    fetch: Fetch | None = None,
+    listed: Sequence[str] = (),
+) -> DataFrame:
+    """Return one answer per request with a typed preference. `fetch` and `listed` are as in `retrieve`."""
     typed = requests.select(*REQUEST, "preference").dropna(subset="preference")
-    return advise(retrieve(typed, index, embedder), model, lake).select(*REQUEST, *ANSWER_COLUMNS)
+    answers = advise(retrieve(typed, index, embedder, fetch, listed), model, lake)
+    return answers.select(*REQUEST, *ANSWER_COLUMNS, *listed)
 
 
 def one_request(spark: SparkSession, wish: str = "", firstname: str = "", lastname: str = "") -> DataFrame:

@@ -57,6 +57,13 @@ class KeyedTable(IncrementalTable):
         """
         return self._combine(self._written_parts(), narrow)
 
+    def read_covering(self, keys: DataFrame) -> DataFrame:
+        """Read at least the rows of `keys`. Only they are overlaid with their writes, in one scan of each folder."""
+        whole, pending = _layers(self._written_parts())
+        if len(whole + pending) == 1:
+            return self._combine(whole + pending)
+        return _live(final_writes(self._as_writes(whole, pending).join(keys, self.key, "semi"), self.key))
+
     def upsert(
         self, writes: DataFrame, version: int | None = None, covers: Sequence[Backlog] = (), validate: bool = False
     ) -> DataFrame:
@@ -98,6 +105,13 @@ class KeyedTable(IncrementalTable):
     def _require_key(self, rows: DataFrame) -> None:
         require_key(rows, self.key, self.spec.name)
 
+    def _as_writes(self, whole: list[Part], pending: list[Part]) -> DataFrame:
+        """Return the pending writes, and the rows of the whole copy as the writes that came before them."""
+        if not whole:
+            return self._scan(pending)
+        first = _stamped(self._scan(whole), whole[0].version)
+        return first.union(self._scan(pending).select(first.columns))
+
     def _combine(self, parts: list[Part], narrow: Narrowing = lambda rows: rows) -> DataFrame:
         whole, pending = _layers(parts)
         if not pending:
@@ -136,6 +150,11 @@ def _stamped(rows: DataFrame, version: int) -> DataFrame:
     return rows.withColumns({IS_DELETE: is_delete, VERSION: F.lit(version).cast("long")})
 
 
+def _live(final: DataFrame) -> DataFrame:
+    """Turn each key's last write into its row, unless that write deletes it."""
+    return final.where(~F.col(IS_DELETE)).drop(VERSION, IS_DELETE)
+
+
 def _layers(parts: list[Part]) -> tuple[list[Part], list[Part]]:
     """Split a table's folders into the newest whole copy, if any, and the writes made since."""
     whole = [part for part in parts if part.kind == WHOLE][-1:]

@@ -1,10 +1,9 @@
 """The whole application: from the CRM exports to an index of their reviews, and advice from that index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.models.inference import Embedder, Model
-from reviewlake.operators.skew import balanced_join
 from reviewlake.plans.features.descriptions import refresh_features
 from reviewlake.plans.retrieval.index import EMBEDDED_IN, VectorIndex, description_index
 from reviewlake.plans.retrieval.recommend import advise_walk_ins
@@ -35,11 +34,13 @@ def refresh_walk_in_answers(requests: DataFrame, index: VectorIndex, adviser: Mo
     """Store advice for each typed preference; `fresh_hits` counts the hits described anew since the last answers."""
     table = SnapshotTable(lake, FRESH_ANSWERS)
     news = table.backlog(index.table)
-    answers = advise_walk_ins(requests, index.rows(), index.embedder, adviser, lake)
-
-    fresh = index.rows().where(F.col(EMBEDDED_IN) > news.after).select("id")
-    hits = balanced_join(answers.select(*REQUEST, F.explode("ids").alias("id")), fresh, "id")
-    counts = hits.groupBy(*REQUEST).agg(F.count("*").cast("int").alias("fresh_hits"))
-    counted = answers.join(counts, list(REQUEST), "left").fillna(0, "fresh_hits")
-    columns = *answers.drop("recommendation").columns, "fresh_hits", "recommendation"
+    answers = advise_walk_ins(
+        requests, index.rows(), index.embedder, adviser, lake, fetch=index.table.read_covering, listed=[EMBEDDED_IN]
+    )
+
+    fresh = F.array_size(F.filter(EMBEDDED_IN, lambda version: version > news.after))
+    # Rows that share a request id are counted together.
+    total = F.sum(fresh).over(Window.partitionBy(*REQUEST)).cast("int")
+    counted = answers.withColumn("fresh_hits", total).fillna(0, "fresh_hits")
+    columns = *answers.drop("recommendation", EMBEDDED_IN).columns, "fresh_hits", "recommendation"
     return table.replace(counted.select(*columns), covers=[news])

@@ -4,7 +4,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from typing import Any
@@ -90,19 +90,28 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(exchanges)))
 
 
-@contextmanager
-def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Give a list that holds, after the block, the bytes that each of the block's stages wrote to a shuffle."""
-    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    return _per_stage(spark, "shuffleWriteBytes")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Give a list that holds, after the block, the rows that each of the block's stages read from files."""
+    return _per_stage(spark, "inputRecords")
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, counter: str) -> Iterator[list[int]]:
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield written
+        yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    written += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage)]
+    counts += [getattr(store.lastStageAttempt(stage), counter)() for stage in stages if tracker.getStageInfo(stage)]
 
 
 def table_metadata(lake: Lake, name: str) -> dict[str, str]:
