@@ -13,6 +13,7 @@ from reviewlake.functions.lists import names_where
 from reviewlake.operators.ordered import latest, over_earlier_rows
 from reviewlake.operators.sieve import sift
 from reviewlake.operators.sizes import is_small
+from reviewlake.session import no_rows
 
 VERSION = "commit_version"
 IS_DELETE = "is_delete"
@@ -82,29 +83,33 @@ def writes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     return writes.select(*new.columns, is_delete.alias(IS_DELETE))
 
 
-def change_feed(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
+def change_feed(table: DataFrame, writes: DataFrame, key: Sequence[str], may_repeat: bool = True) -> DataFrame:
     """Replay `writes` on `table` and log what each one did; a write without effect is left out.
 
     `change_type` is `insert`, `delete`, or the pair `update_preimage` and `update_postimage`.
     Columns that only the writes have, such as a commit time, are carried along.
+    Where a key has at most one write per version, `may_repeat=False` saves the passes for copies and hot keys.
     """
     values = F.struct(*_values(table, key))
     carried = [name for name in writes.columns if name not in (*table.columns, VERSION, IS_DELETE)]
     steps = writes.select(*key, VERSION, *carried, F.when(~F.col(IS_DELETE), values).alias("new"))
     start = table.select(*key, values.alias("new"))
+    origin = writes if may_repeat else no_rows(writes.sparkSession, writes.schema)
 
     def with_previous(some: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = stored.join(some.select(*key).distinct(), list(key), "semi")
-        both = some.distinct().unionByName(touched, allowMissingColumns=True)
-        return over_earlier_rows(both, key, [VERSION], {"previous": (F.max, F.struct(VERSION, "new"))}, origin=writes)
+        both = (some.distinct() if may_repeat else some).unionByName(stored, allowMissingColumns=True)
+        return over_earlier_rows(both, key, [VERSION], {"previous": (F.max, F.struct(VERSION, "new"))}, origin=origin)
 
     if is_small(writes):
-        history = with_previous(steps, start)
+        history = with_previous(steps, start.join(steps.select(*key).distinct(), list(key), "semi"))
     else:
         # The only write of a new key has no previous row, and so needs no shuffle.
         recurring = start.select(*key).union(steps.select(*key)).groupBy(*key).agg(F.count("*").alias("_rows"))
         recurring = recurring.where("_rows > 1")
         (linked, lone), (stored, _) = sift(steps, recurring, key), sift(start, recurring, key)
+        # A stored row without a write logs nothing, so the sieve need not be exact. A null key matches no write.
+        for name in key:
+            stored = stored.where(F.isnotnull(name))
         history = with_previous(linked, stored).unionByName(lone, allowMissingColumns=True)
 
     def image(change_type: str, row: Column) -> Column:

@@ -17,6 +17,7 @@ from reviewlake.operators.changes import (
     writes_between,
 )
 from reviewlake.operators.keys import require_key
+from reviewlake.operators.ordered import top_per_key
 from reviewlake.operators.sieve import sift_shared
 from reviewlake.operators.sizes import is_small
 from reviewlake.sources.lake import Lake
@@ -54,8 +55,14 @@ class KeyedTable(IncrementalTable):
         """Like `narrow(self.read())`, but applied where the rows are stored, ahead of any shuffle.
 
         `narrow` may add columns that stand in for wide ones, or replace the key by an encoding of it.
+        It is meant for a join on the key: large writes are overlaid in that join's shuffle, and scanned only once.
         """
-        return self._combine(self._written_parts(), narrow)
+        whole, pending = _layers(self._written_parts())
+        if not whole or not pending or is_small(self._scan(pending)):
+            return self._combine(whole + pending, narrow)
+        writes = narrow(self._as_writes(whole, pending)).repartition(*self.key)
+        # Ranked by the bare key, so that the join shares the sort as well.
+        return _live(top_per_key(writes, self.key, [F.desc(VERSION)], 1))
 
     def read_covering(self, keys: DataFrame) -> DataFrame:
         """Read at least the rows of `keys`. Only they are overlaid with their writes, in one scan of each folder."""
@@ -100,7 +107,7 @@ class KeyedTable(IncrementalTable):
 
     def changes_after(self, version: int) -> DataFrame:
         """Read the change feed of all versions above `version`, with the rows before and after each update."""
-        return change_feed(self.read(as_of=version), self.writes_after(version), self.key)
+        return change_feed(self.read(as_of=version), self.writes_after(version), self.key, may_repeat=False)
 
     def _require_key(self, rows: DataFrame) -> None:
         require_key(rows, self.key, self.spec.name)

@@ -96,7 +96,7 @@ def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
 
 
 def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
-    """Give a list that holds, after the block, the rows that each of the block's stages read from files."""
+    """Give a list that holds, after the block, the rows that each of the block's stages read from a source."""
     return _per_stage(spark, "inputRecords")
 
 

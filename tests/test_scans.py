@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.models.standins import ADVISER, word_counts
+from reviewlake.operators import sieve
+from reviewlake.operators.changes import change_feed
 from reviewlake.plans.retrieval.index import DESCRIPTION, description_index
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.tables import TableSpec
@@ -27,6 +29,10 @@ def wishes(spark, *values):
     return spark.createDataFrame(list(values), "request_id long, preference string")
 
 
+def notes(spark, count, text="'a'"):
+    return spark.range(count).selectExpr("int(id) AS id", f"{text} AS text")
+
+
 def test_answers_overlay_the_whole_index_for_the_search_only(spark, lake):
     index = description_index(lake, "texts", word_counts)
     index.build(descriptions(spark, dict.fromkeys(range(ROWS), "city")))
@@ -60,3 +66,41 @@ def test_rows_read_by_key_are_as_their_last_write_left_them(spark, lake):
     table.upsert(spark.createDataFrame([(1, None, False)], WRITES))
     keys = spark.createDataFrame([(id,) for id in (1, 1, 2, 3, 4, 9, None)], "id int")
     assert tuples(table.read_covering(keys)) == [(1, None), (3, "c"), (4, "d")]
+
+
+def test_publishing_again_scans_each_stored_row_once(spark, lake):
+    table = KeyedTable(lake, NOTES)
+    table.publish(notes(spark, 10))
+    table.publish(notes(spark, ROWS, "if(id = 1, NULL, 'a')").where("id != 2"))
+    with scanned_rows(spark) as publishing:
+        table.publish(notes(spark, ROWS, "if(id IN (1, 20), NULL, 'a')").where("id != 3"))
+    assert tuples(table.writes_after(1)) == [(2, "a", False, 2), (20, None, False, 2), (3, None, True, 2)]
+    # The new rows count as well.
+    assert 2 * ROWS < sum(publishing) < 2.5 * ROWS
+
+
+def test_a_feed_scans_the_writes_for_their_keys_for_new_rows_and_for_edits_only(spark, lake):
+    table = KeyedTable(lake, NOTES)
+    table.publish(notes(spark, 10))
+    table.publish(notes(spark, ROWS, "if(id = 1, 'b', 'a')"))
+    with scanned_rows(spark) as reading:
+        feed = set(tuples(table.changes_after(0)))
+    edits = {(1, 1, "update_preimage", "a"), (1, 1, "update_postimage", "b")}
+    assert feed == edits | {(id, 1, "insert", "a") for id in range(10, ROWS)}
+    assert ROWS < sum(reading) < 3.5 * ROWS
+
+
+@pytest.mark.parametrize("options", [{}, {"may_repeat": False}])
+def test_a_feed_logs_nothing_for_copies_or_untouched_rows_and_never_matches_a_null_key(spark, monkeypatch, options):
+    monkeypatch.setattr(sieve, "_WORDS", 1)
+    table = notes(spark, ROWS).withColumn("id", F.nullif("id", F.lit(0)))
+    rows = [(None, "b", False, 1), (1, None, False, 1), (2, None, True, 1), (2, "back", False, 2), (3, "a", False, 2)]
+    writes = spark.createDataFrame(rows * 2, f"{WRITES}, commit_version long")
+    assert tuples(change_feed(table, writes, ["id"], **options)) == [
+        (1, 1, "update_postimage", None),
+        (1, 1, "update_preimage", "a"),
+        (2, 1, "delete", "a"),
+        (2, 2, "insert", "back"),
+        (None, 1, "insert", "b"),
+    ]
+    assert change_feed(table, writes.limit(0), ["id"], **options).isEmpty()
