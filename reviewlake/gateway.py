@@ -6,7 +6,7 @@ from contextlib import suppress
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 # Spark reports at least this many bytes for an input whose size it does not know.
 UNKNOWN_SIZE = 2**62
@@ -28,6 +28,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """Return the metrics of a job that has run. There are none if Spark left out their step for lack of rows."""
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 def release_jvm_memory(spark: SparkSession) -> None:
     """Have the submitting JVM return the heap and the native memory that it has freed but still holds."""
     jvm = spark._jvm

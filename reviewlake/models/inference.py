@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from reviewlake.functions.vectors import EMBEDDING
 from reviewlake.operators.sizes import is_small
-from reviewlake.operators.skew import balanced_join
-from reviewlake.session import materialize
+from reviewlake.operators.skew import balanced_join, watch_for_hot_keys
+from reviewlake.session import materialize, no_rows
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.lake import Lake
 from reviewlake.sources.tables import TableSpec
@@ -98,14 +98,20 @@ def infer(
     """
     store, hashed = _reply_store(model, lake), F.unhex(F.sha2(prompt, 256)).alias(_PROMPT_HASH)
     by_key = key and not is_small(rows) and rows.where(F.isnull(key)).isEmpty()
-    prompts = rows.select(*([key] if by_key else []), prompt.alias("prompt"), hashed).dropna(subset="prompt")
-    unanswered = _unanswered_by_key(prompts, store, key) if by_key else _unanswered(prompts, store)
+    asked = rows.select(*([key] if by_key else keep), hashed)
+    if by_key:
+        askers = asked.groupBy(_PROMPT_HASH).agg(F.min(key).alias(key), F.count("*").alias("_rows"))
+        askers, may_be_hot = watch_for_hot_keys(askers, "_rows")
+        unanswered = _unanswered_by_key(rows, prompt, askers, store, key)
+    else:
+        unanswered = _unanswered(rows.select(prompt.alias("prompt"), hashed).dropna(subset="prompt"), store)
     if unanswered is not None:
         unanswered = unanswered.select("prompt", F.sha2("prompt", 256).alias(_PROMPT_HASH))
         for instalment in _instalments(unanswered, model.instalments):
             store.upsert(_call_each(instalment, model))
-    asked = rows.select(*([key] if by_key else keep), hashed)
-    answered = balanced_join(asked, store.read_narrowed(_in_bytes), _PROMPT_HASH, "left").drop(_PROMPT_HASH, _MAY_PASS)
+    origin = no_rows(rows.sparkSession, asked.schema) if by_key and not may_be_hot() else asked
+    answered = balanced_join(asked, store.read_narrowed(_in_bytes), _PROMPT_HASH, "left", origin)
+    answered = answered.drop(_PROMPT_HASH, _MAY_PASS)
     return rows.select(*keep).join(answered, key, "left") if by_key else answered
 
 
@@ -113,8 +119,9 @@ def infer_all(
     rows: DataFrame, prompt: Column, model: Model, lake: Lake, keep: Sequence[str] = ("*",), key: str | None = None
 ) -> DataFrame:
     """Like `infer`, but raise `ModelFailure` if any row fails, unless the model `may_fail`. Replies stay stored."""
-    answered = infer(rows, prompt, model, lake, keep, key)
-    if not model.may_fail and not _reply_store(model, lake).writes_after(-1).dropna(subset="error_message").isEmpty():
+    answered, store = infer(rows, prompt, model, lake, keep, key), _reply_store(model, lake)
+    # Unlike `dropna`, this filter reaches the scan, which then skips the files without errors.
+    if not model.may_fail and not store.writes_after(-1).where(F.isnotnull("error_message")).isEmpty():
         count, example = answered.agg(F.count("error_message"), F.min("error_message")).first()
         if count:
             raise ModelFailure(f"The model {model.name} failed on {count} rows, for example with: {example}")
@@ -175,14 +182,16 @@ def _unanswered(prompts: DataFrame, store: KeyedTable) -> DataFrame | None:
     return prompts.distinct()
 
 
-def _unanswered_by_key(prompts: DataFrame, store: KeyedTable, key: str) -> DataFrame | None:
-    """Like `_unanswered`, but each prompt is taken from the row with the smallest key that has it."""
-    askers = prompts.groupBy(_PROMPT_HASH).agg(F.min(key).alias(key))
+def _unanswered_by_key(
+    rows: DataFrame, prompt: Column, askers: DataFrame, store: KeyedTable, key: str
+) -> DataFrame | None:
+    """Like `_unanswered`, but each prompt is rendered only for the one row that `askers` names for its hash."""
+    askers = askers.where(F.isnotnull(_PROMPT_HASH))
     if store.exists():
         askers = materialize(_without_settled(askers, store).select(key))
         if askers.isEmpty():
             return None
-    return prompts.join(askers.select(key), key, "semi")
+    return rows.join(askers.select(key), key, "semi").select(prompt.alias("prompt"))
 
 
 def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:

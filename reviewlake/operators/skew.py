@@ -6,12 +6,12 @@ the joins this library needs most. So hot keys are found in a sample, and salted
 sample only decides how rows are dealt to tasks; it has no part in any result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reviewlake.gateway import UNKNOWN_SIZE, input_bytes
+from reviewlake.gateway import UNKNOWN_SIZE, input_bytes, observed
 from reviewlake.operators.sizes import is_broadcast, is_small, task_count
 from reviewlake.session import literal_rows
 
@@ -54,6 +54,22 @@ def oversized_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return {key_hash: slices for key_hash, slices in hot_keys(rows, key).items() if slices > _SLICES_PER_TASK}
 
 
+def watch_for_hot_keys(groups: DataFrame, count: str) -> tuple[DataFrame, Callable[[], bool]]:
+    """Learn without a sample whether a key may be hot, from a `count` of rows per key that a job computes anyway.
+
+    Return the `groups` for that job to read, and a function that gives the answer once it has.
+    """
+    spark, observation = groups.sparkSession, Observation()
+
+    def may_be_hot() -> bool:
+        counts = observed(observation)
+        most, total = counts.get("most") or 0, counts.get("total") or 0
+        fewest = int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
+        return not counts or most > max(total / (_SLICES_PER_TASK * task_count(spark)), fewest)
+
+    return groups.observe(observation, F.max(count).alias("most"), F.sum(count).alias("total")), may_be_hot
+
+
 def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
     """Tell whether the row has one of the `hot` keys."""
     return F.xxhash64(*key).isin(list(hot))

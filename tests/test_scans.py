@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.models.inference import Model, ModelFailure, PermanentError, infer_all
 from reviewlake.models.standins import ADVISER, word_counts
 from reviewlake.operators import sieve
 from reviewlake.operators.changes import change_feed
 from reviewlake.plans.retrieval.index import DESCRIPTION, description_index
+from reviewlake.session import materialize, materialize_by
 from reviewlake.sources.keyed import KeyedTable
 from reviewlake.sources.tables import TableSpec
 from reviewlake.streaming.application import refresh_walk_in_answers
-from tests.support import records, scanned_rows, tuples
+from tests.recording import CallLog
+from tests.support import physical_plan, records, scanned_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -104,3 +107,42 @@ def test_a_feed_logs_nothing_for_copies_or_untouched_rows_and_never_matches_a_nu
         (None, 1, "insert", "b"),
     ]
     assert change_feed(table, writes.limit(0), ["id"], **options).isEmpty()
+
+
+def test_asking_by_key_scans_the_rows_twice_and_the_replies_not_at_all(spark, lake):
+    rows = materialize_by(notes(spark, ROWS, "concat('a', id)").repartition("id"), ["id"])
+    with scanned_rows(spark) as asking:
+        answered = infer_all(rows, F.col("text"), Model("shouter", str.upper), lake, key="id")
+    assert set(tuples(answered)) == {(id, f"a{id}", f"A{id}") for id in range(ROWS)}
+    assert sum(asking) == 2 * ROWS
+
+
+@pytest.mark.parametrize("common", ["a", None])
+def test_a_hot_prompt_is_spread_over_tasks_whether_it_is_new_or_answered(spark, lake, tmp_path, common):
+    log, texts = CallLog(tmp_path), [(id, common if id % 5 == 0 else f"b{id}") for id in range(ROWS)]
+    rows = materialize(spark.createDataFrame(texts, "id int, text string"))
+    for _ in range(2):
+        answered = infer_all(rows, F.col("text"), Model("shouter", log.around(str.upper)), lake, key="id")
+        assert "_salt" in physical_plan(answered)
+    assert set(tuples(answered)) == {(id, text, text and text.upper()) for id, text in texts}
+    assert log.new_calls() == {text: 1 for _, text in texts if text}
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_asking_by_key_without_any_prompt_calls_no_model(spark, lake, count):
+    rows = materialize(notes(spark, count, "string(NULL)"))
+    for _ in range(2):
+        answered = infer_all(rows, F.col("text"), Model("dead", {}.get), lake, key="id")
+        assert tuples(answered) == [(id, None, None) for id in range(count)]
+
+
+def test_one_stored_error_among_the_replies_fails_every_run(spark, lake):
+    def choosy(prompt):
+        if prompt == "7":
+            raise PermanentError("refused")
+        return prompt
+
+    rows = materialize(notes(spark, ROWS, "string(id)"))
+    for _ in range(2):
+        with pytest.raises(ModelFailure, match="on 1 rows.*refused"):
+            infer_all(rows, F.col("text"), Model("choosy", choosy, instalments=2), lake, key="id")
